@@ -9,7 +9,7 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,8 +95,8 @@ class Logit:
 
     family: str
     max_iterations: int
+    tolerance: float
     c: float = 1.0
-    tolerance: float = 1e-8
 
     def fit(self, examples: Examples) -> list[Model]:
         estimator = LogisticRegression(
@@ -179,28 +179,38 @@ class Classifier:
     def fit(cls, learner: Learner, examples: Examples) -> Classifier:
         """With a single class there is nothing to learn, and its probability is 1."""
         models = learner.fit(examples) if len(examples.class_sizes) > 1 else []
-        for position, model in enumerate(models):
-            model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(f"_probability_{position}")
         priors = [rows / examples.size for rows in examples.class_sizes.values()]
         return cls(list(examples.class_sizes), priors, models)
 
     def with_probabilities(self, df: DataFrame, name: str) -> DataFrame:
         """Add an array with one probability per class to rows that have ``features``."""
-        outputs = [model.getProbabilityCol() for model in self.models]
-        for model in self.models:
-            df = model.transform(df)
-        if not outputs:
+        if not self.models:
             return df.withColumn(name, F.lit(self.priors))
-        if len(outputs) == 1:
-            return df.withColumn(name, vector_to_array(F.col(outputs[0]))).drop(*outputs)
+        if len(self.models) == 1:
+            return _apply(self.models[0], df, name)
+        outputs = [f"_against_rest_{position}" for position in range(len(self.models))]
+        for model, output in zip(self.models, outputs):
+            df = _apply(model, df, output)
         return (
-            df.withColumn(name, F.array(*[vector_to_array(F.col(output))[1] for output in outputs]))
+            df.withColumn(name, F.array(*[F.col(output)[1] for output in outputs]))
             .withColumn("_total", F.aggregate(name, F.lit(0.0), lambda total, share: total + share))
             .withColumn(name, F.transform(name, lambda share: share / F.col("_total")))
             .drop("_total", *outputs)
         )
 
 
+def _apply(model: Model, df: DataFrame, name: str) -> DataFrame:
+    """Add one MLlib model's class probabilities as an array, and none of its other outputs."""
+    # A binomial fit reports 1 - p for its second class, which turns a tiny risk into 0. Its margins don't.
+    from_margins = isinstance(model, LogisticRegressionModel) and model.getFamily() == "binomial"
+    outputs = {model.predictionCol: "", model.rawPredictionCol: "", model.probabilityCol: ""}
+    outputs[model.rawPredictionCol if from_margins else model.probabilityCol] = name
+    scored = model.transform(df, outputs).withColumn(name, vector_to_array(F.col(name)))
+    if from_margins:
+        return scored.withColumn(name, F.array(*[1 / (1 + F.exp(-F.col(name)[side])) for side in (0, 1)]))
+    return scored
+
+
 @dataclass(frozen=True)
 class Family:
     """A named pair of learners: one for the occurrence of a claim and one for its type."""
@@ -211,7 +221,7 @@ class Family:
 
     @classmethod
     def logit(cls) -> Family:
-        return cls("logit_balanced", Logit("binomial", 2000), Logit("multinomial", 3000))
+        return cls("logit_balanced", Logit("binomial", 2000, 1e-8), Logit("multinomial", 3000, 1e-7))
 
     @classmethod
     def boosted(cls, occurrence_trees: int = 400, type_trees: int = 500, seed: int = DEFAULT_SEED) -> Family:

@@ -42,46 +42,47 @@ def label_weeks(stays: DataFrame, period: Period, strict: bool = False) -> DataF
     last. After a gap it is the week of the return, and where stays overlap it is the same week for all rows but
     the last. With ``strict`` it is always the following calendar week, and rows without one are left out.
     """
-    spans = _with_resumption(week_spans(drop_incomplete(stays, "resident_id"), period))
+    spans = week_spans(drop_incomplete(stays, "resident_id"), period)
     week, following = F.col("week_start"), calendar.next_week("week_start")
     next_present = F.when(week < F.col("last_week"), following).otherwise(F.col("resumes"))
+
+    def weeks_of(rows: DataFrame) -> DataFrame:
+        return expand_weeks(rows.join(_resumptions(spans), ["resident_id", "last_week"], "left"))
+
     if strict:
-        return expand_weeks(spans).where(next_present == following).select(*SPINE_COLUMNS, following.alias("label_week"))
+        return weeks_of(spans).where(next_present == following).select(*SPINE_COLUMNS, following.alias("label_week"))
 
-    # Of the stays with the same span only the last can close a week. Finding it within each partition first
+    # Of the stays with the same span only the last can close a week. Finding it within each input partition first
     # leaves few contenders in the main lane, even if one resident holds a large share of all stays.
     last_first = [F.desc_nulls_first("facility_id"), F.asc_nulls_first("date_of_birth")]
     same_span = Window.partitionBy("resident_id", "first_week", "last_week", "lane").orderBy(*last_first)
     same_week = Window.partitionBy(*RESIDENT_WEEK, "lane").orderBy(*last_first)
     lane = F.col("lane")
-    contenders = spans.withColumn("lane", F.when(F.row_number().over(same_span) == 1, _MAIN_LANE).otherwise(lane))
+    in_lanes = spans.withColumn("lane", F.spark_partition_id()).withColumn(
+        "lane", F.when(F.row_number().over(same_span) == 1, _MAIN_LANE).otherwise(lane)
+    )
     closes_week = (lane == _MAIN_LANE) & (F.row_number().over(same_week) == 1)
     return (
-        expand_weeks(contenders)
+        weeks_of(in_lanes)
         .where(next_present.isNotNull())
         .select(*SPINE_COLUMNS, F.when(closes_week, next_present).otherwise(week).alias("label_week"))
     )
 
 
-def _with_resumption(spans: DataFrame) -> DataFrame:
-    """Add ``resumes``, the resident's first present week after the span, and the span's input ``lane``.
+def _resumptions(spans: DataFrame) -> DataFrame:
+    """For each ``last_week`` of a stay that isn't its resident's latest, the next week present as ``resumes``.
 
     The window sees one row per distinct last week, so the calendar bounds its size.
     """
-    ending_later = (
-        Window.partitionBy("resident_id").orderBy(F.desc("last_week")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    earliest = F.min("first_week").over(ending_later)
-    resumptions = (
+    latest_first = Window.partitionBy("resident_id").orderBy(F.desc("last_week"))
+    ending_later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return (
         spans.groupBy("resident_id", "last_week")
         .agg(F.min("first_week").alias("first_week"))
-        .select(
-            "resident_id",
-            "last_week",
-            F.when(earliest.isNotNull(), F.greatest(earliest, calendar.next_week("last_week"))).alias("resumes"),
-        )
+        .withColumn("earliest", F.min("first_week").over(ending_later))
+        .where(F.col("earliest").isNotNull())
+        .select("resident_id", "last_week", F.greatest("earliest", calendar.next_week("last_week")).alias("resumes"))
     )
-    return spans.withColumn("lane", F.spark_partition_id()).join(resumptions, ["resident_id", "last_week"])
 
 
 def attach_targets(rows: DataFrame, reports: DataFrame) -> DataFrame:

@@ -22,16 +22,15 @@ def resolve_stays(residents: DataFrame, cutoff: date | None = None) -> DataFrame
     """
     admitted = drop_incomplete(residents, "admission_date")
     if cutoff is None:
-        horizon = admitted.agg(F.max(F.greatest("admission_date", "discharge_date", "deceased_date"))).scalar()
-    else:
-        horizon = calendar.clock_time(cutoff)
+        latest = F.max(F.greatest("admission_date", "discharge_date", "deceased_date"))
+        cutoff = admitted.agg(latest).first()[0] or date.min
     known_end = F.least("discharge_date", "deceased_date")
     return admitted.select(
         "resident_id",
         "facility_id",
         "date_of_birth",
         "admission_date",
-        F.coalesce(known_end, horizon).alias("end_date"),
+        F.coalesce(known_end, calendar.clock_time(cutoff)).alias("end_date"),
         known_end.isNull().alias("is_open"),
     ).where(F.col("end_date") >= F.col("admission_date"))
 
