@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions import calendar
 from panelrisk.operators.ordering import running_totals
+from panelrisk.session import concurrently
 from panelrisk.sources.storage import checkpoint
 
 EPISODE_KINDS = ("admission", "transfer")
@@ -104,32 +106,30 @@ def _count_without_pairs(
 ) -> DataFrame:
     """Count by a sweep wherever an id can be treated as one range of time, and pair up only the rest.
 
-    An episode id is *simple* if its rows name one resident and facility and their reaches share a moment, so
-    that they merge into one. An incident id is simple, for one resident, if its reports name one facility and
-    lie within the look-ahead of each other: no reach is short enough to fall between them, so touching their
-    span means touching a report. The three parts below share no link, so their counts add up.
+    An episode id is *simple* if its rows differ only in their end, so that the longest stands for them all. An
+    incident id is simple, for one resident, if its reports name one facility and lie within the look-ahead of each
+    other: no reach is short enough to fall between them, so touching their span means touching a report. The
+    three parts below share no link, so their counts add up.
     """
     incident, episode = ["incident_id", "resident_id"], ["kind", "episode_id"]
     is_brief = F.max("at") - F.min("at") <= lookahead // _MICROSECOND
-    incidents = checkpoint(
-        points.groupBy(*incident).agg(
-            F.min("incident_facility").alias("incident_facility"),
-            F.min("at").alias("first_at"),
-            F.max("at").alias("last_at"),
-            (_is_constant("incident_facility") & is_brief).alias("simple"),
-        )
+    incidents = points.groupBy(*incident).agg(
+        F.min("incident_facility").alias("incident_facility"),
+        F.min("at").alias("first_at"),
+        F.max("at").alias("last_at"),
+        (_is_constant("incident_facility") & is_brief).alias("simple"),
     )
-    has_id = F.col("episode_id").isNotNull()
-    is_one_range = F.max("reach_from") <= F.min("reach_to")
-    episodes = checkpoint(
+    has_id, opening = F.col("episode_id").isNotNull(), ["resident_id", "episode_facility", "start_at", "reach_from"]
+    episodes = (
         reaches.where(has_id)
         .groupBy(*episode)
         .agg(
-            *[F.min(name).alias(name) for name in ("resident_id", "episode_facility", "start_at", "reach_from")],
+            *[F.min(name).alias(name) for name in opening],
             F.max("reach_to").alias("reach_to"),
-            (_is_constant("resident_id") & _is_constant("episode_facility") & is_one_range).alias("simple"),
+            _is_constant(*opening).alias("simple"),
         )
     )
+    incidents, episodes = concurrently(points.sparkSession, [partial(checkpoint, df) for df in (incidents, episodes)])
 
     simple = F.col("simple")
     simple_reaches = episodes.where(simple).unionByName(reaches.where(~has_id), allowMissingColumns=True)
@@ -145,9 +145,9 @@ def _count_without_pairs(
     )
 
 
-def _is_constant(name: str) -> Column:
-    """Aggregate: whether a group has a single value of a column, null being a value."""
-    return F.min(F.struct(name)) == F.max(F.struct(name))
+def _is_constant(*names: str) -> Column:
+    """Aggregate: whether all rows of a group agree in the named columns, null being a value."""
+    return F.min(F.struct(*names)) == F.max(F.struct(*names))
 
 
 def _sweep(incidents: DataFrame, reaches: DataFrame, kinds: Sequence[str]) -> DataFrame:
@@ -179,7 +179,7 @@ def _sweep(incidents: DataFrame, reaches: DataFrame, kinds: Sequence[str]) -> Da
         F.col("reach_from") - 1,
     )
     marks = marks.groupBy(*line, "backwards").agg(
-        F.count("episode_id").alias("episodes"), F.min("start_at").alias("start_at"), F.min("reach_from").alias("reach_from")
+        F.count("episode_id").alias("episodes"), *[F.min(name).alias(name) for name in ("start_at", "reach_from")]
     )
     probes = on_both_lines(
         incidents.withColumn("kind", F.explode(F.lit(list(kinds)))),
