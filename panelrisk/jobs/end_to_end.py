@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,9 @@ PROGRESS_FILE = "progress.json"
 
 
 class _Stage(NamedTuple):
-    name: str
+    """A step of the run, described with the settings that it depends on, and the files that it leaves last."""
+
+    description: str
     run: Callable[[], object]
     evidence: Sequence[str]
 
@@ -43,14 +46,19 @@ def raw_to_savings(
 ) -> DataFrame:
     """Build the ``dataset``, train the ``model``, store held-out ``predictions`` and return their ``savings``.
 
-    Each stage reads only what the one before it stored in ``output_dir``. Called again with the same settings,
-    the run resumes at the first unfinished stage; with other settings it starts afresh. To take in newer raw
-    data, use a new ``output_dir``.
+    Each stage reads only what the one before it stored in ``output_dir``. Called again, the run resumes at the
+    first stage that is unfinished or whose settings have changed. To take in newer raw data, use a new folder.
     """
     family = family or Family.logit()
     model_dir = storage.join(output_dir, "model")
     dataset, predictions, savings = (table_path(output_dir, name) for name in ("dataset", "predictions", "savings"))
 
+    def build() -> None:
+        build_dataset(spark, data_dir, dataset, period, vital_types)
+
+    def train() -> None:
+        train_model(spark, dataset, model_dir, family=family)
+
     def predict() -> None:
         model, rows = TwoStageModel.load(spark, model_dir), read_weekly_dataset(spark, dataset)
         held_out = with_truth(model.layout.vectorize(TimeSplit.fit(rows).held_out(rows)))
@@ -65,36 +73,29 @@ def raw_to_savings(
 
     model_files = [storage.join(model_dir, name) for name in (BUNDLE_FILE, METRICS_FILE)]
     stages = [
-        _Stage("dataset", lambda: build_dataset(spark, data_dir, dataset, period, vital_types), written(dataset)),
-        _Stage("model", lambda: train_model(spark, dataset, model_dir, family=family), model_files),
+        _Stage(f"dataset of {data_dir}, {period}, {vital_types and list(vital_types)}", build, written(dataset)),
+        _Stage(f"model of {family}", train, model_files),
         _Stage("predictions", predict, written(predictions)),
-        _Stage("savings", price, written(savings)),
+        _Stage(f"savings under {costs}", price, written(savings)),
     ]
-    settings = repr((str(data_dir), period, vital_types and list(vital_types), family, costs))
-    _resume(spark, storage.join(output_dir, PROGRESS_FILE), settings, stages)
+    _resume(spark, storage.join(output_dir, PROGRESS_FILE), stages)
     return read_parquet(spark, savings)
 
 
-def _resume(spark: SparkSession, progress_file: str, settings: str, stages: Sequence[_Stage]) -> None:
+def _resume(spark: SparkSession, progress_file: str, stages: Sequence[_Stage]) -> None:
     """Run the stages from the first one that is not both recorded as finished and still in place."""
-    recorded = _finished_stages(spark, progress_file, settings)
-    finished = []
-    for stage in stages:
-        if stage.name not in recorded or not all(storage.exists(spark, path) for path in stage.evidence):
-            break
-        finished.append(stage.name)
+    try:
+        recorded = storage.read_json(spark, progress_file)
+    except (FileNotFoundError, json.JSONDecodeError):
+        recorded = []
 
+    def is_finished(stage: _Stage) -> bool:
+        return stage.description in recorded and all(storage.exists(spark, path) for path in stage.evidence)
+
+    finished = [stage.description for stage in takewhile(is_finished, stages)]
+    # This withdraws the later stages before their input changes.
+    storage.write_json(spark, progress_file, finished)
     for stage in stages[len(finished) :]:
-        # Recording before the run also withdraws the later stages, whose input is about to change.
-        storage.write_json(spark, progress_file, {"settings": settings, "finished": finished})
         stage.run()
-        finished.append(stage.name)
-    storage.write_json(spark, progress_file, {"settings": settings, "finished": finished})
-
-
-def _finished_stages(spark: SparkSession, progress_file: str, settings: str) -> list[str]:
-    try:
-        progress = storage.read_json(spark, progress_file)
-    except (FileNotFoundError, json.JSONDecodeError):
-        return []
-    return progress["finished"] if progress["settings"] == settings else []
+        finished.append(stage.description)
+        storage.write_json(spark, progress_file, finished)
