@@ -49,8 +49,10 @@ def _ordered(rows):
 def _sort_key(value):
     if isinstance(value, (list, tuple)):
         return (1, [_sort_key(item) for item in value])
-    # The odd factor keeps short decimals from lying on a boundary, where noise would reorder rows.
-    return (0,) if value is None else (1, float(f"{value * math.pi:.5f}") if isinstance(value, float) else value)
+    if isinstance(value, (int, float)):
+        # The odd factor keeps short decimals from lying on a boundary, where noise would reorder rows.
+        return (1, round(value * math.pi, 9))
+    return (0,) if value is None else (1, value)
 
 
 def _same(got, wanted):

@@ -2,7 +2,11 @@ import os
 
 import pytest
 
+from panelrisk.jobs.training import train_model
+from panelrisk.operators import ordering
 from panelrisk.session import build_session
+from panelrisk.sources.tables import table_path
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +39,21 @@ def tiny_dir(data_root):
 @pytest.fixture(scope="session")
 def data_dir(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Make a few hundred rows take the path that is meant for tables too large for one window."""
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 20)
+
+
+@pytest.fixture(scope="session")
+def model_dir(spark, data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("model")
+    train_model(spark, table_path(data_dir, "weekly_history"), folder)
+    return folder
