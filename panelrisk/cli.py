@@ -36,7 +36,7 @@ def build_dataset(spark: SparkSession, args: Namespace) -> None:
 
 def ingest_feed(spark: SparkSession, args: Namespace) -> None:
     """Store a text feed of measurements as typed vitals."""
-    features.ingest_feed(spark, args.input, args.output)
+    features.ingest_feed(spark, args.input, args.output, args.time_formats)
 
 
 def weekly_vitals(spark: SparkSession, args: Namespace) -> None:
@@ -184,6 +184,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "end": {"default": MODELLING_PERIOD.end, "help": "latest Monday (default: %(default)s)", **_DAY},
     "cutoff": {"help": "end of open stays (default: the latest date of any stay)", **_DAY},
     "vital-types": {"nargs": "+", "metavar": "TYPE", "help": "types to make features of (default: all found)"},
+    "time-formats": {"nargs": "+", "default": [], "metavar": "PATTERN", "help": "further formats, as MM/dd/yyyy"},
     "strict": {"action": "store_true", "help": "label by the following calendar week only"},
     "family": {"choices": ["logit", "boosted", "forest"], "help": "kind of model"},
     "trees": {"type": int, "help": "trees per stage (default: 400 to 600, by family and stage)"},
@@ -206,7 +207,7 @@ _COSTING = "mitigation intervention-cost"
 _STREAMING = "input store every files-per-batch export"
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     build_dataset: f"data output {_BUILDING} cutoff strict",
-    ingest_feed: "input output",
+    ingest_feed: "input output time-formats",
     weekly_vitals: "data output",
     weekly_assessments: "data output",
     profile: "table data output",

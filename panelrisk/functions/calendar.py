@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAYS_PER_YEAR = 365.25
+EPOCH = date(1970, 1, 1)
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
@@ -64,7 +65,7 @@ def elapsed_years(start: Column, end: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """A clock time as microseconds since 1970."""
-    seconds = (time - clock_time(date(1970, 1, 1))).cast("decimal(19, 6)")
+    seconds = (time - clock_time(EPOCH)).cast("decimal(19, 6)")
     return (seconds * 1_000_000).cast("bigint")
 
 

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelrisk.functions.calendar import EPOCH, clock_time
 from panelrisk.functions.numbers import finite
-from panelrisk.functions.text import strip
+from panelrisk.functions.text import padded, strip
 
 # Spark's casts are too forgiving on their own: they read "98.6F" as a number and ignore a zone offset.
 # The possessive quantifiers keep a long pasted note from causing backtracking.
-DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-TIME_PATTERN = (
-    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)?\z"
-)
+DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+TIME_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)?"
 
 
 def parse_number(text: Column | str) -> Column:
@@ -21,11 +22,20 @@ def parse_number(text: Column | str) -> Column:
     return finite(_cast_if_matching(text, DECIMAL_PATTERN, "double"))
 
 
-def parse_time(text: Column | str) -> Column:
-    """A local clock time written ``YYYY-MM-DD[ HH:MM[:SS[.ffffff]]]``; ``T`` may replace the space."""
-    return _cast_if_matching(text, TIME_PATTERN, "timestamp_ntz")
+def parse_time(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
+    """A local clock time written ``YYYY-MM-DD[ HH:MM[:SS[.ffffff]]]``; ``T`` may replace the space.
+
+    ``other_formats`` are Spark datetime patterns to try after that, such as ``MM/dd/yyyy``.
+    """
+    others = [_parse_as(text, pattern) for pattern in other_formats]
+    return F.coalesce(_cast_if_matching(text, TIME_PATTERN, "timestamp_ntz"), *others)
 
 
 def _cast_if_matching(text: Column | str, pattern: str, data_type: str) -> Column:
-    stripped = strip(text)
-    return F.when(stripped.rlike(pattern), stripped.try_cast(data_type))
+    return F.regexp_extract(text, padded(pattern), 1).try_cast(data_type)
+
+
+def _parse_as(text: Column | str, pattern: str) -> Column:
+    # Read as UTC, because the session's zone may skip this clock time when summer time begins.
+    instant = F.try_to_timestamp(F.concat(strip(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), clock_time(EPOCH))

@@ -20,6 +20,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def padded(pattern: str) -> str:
+    """A regular expression for a whole text that is ``pattern``, as group 1, with any white space around it."""
+    return rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
+
+
 def fold(text: Column | str) -> Column:
     """The stripped, lower-cased text, for comparisons that ignore case and padding."""
     return F.lower(strip(text))

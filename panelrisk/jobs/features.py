@@ -34,16 +34,18 @@ def build_dataset(
     return write_table(panel.weekly_dataset(stays, readings, incidents, period, vital_types, strict), output)
 
 
-def ingest_feed(spark: SparkSession, feed: str, output: str) -> DataFrame:
+def ingest_feed(spark: SparkSession, feed: str, output: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """Store a measurement feed of any column naming and typing in the standard schema of vitals."""
-    readings = VITALS.conform(read_parquet(spark, feed)).drop("created_at")
+    readings = VITALS.conform(read_parquet(spark, feed), time_formats=time_formats).drop("created_at")
     return write_table(vitals.usable_readings(readings), output)
 
 
 def store_weekly_vitals(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """Store the weekly statistics of every vital type found, as the tables ``long`` and ``wide``."""
-    long = write_table(vitals.weekly_long(VITALS.read(spark, data_dir)), table_path(output_dir, "long"))
-    return {"long": long, "wide": write_table(vitals.widen(long), table_path(output_dir, "wide"))}
+    readings = VITALS.read(spark, data_dir)
+    vital_types = vitals.find_vital_types(readings)
+    wide = write_table(vitals.weekly_wide(readings, vital_types), table_path(output_dir, "wide"))
+    return {"wide": wide, "long": write_table(vitals.lengthen(wide, vital_types), table_path(output_dir, "long"))}
 
 
 def store_weekly_assessments(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from panelrisk.functions import calendar
 from panelrisk.functions.calendar import Period
 from panelrisk.functions.naming import column
-from panelrisk.names import CLAIM_TARGET, RESIDENT_WEEK
+from panelrisk.names import CLAIM_TARGET, RESIDENT_WEEK, TYPE_TARGET
 from panelrisk.operators import panel
 from panelrisk.operators.claims import clean_reports
-from panelrisk.operators.selection import of_resident_weeks
-from panelrisk.operators.stays import SPINE_COLUMNS, resolve_stays
+from panelrisk.operators.selection import lookup, of_resident_weeks
+from panelrisk.operators.stays import resolve_stays
 from panelrisk.operators.vitals import find_vital_types, usable_readings, weekly_wide
 from panelrisk.session import concurrently
 from panelrisk.sources import storage
 from panelrisk.sources.ledger import KeyedTable, Ledger
+from panelrisk.sources.tables import read_parquet, table_path, write_table
 
 
 class RefreshableDataset:
@@ -33,6 +34,7 @@ class RefreshableDataset:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._settings_file = storage.join(folder, "settings.json")
+        self._spine_path = table_path(folder, "spine")
         self._readings = Ledger(spark, storage.join(folder, "readings"))
         self._reports = Ledger(spark, storage.join(folder, "reports"))
         self._rows = KeyedTable(spark, storage.join(folder, "dataset"), RESIDENT_WEEK)
@@ -54,7 +56,7 @@ class RefreshableDataset:
 
         readings, reports = self._record(0, vitals, incidents, period)
         labelled = panel.attach_targets(panel.label_weeks(resolve_stays(residents), period), reports)
-        labelled = labelled.withColumn("first_target_claim", F.col(CLAIM_TARGET))
+        labelled = write_table(labelled.withColumn("first_target_claim", F.col(CLAIM_TARGET)), self._spine_path)
         self._rows.upsert(panel.attach_features(labelled, weekly_wide(readings, vital_types)), 0)
 
     def merge(self, delivery: int, vitals: DataFrame, incidents: DataFrame) -> None:
@@ -68,12 +70,11 @@ class RefreshableDataset:
         period = Period(date.fromisoformat(settings["start"]), date.fromisoformat(settings["end"]))
         new_readings, new_reports = self._record(delivery, vitals, incidents, period)
 
-        # These columns never change, so the first build serves as the index of all rows.
-        rows = self._rows.read(up_to=0).select(*SPINE_COLUMNS, "label_week", "first_target_claim")
+        rows = read_parquet(self._spark, self._spine_path).drop(CLAIM_TARGET, TYPE_TARGET)
         claim_weeks = new_reports.select("resident_id", F.col("week_start").alias("label_week")).distinct()
-        relabelled = rows.join(claim_weeks, ["resident_id", "label_week"], "left_semi")
+        relabelled = lookup(rows, claim_weeks, ["resident_id", "label_week"], "semi")
         touched = new_readings.select(*RESIDENT_WEEK).union(relabelled.select(*RESIDENT_WEEK)).distinct()
-        stale = storage.checkpoint(rows.join(touched, RESIDENT_WEEK, "left_semi"))
+        stale = storage.checkpoint(lookup(rows, touched, RESIDENT_WEEK, "semi"))
 
         label_weeks = stale.select("resident_id", F.col("label_week").alias("week_start"))
         labelled = panel.attach_targets(stale, of_resident_weeks(self._reports.read(), label_weeks))

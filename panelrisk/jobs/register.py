@@ -42,7 +42,7 @@ class IncidentRegister:
         version = self._incidents.version
         report, replaced = F.col("report"), F.col("replaced")
         newest = reports.groupBy("incident_id").agg(F.max(F.struct(*_PRECEDENCE)).alias("report"))
-        known = self.incidents() if version >= 0 else reports.limit(0)
+        known = self._incidents.read(among=reports) if version >= 0 else reports.limit(0)
         changes = (
             newest.join(known.select("incident_id", F.struct(*_PRECEDENCE).alias("replaced")), "incident_id", "left")
             .where(replaced.isNull() | (report > replaced))

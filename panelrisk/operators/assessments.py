@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelrisk.functions import calendar
 from panelrisk.functions.naming import distinct_names
 from panelrisk.functions.numbers import flag
-from panelrisk.functions.text import fold
+from panelrisk.functions.text import padded
 from panelrisk.operators.selection import cohort, collect_at_most, drop_incomplete, top_k
 
 METRICS = ("response_mean", "adl_change_mean", "status_complete_rate", "status_non_complete_flag")
@@ -37,7 +37,7 @@ def daily_metrics(assessments: DataFrame) -> DataFrame:
     complete = F.col("complete")
     return (
         drop_incomplete(assessments, "resident_id", "assessment_date", *_ITEM)
-        .withColumn("complete", fold("response_status").eqNullSafe("complete"))
+        .withColumn("complete", F.col("response_status").rlike(padded("(?i)complete")).eqNullSafe(True))
         .groupBy("resident_id", calendar.day("assessment_date").alias("assessment_day"), *_ITEM)
         .agg(
             F.avg("response").alias("response_mean"),

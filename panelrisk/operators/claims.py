@@ -12,7 +12,7 @@ from panelrisk.functions.numbers import flag
 from panelrisk.functions.text import clean_label
 from panelrisk.names import RESIDENT_WEEK, UNKNOWN
 from panelrisk.operators.linking import EPISODE_KINDS, link_episodes
-from panelrisk.operators.selection import drop_incomplete
+from panelrisk.operators.selection import drop_incomplete, lookup
 
 CONSEQUENCES = ("injury", *EPISODE_KINDS)
 
@@ -60,25 +60,27 @@ def injury_counts(injuries: DataFrame) -> DataFrame:
 def enrich(reports: DataFrame, injuries: DataFrame, episodes: DataFrame) -> DataFrame:
     """Cleaned reports as claim records: with the injuries and hospital episodes of their incident id.
 
-    Both are reduced to one row per id first, so the joins never multiply reports.
+    Both are reduced to a single row per id first, so there is one join and it never multiplies reports.
     """
 
     def of_kind(kind: str, figure: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.col(figure)))
 
-    links = (
+    injured = injury_counts(injuries).select("incident_id", F.lit("injury").alias("kind"), F.col("injury_count").alias("count"))
+    consequences = (
         link_episodes(reports, episodes)
+        .withColumnRenamed("episode_count", "count")
+        .unionByName(injured, allowMissingColumns=True)
         .groupBy("incident_id")
         .agg(
-            *[of_kind(kind, "episode_count").alias(f"{kind}_count") for kind in EPISODE_KINDS],
+            *[of_kind(kind, "count").alias(f"{kind}_count") for kind in CONSEQUENCES],
             *[of_kind(kind, "first_episode_at").alias(f"first_{kind}_at") for kind in EPISODE_KINDS],
         )
     )
     return (
-        reports.join(injury_counts(injuries), "incident_id", "left")
-        .join(links, "incident_id", "left")
-        .fillna({f"{name}_count": 0 for name in CONSEQUENCES})
-        .withColumns({f"had_{name}": flag(F.col(f"{name}_count") > 0) for name in CONSEQUENCES})
+        lookup(reports, consequences, ["incident_id"])
+        .fillna({f"{kind}_count": 0 for kind in CONSEQUENCES})
+        .withColumns({f"had_{kind}": flag(F.col(f"{kind}_count") > 0) for kind in CONSEQUENCES})
         .withColumn("is_claim", flag(F.lit(True)))
     )
 

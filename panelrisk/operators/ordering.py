@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from panelrisk.operators.selection import lookup
+
 ROWS_PER_BLOCK = 250_000
 MAX_BLOCKS = 8_192
 _SAMPLES_PER_BLOCK = 16
@@ -139,6 +141,4 @@ def _join_cut_groups(rows: DataFrame, cut_groups: DataFrame, keys: Sequence[str]
 
     A bound cuts at most one group, so there are fewer than ``2 * MAX_BLOCKS`` such rows to broadcast.
     """
-    twins = {name: f"_cut_{name}" for name in [*keys, "_block"]}
-    same = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    return rows.join(F.broadcast(cut_groups.withColumnsRenamed(twins)), same, "left").drop(*twins.values())
+    return lookup(rows, F.broadcast(cut_groups), [*keys, "_block"])

@@ -14,7 +14,7 @@ from panelrisk.functions.naming import column
 from panelrisk.functions.numbers import flag
 from panelrisk.names import CLAIM_TARGET, NO_CLAIM, RESIDENT_WEEK, TYPE_TARGET
 from panelrisk.operators import claims
-from panelrisk.operators.selection import drop_incomplete
+from panelrisk.operators.selection import drop_incomplete, lookup
 from panelrisk.operators.stays import SPINE_COLUMNS, expand_weeks, week_spans
 from panelrisk.operators.vitals import find_vital_types, weekly_wide
 
@@ -31,8 +31,8 @@ def assemble(spine: DataFrame, weekly_vitals: DataFrame, weekly_outcomes: DataFr
         "incident_type_list": NO_CLAIM,
         "incident_type_primary": NO_CLAIM,
     }
-    with_outcomes = spine.join(weekly_outcomes.drop("week_end"), RESIDENT_WEEK, "left").fillna(quiet_week)
-    return attach_features(with_outcomes, weekly_vitals)
+    events = weekly_vitals.join(weekly_outcomes.drop("week_end"), RESIDENT_WEEK, "full")
+    return lookup(spine, events, RESIDENT_WEEK).fillna(quiet_week)
 
 
 def label_weeks(stays: DataFrame, period: Period, strict: bool = False) -> DataFrame:
@@ -47,7 +47,7 @@ def label_weeks(stays: DataFrame, period: Period, strict: bool = False) -> DataF
     next_present = F.when(week < F.col("last_week"), following).otherwise(F.col("resumes"))
 
     def weeks_of(rows: DataFrame) -> DataFrame:
-        return expand_weeks(rows.join(_resumptions(spans), ["resident_id", "last_week"], "left"))
+        return expand_weeks(lookup(rows, _resumptions(spans), ["resident_id", "last_week"]))
 
     if strict:
         return weeks_of(spans).where(next_present == following).select(*SPINE_COLUMNS, following.alias("label_week"))
@@ -90,7 +90,7 @@ def attach_targets(rows: DataFrame, reports: DataFrame) -> DataFrame:
     outcomes = claims.primary_types(reports).withColumnRenamed("week_start", "label_week")
     kind = F.col("incident_type_primary")
     return (
-        rows.join(outcomes, ["resident_id", "label_week"], "left")
+        lookup(rows, outcomes, ["resident_id", "label_week"])
         .withColumns({CLAIM_TARGET: flag(kind.isNotNull()), TYPE_TARGET: F.coalesce(kind, F.lit(NO_CLAIM))})
         .drop("incident_type_primary")
     )
@@ -113,9 +113,9 @@ def calendar_labels(stays: DataFrame, incidents: DataFrame, period: Period) -> D
 
 def attach_features(rows: DataFrame, weekly_vitals: DataFrame) -> DataFrame:
     """Add the week's vitals to spine rows, between the spine's columns and all others."""
-    features = [name for name in weekly_vitals.columns if name not in RESIDENT_WEEK]
-    others = [name for name in rows.columns if name not in SPINE_COLUMNS]
-    return rows.join(weekly_vitals, RESIDENT_WEEK, "left").select(*SPINE_COLUMNS, *map(column, features), *others)
+    joined = lookup(rows, weekly_vitals, RESIDENT_WEEK)
+    others = rows.drop(*SPINE_COLUMNS).columns
+    return joined.select(*map(column, joined.drop(*others).columns), *others)
 
 
 def weekly_dataset(

@@ -1,4 +1,4 @@
-"""Choosing rows, and the one way in which a data-dependent list is fetched from the cluster."""
+"""Choosing and looking up rows, and fetching small data-dependent lists from the cluster."""
 
 from __future__ import annotations
 
@@ -30,6 +30,17 @@ def cohort(df: DataFrame, **conditions: object) -> DataFrame:
     return df
 
 
+def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``facts``, which are unique per key, to rows that may crowd on one key. Null is a key like any other.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an aggregate on the
+    join's keys would lend the join its own. Null-safe keys are hashed differently, which forces a fresh one.
+    """
+    twins = {name: f"_key_{name}" for name in keys}
+    same = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
+    return rows.join(facts.withColumnsRenamed(twins), same, how).drop(*twins.values())
+
+
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 in the column ``rank``."""
     return df.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
@@ -66,4 +77,4 @@ def distinct_weeks(df: DataFrame) -> list[date]:
 def of_resident_weeks(df: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows in the resident-weeks of ``wanted``. Naming the weeks lets the scan skip files of other weeks."""
     in_weeks = cohort(df, week_start=distinct_weeks(wanted))
-    return in_weeks.join(wanted.select(*RESIDENT_WEEK).distinct(), RESIDENT_WEEK, "left_semi")
+    return lookup(in_weeks, wanted.select(*RESIDENT_WEEK).distinct(), RESIDENT_WEEK, "semi")

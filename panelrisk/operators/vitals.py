@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions import calendar
@@ -20,6 +20,8 @@ from panelrisk.operators.selection import collect_at_most, drop_incomplete
 USUAL_VITAL_TYPES = ("bp", "glucose", "oxygen", "pain", "pulse", "temperature", "weight")
 MAX_VITAL_TYPES = 1_000
 
+_FIGURES = "struct<vital_type: string, value_mean: double, value_std: double>"
+
 
 def usable_readings(vitals: DataFrame) -> DataFrame:
     """Readings that say whose, when and what they are. One without a value may still hold a lower pressure."""
@@ -28,7 +30,8 @@ def usable_readings(vitals: DataFrame) -> DataFrame:
 
 def find_vital_types(vitals: DataFrame) -> list[str]:
     """The sorted types that have at least one usable value."""
-    return _sorted_types(drop_incomplete(usable_readings(vitals), "value"))
+    found = drop_incomplete(usable_readings(vitals), "value").select("vital_type").distinct()
+    return sorted(row.vital_type for row in collect_at_most(found, MAX_VITAL_TYPES, "vital types; list them"))
 
 
 def per_instant(vitals: DataFrame, vital_types: Sequence[str]) -> DataFrame:
@@ -36,7 +39,10 @@ def per_instant(vitals: DataFrame, vital_types: Sequence[str]) -> DataFrame:
 
     An instant counts if any type has a value there, listed or not.
     """
-    means = [F.avg(_of_type(kind, "value")).alias(name) for kind, name in _column_stems(vital_types).items()]
+    means = [
+        F.avg(F.when(F.col("vital_type") == kind, F.col("value"))).alias(name)
+        for kind, name in _column_stems(vital_types).items()
+    ]
     return (
         usable_readings(vitals)
         .groupBy("resident_id", "measured_at")
@@ -81,29 +87,14 @@ def weekly_by_type(vitals: DataFrame) -> DataFrame:
     )
 
 
-def weekly_long(vitals: DataFrame) -> DataFrame:
-    """The figures of :func:`weekly_wide` with one row per type, so any number of types will do."""
-    by_type = weekly_by_type(vitals).select(*RESIDENT_WEEK, "vital_type", "value_mean", "value_std")
-    return by_type.join(weekly_wide(vitals, vital_types=()), RESIDENT_WEEK, "left")
-
-
-def widen(long: DataFrame) -> DataFrame:
-    """A stored :func:`weekly_long` table in the form of :func:`weekly_wide`, without reading vitals again."""
-    cells = [
-        F.max(_of_type(kind, f"value_{suffix}")).alias(f"{stem}_{suffix}")
-        for kind, stem in _column_stems(_sorted_types(long)).items()
-        for suffix in ("mean", "std")
+def lengthen(wide: DataFrame, vital_types: Sequence[str]) -> DataFrame:
+    """A :func:`weekly_wide` table of these types with one row per type that has a mean. Nothing is shuffled."""
+    figures = [
+        F.struct(F.lit(kind), column(f"{stem}_mean"), column(f"{stem}_std")).cast(_FIGURES)
+        for kind, stem in _column_stems(vital_types).items()
     ]
-    return long.groupBy(*RESIDENT_WEEK).agg(*cells, F.max("dystolic_value_mean").alias("dystolic_value_mean"))
-
-
-def _of_type(vital_type: str, figure: str) -> Column:
-    return F.when(F.col("vital_type") == vital_type, F.col(figure))
-
-
-def _sorted_types(df: DataFrame) -> list[str]:
-    found = collect_at_most(df.select("vital_type").distinct(), MAX_VITAL_TYPES, "vital types; list them")
-    return sorted(row.vital_type for row in found)
+    per_type = F.inline(F.array(*figures).cast(f"array<{_FIGURES}>"))
+    return drop_incomplete(wide.select(*RESIDENT_WEEK, per_type, "dystolic_value_mean"), "value_mean")
 
 
 def _column_stems(vital_types: Sequence[str]) -> dict[str, str]:

@@ -8,22 +8,32 @@ cost follows the size of the change, not of the table. One job at a time may wri
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelrisk.operators.selection import lookup
 from panelrisk.sources import storage
 from panelrisk.sources.tables import write_table
 
-SNAPSHOT_EVERY = 32
+COMPACT_EVERY = 16
+
+
+class _Part(NamedTuple):
+    """A folder that holds the entries ``first`` to ``last``."""
+
+    first: int
+    last: int
 
 
 class Ledger:
     """A table that is the sum of its entries: all their rows, or what ``fold`` makes of them.
 
-    ``fold`` must return the columns it is given and accept its own output, as sums and extremes do. After every
-    ``snapshot_every`` entries the table is written out whole, which bounds the folders that a reader opens.
+    ``fold`` must return the columns it is given and accept its own output, as sums and extremes do. Every
+    ``compact_every`` entries are merged into one folder, as many of those into the next, and so on. A reader
+    thus opens few folders, and a row is rewritten only a few times in the life of the table.
     """
 
     def __init__(
@@ -31,80 +41,87 @@ class Ledger:
         spark: SparkSession,
         folder: str,
         fold: Callable[[DataFrame], DataFrame] | None = None,
-        snapshot_every: int = SNAPSHOT_EVERY,
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._fold = fold or (lambda rows: rows)
-        self._snapshot_every = snapshot_every
+        self._compact_every = compact_every
         self._schema: StructType | None = None
 
     @property
     def version(self) -> int:
         """The number of the latest complete entry; -1 while there is none."""
-        return max(self._complete("entries"), default=-1)
+        return max((part.last for part in self._live_parts()), default=-1)
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Store ``rows`` as entry ``version`` unless that is there already, and return the stored entry."""
-        stored = self._complete("entries")
-        if version not in stored:
-            if stored and version < stored[-1]:
-                raise ValueError(f"Entry {version} comes too late: {self._folder} is at {stored[-1]}")
-            self._schema = write_table(self._fold(rows), self._path("entries", version)).schema
-            if len(self._parts(version)) > self._snapshot_every:
-                self.snapshot()
-        return self._open([self._path("entries", version)])
-
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The table as it is now, or as it stood after entry ``up_to``."""
-        base, *changes = self._parts(up_to)
-        return self._merge(self._open([base]), self._open(changes)) if changes else self._open([base])
+        entry = _Part(version, version)
+        if not self._is_complete(entry):
+            if version <= self.version:
+                raise ValueError(f"Entry {version} comes too late: {self._folder} is at {self.version}")
+            self._schema = write_table(self._fold(rows), self._path(entry)).schema
+            self._compact(version)
+        return self._open([entry])
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self._merge(self._live_parts())
 
     def entries_after(self, version: int) -> DataFrame:
         """The rows of all later entries. There must be one."""
-        return self._open([self._path("entries", later) for later in self._complete("entries") if later > version])
-
-    def snapshot(self) -> str:
-        """Write the current table as plain Parquet, unless that has been done, and return its path."""
-        path = self._path("snapshots", self.version)
-        if not storage.is_complete(self._spark, path):
-            write_table(Ledger.read(self), path)
-        return path
-
-    def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._fold(base.unionByName(changes))
-
-    def _parts(self, up_to: int | None) -> list[str]:
-        entries, snapshots = (
-            [version for version in self._complete(kind) if up_to is None or version <= up_to]
-            for kind in ("entries", "snapshots")
-        )
-        if not entries:
+        entries = [_Part(later, later) for later in range(version + 1, self.version + 1)]
+        return self._open([entry for entry in entries if self._is_complete(entry)])
+
+    def superseded(self) -> list[str]:
+        """The folders that have been merged into others. They may be removed while nothing uses the table."""
+        needed = {*self._live_parts(), _Part(self.version, self.version)}
+        return [self._path(part) for part in self._all_parts() if part not in needed]
+
+    def _merge(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._fold(self._open(parts)) if len(parts) > 1 else self._open(parts)
+
+    def _compact(self, version: int) -> None:
+        span = 1
+        while (version + 1) % (span * self._compact_every) == 0:
+            span *= self._compact_every
+        if span > 1:
+            merged = _Part(version + 1 - span, version)
+            parts = [part for part in self._live_parts() if part.first >= merged.first]
+            write_table(self._merge(parts), self._path(merged))
+
+    def _live_parts(self) -> list[_Part]:
+        """The widest complete folders that hold each entry once, oldest first."""
+        live: list[_Part] = []
+        for part in sorted(self._all_parts(), key=lambda part: (part.first, -part.last)):
+            if (not live or part.first > live[-1].last) and self._is_complete(part):
+                live.append(part)
+        return live
+
+    def _all_parts(self) -> list[_Part]:
+        return [_Part(*map(int, name.split("-"))) for name in storage.list_names(self._spark, self._folder)]
+
+    def _is_complete(self, part: _Part) -> bool:
+        return storage.is_complete(self._spark, self._path(part))
+
+    def _path(self, part: _Part) -> str:
+        return storage.join(self._folder, f"{part.first:010d}-{part.last:010d}")
+
+    def _open(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
             raise FileNotFoundError(f"Nothing has been stored in {self._folder}")
-        covered = max(snapshots, default=-1)
-        base = [self._path("snapshots", covered)] if snapshots else []
-        return base + [self._path("entries", version) for version in entries if version > covered]
-
-    def _complete(self, kind: str) -> list[int]:
-        markers = storage.find(self._spark, storage.join(self._folder, kind, "*", storage.SUCCESS_MARKER))
-        return sorted(int(marker.split("/")[-2]) for marker in markers)
-
-    def _path(self, kind: str, version: int) -> str:
-        return storage.join(self._folder, kind, f"{version:010d}")
-
-    def _open(self, paths: Sequence[str]) -> DataFrame:
         if self._schema is None:
-            self._schema = self._spark.read.parquet(paths[0]).schema
-        return self._spark.read.schema(self._schema).parquet(*paths)
+            self._schema = self._spark.read.parquet(self._path(parts[0])).schema
+        return self._spark.read.schema(self._schema).parquet(*map(self._path, parts))
 
 
 class KeyedTable(Ledger):
     """A table whose updates replace or delete all rows of the keys that they name. Keys must not be null."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY
     ) -> None:
-        super().__init__(spark, folder, snapshot_every=snapshot_every)
+        super().__init__(spark, folder, compact_every=compact_every)
         self._keys = list(keys)
 
     def upsert(self, rows: DataFrame, version: int, covering: DataFrame | None = None) -> None:
@@ -114,11 +131,17 @@ class KeyedTable(Ledger):
             change = change.join(covering, self._keys, "full").fillna({"_deleted": True})
         self.append(change.withColumn("_version", F.lit(version).cast("bigint")), version)
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        return super().read(up_to).where(~F.col("_deleted")).drop("_deleted", "_version")
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``among``, only of the keys there, which spares merging all others."""
+        return self._merge(self._live_parts(), among).where(~F.col("_deleted")).drop("_deleted", "_version")
+
+    def _merge(self, parts: Sequence[_Part], among: DataFrame | None = None) -> DataFrame:
+        def rows_of(some_parts: Sequence[_Part]) -> DataFrame:
+            rows = self._open(some_parts)
+            return rows if among is None else lookup(rows, among.select(self._keys).distinct(), self._keys, "semi")
 
-    def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        latest = changes.groupBy(*self._keys).agg(F.max("_version").alias("_version"))
-        current = changes.join(latest, [*self._keys, "_version"], "left_semi")
-        merged = base.join(latest, self._keys, "left_anti").unionByName(current)
-        return merged.where(~F.col("_deleted")).to(base.schema)
+        if len(parts) <= 1:
+            return rows_of(parts)
+        latest = rows_of(parts[1:]).groupBy(self._keys).agg(F.max("_version").alias("_latest"))
+        is_current = F.col("_latest").isNull() | (F.col("_version") == F.col("_latest"))
+        return lookup(rows_of(parts), latest, self._keys).where(is_current).drop("_latest")

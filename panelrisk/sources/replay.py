@@ -36,5 +36,5 @@ def replay(table: DataFrame, schema: str, arrival: str, folder: str, batches: in
     declared = StructType.fromDDL(schema).fieldNames()
     for delivery in deliveries(table, arrival, batches):
         delivery.select(*declared).write.mode("append").parquet(folder)
-    files = len(storage.find(spark, storage.join(folder, "*.parquet")))
+    files = len(storage.list_names(spark, folder))
     return read_stream(spark, folder, schema, files_per_batch=-(-files // batches))

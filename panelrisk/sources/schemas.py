@@ -7,6 +7,7 @@ filled from the next source.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -67,17 +68,18 @@ class TableSchema:
     name: str
     fields: tuple[Field, ...]
 
-    def conform(self, table: DataFrame, only_present: bool = False) -> DataFrame:
+    def conform(self, table: DataFrame, only_present: bool = False, time_formats: Sequence[str] = ()) -> DataFrame:
         """Rename and type the columns of a batch or streaming table. Unreadable values become null.
 
         With ``only_present`` an absent column is left out, which suits profiling a table of unknown quality.
+        ``time_formats`` are datetime patterns for text that isn't written year first.
         """
         delivered = {field.name: field.dataType for field in table.schema}
         columns = []
         for field in self.fields:
             source = next((name for name in field.candidates if name in delivered), None)
             if source is not None:
-                columns.append(coerce(F.col(source), delivered[source], field.kind).alias(field.name))
+                columns.append(coerce(F.col(source), delivered[source], field.kind, time_formats).alias(field.name))
             elif not only_present:
                 columns.append(self._stand_in(field).cast(_SQL_TYPES[field.kind]).alias(field.name))
         return table.select(*columns)
@@ -92,13 +94,13 @@ class TableSchema:
         return F.monotonically_increasing_id() if field.if_absent is IfAbsent.NUMBER_ROWS else F.lit(None)
 
 
-def coerce(values: Column, delivered: DataType, kind: Kind) -> Column:
+def coerce(values: Column, delivered: DataType, kind: Kind, time_formats: Sequence[str] = ()) -> Column:
     """Values of the type they were delivered in, as the standard type of their kind."""
     is_text = isinstance(delivered, StringType)
     if kind is Kind.NUMBER:
         return parse_number(values) if is_text else finite(values.cast("double"))
     if kind is Kind.TIME and is_text:
-        return parse_time(values)
+        return parse_time(values, time_formats)
     return values if kind is Kind.KEY else values.cast(_SQL_TYPES[kind])
 
 

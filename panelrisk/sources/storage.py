@@ -31,10 +31,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, join(path, SUCCESS_MARKER))
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, without hidden files and markers. A missing folder is empty."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = [status.getPath().getName() for status in file_system.listStatus(location)]
+    return [name for name in names if not name.startswith((".", "_"))]
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

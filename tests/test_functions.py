@@ -50,6 +50,16 @@ def test_only_possible_iso_times_are_times(spark):
     assert evaluate(spark, parse_time, expected) == expected
 
 
+def test_further_time_formats_can_be_named(spark):
+    expected = {
+        " 01/02/2024": datetime(2024, 1, 2),
+        "10.03.2024 02:30": datetime(2024, 3, 10, 2, 30),
+        "2024-03-05": datetime(2024, 3, 5),
+        "02/30/2024": None,
+    }
+    assert evaluate(spark, lambda text: parse_time(text, ["MM/dd/yyyy", "dd.MM.yyyy HH:mm"]), expected) == expected
+
+
 def test_weeks_start_on_monday(spark):
     expected = {at("01-07 23:59:59.999999"): date(2024, 1, 1), at("01-08"): date(2024, 1, 8)}
     assert evaluate(spark, calendar.week_start, expected, "timestamp_ntz") == expected

@@ -1,4 +1,5 @@
 import math
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -119,23 +120,32 @@ def test_a_ledger_ignores_repeated_and_unfinished_entries(spark, tmp_path):
         ledger.append(entry, 1)
 
     entry.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        str(tmp_path / "entries" / "0000000003")
+        str(tmp_path / "0000000003-0000000003")
     )
     assert_rows(Ledger(spark, tmp_path, fold=total).read(), [("a", 6)])
     ledger.append(entry, 3)
     assert_rows(ledger.read(), [("a", 9)])
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 32])
-def test_a_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path, snapshot_every):
+@pytest.mark.parametrize(("compact_every", "folders_kept"), [(2, 3), (16, 6)])
+def test_a_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path, compact_every, folders_kept):
     def rows(*values):
         return table(spark, "key string, `x.y` int", *values)
 
-    stored = KeyedTable(spark, tmp_path, ["key"], snapshot_every)
-    stored.upsert(rows(("a", 1), ("a", 1), ("b", 1), ("c", 1)), 0)
-    stored.upsert(rows(("a", 2)), 1, covering=rows(("a", 0), ("b", 0)).select("key"))
+    def keys(names):
+        return table(spark, "key string", *names)
+
+    stored = KeyedTable(spark, tmp_path, ["key"], compact_every)
+    stored.upsert(rows(("a", 1), ("a", 1), ("b", 1), ("c", 1), ("e", 1)), 0)
+    stored.upsert(rows(("a", 2)), 1, covering=keys("ab"))
+    assert_rows(stored.read(), [("a", 2), ("c", 1), ("e", 1)])
     stored.upsert(rows(("d", 3), ("d", 3)), 2)
-    stored.upsert(rows(("b", 4)), 3, covering=rows(("c", 0)).select("key"))
-    assert_rows(KeyedTable(spark, tmp_path, ["key"]).read(), [("a", 2), ("b", 4), ("d", 3), ("d", 3)])
-    assert_rows(stored.read(up_to=1), [("a", 2), ("c", 1)])
-    assert (tmp_path / "snapshots").exists() == (snapshot_every == 2)
+    stored.upsert(rows(), 3)
+    stored.upsert(rows(("b", 4)), 4, covering=keys("c"))
+    stored.upsert(rows(("b", 5)), 5)
+    assert_rows(stored.read(among=keys("bcdd")), [("b", 5), ("d", 3), ("d", 3)])
+
+    for folder in stored.superseded():
+        shutil.rmtree(folder)
+    assert len(list(tmp_path.iterdir())) == folders_kept
+    assert_rows(KeyedTable(spark, tmp_path, ["key"]).read(), [("a", 2), ("b", 5), ("d", 3), ("d", 3), ("e", 1)])
