@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from panelrisk.ml.training import TrainingData
 from panelrisk.operators.occurrence_metrics import ranking_metrics
 from panelrisk.session import cached, concurrently
 from panelrisk.sources import storage
-from panelrisk.sources.schemas import read_weekly_dataset
+from panelrisk.sources.schemas import CLAIM_PREDICTIONS, STRATEGY_PREDICTIONS, TYPE_PREDICTIONS, read_weekly_dataset
 from panelrisk.sources.tables import stack, write_tables
 
 METRICS_FILE = "metrics.json"
@@ -33,6 +35,8 @@ def train_model(
     family = Family.named(family, seed=seed) if isinstance(family, str) else family
     data = TrainingData.prepare(read_weekly_dataset(spark, dataset))
     model = data.fit(family)[family.name]
+    provenance = {"dataset": str(dataset), "family": repr(family)}
+    provenance |= {name: week.isoformat() for name, week in asdict(data.split).items()}
 
     needed = ["split", "model", "y_claim_true", "p_claim_pred", "y_type_true", "likeliest_type", "p_type_true"]
     with cached(evaluation.predict_all(data.held_out, {family.name: model}).select(*needed)) as predictions:
@@ -43,7 +47,7 @@ def train_model(
             [
                 lambda: ranking_metrics(predictions, ["split"]).collect(),
                 lambda: evaluation.type_leaderboard(predictions).collect(),
-                lambda: model.save(spark, model_dir),
+                lambda: model.save(spark, model_dir, provenance),
             ],
         )
 
@@ -69,9 +73,9 @@ def compare_models(
     models = data.fit(main, [family for family in (Family.logit(), Family.prior()) if family.name != main.name])
     with cached(evaluation.predict_all(data.held_out, models)) as predictions:
         tables = {
-            "claim_predictions": evaluation.claim_export(predictions),
-            "type_predictions": evaluation.type_export(predictions, models[main.name].claim_type.classes),
-            "strategy_predictions": evaluation.strategy_export(predictions),
+            CLAIM_PREDICTIONS: evaluation.claim_export(predictions),
+            TYPE_PREDICTIONS: evaluation.type_export(predictions, models[main.name].claim_type.classes),
+            STRATEGY_PREDICTIONS: evaluation.strategy_export(predictions),
             "claim_metrics": evaluation.claim_leaderboard(predictions),
             "type_metrics": evaluation.type_leaderboard(predictions),
         }

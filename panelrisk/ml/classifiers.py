@@ -116,7 +116,7 @@ class Forest:
     """A class-balanced random forest."""
 
     trees: int
-    depth: int = 10
+    depth: int = 8
     min_leaf_rows: int = 10
     seed: int = DEFAULT_SEED
 
@@ -205,7 +205,7 @@ def _apply(model: Model, df: DataFrame, name: str) -> DataFrame:
     from_margins = isinstance(model, LogisticRegressionModel) and model.getFamily() == "binomial"
     outputs = {model.predictionCol: "", model.rawPredictionCol: "", model.probabilityCol: ""}
     outputs[model.rawPredictionCol if from_margins else model.probabilityCol] = name
-    scored = model.transform(df, outputs).withColumn(name, vector_to_array(F.col(name)))
+    scored = model.transform(df.drop(name), outputs).withColumn(name, vector_to_array(F.col(name)))
     if from_margins:
         return scored.withColumn(name, F.array(*[1 / (1 + F.exp(-F.col(name)[side])) for side in (0, 1)]))
     return scored

@@ -64,7 +64,13 @@ def type_export(predictions: DataFrame, classes: Sequence[str]) -> DataFrame:
 def strategy_export(predictions: DataFrame) -> DataFrame:
     """Each model's decisions as a strategy, ready for costing."""
     return predictions.select(
-        *RESIDENT_WEEK, "split", F.col("model").alias("strategy"), "y_claim_true", "y_claim_pred", "y_type_true", "y_type_pred"
+        *RESIDENT_WEEK,
+        "split",
+        F.col("model").alias("strategy"),
+        "y_claim_true",
+        "y_claim_pred",
+        "y_type_true",
+        "y_type_pred",
     )
 
 

@@ -134,6 +134,7 @@ class FeatureLayout:
 
     def vectorize(self, df: DataFrame) -> DataFrame:
         """Add the vector ``features``. An absent column counts as missing, and an unseen level gives zeros."""
+        df = df.drop("features")
         numbers = filled_numbers(df, list(self.medians), self.medians)
         parts = {f"_number_{position}": values for position, values in enumerate(numbers)}
         encoded, inputs = df.withColumns(parts), list(parts)

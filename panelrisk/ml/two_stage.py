@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
@@ -72,14 +73,14 @@ class TwoStageModel:
         decision = F.when(F.col("y_claim_pred") == 1, F.col("likeliest_type")).otherwise(NO_CLAIM)
         return with_type_probabilities(flagged, self.claim_type).withColumn("y_type_pred", decision)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model as a bundle in place of an earlier one.
+    def save(self, spark: SparkSession, folder: str, provenance: Mapping[str, str] | None = None) -> None:
+        """Store the model as a bundle in place of an earlier one, with notes on where it came from.
 
         The MLlib models go to new subfolders and the file that names them is written last, so a save that is
         cut short never mixes two bundles.
         """
         version = uuid.uuid4().hex[:12]
-        bundle: dict[str, Any] = {"threshold": self.threshold, "features": asdict(self.layout)}
+        bundle = {"provenance": provenance, "threshold": self.threshold, "features": asdict(self.layout)}
         saves = []
         for stage, classifier in (("occurrence", self.occurrence), ("claim_type", self.claim_type)):
             models = {f"{version}/{stage}_{i}": model for i, model in enumerate(classifier.models)}

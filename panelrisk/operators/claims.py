@@ -66,7 +66,7 @@ def enrich(reports: DataFrame, injuries: DataFrame, episodes: DataFrame) -> Data
     def of_kind(kind: str, figure: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.col(figure)))
 
-    injured = injury_counts(injuries).select("incident_id", F.lit("injury").alias("kind"), F.col("injury_count").alias("count"))
+    injured = injury_counts(injuries).withColumnRenamed("injury_count", "count").withColumn("kind", F.lit("injury"))
     consequences = (
         link_episodes(reports, episodes)
         .withColumnRenamed("episode_count", "count")

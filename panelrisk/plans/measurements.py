@@ -28,6 +28,11 @@ def weekly_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.store_weekly_vitals(spark, data_dir, work_folder(spark, "weekly-vitals"))["long"]
 
 
+def weekly_vitals_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per resident and week, with a mean and a deviation column for every vital type found."""
+    return vitals.weekly_wide(VITALS.read(spark, data_dir))
+
+
 def daily_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean response, mean change and completeness per resident, day, activity and category."""
     return assessments.daily_metrics(ASSESSMENTS.read(spark, data_dir))
@@ -44,6 +49,11 @@ def weekly_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.store_weekly_assessments(spark, data_dir, work_folder(spark, "weekly-assessments"))["long"]
 
 
+def weekly_assessments_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per resident and week, with a column for every metric, activity and category that has values."""
+    return features.store_weekly_assessments(spark, data_dir, work_folder(spark, "weekly-assessments"))["wide"]
+
+
 def assessment_drilldown(
     spark: SparkSession, data_dir: str, resident_id: str | None = None, day: date | None = None
 ) -> DataFrame:

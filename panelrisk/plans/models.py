@@ -10,12 +10,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrisk.jobs import end_to_end, scoring, training
+from panelrisk.jobs import end_to_end, scoring, training, validation
 from panelrisk.ml.classifiers import Boosted, Family, Forest
 from panelrisk.ml.training import TrainingData
 from panelrisk.operators.panel import MODELLING_PERIOD
 from panelrisk.operators.vitals import USUAL_VITAL_TYPES
-from panelrisk.sources.schemas import HISTORY, read_history
+from panelrisk.sources.schemas import HISTORY, STRATEGY_PREDICTIONS, read_history
 from panelrisk.sources.storage import work_folder
 from panelrisk.sources.tables import literal_table, table_path
 
@@ -94,6 +94,13 @@ def compare_and_export_models(spark: SparkSession, data_dir: str, trees: int = Q
     return training.compare_models(spark, table_path(data_dir, HISTORY), work_folder(spark, "comparison"), main)
 
 
+def compare_model_savings(spark: SparkSession, data_dir: str, trees: int = QUICK_BOOSTED_TREES) -> DataFrame:
+    """Which freshly trained model saves most: each one's held-out decisions are priced as a strategy."""
+    folder = work_folder(spark, "comparison")
+    training.compare_models(spark, table_path(data_dir, HISTORY), folder, Family.boosted(trees, trees))
+    return validation.validate_costs(spark, table_path(folder, "savings"), table_path(folder, STRATEGY_PREDICTIONS))
+
+
 def raw_to_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw tables to a trained model and what its decisions save on held-out weeks."""
     return end_to_end.raw_to_savings(spark, data_dir, work_folder(spark, "run"), vital_types=USUAL_VITAL_TYPES)

@@ -29,9 +29,8 @@ def refresh_weekly_dataset(spark: SparkSession, data_dir: str, first_build: date
     readings, incidents = VITALS.read(spark, data_dir), INCIDENTS.read(spark, data_dir)
     in_time = (F.col("created_at") < calendar.clock_time(first_build)).eqNullSafe(True)
     dataset = RefreshableDataset(spark, work_folder(spark, "refreshed-dataset"))
-    dataset.build(
-        RESIDENTS.read(spark, data_dir), readings.where(in_time), incidents.where(in_time), vital_types=USUAL_VITAL_TYPES
-    )
+    residents = RESIDENTS.read(spark, data_dir)
+    dataset.build(residents, readings.where(in_time), incidents.where(in_time), vital_types=USUAL_VITAL_TYPES)
     dataset.merge(1, readings.where(~in_time), incidents.where(~in_time))
     return dataset.read()
 

@@ -15,16 +15,17 @@ from panelrisk.plans.shared_sql import FEATURES
 TEXT, NUMBER, TIME, DAY = pa.string(), pa.float64(), pa.timestamp("us"), pa.date32()
 
 INCIDENT_TYPES = [
-    *["Fall", " Fall\t", "fall", "Wound ", "Medication Error", "RTH", "needs further review", "Fight"],
-    *["Choking", "Burn", "nan", "NaN", "None", "NoClaim", "Unknown", "", " ", "～", "\U0001f9af", None],
+    *["Fall", " Fall\t", "fall", "Wound\u00a0", "Medication Error", "RTH", "needs further review", "Fight"],
+    *["Choking", "Burn", "nan", "NaN", "None", "NoClaim", "Unknown", "", "\u2003", "\uff5e", "\U0001f9af", None],
 ]
 VITAL_TYPES = ["bp", "bp", "pulse", "pulse", "pain", "Pulse", "BP - Sys.", "a`b", "dystolic_value", "", None]
-NUMBER_TEXTS = ["1", " 2 ", "3.", ".5", "+4", "-1e1", "1e999", "98.6F", "1d", "1,5", "nan", "inf", "７", "", None]
+NUMBER_TEXTS = ["1", " 2 ", "3.", ".5", "+4", "-1e1", "1e999", "98.6F", "1d", "1,5", "nan", "inf", "\uff17", "", None]
 TIME_TEXTS = [
     *["2024-03-10 02:30:00", "2024-03-05T07:15", " 2024-03-05\t", "2024-03-05 07:15:00.123456", "2024-02-29"],
     *["2023-02-29", "2024-03-05 24:00:00", "2024-03-05 07:15:60", "2024-3-5", "2024-03-05 07", "0000-01-01"],
     *["2024-03-05 07:15:00+02:00", "2024-03-05 07:15:00.1234567", "pending", "", None],
 ]
+BIRTHS = [datetime(1901, 1, 1), datetime(1944, 1, 1, 0, 0, 1), datetime(2030, 1, 1), None]
 CLASSES = ["altercation", "choking", "elopement", "fall", "medication_error", "return_to_hospital", "wound"]
 
 
@@ -75,7 +76,7 @@ def write_awkward_tables(folder, seed=0, size=1):
     tables = {
         ("residents", 70): {
             **who,
-            "date_of_birth": (TIME, one_of(datetime(1901, 1, 1), datetime(1944, 1, 1, 0, 0, 1), datetime(2030, 1, 1), None)),
+            "date_of_birth": (TIME, one_of(*BIRTHS)),
             "admission_date": time,
             "discharge_date": (TIME, sometimes(moment, 0.2)),
             "deceased_date": (TIME, sometimes(moment, 0.9)),
@@ -105,7 +106,10 @@ def write_awkward_tables(folder, seed=0, size=1):
             "reported_at": time,
             "created_at": time,
         },
-        ("injuries", 300): {"injury_id": (TEXT, sometimes(ids("j", 5))), "incident_id": (TEXT, sometimes(ids("i", 320)))},
+        ("injuries", 300): {
+            "injury_id": (TEXT, sometimes(ids("j", 5))),
+            "incident_id": (TEXT, sometimes(ids("i", 320))),
+        },
         ("hospital_admissions", 90): {"admission_id": (TEXT, sometimes(ids("e", 70))), **episode},
         ("hospital_transfers", 60): {"transfer_id": (TEXT, sometimes(ids("e", 50))), **episode},
         ("adl_responses", 1200): {
@@ -116,7 +120,7 @@ def write_awkward_tables(folder, seed=0, size=1):
             "category": (TEXT, one_of("self", "self", "support", None)),
             "response": (TEXT, one_of(*NUMBER_TEXTS)),
             "adl_change": (NUMBER, reading),
-            "response_status": (TEXT, one_of("Complete", " complete ", "Completed", "", None)),
+            "response_status": (TEXT, one_of("Complete", " complete\u00a0", "Completed", "", None)),
         },
         ("weekly_history", 500): {
             "resident_id": (TEXT, known_resident),

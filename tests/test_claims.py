@@ -52,7 +52,12 @@ def test_link_bounds_are_inclusive_and_exact(request, reports, episodes, method)
         request.getfixturevalue(method)
     assert_rows(
         linking.link_episodes(reports, episodes).drop("kind"),
-        [("i1", 2, at("01-05")), ("i2", 1, at("01-16 10:00")), ("i3", 2, at("01-16 10:00")), ("i4", 1, at("2023-06-01"))],
+        [
+            ("i1", 2, at("01-05")),
+            ("i2", 1, at("01-16 10:00")),
+            ("i3", 2, at("01-16 10:00")),
+            ("i4", 1, at("2023-06-01")),
+        ],
     )
 
 
@@ -71,7 +76,8 @@ def test_weekly_outcomes_add_up_the_links_of_each_report(spark, reports, episode
 
 def test_empty_injury_and_hospital_tables_give_zero_counts(spark, reports):
     records = claims.enrich(reports, rows.table(spark, "injury_id string, incident_id string"), rows.admissions(spark))
-    assert_rows(records.select("injury_count", "admission_count", "had_transfer", "first_admission_at"), [(0, 0, 0, None)] * 5)
+    figures = records.select("injury_count", "admission_count", "had_transfer", "first_admission_at")
+    assert_rows(figures, [(0, 0, 0, None)] * 5)
 
 
 def test_the_sweep_matches_sql_on_awkward_tables(spark, awkward_dir, sweeping):
@@ -101,7 +107,8 @@ def test_the_sweep_in_blocks_matches_trying_every_pair(spark, sweeping, small_bl
     for incident, resident, facility, time in incidents:
         for episode, patient, place, start, end in stays:
             same_place = facility is None or place is None or facility == place
-            if resident == patient and same_place and (start <= time <= (end or time) or time <= start <= time + lookahead):
+            in_time = start <= time <= (end or time) or time <= start <= time + lookahead
+            if resident == patient and same_place and in_time:
                 linked[incident].append((episode, start))
     expected = [
         (incident, len({episode for episode, _ in links} - {None}), min(start for _, start in links))
@@ -109,7 +116,8 @@ def test_the_sweep_in_blocks_matches_trying_every_pair(spark, sweeping, small_bl
     ]
 
     reports = claims.clean_reports(rows.incidents(spark, *[(*row, "Fall") for row in incidents]))
-    assert_rows(linking.link_episodes(reports, rows.admissions(spark, *stays), lookahead=lookahead).drop("kind"), expected)
+    links = linking.link_episodes(reports, rows.admissions(spark, *stays), lookahead=lookahead)
+    assert_rows(links.drop("kind"), expected)
 
 
 def test_billions_of_links_of_one_resident_are_counted_without_forming_them(spark):

@@ -72,7 +72,8 @@ def test_equal_costs_rank_by_name_and_test_rows_have_no_say(decisions):
 
 def test_one_strategy_on_validation_matches_sql(spark, awkward_dir, tmp_path):
     stored = read_table(spark, awkward_dir, "strategy_predictions")
-    write_table(stored.where("split = 'test' OR strategy IS NULL OR strategy = 'a'"), table_path(tmp_path, "strategy_predictions"))
+    lone_on_val = stored.where("split = 'test' OR strategy IS NULL OR strategy = 'a'")
+    write_table(lone_on_val, table_path(tmp_path, "strategy_predictions"))
     assert_matches_sql(costs.rank_strategies(spark, tmp_path), costs_sql.RANK_STRATEGIES_SQL, tmp_path)
     assert_matches_sql(costs.business_validation(spark, tmp_path), costs_sql.BUSINESS_VALIDATION_SQL, tmp_path)
 

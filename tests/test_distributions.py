@@ -56,7 +56,7 @@ def test_a_constant_series_gets_a_range_of_one(spark):
 
 
 def test_estimated_vital_quantiles(spark, tables):
-    readings = "SELECT vital_type, list(value) FROM vitals WHERE isfinite(value) AND vital_type IS NOT NULL GROUP BY ALL"
+    readings = "SELECT vital_type, list(value) FROM vitals WHERE isfinite(value) AND vital_type IS NOT NULL GROUP BY 1"
     values = dict(fetch(tables, readings))
     found = profiles.approx_vital_quantiles(spark, tables).collect()
     assert {row.vital_type for row in found} == set(values)
@@ -69,7 +69,8 @@ def test_estimated_vital_quantiles(spark, tables):
 
 def test_estimated_training_medians(spark, tables):
     weeks = fetch(tables, "SELECT DISTINCT week_start FROM weekly_history ORDER BY 1")
-    train = fetch(tables, f"SELECT {', '.join(FEATURES)} FROM weekly_history WHERE week_start < '{weeks[int(0.7 * len(weeks))][0]}'")
+    [val_start] = weeks[int(0.7 * len(weeks))]
+    train = fetch(tables, f"SELECT {', '.join(FEATURES)} FROM weekly_history WHERE week_start < '{val_start}'")
     columns = dict(zip(FEATURES, np.array(train, dtype=float).T))
     found = preparation.approx_train_medians(spark, tables).collect()
     assert [row.feature for row in found] == FEATURES
@@ -97,10 +98,11 @@ def test_estimated_deciles_have_exact_counts(spark, tables):
 
 
 def test_estimated_coverage_is_exact_for_few_residents(spark, tables):
+    times = {"vitals": "measured_at", "adl_responses": "assessment_date", "incidents": "occurred_at"}
     exact = " UNION ALL ".join(
         f"SELECT '{name}', date_trunc('month', {time})::DATE, count(*), count(DISTINCT resident_id) FROM {name} "
         f"WHERE {time} IS NOT NULL AND resident_id IS NOT NULL GROUP BY 2"
-        for name, time in (("vitals", "measured_at"), ("adl_responses", "assessment_date"), ("incidents", "occurred_at"))
+        for name, time in times.items()
     )
     assert_rows(profiles.approx_resident_coverage(spark, tables), fetch(tables, exact))
 

@@ -27,7 +27,8 @@ def test_the_model_trained_on_raw_tables_saves_money(spark, data_dir):
 
 def test_a_run_resumes_at_the_first_unfinished_stage(spark, tiny_dir, tmp_path):
     family = Family("quick", Family.logit().occurrence, Prior())
-    outputs = ["dataset.parquet/_SUCCESS", "model/bundle.json", "predictions.parquet/_SUCCESS", "savings.parquet/_SUCCESS"]
+    outputs = [f"{table}.parquet/_SUCCESS" for table in ("dataset", "predictions", "savings")]
+    outputs.insert(1, "model/bundle.json")
 
     def stamps():
         return [(tmp_path / name).exists() and (tmp_path / name).stat().st_mtime_ns for name in outputs]

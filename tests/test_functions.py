@@ -24,13 +24,13 @@ def test_white_space_is_the_unicode_set():
 
 
 def test_labels_lose_padding_but_keep_case(spark):
-    expected = {" Fall\n": "Fall", "a  b\xa0": "a  b", "nan": "nan", "\t": "Unknown", None: "Unknown"}
+    expected = {"\u2003Fall\n": "Fall", "a  b\xa0": "a  b", "nan": "nan", "\t": "Unknown", None: "Unknown"}
     assert evaluate(spark, clean_label, expected) == expected
 
 
 def test_only_plain_decimals_are_numbers(spark):
     # The garbled readings are made up for the test.
-    unreadable = ["98.6F", "1d", "97,5", "120/80", "nan", "inf", "1e999", "0x10", ".", "1e", "７", "", None]
+    unreadable = ["98.6F", "1d", "97,5", "120/80", "nan", "inf", "1e999", "0x10", ".", "1e", "\uff17", "", None]
     expected = {" 72 ": 72, "+98": 98, "1.2e+02": 120, ".5": 0.5, "5.": 5, "-3\xa0": -3, **dict.fromkeys(unreadable)}
     assert evaluate(spark, parse_number, expected) == expected
 
@@ -80,7 +80,8 @@ def test_epoch_micros_are_exact_over_the_whole_calendar(spark):
 def test_a_period_holds_whole_weeks(spark):
     period = Period(date(2023, 10, 1), date(2024, 12, 31))
     assert (period.first_monday, period.last_monday) == (date(2023, 10, 2), date(2024, 12, 30))
-    expected = {at("2023-10-01 23:59"): False, at("2023-10-02"): True, at("2025-01-05 23:59"): True, at("2025-01-06"): False}
+    expected = {at("2023-10-01 23:59"): False, at("2023-10-02"): True}
+    expected |= {at("2025-01-05 23:59"): True, at("2025-01-06"): False}
     assert evaluate(spark, lambda _: period.covers("x"), expected, "timestamp_ntz") == expected
 
 

@@ -42,11 +42,12 @@ def test_merges_equal_a_rebuild_despite_stops_and_repeats(spark, awkward_dir, tm
 
 
 def test_an_amendment_moves_an_incident_and_empties_its_week(spark, tmp_path):
-    original = rows.incidents(spark, ("i1", "r1", "A", "01-02", "Fall", "01-03"), ("i2", "r2", "A", "01-09", "Wound", None))
+    original = rows.incidents(spark, ("i1", "r1", "A", "01-02", "Fall", "01-03"), ("i2", "r2", "A", "01-09", "Wound"))
     amendment = rows.incidents(spark, ("i1", "r2", "A", "01-10", "Fall", "01-20"))
     register = IncidentRegister(spark, tmp_path)
     register.apply(original)
-    assert_rows(register.weekly_claims(), [("r1", on("01-01"), 1, "Fall", at("01-03")), ("r2", on("01-08"), 1, "Wound", None)])
+    as_reported = [("r1", on("01-01"), 1, "Fall", at("01-03")), ("r2", on("01-08"), 1, "Wound", None)]
+    assert_rows(register.weekly_claims(), as_reported)
     for delivery in (amendment, original):
         register.apply(delivery)
         assert_rows(register.weekly_claims(), [("r2", on("01-08"), 2, "Fall", at("01-20"))])

@@ -26,8 +26,8 @@ def test_the_occurrence_logit_reaches_the_optimum(spark, tables):
     _, probabilities = balanced_logit(x[train], rows.claim[train], binomial=True)
     expected = rows.assign(p=probabilities(x)[:, 1])[~train].sort_values([*KEYS, "claim", "p"])
 
-    found = history.frame(models.fit_occurrence_logit(spark, tables)).sort_values([*KEYS, "y_claim_true", "p_claim_pred"])
-    assert found[[*KEYS, "split", "y_claim_true"]].values.tolist() == expected[[*KEYS, "split", "claim"]].values.tolist()
+    found = history.frame(models.fit_occurrence_logit(spark, tables).orderBy(*KEYS, "y_claim_true", "p_claim_pred"))
+    np.testing.assert_array_equal(found[[*KEYS, "split", "y_claim_true"]], expected[[*KEYS, "split", "claim"]])
     np.testing.assert_allclose(found.p_claim_pred, expected.p, rtol=0.01)
 
 

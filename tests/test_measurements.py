@@ -1,11 +1,13 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelrisk.functions.naming import column
-from panelrisk.jobs.features import store_weekly_assessments, store_weekly_vitals
+from panelrisk.jobs.features import store_weekly_vitals
 from panelrisk.operators import assessments, vitals
-from panelrisk.sources.schemas import ASSESSMENTS, VITALS
+from panelrisk.plans import measurements
+from panelrisk.sources.schemas import ASSESSMENTS
 from panelrisk.sources.tables import read_table
 from tests import rows
 from tests.comparison import assert_rows
@@ -42,7 +44,7 @@ def test_the_stored_wide_vitals_keep_every_type_apart(spark, awkward_dir, tmp_pa
     wide = read_table(spark, tmp_path, "wide")
     types = stored["long"].select("vital_type").distinct().count()
     assert len({name.lower() for name in wide.columns}) == 2 + 2 * types + 1
-    assert_rows(wide, vitals.weekly_wide(VITALS.read(spark, awkward_dir)).collect())
+    assert_rows(wide, measurements.weekly_vitals_wide(spark, awkward_dir).collect())
 
     [capitalised] = [name for name in wide.columns if name.startswith("Pulse") and name.endswith("_mean")]
     for name, kind in (("pulse_mean", "pulse"), (capitalised, "Pulse"), ("a`b_mean", "a`b")):
@@ -72,15 +74,16 @@ def test_each_assessed_day_weighs_the_same(spark):
     }
 
 
-def test_the_stored_wide_assessments_hold_every_value_of_the_long_form(spark, awkward_dir, tmp_path):
-    stored = store_weekly_assessments(spark, awkward_dir, tmp_path)
-
-    def values(table, first_metric):
-        return sorted((*row[:2], value) for row in table.collect() for value in row[first_metric:] if value is not None)
-
-    assert values(stored["wide"], 3) == values(stored["long"], 5)
-    assert {"response_mean__eating__self", "response_mean__stairs (opt.)__self"} <= set(stored["wide"].columns)
-    assert any(name.startswith("response_mean__Eating__self") for name in stored["wide"].columns)
+def test_the_wide_assessments_hold_exactly_the_values_of_the_long_form(spark, awkward_dir):
+    wide = measurements.weekly_assessments_wide(spark, awkward_dir)
+    expected = [
+        (row.resident_id, row.week_start, f"{metric}__{row.activity}__{row.category}", row[metric])
+        for row in measurements.weekly_assessments(spark, awkward_dir).collect()
+        for metric in assessments.METRICS
+        if row[metric] is not None
+    ]
+    cells = wide.drop("week_end").unpivot(["resident_id", "week_start"], None, "name", "value").dropna()
+    assert_rows(cells.withColumn("name", F.regexp_replace("name", "_[0-9a-f]{8}$", "")), expected)
 
 
 def test_the_drilldown_takes_a_given_resident_and_day(spark, awkward_dir):

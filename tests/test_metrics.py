@@ -25,10 +25,10 @@ def brute_force_areas(rows):
 
 
 def test_ranking_metrics(spark, scored):
-    special = table(spark, SCORES, ("tied", 1, 0.3), *[("tied", 0, 0.3)] * 3, ("no claims", 0, 0.2), ("only claims", 1, 0.0))
+    special = table(spark, SCORES, ("tied", 1, 0.3), *[("tied", 0, 0.3)] * 3, ("none", 0, 0.2), ("all", 1, 0.0))
     assert_rows(
         occurrence_metrics.ranking_metrics(scored.union(special), ["model"]),
-        [("m", 4, 2, 0.75, 5 / 6), ("tied", 4, 1, 0.5, 0.25), ("no claims", 1, 0, None, 0), ("only claims", 1, 1, None, 1)],
+        [("m", 4, 2, 0.75, 5 / 6), ("tied", 4, 1, 0.5, 0.25), ("none", 1, 0, None, 0), ("all", 1, 1, None, 1)],
     )
 
 
@@ -43,7 +43,7 @@ def test_flag_metrics_with_one_class(spark):
 
 
 def test_the_matthews_correlation_does_not_overflow(spark):
-    perfect = spark.range(400_000).select((F.col("id") % 2).alias("y_claim_true"), (F.col("id") % 2).alias("p_claim_pred"))
+    perfect = spark.range(400_000).withColumns({"y_claim_true": F.col("id") % 2, "p_claim_pred": F.col("id") % 2})
     assert occurrence_metrics.flag_metrics(perfect, [], 0.5).first().mcc == 1
 
 
@@ -63,7 +63,7 @@ def test_estimates_hold_their_tolerances_however_scores_crowd(spark):
     }
     scored = table(spark, SCORES, *[(name, *row) for name, rows in groups.items() for row in rows])
     found = occurrence_metrics.approximate_ranking_metrics(scored, ["model"]).collect()
-    assert sorted((row.model, row.row_count) for row in found) == sorted((name, len(rows)) for name, rows in groups.items())
+    assert sorted(row[:2] for row in found) == sorted((name, len(rows)) for name, rows in groups.items())
     for row in found:
         roc_auc, average_precision = brute_force_areas(groups[row.model])
         assert row.roc_auc == pytest.approx(roc_auc, abs=0.005)

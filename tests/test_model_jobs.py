@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelrisk.jobs import scoring, training
-from panelrisk.jobs.validation import validate_costs
 from panelrisk.ml.classifiers import Boosted, Family, Forest
 from panelrisk.ml.training import TrainingData, with_truth
 from panelrisk.ml.two_stage import TwoStageModel
@@ -33,7 +32,7 @@ def test_the_metrics_are_those_of_the_saved_model(spark, data_dir, model_dir):
         rows = scored[scored.week_start.map(split_of_week) == split]
         claims = rows[(rows.y_claim_true == 1) & rows.y_type_true.isin(classes)]
         truth, guess = claims.y_type_true, claims.likeliest_type
-        f1 = [2 * ((truth == c) & (guess == c)).sum() / ((truth == c).sum() + (guess == c).sum()) for c in {*truth, *guess}]
+        f1 = [2 * sum((truth == c) & (guess == c)) / (sum(truth == c) + sum(guess == c)) for c in {*truth, *guess}]
         expected |= {
             f"claim_{split}_roc_auc": history.roc_auc(rows.y_claim_true, rows.p_claim_pred),
             f"claim_{split}_pr_auc": history.average_precision(rows.y_claim_true, rows.p_claim_pred),
@@ -48,7 +47,8 @@ def test_the_metrics_are_those_of_the_saved_model(spark, data_dir, model_dir):
     metrics = json.loads((model_dir / "metrics.json").read_text())
     assert metrics == pytest.approx(expected)
     assert min(metrics["claim_val_roc_auc"], metrics["claim_test_roc_auc"]) > 0.7
-    assert list(scored.y_type_pred) == list(scored.likeliest_type.where(scored.p_claim_pred >= model.threshold, "NoClaim"))
+    flagged = scored.p_claim_pred >= model.threshold
+    assert list(scored.y_type_pred) == list(scored.likeliest_type.where(flagged, "NoClaim"))
 
 
 def test_saving_and_loading_changes_no_prediction(spark, awkward_dir, tmp_path):
@@ -140,5 +140,12 @@ def test_compared_models_export_what_evaluation_and_costing_read(spark, data_dir
     write_table(known, table_path(tmp_path / "known", "type_predictions"))
     assert_rows(type_metrics, evaluation.type_leaderboard(spark, tmp_path / "known").drop("row_count").collect())
 
-    savings = validate_costs(spark, tmp_path / "savings", table_path(tmp_path, "strategy_predictions"))
-    assert savings.where("role = 'best' AND savings_vs_do_nothing > 0").count() == 2
+
+def test_the_model_that_saves_most_on_validation_also_saves_on_test(spark, data_dir):
+    summary = {(row.split, row.role): row for row in models.compare_model_savings(spark, data_dir, trees=1).collect()}
+    rows, _ = history.load(data_dir)
+    for split in ("val", "test"):
+        best, truth = summary[split, "best"], rows.claim[rows.split == split]
+        assert (best.rows, best.claim_rows) == (len(truth), truth.sum())
+        assert 0 < best.savings_pct_vs_do_nothing <= 0.5
+    assert summary["val", "best"].strategy_cost <= summary["val", "baseline"].strategy_cost

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import pairwise
 
 import pytest
 
@@ -92,7 +93,8 @@ def test_label_weeks_match_sorting_each_residents_rows(spark, partitions):
     def enrolment():
         start = at("01-01") + timedelta(weeks=rng.choice([0, 1, 2, 9]))
         end = start + timedelta(weeks=rng.randrange(3))
-        return rng.choice("aaabc"), rng.choice(["A", "B", None]), start, end, None, rng.choice(["1930-01-01", "1940-01-01", None])
+        birth = rng.choice(["1930-01-01", "1940-01-01", None])
+        return rng.choice("aaabc"), rng.choice(["A", "B", None]), start, end, None, birth
 
     resolved = stays.resolve_stays(rows.residents(spark, *[enrolment() for _ in range(40)] * 2).repartition(partitions))
     spine = sorted(
@@ -100,14 +102,17 @@ def test_label_weeks_match_sorting_each_residents_rows(spark, partitions):
         key=lambda row: (row.resident_id, row.week_start, row.facility_id or "Z", row.resident_age or 999),
     )
     latest = {row.resident_id: row.week_start for row in spine}
-    expected = [(*row, after.week_start) for row, after in zip(spine, spine[1:]) if row.week_start < latest[row.resident_id]]
+    expected = [(*row, after.week_start) for row, after in pairwise(spine) if row.week_start < latest[row.resident_id]]
     assert Counter(map(tuple, panel.label_weeks(resolved, MODELLING_PERIOD).collect())) == Counter(expected)
 
 
 def test_the_job_accepts_minimal_tables_and_finds_the_vital_types(spark, tmp_path):
     minimal = {
         "residents": ("resident_id int, facility_id string, admission_date date", (1, "A", "01-01"), (2, "A", "01-08")),
-        "vitals": ("resident_id int, vital_type string, value string, created_at string", (1, "BP - Sys.", "120", "2024-01-02")),
+        "vitals": (
+            "resident_id int, vital_type string, value string, created_at string",
+            (1, "BP - Sys.", "120", "2024-01-02"),
+        ),
         "incidents": ("incident_id int, resident_id int, created_at timestamp_ntz", (9, 1, "01-10")),
     }
     with pytest.raises(FileNotFoundError):

@@ -7,12 +7,16 @@ from tests.comparison import assert_matches_sql, assert_rows
 from tests.rows import at, on, table
 
 
+def part_of(sql, tag, name):
+    return f"SELECT * EXCLUDE ({tag}) FROM ({sql}) WHERE {tag} = '{name}'"
+
+
 def test_the_vitals_report_stores_every_section(spark, tiny_dir, tmp_path):
     profiles.profile_vitals(spark, tiny_dir, tmp_path)
     sections = {
         "summary": profiles_sql.PROFILE_VITALS_SQL,
-        "monthly_volume": f"SELECT month_start, row_count FROM ({profiles_sql.MONTHLY_VOLUME_SQL}) WHERE table_name = 'vitals'",
-        "top_types": f"SELECT * EXCLUDE (column_name) FROM ({profiles_sql.TOP_CATEGORIES_SQL}) WHERE column_name = 'vital_type'",
+        "monthly_volume": part_of(profiles_sql.MONTHLY_VOLUME_SQL, "table_name", "vitals"),
+        "top_types": part_of(profiles_sql.TOP_CATEGORIES_SQL, "column_name", "vital_type"),
         "value_histograms": profiles_sql.VITAL_VALUE_HISTOGRAMS_SQL,
         "monitoring_intensity": profiles_sql.MONITORING_INTENSITY_SQL,
     }

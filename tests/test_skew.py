@@ -80,7 +80,8 @@ def test_fetching_the_history_of_a_busy_week(spark, crowd):
 @pytest.mark.parametrize("combine", [pricing.join_exports, pricing.classify_exports])
 def test_combining_exports_with_a_much_repeated_key(spark, crowd, combine):
     key = "model string, split string, resident_id string, week_start date"
-    types = rows.table(spark, f"{key}, y_type_true string, y_type_pred string", ("m", "val", "hot", "01-01", "Fall", "Fall"))
+    claim = ("m", "val", "hot", "01-01", "Fall", "Fall")
+    types = rows.table(spark, f"{key}, y_type_true string, y_type_pred string", claim)
     flags = {"model": F.lit("m"), "split": F.lit("val"), "y_claim_true": F.lit(1), "y_claim_pred": F.lit(1)}
     scored = crowd.withColumns({**flags, "p_claim_pred": F.abs(F.xxhash64("facility_id") / 2.0**63)})
     assert split_joins(combine(scored, types)) == 1
