@@ -31,7 +31,9 @@ from panelrisk.streaming.scoring import LiveScoring
 
 def build_dataset(spark: SparkSession, args: Namespace) -> None:
     """Build the weekly training table from raw tables."""
-    features.build_dataset(spark, args.data, args.output, _period(args), args.vital_types, args.cutoff, args.strict)
+    features.build_dataset(
+        spark, args.data, args.output, _period(args), args.vital_types, args.cutoff, args.strict, args.by_week
+    )
 
 
 def ingest_feed(spark: SparkSession, args: Namespace) -> None:
@@ -186,7 +188,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "vital-types": {"nargs": "+", "metavar": "TYPE", "help": "types to make features of (default: all found)"},
     "time-formats": {"nargs": "+", "default": [], "metavar": "PATTERN", "help": "further formats, as MM/dd/yyyy"},
     "strict": {"action": "store_true", "help": "label by the following calendar week only"},
-    "family": {"choices": ["logit", "boosted", "forest"], "help": "kind of model"},
+    "by-week": {"action": "store_true", "help": "store one folder per week"},
+    "family": {"choices": ["logit", "boosted", "forest"], "help": "kind of model (default: logit; boosted to compare)"},
     "trees": {"type": int, "help": "trees per stage (default: 400 to 600, by family and stage)"},
     "seed": {"type": int, "default": DEFAULT_SEED},
     "mark-missing": {"action": "store_true", "help": "treat a missing category as a level of its own"},
@@ -206,7 +209,7 @@ _LEARNING = "family trees seed"
 _COSTING = "mitigation intervention-cost"
 _STREAMING = "input store every files-per-batch export"
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
-    build_dataset: f"data output {_BUILDING} cutoff strict",
+    build_dataset: f"data output {_BUILDING} cutoff strict by-week",
     ingest_feed: "input output time-formats",
     weekly_vitals: "data output",
     weekly_assessments: "data output",

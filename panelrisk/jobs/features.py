@@ -23,15 +23,18 @@ def build_dataset(
     vital_types: Sequence[str] | None = None,
     cutoff: date | None = None,
     strict: bool = False,
+    by_week: bool = False,
 ) -> DataFrame:
     """Build the weekly training table from ``residents``, ``vitals`` and ``incidents`` and store it.
 
     Without ``vital_types`` every type found gets its columns. ``cutoff`` ends open stays at a date other than
-    the latest one known, and ``strict`` labels by the following calendar week only.
+    the latest one known, and ``strict`` labels by the following calendar week only. ``by_week`` stores a
+    folder per week, which costs a shuffle now and lets training read only the weeks of each split.
     """
     stays = resolve_stays(RESIDENTS.read(spark, data_dir), cutoff)
     readings, incidents = VITALS.read(spark, data_dir), INCIDENTS.read(spark, data_dir)
-    return write_table(panel.weekly_dataset(stays, readings, incidents, period, vital_types, strict), output)
+    dataset = panel.weekly_dataset(stays, readings, incidents, period, vital_types, strict)
+    return write_table(dataset, output, partition_by=["week_start"] if by_week else ())
 
 
 def ingest_feed(spark: SparkSession, feed: str, output: str, time_formats: Sequence[str] = ()) -> DataFrame:

@@ -21,8 +21,9 @@ from panelrisk.sources.storage import enable_checkpoints
 DEFAULT_SEED = 42
 MAX_CLASSES = 10_000
 
-# A fit makes hundreds of passes, so a partition must be worth scheduling, yet fit a task's memory.
-MIN_ROWS_PER_PARTITION = 20_000
+# A fit makes hundreds of passes, so a partition must be worth scheduling, yet fit a task's memory. The work of a
+# pass is taken as rows times classes.
+MIN_WORK_PER_PARTITION = 25_000
 MAX_ROWS_PER_PARTITION = 1_000_000
 
 
@@ -57,7 +58,8 @@ def prepared(train: DataFrame, label: Column, class_sizes: dict[str, int]) -> It
     weights = [balancing_weight(size, len(class_sizes), rows) for rows in class_sizes.values()]
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(class_sizes)}}
     cores = train.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, size // MIN_ROWS_PER_PARTITION), size // MAX_ROWS_PER_PARTITION)
+    worth_scheduling = min(cores, size * len(class_sizes) // MIN_WORK_PER_PARTITION)
+    partitions = max(1, worth_scheduling, size // MAX_ROWS_PER_PARTITION)
     rows = (
         train.where(label.isNotNull())
         .select(
@@ -90,7 +92,8 @@ class Prior:
 class Logit:
     """Class-balanced logistic regression on unscaled features.
 
-    It minimises half the sum of squared coefficients plus ``c`` times the weighted sum of losses.
+    It minimises half the sum of squared coefficients plus ``c`` times the weighted sum of losses. ``family`` is
+    ``binomial`` for one coefficient vector, or ``multinomial`` for one per class.
     """
 
     family: str

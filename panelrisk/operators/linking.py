@@ -6,7 +6,8 @@ one *reach*: the closed range of incident times that it links to.
 
 The links of one resident can be quadratic in number, because an episode that is never closed reaches every
 later incident. A plain join on the resident is therefore used only after a count has shown that no resident
-has many possible pairs. Otherwise links are counted along the time line, without forming pairs.
+has many possible pairs. Otherwise links are counted along the time line, and only the few ids whose rows
+contradict each other are still paired up.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions import calendar
 from panelrisk.operators.ordering import running_totals
+from panelrisk.operators.selection import lookup
 from panelrisk.session import concurrently
 from panelrisk.sources.storage import checkpoint
 
@@ -133,8 +135,8 @@ def _count_without_pairs(
 
     simple = F.col("simple")
     simple_reaches = episodes.where(simple).unionByName(reaches.where(~has_id), allowMissingColumns=True)
-    other_reaches = reaches.join(episodes.where(~simple), episode, "left_semi")
-    other_points = points.join(incidents.where(~simple), incident, "left_semi")
+    other_reaches = lookup(reaches, episodes.where(~simple).select(episode), episode, "semi")
+    other_points = lookup(points, incidents.where(~simple).select(incident), incident, "semi")
     return (
         _sweep(incidents.where(simple), simple_reaches, kinds)
         .unionByName(_count_pairs(_linked_pairs(other_points, simple_reaches)))

@@ -21,6 +21,9 @@ from panelrisk.sources.tables import literal_table
 
 DECILES = 10
 
+# Means of one repeated number can differ in their last digits. That much variation still counts as constant.
+_ROUNDING_NOISE = 1e-13
+
 
 def is_positive() -> Column:
     """Whether a claim follows the row's week."""
@@ -82,7 +85,8 @@ def one_versus_rest(values: DataFrame, keys: Sequence[str], label: str) -> DataF
     n, total, shift = F.col("n"), F.col("pair_count"), F.col("shift")
     spread_of_x = F.sum(n * (F.col("variance") + shift * shift)).over(group)
     spread_of_label = n * ((total - n) / total)
-    varies = F.min("least").over(group) < F.max("greatest").over(group)
+    least, greatest = F.min("least").over(group), F.max("greatest").over(group)
+    varies = greatest - least > _ROUNDING_NOISE * F.abs(greatest)
     correlation = F.when(varies, F.try_divide(n * shift, F.sqrt(spread_of_x * spread_of_label)))
     return (
         moments.withColumn("pair_count", F.sum(n).over(group))

@@ -20,14 +20,16 @@ NO_ACTION = "no_action_baseline"
 DO_NOTHING = "do_nothing"
 ROLES = ["best", "baseline"]
 
+_EFFECTS_OF_FLAGS = ("flagged_rows", "mitigated_rows", "mitigated_price")
+
 
 def rank_strategies(classified: DataFrame, costs: CostModel = STANDARD_COSTS) -> DataFrame:
     """All named strategies, cheapest first. A lone strategy is set against a copy that never flags."""
     tallies = pricing.tally(_named_on_val(classified), ["split", "strategy"], costs.tariff)
-    stand_in = _never_flagging(tallies, NO_ACTION).where(F.col("sources") == 1).drop("sources")
-    rank = F.row_number().over(Window.partitionBy("split").orderBy(*_cheapest_first()))
+    rivals = Window.partitionBy("split")
+    rank = F.row_number().over(rivals.orderBy(*_cheapest_first()))
     return (
-        _costed(tallies.unionByName(stand_in), costs)
+        _costed(_with_unflagged_copy(tallies, NO_ACTION, F.count("*").over(rivals) == 1), costs)
         .select("strategy", "row_count", F.col("strategy_cost").alias("total_cost"), rank.alias("cost_rank"))
         .withColumn("role", F.get(F.lit(ROLES), F.col("cost_rank") - 1))
     )
@@ -44,7 +46,7 @@ def savings_summary(classified: DataFrame, costs: CostModel = STANDARD_COSTS) ->
         compared = cohort(classified, strategy=chosen)
     else:
         compared = classified
-        tallies = tallies.unionByName(_never_flagging(tallies, NO_ACTION).drop("sources"))
+        tallies = tallies.unionByName(_never_flagging(tallies, NO_ACTION))
         chosen = _two_cheapest(tallies, costs)
     if len(set(chosen)) < len(ROLES):
         raise ValueError("There are no validation predictions of a strategy to compare")
@@ -72,8 +74,7 @@ def savings_summary(classified: DataFrame, costs: CostModel = STANDARD_COSTS) ->
 def against_doing_nothing(classified: DataFrame, costs: CostModel = STANDARD_COSTS) -> DataFrame:
     """Per split: the cost and savings of a single strategy's decisions, and of the same rows left unflagged."""
     tallies = pricing.tally(classified, ["split", "strategy"], costs.tariff)
-    both = tallies.unionByName(_never_flagging(tallies, DO_NOTHING).drop("sources"))
-    return _costed(both, costs).select(
+    return _costed(_with_unflagged_copy(tallies, DO_NOTHING, F.lit(True)), costs).select(
         "split",
         "strategy",
         "row_count",
@@ -124,13 +125,12 @@ def threshold_cost_curve(
     )
     keys = ["model", "split"]
     tallies = pricing.tally(if_flagged, [*keys, occurrence_metrics.thresholds_reached(thresholds)], costs.tariff)
-    effects = ("flagged_rows", "mitigated_rows", "mitigated_price")
     curve = (
         occurrence_metrics.at_each_threshold(tallies, thresholds)
         .groupBy(*keys, "grid_step", "threshold")
         .agg(
             F.sum("baseline_cost").alias("baseline_cost"),
-            *[total_if(F.col("flagged"), F.col(name)).alias(name) for name in effects],
+            *[total_if(F.col("flagged"), F.col(name)).alias(name) for name in _EFFECTS_OF_FLAGS],
         )
     )
     on_val = F.when(F.col("split") == VAL, F.struct(_in_cents("strategy_cost"), "grid_step"))
@@ -167,13 +167,25 @@ def _two_cheapest(tallies: DataFrame, costs: CostModel) -> list[str]:
     return [row.strategy for row in cheapest.collect()]
 
 
+def _with_unflagged_copy(tallies: DataFrame, name: str, wanted: Column) -> DataFrame:
+    """Follow each ``wanted`` tally with a copy under ``name`` that flags nothing. A union would read twice."""
+    is_copy = F.col("is_copy")
+    changes = {"strategy": name, **dict.fromkeys(_EFFECTS_OF_FLAGS, 0)}
+    return (
+        tallies.withColumn("wanted", wanted)
+        .withColumn("is_copy", F.explode(F.lit([False, True])))
+        .where(F.col("wanted") | ~is_copy)
+        .withColumns({field: F.when(is_copy, value).otherwise(F.col(field)) for field, value in changes.items()})
+        .drop("wanted", "is_copy")
+    )
+
+
 def _never_flagging(tallies: DataFrame, name: str) -> DataFrame:
-    """Per split, the tally of all the given rows had none been flagged, and how many ``sources`` it pools."""
+    """Per split, one tally under ``name`` of all the given rows had none been flagged."""
     return tallies.groupBy("split").agg(
         F.lit(name).alias("strategy"),
         *[F.sum(figure).alias(figure) for figure in ("row_count", "claim_rows", "baseline_cost")],
-        *[F.lit(0).alias(figure) for figure in ("flagged_rows", "mitigated_rows", "mitigated_price")],
-        F.count("*").alias("sources"),
+        *[F.lit(0).alias(figure) for figure in _EFFECTS_OF_FLAGS],
     )
 
 
@@ -184,4 +196,4 @@ def _do_nothing(classified: DataFrame, tariff: Tariff) -> DataFrame:
         F.max("y_claim_true").alias("claim_rows"),
         F.max(tariff.price_of(F.col("y_type_true_norm"))).alias("baseline_cost"),
     )
-    return _never_flagging(weeks, DO_NOTHING).drop("sources")
+    return _never_flagging(weeks, DO_NOTHING)

@@ -17,6 +17,8 @@ SETTINGS = {
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No job ships classes of its own. Without a class loader per session, generated code is compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column operation dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -37,12 +37,14 @@ def read_table(
     return table.select(*map(column, columns)) if columns else table
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as Parquet in place of an earlier or unfinished table, and return what was stored."""
+    # Rebalancing gives each partition folder files of even size, however uneven the partitions are.
+    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
     # Resumable jobs tell finished output by its success marker, so ask for one whatever the cluster says.
-    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(str(path))
-    return df.sparkSession.read.schema(df.schema).parquet(str(path))
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("overwrite").parquet(str(path))
+    stored = df.sparkSession.read.schema(df.schema).parquet(str(path))
+    return stored.select(*map(column, df.columns)) if partition_by else stored
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

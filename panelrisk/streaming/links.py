@@ -30,6 +30,7 @@ class HospitalLinks(StreamJob):
     A stream-stream join compares rows that share a key. The resident alone would make that all pairs of a busy
     chart, in one task, so the key also has a *slot*. A short admission goes to the slots of the weeks it reaches.
     A long or open one goes to a set of lanes, and every incident to its own week and to one of those lanes.
+    Exact repeats are dropped first, as they would multiply in the join without adding a link.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -38,14 +39,14 @@ class HospitalLinks(StreamJob):
 
     def transform(self, incidents: DataFrame, admissions: DataFrame) -> DataFrame:
         lane = _FIRST_LANE + F.pmod(F.xxhash64("incident_id", "at"), F.lit(_LANES))
-        points = linking.incident_points(clean_reports(INCIDENTS.conform(incidents)))
+        points = linking.incident_points(clean_reports(INCIDENTS.conform(incidents))).dropDuplicates()
         points = points.withColumn("slot", F.explode(F.array(linking.week_number("at"), lane)))
 
         first, last = linking.week_number("reach_from"), linking.week_number("reach_to")
         lanes = F.sequence(F.lit(_FIRST_LANE), F.lit(_FIRST_LANE + _LANES - 1))
         slots = F.when(last - first < _MAX_WEEKS_OF_SHORT_REACH, F.sequence(first, last)).otherwise(lanes)
         episodes = drop_incomplete(ADMISSIONS.conform(admissions), "episode_id", "resident_id", "start_at")
-        reaches = linking.episode_reaches(episodes).withColumn("slot", F.explode(slots))
+        reaches = linking.episode_reaches(episodes.dropDuplicates()).withColumn("slot", F.explode(slots))
 
         at = F.col("at")
         start, end = (calendar.epoch_micros(F.col(name)) for name in ("start_at", "end_at"))

@@ -17,6 +17,7 @@ from tests import history
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.failures import stopping
 from tests.optimum import balanced_logit
+from tests.rows import at, table
 
 
 def run_with_a_stop(spark, new_job, inputs, tables, folder):
@@ -55,6 +56,19 @@ def test_no_row_is_lost_or_counted_twice(spark, awkward_dir, tmp_path, job, inpu
     assert_matches_sql(finished.result(), sql, awkward_dir)
 
 
+def test_repeated_reports_and_admissions_do_not_multiply(spark, tmp_path):
+    inputs = {
+        INCIDENTS_SCHEMA: ("i", "r", "A", "Fall", "01-09 10:00"),
+        ADMISSIONS_SCHEMA: ("a", "r", "A", "01-09 10:00", "01-08"),
+    }
+    sources = []
+    for number, (schema, row) in enumerate(inputs.items()):
+        table(spark, schema, *[row] * 50_000).write.parquet(str(tmp_path / str(number)))
+        sources.append(read_stream(spark, tmp_path / str(number), schema))
+    links = HospitalLinks(spark, tmp_path / "job").catch_up(*sources)
+    assert_rows(links, [("i", "a", at("01-09 10:00"), False, True)])
+
+
 def test_streamed_rows_are_scored_once_and_as_in_batch(spark, awkward_dir, model_dir, tmp_path):
     def new_job():
         return LiveScoring(spark, tmp_path / "job", model_dir)
