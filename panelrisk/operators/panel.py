@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.functions import calendar
@@ -21,6 +21,7 @@ from panelrisk.operators.vitals import find_vital_types, weekly_wide
 MODELLING_PERIOD = Period(date(2023, 10, 1), date(2024, 12, 30))
 
 _MAIN_LANE = -1
+_STAY_END = ["resident_id", "last_week"]
 
 
 def assemble(spine: DataFrame, weekly_vitals: DataFrame, weekly_outcomes: DataFrame) -> DataFrame:
@@ -43,14 +44,8 @@ def label_weeks(stays: DataFrame, period: Period, strict: bool = False) -> DataF
     the last. With ``strict`` it is always the following calendar week, and rows without one are left out.
     """
     spans = week_spans(drop_incomplete(stays, "resident_id"), period)
-    week, following = F.col("week_start"), calendar.next_week("week_start")
-    next_present = F.when(week < F.col("last_week"), following).otherwise(F.col("resumes"))
-
-    def weeks_of(rows: DataFrame) -> DataFrame:
-        return expand_weeks(lookup(rows, _resumptions(spans), ["resident_id", "last_week"]))
-
     if strict:
-        return weeks_of(spans).where(next_present == following).select(*SPINE_COLUMNS, following.alias("label_week"))
+        return _weeks_with_a_following_week(spans)
 
     # Of the stays with the same span only the last can close a week. Finding it within each input partition first
     # leaves few contenders in the main lane, even if one resident holds a large share of all stays.
@@ -58,15 +53,23 @@ def label_weeks(stays: DataFrame, period: Period, strict: bool = False) -> DataF
     same_span = Window.partitionBy("resident_id", "first_week", "last_week", "lane").orderBy(*last_first)
     same_week = Window.partitionBy(*RESIDENT_WEEK, "lane").orderBy(*last_first)
     lane = F.col("lane")
-    in_lanes = spans.withColumn("lane", F.spark_partition_id()).withColumn(
-        "lane", F.when(F.row_number().over(same_span) == 1, _MAIN_LANE).otherwise(lane)
-    )
+    in_lanes = lookup(spans.withColumn("lane", F.spark_partition_id()), _resumptions(spans), _STAY_END)
+    in_lanes = in_lanes.withColumn("lane", F.when(F.row_number().over(same_span) == 1, _MAIN_LANE).otherwise(lane))
     closes_week = (lane == _MAIN_LANE) & (F.row_number().over(same_week) == 1)
-    return (
-        weeks_of(in_lanes)
-        .where(next_present.isNotNull())
-        .select(*SPINE_COLUMNS, F.when(closes_week, next_present).otherwise(week).alias("label_week"))
-    )
+    label_week = F.when(closes_week, _next_week_present()).otherwise(F.col("week_start"))
+    with_a_future = expand_weeks(in_lanes).where(_next_week_present().isNotNull())
+    return with_a_future.select(*SPINE_COLUMNS, label_week.alias("label_week"))
+
+
+def _weeks_with_a_following_week(spans: DataFrame) -> DataFrame:
+    following = calendar.next_week("week_start")
+    weeks = expand_weeks(lookup(spans, _resumptions(spans), _STAY_END))
+    return weeks.where(_next_week_present() == following).select(*SPINE_COLUMNS, following.alias("label_week"))
+
+
+def _next_week_present() -> Column:
+    within_stay = F.col("week_start") < F.col("last_week")
+    return F.when(within_stay, calendar.next_week("week_start")).otherwise(F.col("resumes"))
 
 
 def _resumptions(spans: DataFrame) -> DataFrame:
@@ -77,11 +80,11 @@ def _resumptions(spans: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy("resident_id").orderBy(F.desc("last_week"))
     ending_later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        spans.groupBy("resident_id", "last_week")
+        spans.groupBy(*_STAY_END)
         .agg(F.min("first_week").alias("first_week"))
         .withColumn("earliest", F.min("first_week").over(ending_later))
         .where(F.col("earliest").isNotNull())
-        .select("resident_id", "last_week", F.greatest("earliest", calendar.next_week("last_week")).alias("resumes"))
+        .select(*_STAY_END, F.greatest("earliest", calendar.next_week("last_week")).alias("resumes"))
     )
 
 
@@ -104,11 +107,10 @@ def labelled_spine(stays: DataFrame, incidents: DataFrame, period: Period, stric
 
 def calendar_labels(stays: DataFrame, incidents: DataFrame, period: Period) -> DataFrame:
     """Strict targets, once per resident and week however many stays overlap."""
-    weeks = label_weeks(stays, period, strict=True).select("resident_id", "label_week").distinct()
+    spans = week_spans(drop_incomplete(stays, "resident_id"), period).dropDuplicates([*_STAY_END, "first_week"])
+    weeks = _weeks_with_a_following_week(spans).select(*RESIDENT_WEEK, "label_week").distinct()
     reports = claims.clean_reports(incidents.where(period.covers("occurred_at")))
-    return attach_targets(weeks, reports).select(
-        "resident_id", F.date_sub("label_week", 7).alias("week_start"), CLAIM_TARGET, TYPE_TARGET
-    )
+    return attach_targets(weeks, reports).drop("label_week")
 
 
 def attach_features(rows: DataFrame, weekly_vitals: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelrisk.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -81,11 +83,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return _folder_for_local_mode()
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 

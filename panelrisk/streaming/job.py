@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from panelrisk.session import configured, is_local
 from panelrisk.sources import storage
 
 
@@ -26,14 +27,17 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the query: once ``every`` interval such as ``1 minute``, or else until the input is used up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
             .foreachBatch(self.store)
             .trigger(**trigger)
-            .start()
         )
+        # Every state partition writes files in every batch. On one machine, more of them than cores only cost time.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with configured(self.spark, {"spark.sql.shuffle.partitions": cores} if is_local(self.spark) else {}):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that is there now and return the result table."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelrisk.functions.calendar import clock_time
 from panelrisk.operators import claims, panel, pricing, stays, vitals
 from panelrisk.operators.selection import of_resident_weeks
+from panelrisk.session import configured
 from panelrisk.sources.schemas import INCIDENTS, RESIDENTS
 from tests import rows
 from tests.rows import at, on
@@ -23,12 +24,8 @@ def as_on_a_cluster(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with configured(spark, settings):
+        yield
 
 
 @pytest.fixture
