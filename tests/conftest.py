@@ -13,8 +13,6 @@ from tests.awkward_tables import write_awkward_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny plans once each, so the JVM's optimising compiler would only cost time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -1,8 +1,9 @@
 """Every query with an exact result against its plain SQL, on supplied and on deliberately awkward tables."""
 
-import importlib
+import importlib.util
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,11 +22,28 @@ def queries_with_sql():
                     yield pytest.param(query, statements[f"{name.upper()}_SQL"], id=name)
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_sql(spark, request, query, sql, tables):
-    folder = request.getfixturevalue(tables)
+def compare(spark, query, sql, folder):
     result = query(spark, folder)
     assert_matches_sql(result, sql, folder)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time, because on small tables each keeps only one core busy."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            compare, spark, case["query"], case["sql"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
+@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+def test_query_matches_sql(comparisons, query, sql, tables):
+    comparisons[query, tables].result()

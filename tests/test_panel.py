@@ -7,8 +7,10 @@ import pytest
 
 from panelrisk.functions.calendar import Period
 from panelrisk.jobs.features import build_dataset
+from panelrisk.names import CLAIM_TARGET, TYPE_TARGET
 from panelrisk.operators import panel, stays
 from panelrisk.operators.panel import MODELLING_PERIOD
+from panelrisk.sources.schemas import INCIDENTS, RESIDENTS, VITALS
 from panelrisk.sources.tables import table_path, write_table
 from tests import rows
 from tests.comparison import assert_rows
@@ -106,6 +108,20 @@ def test_label_weeks_match_sorting_each_residents_rows(spark, partitions):
     assert Counter(map(tuple, panel.label_weeks(resolved, MODELLING_PERIOD).collect())) == Counter(expected)
 
 
+def test_features_know_nothing_of_later_readings_or_of_any_incident(spark, awkward_dir):
+    residents, vitals, incidents = (schema.read(spark, awkward_dir) for schema in (RESIDENTS, VITALS, INCIDENTS))
+    resolved, week = stays.resolve_stays(residents), on("03-04")
+
+    def features_up_to_the_week(readings, reports):
+        dataset = panel.weekly_dataset(resolved, readings, reports, vital_types=["bp", "pulse"])
+        return dataset.where(dataset.week_start <= week).drop(CLAIM_TARGET, TYPE_TARGET)
+
+    known_by_then = vitals.where(Period(date.min, week).covers("measured_at"))
+    expected = features_up_to_the_week(known_by_then, incidents.limit(0)).collect()
+    assert any(row.week_start == week and row.pulse_mean is not None for row in expected)
+    assert_rows(features_up_to_the_week(vitals, incidents), expected)
+
+
 def test_the_job_accepts_minimal_tables_and_finds_the_vital_types(spark, tmp_path):
     minimal = {
         "residents": ("resident_id int, facility_id string, admission_date date", (1, "A", "01-01"), (2, "A", "01-08")),
