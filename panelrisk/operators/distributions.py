@@ -52,18 +52,20 @@ def histograms(
     lo, width = F.col("lo"), F.col("hi") - F.col("lo")
     position = F.least(F.floor(F.try_divide((F.col("x") - lo) * bins, width)), F.lit(bins - 1)).cast("int")
     # The caller lists the series, so there are at most twice that many ranges to broadcast.
-    counts = (
+    return (
         values.join(F.broadcast(ranges), keys)
-        .groupBy(*keys, position.alias("bin"))
+        .groupBy(*keys, "lo", "hi", position.alias("bin"))
         .agg(F.sum("row_count").alias("row_count"))
-    )
-    every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return every_bin.join(counts, [*keys, "bin"], "left").select(
-        *(["series"] if split_by is None else keys),
-        "bin",
-        (lo + F.col("bin") * width / bins).alias("bin_lo"),
-        (lo + (F.col("bin") + 1) * width / bins).alias("bin_hi"),
-        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        .groupBy(*keys, "lo", "hi")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "row_count"))).alias("filled_bins"))
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .select(
+            *(["series"] if split_by is None else keys),
+            "bin",
+            (lo + F.col("bin") * width / bins).alias("bin_lo"),
+            (lo + (F.col("bin") + 1) * width / bins).alias("bin_hi"),
+            F.coalesce(F.try_element_at("filled_bins", "bin"), F.lit(0)).alias("row_count"),
+        )
     )
 
 

@@ -128,12 +128,13 @@ def _with_blocks(df: DataFrame, sort_columns: Sequence[str], sample_from: DataFr
     cuts = [ordered[len(ordered) * block // blocks] for block in range(1, blocks) if ordered]
     bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(population.schema["key"].dataType))
 
-    # A binary search for the number of bounds at or below the key, one projection per bit.
-    df = df.withColumn("_block", F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col("_block") + (1 << bit)
-        df = df.withColumn("_block", F.when(key >= F.get(bounds, further - 1), further).otherwise(F.col("_block")))
-    return df
+    def advance(block: Column, step: Column) -> Column:
+        return F.when(key >= F.get(bounds, block + step - 1), block + step).otherwise(block)
+
+    # A binary search for the number of bounds at or below the key. It is one expression because the optimiser
+    # would inline a chain of projections, tripling the plan with every step.
+    steps = [1 << bit for bit in reversed(range(blocks.bit_length()))]
+    return df.withColumn("_block", F.aggregate(F.lit(steps), F.lit(0), advance))
 
 
 def _join_cut_groups(rows: DataFrame, cut_groups: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -200,11 +200,12 @@ def category_rates(dataset: DataFrame, max_levels: int = 25) -> DataFrame:
     texts = [f.name for f in dataset.schema if isinstance(f.dataType, StringType) and f.name != TYPE_TARGET]
     candidates = [column(name) for name in texts] or [F.lit(None).cast("string").alias("none")]
     counts = claim_rates(dataset.unpivot(CLAIM_TARGET, candidates, "feature", "level"), "feature", "level")
-    # At most one row per column is broadcast, and only few levels per column reach the windows.
-    narrow = counts.groupBy("feature").agg(F.count("level").alias("levels")).where(F.col("levels") <= max_levels)
+    # Null and one level too many are enough to rule a column out, so no window sees more of it than that.
+    first_levels = top_k_per_group(counts, ["feature"], ["level"], max_levels + 2, "position")
     feature = Window.partitionBy("feature")
     return (
-        counts.join(F.broadcast(narrow), "feature", "left_semi")
+        first_levels.withColumn("named_levels", F.count("level").over(feature))
+        .where(F.col("named_levels") <= max_levels)
         .groupBy("feature", F.coalesce("level", F.lit(UNKNOWN)).alias("level"))
         .agg(
             F.sum("row_count").alias("row_count"),

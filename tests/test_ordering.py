@@ -73,5 +73,7 @@ def test_top_k_per_group(scores, groups):
         pytest.param(evaluation.weekly_triage_list, evaluation_sql.WEEKLY_TRIAGE_LIST_SQL, id="triage"),
     ],
 )
-def test_queries_give_the_same_in_blocks(spark, data_dir, small_blocks, query, sql):
+@pytest.mark.parametrize("rows_per_block", [20, 1], ids=["many blocks", "the most blocks"])
+def test_queries_give_the_same_in_blocks(spark, data_dir, monkeypatch, query, sql, rows_per_block):
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", rows_per_block)
     assert_matches_sql(query(spark, data_dir), sql, data_dir)

@@ -55,6 +55,10 @@ def test_a_query_reads_its_table_once_and_narrowly(spark, tiny_dir, scans_of, qu
     assert pushed in scan["PushedFilters"]
 
 
+def test_histograms_need_one_scan_for_the_ranges_and_one_for_the_counts(spark, tiny_dir, scans_of):
+    assert len(scans_of(profiles.vital_value_histograms(spark, tiny_dir), "vitals")) == 2
+
+
 def test_training_skips_the_held_out_folders_of_a_dataset_stored_by_week(spark, tiny_dir, tmp_path, scans_of):
     stored = build_dataset(spark, tiny_dir, tmp_path / "dataset.parquet", vital_types=USUAL_VITAL_TYPES, by_week=True)
     assert_matches_sql(stored, BUILD_WEEKLY_DATASET_SQL, tiny_dir)
