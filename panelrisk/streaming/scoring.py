@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from panelrisk.ml.two_stage import TwoStageModel
+from panelrisk.ml.two_stage import BUNDLE_FILE, TwoStageModel
 from panelrisk.names import RESIDENT_WEEK, UNKNOWN
+from panelrisk.sources import storage
 from panelrisk.sources.ledger import Ledger
 from panelrisk.streaming.job import StreamJob
 
@@ -19,6 +20,7 @@ class LiveScoring(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model_dir: str) -> None:
         super().__init__(spark, folder)
+        self._insist_on_one_model(model_dir)
         self._model = TwoStageModel.load(spark, model_dir)
         self._predictions = Ledger(spark, self.path("predictions"))
         self._totals = Ledger(spark, self.path("expected_claims"), fold=_add_up)
@@ -54,6 +56,15 @@ class LiveScoring(StreamJob):
     def result(self) -> DataFrame:
         return self._totals.read()
 
+    def _insist_on_one_model(self, model_dir: str) -> None:
+        """Refuse to resume with a retrained model, whose scores and threshold would mix with the stored ones."""
+        bundle = storage.read_json(self.spark, storage.join(model_dir, BUNDLE_FILE))
+        first_bundle = self.path("model.json")
+        if not storage.exists(self.spark, self.path("checkpoint")):
+            storage.write_json(self.spark, first_bundle, bundle)
+        elif storage.read_json(self.spark, first_bundle) != bundle:
+            raise ValueError(f"The job in {self.folder} began with another model; give the new one a new folder")
+
 
 def _add_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy("week_start", "facility_id").agg(

@@ -109,7 +109,7 @@ def test_a_ledger_ignores_repeated_and_unfinished_entries(spark, tmp_path):
     def total(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    ledger = Ledger(spark, tmp_path, fold=total)
+    ledger = Ledger(spark, tmp_path, fold=total, compact_every=4)
     with pytest.raises(FileNotFoundError):
         ledger.read()
     entry = table(spark, "key string, n bigint", ("a", 1), ("a", 2))
@@ -125,6 +125,8 @@ def test_a_ledger_ignores_repeated_and_unfinished_entries(spark, tmp_path):
     assert_rows(Ledger(spark, tmp_path, fold=total).read(), [("a", 6)])
     ledger.append(entry, 3)
     assert_rows(ledger.read(), [("a", 9)])
+    assert len(ledger.superseded()) == 2
+    assert_rows(ledger.entries_after(0), [("a", 3), ("a", 3)])
 
 
 @pytest.mark.parametrize(("compact_every", "folders_kept"), [(2, 3), (16, 6)])

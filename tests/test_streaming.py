@@ -1,5 +1,7 @@
 """Every streaming job is fed in scrambled order, stopped in the middle of a batch and started again."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +85,10 @@ def test_streamed_rows_are_scored_once_and_as_in_batch(spark, awkward_dir, model
     expected = totals.agg(F.count("*"), F.sum("p_claim_pred"), F.sum("y_claim_pred"), F.max("threshold_used"))
     assert_rows(job.result(), expected.collect())
 
+    replace(TwoStageModel.load(spark, model_dir), threshold=0.01).save(spark, tmp_path / "retrained")
+    with pytest.raises(ValueError, match="another model"):
+        LiveScoring(spark, tmp_path / "job", tmp_path / "retrained")
+
 
 def test_expected_claims_are_those_of_the_optimal_model(spark, awkward_dir):
     rows, x = history.load(awkward_dir)
