@@ -56,6 +56,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` while the block runs. Its lineage stays, so partitions of a lost executor are rebuilt."""
     df.persist()
     try:
+        # Filled up front, or actions that run side by side would each compute it.
+        df.count()
         yield df
     finally:
         df.unpersist()
