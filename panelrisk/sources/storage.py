@@ -24,7 +24,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -35,7 +35,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, without hidden files and markers. A missing folder is empty."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -45,7 +45,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small JSON document, replacing an earlier one."""
     content = json.dumps(document, indent=2, allow_nan=False).encode()
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(content)
@@ -55,7 +55,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"No such file: {path}")
     stream = file_system.open(location)
@@ -98,6 +98,7 @@ def _folder_for_local_mode() -> str:
     return folder
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
