@@ -40,10 +40,15 @@ def infer_encoding(value: str) -> str | None:
 
 
 def p_value(value: str, alphabet: str) -> float:
-    """How likely a random string is to look at least this regular: Fisher's combination of the four tests."""
+    """How likely a random string is to look at least this regular.
+
+    The two tests of frequency tend to agree, as do the two of order, so each pair gives its smaller p-value with
+    Šidák's correction. Frequency and order are independent, and are combined by Fisher's method.
+    """
     symbols, size = [alphabet.index(character) for character in value], len(alphabet)
-    tests = (uniformity(symbols, size), class_uniformity(value, alphabet), runs(symbols, size), serial(symbols, size))
-    return chi_squared_tail(-2 * sum(math.log(max(p, 1e-300)) for p in tests), 2 * len(tests))
+    frequency = min(uniformity(symbols, size), class_uniformity(value, alphabet))
+    order = min(runs(symbols, size), serial(symbols, size))
+    return chi_squared_tail(-2 * sum(math.log(max(p * (2 - p), 1e-300)) for p in (frequency, order)), 4)
 
 
 def uniformity(symbols: Sequence[int], size: int) -> float:
