@@ -72,7 +72,8 @@ def _cleaned(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame
 
     text = F.col("row.text")
     cleaned = F.when(F.col("dropped").isNull(), text).otherwise(let(F.split(text, "\n"), without_dropped))
-    return lookup(rows, drops, ROW).withColumn("cleaned", cleaned)
+    # A hash join streams the texts, where a merge join would sort them.
+    return lookup(rows, drops.hint("shuffle_hash"), ROW).withColumn("cleaned", cleaned)
 
 
 def _templated_lines(texts: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
@@ -94,7 +95,7 @@ def _tokens(line: Column) -> Column:
 
 
 def _worth_parsing(lines: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
-    """Per row, its ``wanted`` lines: one instance of each line whose leaf has other lines and enough documents."""
+    """Per row, its ``wanted`` lines: one instance of each line whose leaf has differing lines, and enough of them."""
     leaves = lines.groupBy("leaf").agg(
         F.count("*").alias("lines"), (F.min("line_key") != F.max("line_key")).alias("is_mixed")
     )
