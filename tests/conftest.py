@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.retainedExecutions": "300",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -29,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample sets sf0.001 and sf0.01", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

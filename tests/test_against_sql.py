@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from panelrisk import plans
+from tests.activity import watching
 from tests.comparison import assert_matches_sql
 
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -23,10 +24,11 @@ def queries_with_sql():
 
 
 def compare(spark, query, sql, folder):
-    result = query(spark, folder)
-    assert_matches_sql(result, sql, folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+    with watching(spark) as activity:
+        assert_matches_sql(query(spark, folder), sql, folder)
+    plans = "\n".join(activity.plans)
+    assert "Scan parquet" in plans
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plans]
 
 
 @pytest.fixture(scope="module")
