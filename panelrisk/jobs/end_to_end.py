@@ -43,6 +43,7 @@ def raw_to_savings(
     vital_types: Sequence[str] | None = None,
     family: Family | None = None,
     costs: CostModel = STANDARD_COSTS,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Build the ``dataset``, train the ``model``, store held-out ``predictions`` and return their ``savings``.
 
@@ -54,7 +55,7 @@ def raw_to_savings(
     dataset, predictions, savings = (table_path(output_dir, name) for name in ("dataset", "predictions", "savings"))
 
     def build() -> None:
-        build_dataset(spark, data_dir, dataset, period, vital_types)
+        build_dataset(spark, data_dir, dataset, period, vital_types, time_formats=time_formats)
 
     def train() -> None:
         train_model(spark, dataset, model_dir, family=family)
@@ -72,8 +73,9 @@ def raw_to_savings(
         return [storage.join(table, storage.SUCCESS_MARKER)]
 
     model_files = [storage.join(model_dir, name) for name in (BUNDLE_FILE, METRICS_FILE)]
+    source = f"{data_dir}, {period}, {vital_types and list(vital_types)}, {list(time_formats)}"
     stages = [
-        _Stage(f"dataset of {data_dir}, {period}, {vital_types and list(vital_types)}", build, written(dataset)),
+        _Stage(f"dataset of {source}", build, written(dataset)),
         _Stage(f"model of {family}", train, model_files),
         _Stage("predictions", predict, written(predictions)),
         _Stage(f"savings under {costs}", price, written(savings)),

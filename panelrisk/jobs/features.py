@@ -24,15 +24,17 @@ def build_dataset(
     cutoff: date | None = None,
     strict: bool = False,
     by_week: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Build the weekly training table from ``residents``, ``vitals`` and ``incidents`` and store it.
 
     Without ``vital_types`` every type found gets its columns. ``cutoff`` ends open stays at a date other than
     the latest one known, and ``strict`` labels by the following calendar week only. ``by_week`` stores a
     folder per week, which costs a shuffle now and lets training read only the weeks of each split.
+    ``time_formats`` are datetime patterns for times that come as text and aren't written year first.
     """
-    stays = resolve_stays(RESIDENTS.read(spark, data_dir), cutoff)
-    readings, incidents = VITALS.read(spark, data_dir), INCIDENTS.read(spark, data_dir)
+    stays = resolve_stays(RESIDENTS.read(spark, data_dir, time_formats), cutoff)
+    readings, incidents = (table.read(spark, data_dir, time_formats) for table in (VITALS, INCIDENTS))
     dataset = panel.weekly_dataset(stays, readings, incidents, period, vital_types, strict)
     return write_table(dataset, output, partition_by=["week_start"] if by_week else ())
 
@@ -43,17 +45,20 @@ def ingest_feed(spark: SparkSession, feed: str, output: str, time_formats: Seque
     return write_table(vitals.usable_readings(readings), output)
 
 
-def store_weekly_vitals(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+def store_weekly_vitals(
+    spark: SparkSession, data_dir: str, output_dir: str, time_formats: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """Store the weekly statistics of every vital type found, as the tables ``long`` and ``wide``."""
-    readings = VITALS.read(spark, data_dir)
-    vital_types = vitals.find_vital_types(readings)
-    wide = write_table(vitals.weekly_wide(readings, vital_types), table_path(output_dir, "wide"))
-    return {"wide": wide, "long": write_table(vitals.lengthen(wide, vital_types), table_path(output_dir, "long"))}
+    weekly = vitals.weekly_long(VITALS.read(spark, data_dir, time_formats))
+    long = write_table(weekly, table_path(output_dir, "long"))
+    return {"long": long, "wide": write_table(vitals.widen(long), table_path(output_dir, "wide"))}
 
 
-def store_weekly_assessments(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+def store_weekly_assessments(
+    spark: SparkSession, data_dir: str, output_dir: str, time_formats: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """Store the weekly metrics of every activity and category found, as the tables ``long`` and ``wide``."""
-    weekly = assessments.weekly_metrics(assessments.daily_metrics(ASSESSMENTS.read(spark, data_dir)))
+    weekly = assessments.weekly_metrics(assessments.daily_metrics(ASSESSMENTS.read(spark, data_dir, time_formats)))
     long = write_table(weekly, table_path(output_dir, "long"))
     wide = assessments.widen(long, [*RESIDENT_WEEK, "week_end"])
     return {"long": long, "wide": write_table(wide, table_path(output_dir, "wide"))}

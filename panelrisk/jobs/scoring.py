@@ -36,6 +36,7 @@ def score_week(
     week: date,
     output: str,
     vital_types: Sequence[str] | None = None,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Score everyone in residence in the week of ``week`` from raw tables, with a ``risk_rank`` per facility.
 
@@ -44,11 +45,9 @@ def score_week(
     """
     model = TwoStageModel.load(spark, model_dir)
     period = Period.week_of(week)
-    present = drop_incomplete(stays.resolve_stays(RESIDENTS.read(spark, data_dir)), "resident_id")
-    readings = VITALS.read(spark, data_dir)
-    if vital_types is None:
-        vital_types = vitals.find_vital_types(readings)
-    features = vitals.weekly_wide(readings.where(period.covers("measured_at")), vital_types)
+    present = drop_incomplete(stays.resolve_stays(RESIDENTS.read(spark, data_dir, time_formats)), "resident_id")
+    readings = VITALS.read(spark, data_dir, time_formats).where(period.covers("measured_at"))
+    features = vitals.weekly_wide(readings, vital_types)
     scored = (
         model.score(stays.week_spine(present, period).join(features, RESIDENT_WEEK, "left"))
         .drop("week_start", "p_type", "p_type_max", "likeliest_type")

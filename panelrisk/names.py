@@ -8,6 +8,8 @@ TYPE_TARGET = "target_claim_type_next_week"
 NO_CLAIM = "NoClaim"
 UNKNOWN = "Unknown"
 
+OTHER_LABELS = "other_labels"
+
 TRAIN = "train"
 VAL = "val"
 TEST = "test"

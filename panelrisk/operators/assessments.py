@@ -14,12 +14,12 @@ from panelrisk.functions import calendar
 from panelrisk.functions.naming import distinct_names
 from panelrisk.functions.numbers import flag
 from panelrisk.functions.text import padded
-from panelrisk.operators.selection import cohort, collect_at_most, drop_incomplete, top_k
+from panelrisk.operators.pivoting import labels_for_columns, spread
+from panelrisk.operators.selection import cohort, drop_incomplete, top_k
 
 METRICS = ("response_mean", "adl_change_mean", "status_complete_rate", "status_non_complete_flag")
 USUAL_ACTIVITIES = ("dressing", "eating", "mobility", "toileting", "transfer")
 USUAL_CATEGORIES = ("self", "support")
-MAX_ITEMS = 1_000
 
 _ITEM = ["activity", "category"]
 
@@ -65,8 +65,7 @@ def listed_cells(
 
 def find_cells(metrics: DataFrame) -> list[Cell]:
     """The cells of a daily or weekly table that hold at least one value."""
-    filled = metrics.groupBy(*_ITEM).agg(*[F.count(metric).alias(metric) for metric in METRICS])
-    items = sorted(collect_at_most(filled, MAX_ITEMS, "pairs of activity and category; list them"))
+    items = labels_for_columns(metrics, _ITEM, *[F.count(metric).alias(metric) for metric in METRICS])
     return [Cell(metric, item.activity, item.category) for metric in METRICS for item in items if item[metric]]
 
 
@@ -74,17 +73,14 @@ def widen(metrics: DataFrame, keys: Sequence[str], cells: Sequence[Cell] | None
     """One row per ``keys`` of a daily or weekly table, with columns named ``metric__activity__category``."""
     if cells is None:
         cells = find_cells(metrics)
-    if not cells:
-        return metrics.select(*keys).distinct()
     stems = distinct_names({cell[1:]: f"{cell.activity}__{cell.category}" for cell in cells})
-    is_item = {item: (F.col("activity") == item[0]) & (F.col("category") == item[1]) for item in stems}
-    value = {metric: F.col(metric).cast("double") for metric in METRICS}
-    return metrics.groupBy(*keys).agg(
-        *[
-            F.max(F.when(is_item[cell[1:]], value[cell.metric])).alias(f"{cell.metric}__{stems[cell[1:]]}")
-            for cell in cells
-        ]
-    )
+    # The length keeps apart two items whose activity and category give the same text when joined.
+    item = F.concat_ws(":", F.length("activity"), *_ITEM)
+    columns = {
+        f"{metric}__{stems[activity, category]}": (f"{len(activity)}:{activity}:{category}", metric)
+        for metric, activity, category in cells
+    }
+    return spread(metrics, keys, item, METRICS, columns)
 
 
 def drilldown(

@@ -9,18 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.functions import calendar
 from panelrisk.functions.naming import column, distinct_names
 from panelrisk.names import RESIDENT_WEEK
-from panelrisk.operators.selection import collect_at_most, drop_incomplete
+from panelrisk.operators.pivoting import labels_for_columns, spread
+from panelrisk.operators.selection import drop_incomplete
 
 USUAL_VITAL_TYPES = ("bp", "glucose", "oxygen", "pain", "pulse", "temperature", "weight")
-MAX_VITAL_TYPES = 1_000
-
-_FIGURES = "struct<vital_type: string, value_mean: double, value_std: double>"
 
 
 def usable_readings(vitals: DataFrame) -> DataFrame:
@@ -29,9 +27,8 @@ def usable_readings(vitals: DataFrame) -> DataFrame:
 
 
 def find_vital_types(vitals: DataFrame) -> list[str]:
-    """The sorted types that have at least one usable value."""
-    found = drop_incomplete(usable_readings(vitals), "value").select("vital_type").distinct()
-    return sorted(row.vital_type for row in collect_at_most(found, MAX_VITAL_TYPES, "vital types; list them"))
+    """The sorted types that get columns in a wide table: those with a usable value."""
+    return _types_in(drop_incomplete(usable_readings(vitals), "value"))
 
 
 def per_instant(vitals: DataFrame, vital_types: Sequence[str]) -> DataFrame:
@@ -59,6 +56,9 @@ def weekly_wide(vitals: DataFrame, vital_types: Sequence[str] | None = None) ->
     """
     if vital_types is None:
         vital_types = find_vital_types(vitals)
+    if not set(vital_types) <= set(USUAL_VITAL_TYPES):
+        return widen(weekly_long(vitals), vital_types)
+    # The usual types are taken together in rounds, so side by side they shuffle as one row per round.
     statistics = [
         aggregate(column(stem)).alias(f"{stem}_{suffix}")
         for stem in _column_stems(vital_types).values()
@@ -87,14 +87,37 @@ def weekly_by_type(vitals: DataFrame) -> DataFrame:
     )
 
 
-def lengthen(wide: DataFrame, vital_types: Sequence[str]) -> DataFrame:
-    """A :func:`weekly_wide` table of these types with one row per type that has a mean. Nothing is shuffled."""
-    figures = [
-        F.struct(F.lit(kind), column(f"{stem}_mean"), column(f"{stem}_std")).cast(_FIGURES)
-        for kind, stem in _column_stems(vital_types).items()
-    ]
-    per_type = F.inline(F.array(*figures).cast(f"array<{_FIGURES}>"))
-    return drop_incomplete(wide.select(*RESIDENT_WEEK, per_type, "dystolic_value_mean"), "value_mean")
+def weekly_long(vitals: DataFrame) -> DataFrame:
+    """One row per resident, week and type: ``value_mean``, ``value_std`` and the week's ``dystolic_value_mean``.
+
+    It needs no list of types, and its cost doesn't depend on their number. In the one pass over the readings, a
+    null type stands for the instant as a whole and carries its lower pressure.
+    """
+    instant, is_whole = ["resident_id", "measured_at"], F.col("vital_type").isNull()
+    lower_pressure = F.max(F.when(is_whole, F.col("value_mean"))).over(Window.partitionBy(*RESIDENT_WEEK))
+    return (
+        usable_readings(vitals)
+        .groupingSets([[*instant, "vital_type"], instant], *instant, "vital_type")
+        .agg(F.avg("value").alias("value"), F.avg("dystolic_value").alias("dystolic_value"))
+        .where(F.col("value").isNotNull())
+        .withColumn("value", F.when(is_whole, F.col("dystolic_value")).otherwise(F.col("value")))
+        .groupBy("resident_id", calendar.week_start("measured_at").alias("week_start"), "vital_type")
+        .agg(F.avg("value").alias("value_mean"), F.stddev_samp("value").alias("value_std"))
+        .withColumn("dystolic_value_mean", lower_pressure)
+        .where(~is_whole)
+    )
+
+
+def widen(long: DataFrame, vital_types: Sequence[str] | None = None) -> DataFrame:
+    """A :func:`weekly_long` table in the form of :func:`weekly_wide`, by default with all its types."""
+    stems = _column_stems(_types_in(long) if vital_types is None else vital_types)
+    columns = {f"{stem}_{end}": (kind, f"value_{end}") for kind, stem in stems.items() for end in ("mean", "std")}
+    figures = ["value_mean", "value_std"]
+    return spread(long, RESIDENT_WEEK, F.col("vital_type"), figures, columns, shared=["dystolic_value_mean"])
+
+
+def _types_in(rows: DataFrame) -> list[str]:
+    return [row.vital_type for row in labels_for_columns(rows, ["vital_type"])]
 
 
 def _column_stems(vital_types: Sequence[str]) -> dict[str, str]:

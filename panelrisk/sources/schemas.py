@@ -84,9 +84,11 @@ class TableSchema:
                 columns.append(self._stand_in(field).cast(_SQL_TYPES[field.kind]).alias(field.name))
         return table.select(*columns)
 
-    def read(self, spark: SparkSession, folder: str, only_present: bool = False) -> DataFrame:
+    def read(
+        self, spark: SparkSession, folder: str, time_formats: Sequence[str] = (), only_present: bool = False
+    ) -> DataFrame:
         """Read this table from a folder of tables and conform it."""
-        return self.conform(read_table(spark, folder, self.name), only_present)
+        return self.conform(read_table(spark, folder, self.name), only_present, time_formats)
 
     def _stand_in(self, field: Field) -> Column:
         if field.if_absent is IfAbsent.FAIL:
@@ -195,19 +197,22 @@ TRANSFERS = _episode_schema(
 )
 
 
-def hospital_episodes(admissions: DataFrame, transfers: DataFrame) -> DataFrame:
+def hospital_episodes(admissions: DataFrame, transfers: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Delivered admissions and transfers as one table of intervals, told apart by ``kind``.
 
     Rows without a resident or a start can never be linked and are left out. A null end means still open.
     """
-    kinds = {"admission": ADMISSIONS.conform(admissions), "transfer": TRANSFERS.conform(transfers)}
+    kinds = {
+        "admission": ADMISSIONS.conform(admissions, time_formats=time_formats),
+        "transfer": TRANSFERS.conform(transfers, time_formats=time_formats),
+    }
     return stack(kinds, "kind").where(F.col("resident_id").isNotNull() & F.col("start_at").isNotNull())
 
 
-def read_hospital_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def read_hospital_episodes(spark: SparkSession, folder: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """Both hospital tables of a folder as :func:`hospital_episodes`."""
     return hospital_episodes(
-        read_table(spark, folder, ADMISSIONS.name), read_table(spark, folder, TRANSFERS.name)
+        read_table(spark, folder, ADMISSIONS.name), read_table(spark, folder, TRANSFERS.name), time_formats
     )
 
 

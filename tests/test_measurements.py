@@ -4,15 +4,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelrisk.functions.naming import column
-from panelrisk.jobs.features import store_weekly_vitals
-from panelrisk.operators import assessments, vitals
+from panelrisk.jobs.features import store_weekly_assessments, store_weekly_vitals
+from panelrisk.operators import assessments, pivoting, vitals
 from panelrisk.plans import measurements
-from panelrisk.sources.schemas import ASSESSMENTS
-from panelrisk.sources.tables import read_table
+from panelrisk.sources import schemas
+from panelrisk.sources.tables import read_table, write_table
 from tests import rows
 from tests.comparison import assert_rows
 from tests.rows import on
 
+VITALS, ITEMS = "vitals.parquet", "adl_responses.parquet"
+ITEM_COLUMNS = (
+    "resident_id string, assessment_date timestamp_ntz, activity string, category string, "
+    "response string, adl_change double, response_status string"
+)
+STRAYS = [(f"stray {number}", float(number)) for number in range(1_100)]
+
 
 @pytest.fixture
 def readings(spark):
@@ -33,10 +40,34 @@ def test_weekly_vitals_average_instants_not_readings(readings):
     assert_rows(wide, [("r", on("01-01"), 120, None, 80, math.sqrt(200), 80)])
 
 
-def test_too_many_vital_types_are_an_error_not_a_cut(readings, monkeypatch):
-    monkeypatch.setattr(vitals, "MAX_VITAL_TYPES", 1)
-    with pytest.raises(ValueError, match="vital types"):
-        vitals.weekly_wide(readings)
+def test_every_stray_vital_type_is_in_both_forms(spark, tmp_path):
+    write_table(rows.vitals(spark, *[("r", "01-03", label, value, None) for label, value in STRAYS]), tmp_path / VITALS)
+    stored = store_weekly_vitals(spark, tmp_path, tmp_path)
+    assert_rows(stored["long"].select("vital_type", "value_mean"), STRAYS)
+    wide = stored["wide"].first()
+    assert [(label, wide[f"{label}_mean"]) for label, _ in STRAYS] == STRAYS
+
+
+def test_every_stray_activity_is_in_both_forms(spark, tmp_path):
+    items = [("r", "01-03", label, "self", None, value, None) for label, value in STRAYS]
+    write_table(rows.table(spark, ITEM_COLUMNS, *items), tmp_path / ITEMS)
+    stored = store_weekly_assessments(spark, tmp_path, tmp_path)
+    assert_rows(stored["long"].select("activity", "adl_change_mean"), STRAYS)
+    wide = stored["wide"].first()
+    assert [(label, wide[f"adl_change_mean__{label}__self"]) for label, _ in STRAYS] == STRAYS
+
+
+def test_types_beyond_the_room_for_columns_share_a_map(readings, monkeypatch):
+    monkeypatch.setattr(pivoting, "LABELS_WITH_COLUMNS", 1)
+    wide = vitals.weekly_wide(readings).first()
+    assert (wide.Pulse_mean, wide.other_labels) == (80, {"BP - Sys.": (120, None)})
+
+
+def test_the_usual_types_come_out_the_same_from_the_long_form(spark, awkward_dir):
+    readings, usual = schemas.VITALS.read(spark, awkward_dir), vitals.USUAL_VITAL_TYPES
+    direct, pivoted = vitals.weekly_wide(readings, usual), vitals.widen(vitals.weekly_long(readings), usual)
+    assert pivoted.dtypes == direct.dtypes
+    assert_rows(pivoted, direct.collect())
 
 
 def test_the_stored_wide_vitals_keep_every_type_apart(spark, awkward_dir, tmp_path):
@@ -56,13 +87,12 @@ def test_the_stored_wide_vitals_keep_every_type_apart(spark, awkward_dir, tmp_pa
 def test_each_assessed_day_weighs_the_same(spark):
     items = rows.table(
         spark,
-        "resident_id string, assessment_date timestamp_ntz, activity string, category string, "
-        "response string, adl_change double, response_status string",
+        ITEM_COLUMNS,
         ("r", "01-03 08:00", "eating", "self", "2", None, " Complete "),
         ("r", "01-03 18:00", "eating", "self", "4", None, None),
         ("r", "01-04 08:00", "eating", "self", "1", None, "complete"),
     )
-    daily = assessments.daily_metrics(ASSESSMENTS.conform(items))
+    daily = assessments.daily_metrics(schemas.ASSESSMENTS.conform(items))
     assert_rows(daily.select(*assessments.METRICS), [(3.0, None, 0.5, 1), (1.0, None, 1.0, 0)])
 
     wide = assessments.widen(assessments.weekly_metrics(daily), ["resident_id"])
