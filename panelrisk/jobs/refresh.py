@@ -15,13 +15,14 @@ from panelrisk.functions.naming import column
 from panelrisk.names import CLAIM_TARGET, RESIDENT_WEEK, TYPE_TARGET
 from panelrisk.operators import panel
 from panelrisk.operators.claims import clean_reports
-from panelrisk.operators.selection import lookup, of_resident_weeks
 from panelrisk.operators.stays import resolve_stays
 from panelrisk.operators.vitals import find_vital_types, usable_readings, weekly_wide
 from panelrisk.session import concurrently
 from panelrisk.sources import storage
+from panelrisk.sources.clustering import BY_RESIDENT_WEEK, Clustering
 from panelrisk.sources.ledger import KeyedTable, Ledger
-from panelrisk.sources.tables import read_parquet, table_path, write_table
+
+_BY_LABEL_WEEK = Clustering("resident_id", "label_week")
 
 
 class RefreshableDataset:
@@ -29,14 +30,17 @@ class RefreshableDataset:
 
     The first build is delivery 0 and fixes the stays, the period and the vital types. Later deliveries are
     numbered from 1. One that has been applied is ignored, and one that was cut short is completed by a rerun.
+    A merge looks up the resident-weeks that it touches, and scans none of the stored tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._settings_file = storage.join(folder, "settings.json")
-        self._spine_path = table_path(folder, "spine")
-        self._readings = Ledger(spark, storage.join(folder, "readings"))
-        self._reports = Ledger(spark, storage.join(folder, "reports"))
+        self._spine, self._readings, self._reports = (
+            Ledger(spark, storage.join(folder, name), clustering=BY_RESIDENT_WEEK)
+            for name in ("spine", "readings", "reports")
+        )
+        self._labelled_by = Ledger(spark, storage.join(folder, "label_weeks"), clustering=_BY_LABEL_WEEK)
         self._rows = KeyedTable(spark, storage.join(folder, "dataset"), RESIDENT_WEEK)
 
     def build(
@@ -56,7 +60,9 @@ class RefreshableDataset:
 
         readings, reports = self._record(0, vitals, incidents, period)
         labelled = panel.attach_targets(panel.label_weeks(resolve_stays(residents), period), reports)
-        labelled = write_table(labelled.withColumn("first_target_claim", F.col(CLAIM_TARGET)), self._spine_path)
+        labelled = storage.checkpoint(labelled.withColumn("first_target_claim", F.col(CLAIM_TARGET)))
+        self._spine.append(labelled.drop(CLAIM_TARGET, TYPE_TARGET), 0)
+        self._labelled_by.append(labelled.select(*RESIDENT_WEEK, "label_week").distinct(), 0)
         self._rows.upsert(panel.attach_features(labelled, weekly_wide(readings, vital_types)), 0)
 
     def merge(self, delivery: int, vitals: DataFrame, incidents: DataFrame) -> None:
@@ -70,15 +76,13 @@ class RefreshableDataset:
         period = Period(date.fromisoformat(settings["start"]), date.fromisoformat(settings["end"]))
         new_readings, new_reports = self._record(delivery, vitals, incidents, period)
 
-        rows = read_parquet(self._spark, self._spine_path).drop(CLAIM_TARGET, TYPE_TARGET)
-        claim_weeks = new_reports.select("resident_id", F.col("week_start").alias("label_week")).distinct()
-        relabelled = lookup(rows, claim_weeks, ["resident_id", "label_week"], "semi")
-        touched = new_readings.select(*RESIDENT_WEEK).union(relabelled.select(*RESIDENT_WEEK)).distinct()
-        stale = storage.checkpoint(lookup(rows, touched, RESIDENT_WEEK, "semi"))
+        relabelled = self._labelled_by.read(among=new_reports.withColumnRenamed("week_start", "label_week"))
+        touched = new_readings.select(*RESIDENT_WEEK).union(relabelled.select(*RESIDENT_WEEK))
+        stale = storage.checkpoint(self._spine.read(among=touched))
 
         label_weeks = stale.select("resident_id", F.col("label_week").alias("week_start"))
-        labelled = panel.attach_targets(stale, of_resident_weeks(self._reports.read(), label_weeks))
-        features = weekly_wide(of_resident_weeks(self._readings.read(), stale), settings["vital_types"])
+        labelled = panel.attach_targets(stale, self._reports.read(among=label_weeks))
+        features = weekly_wide(self._readings.read(among=stale), settings["vital_types"])
         self._rows.upsert(panel.attach_features(labelled, features), delivery)
 
     def read(self) -> DataFrame:
@@ -87,7 +91,7 @@ class RefreshableDataset:
         return rows.select(*map(column, rows.drop("label_week", "first_target_claim").columns), "first_target_claim")
 
     def _record(self, delivery: int, vitals: DataFrame, incidents: DataFrame, period: Period) -> list[DataFrame]:
-        """Keep what later merges need of a delivery, in order of week so that they can skip most of it."""
+        """Keep what later merges need of a delivery."""
         readings = usable_readings(vitals.where(period.covers("measured_at"))).select(
             "resident_id",
             calendar.week_start("measured_at").alias("week_start"),
@@ -97,10 +101,5 @@ class RefreshableDataset:
             "dystolic_value",
         )
         reports = clean_reports(incidents.where(period.covers("occurred_at"))).select(*RESIDENT_WEEK, "incident_type")
-        return concurrently(
-            self._spark,
-            [
-                partial(self._readings.append, readings.sortWithinPartitions("week_start"), delivery),
-                partial(self._reports.append, reports.sortWithinPartitions("week_start"), delivery),
-            ],
-        )
+        entries = {self._readings: readings, self._reports: reports}
+        return concurrently(self._spark, [partial(ledger.append, rows, delivery) for ledger, rows in entries.items()])

@@ -7,22 +7,27 @@ from pyspark.sql import functions as F
 
 from panelrisk.names import RESIDENT_WEEK
 from panelrisk.operators import claims
-from panelrisk.operators.selection import drop_incomplete, of_resident_weeks
+from panelrisk.operators.selection import drop_incomplete
 from panelrisk.sources import storage
-from panelrisk.sources.ledger import KeyedTable
+from panelrisk.sources.clustering import BY_RESIDENT_WEEK, Clustering
+from panelrisk.sources.ledger import KeyedTable, Ledger
 
 # Of two reports of one incident, the greater in these columns is the later. A null time of entry is oldest.
 _PRECEDENCE = ["created_at", "incident_at", "resident_id", "incident_type", "week_start", "facility_id"]
+_TALLIED = [*RESIDENT_WEEK, "incident_type", "created_at"]
 
 
 class IncidentRegister:
     """The latest version of each incident, and the claims per resident and week that follow from them.
 
     Which version is latest depends only on the reports, so deliveries may come in any order and more than once.
+    A delivery looks up its incidents by id and the tallies of their weeks by resident; it scans neither table.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._incidents = KeyedTable(spark, storage.join(folder, "incidents"), ["incident_id"])
+        by_id = Clustering("incident_id")
+        self._incidents = KeyedTable(spark, storage.join(folder, "incidents"), by_id.columns, clustering=by_id)
+        self._tallies = Ledger(spark, storage.join(folder, "tallies"), _net_tallies, clustering=BY_RESIDENT_WEEK)
         self._weekly = KeyedTable(spark, storage.join(folder, "weekly_claims"), RESIDENT_WEEK)
 
     def apply(self, incidents: DataFrame) -> None:
@@ -48,17 +53,17 @@ class IncidentRegister:
             .where(replaced.isNull() | (report > replaced))
             .select("incident_id", "report.*", "replaced")
         )
-        self._incidents.upsert(changes.sortWithinPartitions("week_start"), version + 1)
+        self._incidents.upsert(storage.checkpoint(changes), version + 1)
 
     def _update_weeks(self) -> None:
         """Recount the weeks that an incident has entered or left since the weekly table was last written."""
-        changes = self._incidents.entries_after(self._weekly.version)
-        left = changes.select("replaced.resident_id", "replaced.week_start")
-        touched = drop_incomplete(changes.select(*RESIDENT_WEEK).union(left), *RESIDENT_WEEK).distinct()
+        version = self._incidents.version
+        self._tallies.append(self._moves_after(self._tallies.version), version)
+        touched = self._moves_after(self._weekly.version).select(*RESIDENT_WEEK).distinct()
         recounted = (
-            of_resident_weeks(self.incidents(), touched)
+            self._tallies.read(among=touched)
             .groupBy(*RESIDENT_WEEK, "incident_type")
-            .agg(F.count("*").alias("reports"), F.max("created_at").alias("created_at"))
+            .agg(F.sum("reports").alias("reports"), F.max("created_at").alias("created_at"))
             .groupBy(*RESIDENT_WEEK)
             .agg(
                 F.sum("reports").alias("claim_count"),
@@ -66,4 +71,15 @@ class IncidentRegister:
                 F.max("created_at").alias("last_created_at"),
             )
         )
-        self._weekly.upsert(recounted, self._incidents.version, covering=touched)
+        self._weekly.upsert(recounted, version, covering=touched)
+
+    def _moves_after(self, version: int) -> DataFrame:
+        """For each later change, a row with 1 in ``reports`` for the new version and one with -1 for the replaced."""
+        entered = F.struct(*_TALLIED, F.lit(1).alias("reports"))
+        left = F.struct(*[f"replaced.{name}" for name in _TALLIED], F.lit(-1).alias("reports"))
+        moves = self._incidents.entries_after(version).select(F.inline(F.array(entered, left)))
+        return drop_incomplete(moves, *RESIDENT_WEEK)
+
+
+def _net_tallies(moves: DataFrame) -> DataFrame:
+    return moves.groupBy(*_TALLIED).agg(F.sum("reports").alias("reports")).where(F.col("reports") != 0)

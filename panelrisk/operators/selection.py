@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from panelrisk.functions.naming import column
-from panelrisk.names import RESIDENT_WEEK
 
 # More weeks than the years 1 to 9999 have.
 MAX_WEEKS = 600_000
@@ -72,9 +71,3 @@ def distinct_weeks(df: DataFrame) -> list[date]:
     """The sorted values of ``week_start``."""
     weeks = drop_incomplete(df, "week_start").select("week_start").distinct()
     return sorted(row.week_start for row in collect_at_most(weeks, MAX_WEEKS, "distinct weeks"))
-
-
-def of_resident_weeks(df: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows in the resident-weeks of ``wanted``. Naming the weeks lets the scan skip files of other weeks."""
-    in_weeks = cohort(df, week_start=distinct_weeks(wanted))
-    return lookup(in_weeks, wanted.select(*RESIDENT_WEEK).distinct(), RESIDENT_WEEK, "semi")

@@ -7,18 +7,24 @@ cost follows the size of the change, not of the table. One job at a time may wri
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelrisk.operators.selection import lookup
 from panelrisk.sources import storage
+from panelrisk.sources.clustering import FOLDER, SLOT, Clustering
 from panelrisk.sources.tables import write_table
 
 COMPACT_EVERY = 16
+SCHEMA_FILE = "_schema.json"
+
+_PART_NAME = re.compile(r"\d+-\d+")
 
 
 class _Part(NamedTuple):
@@ -34,6 +40,8 @@ class Ledger:
     ``fold`` must return the columns it is given and accept its own output, as sums and extremes do. Every
     ``compact_every`` entries are merged into one folder, as many of those into the next, and so on. A reader
     thus opens few folders, and a row is rewritten only a few times in the life of the table.
+
+    With a ``clustering``, reading some keys costs about the same however much else the table holds.
     """
 
     def __init__(
@@ -42,12 +50,16 @@ class Ledger:
         folder: str,
         fold: Callable[[DataFrame], DataFrame] | None = None,
         compact_every: int = COMPACT_EVERY,
+        clustering: Clustering | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._fold = fold or (lambda rows: rows)
         self._compact_every = compact_every
+        self._clustering = clustering
+        self._keys = clustering.columns if clustering else []
         self._schema: StructType | None = None
+        self._written: set[str] = set()
 
     @property
     def version(self) -> int:
@@ -60,13 +72,13 @@ class Ledger:
         if not self._is_complete(entry):
             if version <= self.version:
                 raise ValueError(f"Entry {version} comes too late: {self._folder} is at {self.version}")
-            self._schema = write_table(self._fold(rows), self._path(entry)).schema
+            self._write(self._fold(rows), entry)
             self._compact(version)
         return self._open([entry])
 
-    def read(self) -> DataFrame:
-        """The table as it is now."""
-        return self._merge(self._live_parts())
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; with ``among``, only the rows of the keys there."""
+        return self._merge(self._live_parts(), among)
 
     def entries_after(self, version: int) -> DataFrame:
         """The rows of all later entries. There must be one."""
@@ -78,8 +90,34 @@ class Ledger:
         needed = {*self._live_parts(), _Part(self.version, self.version)}
         return [self._path(part) for part in self._all_parts() if part not in needed]
 
-    def _merge(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._fold(self._open(parts)) if len(parts) > 1 else self._open(parts)
+    def clean_up(self) -> None:
+        """Remove the superseded folders that this object wrote itself. Tables read from it before may then fail."""
+        for path in self._written.intersection(self.superseded()):
+            file_system, location = storage.locate(self._spark, path)
+            file_system.delete(location, True)
+            self._written.remove(path)
+
+    def _merge(self, parts: Sequence[_Part], among: DataFrame | None = None) -> DataFrame:
+        rows = self._reader(among)(parts)
+        return self._fold(rows) if len(parts) > 1 else rows
+
+    def _reader(self, among: DataFrame | None) -> Callable[[Sequence[_Part]], DataFrame]:
+        """A function that opens folders, for the keys of ``among`` only."""
+        if among is None:
+            return self._open
+        near = self._clustering.near(among) if self._clustering else None
+        return lambda parts: lookup(self._open(parts, near), among.select(self._keys).distinct(), self._keys, "semi")
+
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        self._schema, path = rows.schema, self._path(part)
+        if self._clustering is None:
+            write_table(rows, path)
+        else:
+            # An empty table in folders has no file that could tell its columns.
+            if self.version < 0:
+                storage.write_json(self._spark, storage.join(self._folder, SCHEMA_FILE), rows.schema.jsonValue())
+            self._clustering.write(rows, path)
+        self._written.add(path)
 
     def _compact(self, version: int) -> None:
         span = 1
@@ -88,7 +126,7 @@ class Ledger:
         if span > 1:
             merged = _Part(version + 1 - span, version)
             parts = [part for part in self._live_parts() if part.first >= merged.first]
-            write_table(self._merge(parts), self._path(merged))
+            self._write(self._merge(parts), merged)
 
     def _live_parts(self) -> list[_Part]:
         """The widest complete folders that hold each entry once, oldest first."""
@@ -99,7 +137,8 @@ class Ledger:
         return live
 
     def _all_parts(self) -> list[_Part]:
-        return [_Part(*map(int, name.split("-"))) for name in storage.list_names(self._spark, self._folder)]
+        names = filter(_PART_NAME.fullmatch, storage.list_names(self._spark, self._folder))
+        return [_Part(*map(int, name.split("-"))) for name in names]
 
     def _is_complete(self, part: _Part) -> bool:
         return storage.is_complete(self._spark, self._path(part))
@@ -107,21 +146,32 @@ class Ledger:
     def _path(self, part: _Part) -> str:
         return storage.join(self._folder, f"{part.first:010d}-{part.last:010d}")
 
-    def _open(self, parts: Sequence[_Part]) -> DataFrame:
+    def _open(self, parts: Sequence[_Part], near: Column | None = None) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"Nothing has been stored in {self._folder}")
+        spark, paths = self._spark, [self._path(part) for part in parts]
+        if self._clustering is None:
+            self._schema = self._schema or spark.read.parquet(paths[0]).schema
+            return spark.read.schema(self._schema).parquet(*paths)
         if self._schema is None:
-            self._schema = self._spark.read.parquet(self._path(parts[0])).schema
-        return self._spark.read.schema(self._schema).parquet(*map(self._path, parts))
+            self._schema = StructType.fromJson(storage.read_json(spark, storage.join(self._folder, SCHEMA_FILE)))
+        stored = StructType([*self._schema]).add(SLOT, "long").add(FOLDER, "integer")
+        rows = reduce(DataFrame.union, [spark.read.schema(stored).parquet(path) for path in paths])
+        return (rows if near is None else rows.where(near)).drop(SLOT, FOLDER)
 
 
 class KeyedTable(Ledger):
     """A table whose updates replace or delete all rows of the keys that they name. Keys must not be null."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        compact_every: int = COMPACT_EVERY,
+        clustering: Clustering | None = None,
     ) -> None:
-        super().__init__(spark, folder, compact_every=compact_every)
+        super().__init__(spark, folder, compact_every=compact_every, clustering=clustering)
         self._keys = list(keys)
 
     def upsert(self, rows: DataFrame, version: int, covering: DataFrame | None = None) -> None:
@@ -133,15 +183,18 @@ class KeyedTable(Ledger):
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only of the keys there, which spares merging all others."""
-        return self._merge(self._live_parts(), among).where(~F.col("_deleted")).drop("_deleted", "_version")
+        return super().read(among).where(~F.col("_deleted")).drop("_deleted", "_version")
 
     def _merge(self, parts: Sequence[_Part], among: DataFrame | None = None) -> DataFrame:
-        def rows_of(some_parts: Sequence[_Part]) -> DataFrame:
-            rows = self._open(some_parts)
-            return rows if among is None else lookup(rows, among.select(self._keys).distinct(), self._keys, "semi")
-
+        rows_of = self._reader(among)
         if len(parts) <= 1:
             return rows_of(parts)
         latest = rows_of(parts[1:]).groupBy(self._keys).agg(F.max("_version").alias("_latest"))
         is_current = F.col("_latest").isNull() | (F.col("_version") == F.col("_latest"))
         return lookup(rows_of(parts), latest, self._keys).where(is_current).drop("_latest")
+
+
+def superseded_folders(spark: SparkSession, store: str) -> list[str]:
+    """The superseded folders of all ledgers that lie in a job's folder."""
+    ledgers = [Ledger(spark, storage.join(store, name)) for name in sorted(storage.list_names(spark, store))]
+    return [folder for ledger in ledgers for folder in sorted(ledger.superseded())]

@@ -13,6 +13,9 @@ from panelrisk.functions.naming import column
 from panelrisk.session import concurrently
 from panelrisk.sources import storage
 
+# Resumable jobs tell finished output by its success marker, so writers ask for one whatever the cluster says.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of tables."""
@@ -41,8 +44,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     """Store ``df`` as Parquet in place of an earlier or unfinished table, and return what was stored."""
     # Rebalancing gives each partition folder files of even size, however uneven the partitions are.
     writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
-    # Resumable jobs tell finished output by its success marker, so ask for one whatever the cluster says.
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("overwrite").parquet(str(path))
+    writer.options(**MARK_SUCCESS).mode("overwrite").parquet(str(path))
     stored = df.sparkSession.read.schema(df.schema).parquet(str(path))
     return stored.select(*map(column, df.columns)) if partition_by else stored
 
@@ -53,7 +55,7 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
     return dict(zip(tables, concurrently(spark, writes)))
 
 
-def stack(tables: Mapping[str, DataFrame], tag_column: str) -> DataFrame:
+def stack(tables: Mapping[str | int, DataFrame], tag_column: str) -> DataFrame:
     """Append tables to each other, keeping duplicates, with each one's name in ``tag_column``."""
     tagged = [
         table.drop(tag_column).select(F.lit(name).alias(tag_column), "*") for name, table in tables.items()

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrisk.functions import calendar
 from panelrisk.names import RESIDENT_WEEK
 from panelrisk.operators import claims, vitals
-from panelrisk.operators.selection import drop_incomplete, of_resident_weeks
+from panelrisk.operators.selection import drop_incomplete
+from panelrisk.sources.clustering import BY_RESIDENT_WEEK
 from panelrisk.sources.ledger import KeyedTable, Ledger
 from panelrisk.sources.schemas import INCIDENTS, VITALS
 from panelrisk.streaming.job import StreamJob
@@ -24,18 +25,19 @@ class WeeklyRollup(StreamJob):
     """Recomputes the resident-weeks that a batch touches, with the same operator as the batch job.
 
     These rollups have two levels, and a late row can change either, so every event has to be remembered. That is
-    too much for a state store. Events go to Parquet instead, in order of week, and only touched weeks are read.
+    too much for a state store. Events go to Parquet instead, from where only touched resident-weeks are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._events = Ledger(spark, self.path("events"))
+        self._events = Ledger(spark, self.path("events"), clustering=BY_RESIDENT_WEEK)
         self._weeks = KeyedTable(spark, self.path("weeks"), RESIDENT_WEEK)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        arrived = self._events.append(batch.sortWithinPartitions("week_start"), number)
-        affected = of_resident_weeks(self._events.read(), arrived) if number > 0 else arrived
+        arrived = self._events.append(batch, number)
+        affected = self._events.read(among=arrived) if number > 0 else arrived
         self._weeks.upsert(self.roll_up(affected), number)
+        self._events.clean_up()
 
     def result(self) -> DataFrame:
         return self._weeks.read()

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from panelrisk.operators import claims
 from panelrisk.sources import schemas, storage
-from panelrisk.sources.ledger import KeyedTable, Ledger
+from panelrisk.sources.clustering import Clustering
+from panelrisk.sources.ledger import KeyedTable, Ledger, superseded_folders
 from panelrisk.sources.replay import deliveries
+from panelrisk.sources.scratch import Scratch
 from panelrisk.sources.tables import literal_table, read_table, stack, table_path, write_table
 from tests.comparison import assert_rows
 from tests.rows import at, on, table
 
+BY_KEY = Clustering("key")
+
 
 def test_a_missing_table_or_column_fails_at_once(spark, tiny_dir):
     assert read_table(spark, tiny_dir, "vitals", ["value"]).columns == ["value"]
@@ -129,15 +133,35 @@ def test_a_ledger_ignores_repeated_and_unfinished_entries(spark, tmp_path):
     assert_rows(ledger.entries_after(0), [("a", 3), ("a", 3)])
 
 
-@pytest.mark.parametrize(("compact_every", "folders_kept"), [(2, 3), (16, 6)])
-def test_a_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path, compact_every, folders_kept):
+def test_a_ledger_cleans_up_only_what_it_wrote_itself(spark, tmp_path):
+    folder = tmp_path / "numbers"
+    Ledger(spark, folder).append(spark.range(1), 0)
+    resumed = Ledger(spark, folder, compact_every=3)
+    for version in (1, 2, 3):
+        resumed.append(spark.range(1), version)
+    resumed.clean_up()
+    storage.write_json(spark, tmp_path / "settings.json", {})
+    assert superseded_folders(spark, tmp_path) == [f"{folder}/0000000000-0000000000"]
+    assert len(list(folder.iterdir())) == 3 and resumed.read().count() == 4
+
+
+def test_scratch_tables_keep_their_buckets_and_go_at_the_end(spark):
+    with Scratch(spark, "trial") as scratch:
+        grouped = scratch.store(spark.range(10), bucket_by="id").groupBy("id").count()
+        assert len(grouped.collect()) == 10 and not spark.catalog.listTables()
+        assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("trial-*"))
+
+
+@pytest.mark.parametrize(("compact_every", "folders_kept", "layout"), [(2, 3, None), (16, 6, None), (2, 3, BY_KEY)])
+def test_a_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path, compact_every, folders_kept, layout):
     def rows(*values):
         return table(spark, "key string, `x.y` int", *values)
 
     def keys(names):
         return table(spark, "key string", *names)
 
-    stored = KeyedTable(spark, tmp_path, ["key"], compact_every)
+    stored = KeyedTable(spark, tmp_path, ["key"], compact_every, layout)
     stored.upsert(rows(("a", 1), ("a", 1), ("b", 1), ("c", 1), ("e", 1)), 0)
     stored.upsert(rows(("a", 2)), 1, covering=keys("ab"))
     assert_rows(stored.read(), [("a", 2), ("c", 1), ("e", 1)])
@@ -149,5 +173,6 @@ def test_a_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path, compact_
 
     for folder in stored.superseded():
         shutil.rmtree(folder)
-    assert len(list(tmp_path.iterdir())) == folders_kept
-    assert_rows(KeyedTable(spark, tmp_path, ["key"]).read(), [("a", 2), ("b", 5), ("d", 3), ("d", 3), ("e", 1)])
+    assert len(storage.list_names(spark, tmp_path)) == folders_kept
+    reopened = KeyedTable(spark, tmp_path, ["key"], clustering=layout)
+    assert_rows(reopened.read(), [("a", 2), ("b", 5), ("d", 3), ("d", 3), ("e", 1)])
