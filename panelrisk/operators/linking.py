@@ -5,9 +5,8 @@ episode was under way at the time or began within the look-ahead. Together the t
 one *reach*: the closed range of incident times that it links to.
 
 The links of one resident can be quadratic in number, because an episode that is never closed reaches every
-later incident. A plain join on the resident is therefore used only after a count has shown that no resident
-has many possible pairs. Otherwise links are counted along the time line, and only the few ids whose rows
-contradict each other are still paired up.
+later incident. Links are therefore counted along the time line, without forming them. Only the links of ids whose
+rows can't be merged into one range of time are formed, in pieces of bounded size that are dealt out to all tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.functions import calendar
@@ -24,15 +23,19 @@ from panelrisk.operators.ordering import running_totals
 from panelrisk.operators.selection import lookup
 from panelrisk.session import concurrently
 from panelrisk.sources.storage import checkpoint
+from panelrisk.sources.tables import stack
 
 EPISODE_KINDS = ("admission", "transfer")
 LOOKAHEAD = timedelta(days=7)
-MAX_PAIRS_PER_RESIDENT = 10_000_000
+INCIDENTS_PER_LANE = 256
 
-_LANES = 64
 _MICROSECOND = timedelta(microseconds=1)
 _WEEK = timedelta(days=7) // _MICROSECOND
 _FOREVER = 2**62
+_INCIDENT = ["incident_id", "resident_id"]
+_EPISODE = ["kind", "episode_id"]
+# Episodes are counted in two scopes: among all, and among those filed under their facility, or under none.
+_EVERYWHERE, _UNFILED = "all", "unfiled"
 
 
 def link_episodes(
@@ -47,9 +50,25 @@ def link_episodes(
     """
     points = incident_points(reports)
     reaches = episode_reaches(episodes.where(F.col("kind").isin(list(kinds))), lookahead)
-    if _has_crowded_resident(points, reaches):
-        return _count_without_pairs(points, reaches, kinds, lookahead)
-    return _count_pairs(points.join(reaches, "resident_id").where(is_link()))
+    summaries = _incident_spans(points, lookahead), _merged_episodes(reaches)
+    spans, merged = concurrently(points.sparkSession, [partial(checkpoint, summary) for summary in summaries])
+
+    # A merged episode is there to be counted. Its rows stay beside it without the id, to tell the earliest start.
+    counted = merged.where("merges").drop("merges").unionByName(reaches.drop("episode_id"), allowMissingColumns=True)
+    unmerged = lookup(reaches, merged.where(~F.col("merges")).select(_EPISODE), _EPISODE, "semi")
+    drawn_out = lookup(points, spans.where("is_drawn_out").select(_INCIDENT), _INCIDENT, "semi")
+    pairs = linked_pairs((points, unmerged), (drawn_out, counted.where(~_is_open())))
+    paired = pairs.groupBy("incident_id", "kind").agg(
+        F.count_distinct("episode_id").alias("episode_count"), F.min("start_at").alias("first_episode_at")
+    )
+    # The sweep and the pairs share no link, so their counts add up.
+    return (
+        _sweep(spans, counted, kinds, lookahead)
+        .unionByName(paired)
+        .groupBy("incident_id", "kind")
+        .agg(F.sum("episode_count").alias("episode_count"), F.min("first_episode_at").alias("first_episode_at"))
+        .where(F.col("first_episode_at").isNotNull())
+    )
 
 
 def incident_points(reports: DataFrame) -> DataFrame:
@@ -76,153 +95,151 @@ def episode_reaches(episodes: DataFrame, lookahead: timedelta = LOOKAHEAD) -> Da
     )
 
 
-def is_link() -> Column:
-    """Whether an incident point and an episode reach of the same resident link."""
+def linked_pairs(*sides: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The linking pairs within each of ``sides``, which is a table of points and a table of reaches.
+
+    A resident's incidents of one week are dealt into lanes of about ``INCIDENTS_PER_LANE``, and a reach is sent to
+    the lanes of the weeks that it touches. A crowded resident thus spreads, while everyone else is hardly copied.
+    """
+    points, reaches = (stack(dict(enumerate(tables)), "side") for tables in zip(*sides))
+    chart = ["side", "resident_id"]
+    points = points.distinct().withColumn("week", _week_number("at"))
+    weeks = points.groupBy(*chart, "week").agg(F.ceil(F.count("*") / INCIDENTS_PER_LANE).alias("lanes"))
+    slotted = lookup(points, weeks, [*chart, "week"], "inner")
+    slotted = slotted.withColumn("lane", F.pmod(F.xxhash64("incident_id", "at"), "lanes"))
+    routed = (
+        lookup(reaches.distinct(), weeks, chart, "inner")
+        .where(F.col("week").between(_week_number("reach_from"), _week_number("reach_to")))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    )
+    # Adaptive execution sizes tasks by their input, and would give a small join with a large output to just one.
+    lane, tasks = [*chart, "week", "lane"], int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slotted, routed = (rows.drop("lanes").repartition(tasks, *lane) for rows in (slotted, routed))
     facilities_agree = F.coalesce(F.col("incident_facility") == F.col("episode_facility"), F.lit(True))
-    return facilities_agree & F.col("at").between(F.col("reach_from"), F.col("reach_to"))
+    in_reach = F.col("at").between(F.col("reach_from"), F.col("reach_to"))
+    return slotted.join(routed, lane).where(facilities_agree & in_reach)
 
 
-def week_number(micros: Column | str) -> Column:
-    """The seven-day cell of the time line that holds a moment."""
+def _week_number(micros: str) -> Column:
     return F.floor(F.try_divide(micros, F.lit(_WEEK)))
 
 
-def _has_crowded_resident(points: DataFrame, reaches: DataFrame) -> bool:
-    is_incident = F.col("is_incident")
-    sides = points.select("resident_id", F.lit(True).alias("is_incident")).union(
-        reaches.select("resident_id", F.lit(False))
-    )
-    pairs = F.count_if(is_incident).cast("double") * F.count_if(~is_incident)
-    most = sides.groupBy("resident_id").agg(pairs.alias("pairs")).agg(F.max("pairs")).first()[0]
-    return (most or 0) > MAX_PAIRS_PER_RESIDENT
+def _is_open() -> Column:
+    return F.col("reach_to") == _FOREVER
 
 
-def _count_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("incident_id", "kind").agg(
-        F.count_distinct("episode_id").alias("episode_count"), F.min("start_at").alias("first_episode_at")
-    )
+def _filed_under(facility: str) -> Column:
+    return F.concat(F.lit("at "), F.col(facility).cast("string"))
 
 
-def _count_without_pairs(
-    points: DataFrame, reaches: DataFrame, kinds: Sequence[str], lookahead: timedelta
-) -> DataFrame:
-    """Count by a sweep wherever an id can be treated as one range of time, and pair up only the rest.
+def _merged_episodes(reaches: DataFrame) -> DataFrame:
+    """One reach per episode id, which ``merges`` its rows if it links to exactly the incidents that they do.
 
-    An episode id is *simple* if its rows differ only in their end, so that the longest stands for them all. An
-    incident id is simple, for one resident, if its reports name one facility and lie within the look-ahead of each
-    other: no reach is short enough to fall between them, so touching their span means touching a report. The
-    three parts below share no link, so their counts add up.
+    It is that of the rows without a facility, or of all if they name the same one. These rows must overlap each
+    other and cover the rest, and all must be of one resident.
     """
-    incident, episode = ["incident_id", "resident_id"], ["kind", "episode_id"]
-    is_brief = F.max("at") - F.min("at") <= lookahead // _MICROSECOND
-    incidents = points.groupBy(*incident).agg(
-        F.min("incident_facility").alias("incident_facility"),
-        F.min("at").alias("first_at"),
-        F.max("at").alias("last_at"),
-        (_is_constant("incident_facility") & is_brief).alias("simple"),
+    facility, start, end = F.col("episode_facility"), F.col("reach_from"), F.col("reach_to")
+    unfiled_start, unfiled_end = F.when(facility.isNull(), start), F.when(facility.isNull(), end)
+    unfiled_cover_all = (F.min(unfiled_start) == F.min(start)) & (F.max(unfiled_end) == F.max(end))
+    is_one_range = F.coalesce(
+        unfiled_cover_all & (F.max(unfiled_start) <= F.min(unfiled_end)),
+        (F.min(facility) == F.max(facility)) & (F.max(start) <= F.min(end)),
     )
-    has_id, opening = F.col("episode_id").isNotNull(), ["resident_id", "episode_facility", "start_at", "reach_from"]
-    episodes = (
-        reaches.where(has_id)
-        .groupBy(*episode)
+    return (
+        reaches.where(F.col("episode_id").isNotNull())
+        .groupBy(*_EPISODE)
         .agg(
-            *[F.min(name).alias(name) for name in opening],
-            F.max("reach_to").alias("reach_to"),
-            _is_constant(*opening).alias("simple"),
+            F.min("resident_id").alias("resident_id"),
+            F.when(F.every(facility.isNotNull()), F.min(facility)).alias("episode_facility"),
+            F.min(start).alias("reach_from"),
+            F.max(end).alias("reach_to"),
+            (is_one_range & (F.min("resident_id") == F.max("resident_id"))).alias("merges"),
         )
     )
-    incidents, episodes = concurrently(points.sparkSession, [partial(checkpoint, df) for df in (incidents, episodes)])
 
-    simple = F.col("simple")
-    simple_reaches = episodes.where(simple).unionByName(reaches.where(~has_id), allowMissingColumns=True)
-    other_reaches = lookup(reaches, episodes.where(~simple).select(episode), episode, "semi")
-    other_points = lookup(points, incidents.where(~simple).select(incident), incident, "semi")
-    return (
-        _sweep(incidents.where(simple), simple_reaches, kinds)
-        .unionByName(_count_pairs(_linked_pairs(other_points, simple_reaches)))
-        .unionByName(_count_pairs(_linked_pairs(points, other_reaches)))
-        .groupBy("incident_id", "kind")
-        .agg(F.sum("episode_count").alias("episode_count"), F.min("first_episode_at").alias("first_episode_at"))
-        .where(F.col("first_episode_at").isNotNull())
-    )
 
+def _incident_spans(points: DataFrame, lookahead: timedelta) -> DataFrame:
+    """Spans from ``first_at`` to ``last_at`` whose touching episodes in a ``scope``, times ``weight``, are the links.
+
+    An incident's reports without a facility look everywhere. Any other looks at its own facility's episodes and at
+    the unfiled ones, and adds what it finds there beyond the former. No reach is shorter than the look-ahead, so it
+    can't touch a span of that length and miss its reports. If an incident ``is_drawn_out`` longer, only open
+    reaches can't.
+    """
+    own = _filed_under("incident_facility")
+    scopes = F.when(own.isNull(), F.array(F.lit(_EVERYWHERE))).otherwise(F.array(own, F.lit(_UNFILED)))
+    incident, is_everywhere = Window.partitionBy(*_INCIDENT), F.col("scope") == _EVERYWHERE
+    first, last, anywhere_first, anywhere_last = map(F.col, ("first", "last", "anywhere_first", "anywhere_last"))
 
-def _is_constant(*names: str) -> Column:
-    """Aggregate: whether all rows of a group agree in the named columns, null being a value."""
-    return F.min(F.struct(*names)) == F.max(F.struct(*names))
+    def span(first_at: Column, last_at: Column, weight: int) -> Column:
+        return F.struct(first_at.alias("first_at"), last_at.alias("last_at"), F.lit(weight).alias("weight"))
+
+    together = span(F.least(first, anywhere_first), F.greatest(last, anywhere_last), 1)
+    counted_already = F.when(~is_everywhere, span(anywhere_first, anywhere_last, -1))
+    adds_links = is_everywhere | anywhere_first.isNull() | (first < anywhere_first) | (last > anywhere_last)
+    return (
+        points.withColumn("scope", F.explode(scopes))
+        .groupBy(*_INCIDENT, "scope")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .withColumns(
+            {
+                "anywhere_first": F.min(F.when(is_everywhere, first)).over(incident),
+                "anywhere_last": F.max(F.when(is_everywhere, last)).over(incident),
+                "is_drawn_out": F.max(last).over(incident) - F.min(first).over(incident) > lookahead // _MICROSECOND,
+            }
+        )
+        .where(adds_links)
+        .select(*_INCIDENT, "scope", "is_drawn_out", F.inline(F.array(together, counted_already)))
+        .where(F.col("first_at").isNotNull())
+    )
 
 
-def _sweep(incidents: DataFrame, reaches: DataFrame, kinds: Sequence[str]) -> DataFrame:
+def _sweep(spans: DataFrame, reaches: DataFrame, kinds: Sequence[str], lookahead: timedelta) -> DataFrame:
     """Signed parts of each incident's link count, from running totals backwards in time.
 
     The reaches that touch a span are those that end at or after its beginning, less those that begin after its
     end. The earliest of the former is the first link, unless it is one of the latter.
-
-    Episodes are counted in two *scopes*: among all, and among those filed under their facility, or under none.
-    An incident without a facility looks at all; any other at its own facility's and at the unfiled ones.
     """
-    everywhere, unfiled = F.lit("all"), F.lit("unfiled")
-
-    def filed_under(facility: str) -> Column:
-        return F.concat(F.lit("at "), F.col(facility).cast("string"))
-
-    def on_both_lines(df: DataFrame, scopes: Column, among_ends: Column, among_starts: Column) -> DataFrame:
-        return (
-            df.withColumn("scope", F.explode(scopes))
-            .withColumn("sign", F.explode(F.lit([1, -1])))
-            .withColumn("backwards", -F.when(F.col("sign") == 1, among_ends).otherwise(among_starts))
+    line = ["resident_id", "scope", "is_drawn_out"]
+    moment, episode = -F.col("backwards"), F.col("episode_id")
+    sums = [f"{figure}_{kind}" for kind in kinds for figure in ("ends", "begins")]
+    minima = [f"start_{kind}" for kind in kinds]
+
+    def figures_of(kind: str) -> list[Column]:
+        is_kind, is_end = F.col("kind") == kind, moment == F.col("reach_to")
+        return [
+            F.count(F.when(is_kind & is_end, episode)).alias(f"ends_{kind}"),
+            F.count(F.when(is_kind & ~is_end, episode)).alias(f"begins_{kind}"),
+            F.min(F.when(is_kind & is_end, F.col("start_at"))).alias(f"start_{kind}"),
+        ]
+
+    def links_of(kind: str) -> Column:
+        at_first, at_last, start = moment == F.col("first_at"), moment == F.col("last_at"), F.col(f"start_{kind}")
+        count = F.col(f"ends_{kind}") * at_first.cast("int") - F.col(f"begins_{kind}") * at_last.cast("int")
+        is_link = at_first & (calendar.epoch_micros(start) - lookahead // _MICROSECOND <= F.col("last_at"))
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            (F.col("weight") * count).alias("episode_count"),
+            F.when(is_link, start).alias("first_episode_at"),
         )
 
-    line = ["resident_id", "kind", "scope", "sign"]
-    marks = on_both_lines(
-        reaches,
-        F.array(everywhere, F.coalesce(filed_under("episode_facility"), unfiled)),
-        F.col("reach_to"),
-        F.col("reach_from") - 1,
+    scopes = F.array(F.lit(_EVERYWHERE), F.coalesce(_filed_under("episode_facility"), F.lit(_UNFILED)))
+    marks = (
+        reaches.withColumn("backwards", F.explode(F.array(-F.col("reach_to"), 1 - F.col("reach_from"))))
+        .withColumn("scope", F.explode(scopes))
+        .withColumn("is_drawn_out", F.explode(F.array_distinct(F.array(F.lit(False), _is_open()))))
+        .groupBy(*line, "backwards")
+        .agg(*[figure for kind in kinds for figure in figures_of(kind)])
     )
-    marks = marks.groupBy(*line, "backwards").agg(
-        F.count("episode_id").alias("episodes"), *[F.min(name).alias(name) for name in ("start_at", "reach_from")]
-    )
-    probes = on_both_lines(
-        incidents.withColumn("kind", F.explode(F.lit(list(kinds)))),
-        F.when(F.col("incident_facility").isNull(), F.array(everywhere)).otherwise(
-            F.array(filed_under("incident_facility"), unfiled)
-        ),
-        F.col("first_at"),
-        F.col("last_at"),
-    ).select(*line, "backwards", F.lit(0).alias("episodes"), "incident_id", "last_at")
+    probes = spans.withColumn("backwards", F.explode(F.array_distinct(F.array(-F.col("first_at"), -F.col("last_at")))))
 
     # A mark has no incident id, so it sorts before the probes of the same moment.
     passed = running_totals(
-        marks.unionByName(probes, allowMissingColumns=True),
+        marks.unionByName(probes.withColumns(dict.fromkeys(sums, F.lit(0))), allowMissingColumns=True),
         line,
         ["backwards", "incident_id"],
-        sums={"passed": "episodes"},
-        minima={"earliest_start": "start_at", "earliest_reach": "reach_from"},
-    )
-    has_link = (F.col("sign") == 1) & (F.col("earliest_reach") <= F.col("last_at"))
-    return passed.where(F.col("incident_id").isNotNull() & F.col("earliest_start").isNotNull()).select(
-        "incident_id",
-        "kind",
-        (F.col("sign") * F.col("passed")).alias("episode_count"),
-        F.when(has_link, F.col("earliest_start")).alias("first_episode_at"),
-    )
-
-
-def _linked_pairs(points: DataFrame, reaches: DataFrame) -> DataFrame:
-    """The linking pairs, comparing an episode only with incidents in the weeks that it reaches.
-
-    Incidents are dealt into lanes within each week, and an episode is sent to the occupied lanes only. A crowded
-    resident thus spreads over many tasks while everyone else is hardly copied.
-    """
-    slotted = points.distinct().withColumns(
-        {"week": week_number("at"), "lane": F.pmod(F.xxhash64("incident_id", "at"), F.lit(_LANES))}
-    )
-    occupied = slotted.groupBy("resident_id", "week").agg(F.collect_set("lane").alias("lanes"))
-    routed = (
-        reaches.distinct()
-        .join(occupied, "resident_id")
-        .where(F.col("week").between(week_number("reach_from"), week_number("reach_to")))
-        .withColumn("lane", F.explode("lanes"))
+        sums={name: name for name in sums},
+        minima={name: name for name in minima},
     )
-    return slotted.join(routed, ["resident_id", "week", "lane"]).where(is_link())
+    parts = passed.where(F.col("incident_id").isNotNull()).select("incident_id", F.inline(F.array(*map(links_of, kinds))))
+    return parts.where((F.col("episode_count") != 0) | F.col("first_episode_at").isNotNull())

@@ -2,76 +2,78 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.functions import calendar
 from panelrisk.operators import linking
 from panelrisk.operators.claims import clean_reports
-from panelrisk.operators.selection import drop_incomplete
+from panelrisk.operators.selection import drop_incomplete, lookup
+from panelrisk.session import concurrently
+from panelrisk.sources.clustering import BY_RESIDENT
 from panelrisk.sources.ledger import Ledger
 from panelrisk.sources.schemas import ADMISSIONS, INCIDENTS
-from panelrisk.streaming.job import StreamJob, drain
+from panelrisk.streaming.job import StreamJob
 
 ADMISSIONS_SCHEMA = (
     "admission_id string, resident_id string, facility_id string, "
     "effective_date timestamp_ntz, ineffective_date timestamp_ntz"
 )
 
-# These shape the join's state, so they must stay as they are for the life of a checkpoint.
-_MAX_WEEKS_OF_SHORT_REACH = 16
-_LANES = 32
-_FIRST_LANE = 2**40
-
 
 class HospitalLinks(StreamJob):
     """One row per linked incident and admission, whichever of the two arrives first.
 
-    A stream-stream join compares rows that share a key. The resident alone would make that all pairs of a busy
-    chart, in one task, so the key also has a *slot*. A short admission goes to the slots of the weeks it reaches.
-    A long or open one goes to a set of lanes, and every incident to its own week and to one of those lanes.
-    Exact repeats are dropped first, as they would multiply in the join without adding a link.
+    No row is ever too late, so both inputs have to be remembered for good. That is too much for a state store.
+    Each distinct row goes to Parquet once, and a batch is joined to the stored rows of its own residents.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        self._points, self._reaches = (
+            Ledger(spark, self.path(name), clustering=BY_RESIDENT) for name in ("incidents", "admissions")
+        )
         self._links = Ledger(spark, self.path("links"), fold=_one_row_per_pair)
 
     def transform(self, incidents: DataFrame, admissions: DataFrame) -> DataFrame:
-        lane = _FIRST_LANE + F.pmod(F.xxhash64("incident_id", "at"), F.lit(_LANES))
-        points = linking.incident_points(clean_reports(INCIDENTS.conform(incidents))).dropDuplicates()
-        points = points.withColumn("slot", F.explode(F.array(linking.week_number("at"), lane)))
-
-        first, last = linking.week_number("reach_from"), linking.week_number("reach_to")
-        lanes = F.sequence(F.lit(_FIRST_LANE), F.lit(_FIRST_LANE + _LANES - 1))
-        slots = F.when(last - first < _MAX_WEEKS_OF_SHORT_REACH, F.sequence(first, last)).otherwise(lanes)
+        points = linking.incident_points(clean_reports(INCIDENTS.conform(incidents)))
         episodes = drop_incomplete(ADMISSIONS.conform(admissions), "episode_id", "resident_id", "start_at")
-        reaches = linking.episode_reaches(episodes.dropDuplicates()).withColumn("slot", F.explode(slots))
-
-        at = F.col("at")
-        start, end = (calendar.epoch_micros(F.col(name)) for name in ("start_at", "end_at"))
-        return (
-            points.join(reaches, ["resident_id", "slot"])
-            .where(linking.is_link())
-            .select(
-                "incident_id",
-                F.col("episode_id").alias("admission_id"),
-                F.col("start_at").alias("admitted_at"),
-                at.between(start, F.coalesce(end, at)).alias("under_way"),
-                (at <= start).alias("followed"),
-            )
-        )
+        reaches = linking.episode_reaches(episodes).select(F.struct("*").alias("reach"))
+        return points.select(F.struct("*").alias("point")).unionByName(reaches, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        if number <= self._links.version:
-            drain(batch)
-        else:
-            self._links.append(batch, number)
+        def remember(ledger: Ledger, side: str) -> DataFrame:
+            rows = drop_incomplete(batch, side).select(f"{side}.*").distinct()
+            unseen = lookup(rows, ledger.read(among=rows), rows.columns, "anti") if number > 0 else rows
+            return ledger.append(unseen, number)
+
+        sides = {self._points: "point", self._reaches: "reach"}
+        points, reaches = concurrently(self.spark, [partial(remember, *side) for side in sides.items()])
+        pairs = linking.linked_pairs(
+            (points, self._reaches.read(among=points)), (self._points.read(among=reaches), reaches)
+        )
+        self._links.append(_described(pairs), number)
+        for ledger in sides:
+            ledger.clean_up()
 
     def result(self) -> DataFrame:
         return self._links.read()
 
 
+def _described(pairs: DataFrame) -> DataFrame:
+    at = F.col("at")
+    start, end = (calendar.epoch_micros(F.col(name)) for name in ("start_at", "end_at"))
+    return pairs.select(
+        "incident_id",
+        F.col("episode_id").alias("admission_id"),
+        F.col("start_at").alias("admitted_at"),
+        at.between(start, F.coalesce(end, at)).alias("under_way"),
+        (at <= start).alias("followed"),
+    )
+
+
 def _one_row_per_pair(links: DataFrame) -> DataFrame:
     return links.groupBy("incident_id", "admission_id").agg(
         F.min("admitted_at").alias("admitted_at"),

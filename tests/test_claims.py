@@ -10,16 +10,11 @@ from panelrisk.operators import claims, linking
 from panelrisk.plans.claims import link_hospital_episodes
 from panelrisk.plans.claims_sql import LINK_HOSPITAL_EPISODES_SQL
 from tests import rows
+from tests.activity import watching
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.rows import at, on
 
 
-@pytest.fixture
-def sweeping(monkeypatch):
-    """Count links in the way that is meant for residents with very many records."""
-    monkeypatch.setattr(linking, "MAX_PAIRS_PER_RESIDENT", 0)
-
-
 @pytest.fixture
 def reports(spark):
     incidents = rows.incidents(
@@ -46,10 +41,7 @@ def episodes(spark):
     )
 
 
-@pytest.mark.parametrize("method", ["joining", "sweeping"])
-def test_link_bounds_are_inclusive_and_exact(request, reports, episodes, method):
-    if method == "sweeping":
-        request.getfixturevalue(method)
+def test_link_bounds_are_inclusive_and_exact(reports, episodes):
     assert_rows(
         linking.link_episodes(reports, episodes).drop("kind"),
         [
@@ -80,12 +72,13 @@ def test_empty_injury_and_hospital_tables_give_zero_counts(spark, reports):
     assert_rows(figures, [(0, 0, 0, None)] * 5)
 
 
-def test_the_sweep_matches_sql_on_awkward_tables(spark, awkward_dir, sweeping):
+def test_the_sweep_matches_sql_on_awkward_tables(spark, awkward_dir):
     assert_matches_sql(link_hospital_episodes(spark, awkward_dir), LINK_HOSPITAL_EPISODES_SQL, awkward_dir)
 
 
 @pytest.mark.parametrize("days_ahead", [0, 7])
-def test_the_sweep_in_blocks_matches_trying_every_pair(spark, sweeping, small_blocks, days_ahead):
+def test_the_sweep_in_blocks_matches_trying_every_pair(spark, monkeypatch, small_blocks, days_ahead):
+    monkeypatch.setattr(linking, "INCIDENTS_PER_LANE", 3)
     rng = random.Random(days_ahead)
     lookahead = timedelta(days=days_ahead)
 
@@ -95,7 +88,8 @@ def test_the_sweep_in_blocks_matches_trying_every_pair(spark, sweeping, small_bl
     def versions(name):
         """One to three rows of an id, which mostly agree on resident and facility."""
         who = rng.choice("aab"), rng.choice(["A", "B", None])
-        return [(name, *(who if rng.random() < 0.9 else ("b", "A")), moment()) for _ in range(rng.choice([1, 1, 2, 3]))]
+        filings = [*[who] * 6, ("b", "A"), (who[0], None), (who[0], "B")]
+        return [(name, *rng.choice(filings), moment()) for _ in range(rng.choice([1, 1, 2, 3]))]
 
     incidents = [row for number in range(120) for row in versions(f"i{number}")]
     stays = [
@@ -120,17 +114,50 @@ def test_the_sweep_in_blocks_matches_trying_every_pair(spark, sweeping, small_bl
     assert_rows(links.drop("kind"), expected)
 
 
-def test_billions_of_links_of_one_resident_are_counted_without_forming_them(spark):
-    size = 80_000
+def hourly_records(spark, size):
+    """One resident's reports and never closed admissions, one of each per hour."""
     hourly = spark.range(size).select(
         F.col("id").cast("string").alias("name"),
         F.lit("house chart").alias("resident_id"),
         F.lit("A").alias("facility_id"),
         (clock_time(at("01-01")) + F.make_dt_interval(hours=F.col("id").cast("int"))).alias("time"),
     )
-    reports = hourly.withColumnsRenamed({"name": "incident_id", "time": "incident_at"})
     never_closed = hourly.withColumnsRenamed({"name": "episode_id", "time": "start_at"}).withColumns(
         {"kind": F.lit("admission"), "end_at": F.lit(None).cast("timestamp_ntz")}
     )
-    links = linking.link_episodes(reports, never_closed).agg(F.sum("episode_count"), F.max("first_episode_at"))
-    assert_rows(links, [(sum(min(hour + 169, size) for hour in range(size)), at("01-01"))])
+    return hourly.withColumnsRenamed({"name": "incident_id", "time": "incident_at"}), never_closed
+
+
+def sent_again(records, **changes):
+    amended = records.withColumns({name: F.expr(value) for name, value in changes.items()})
+    return records.union(amended) if changes else records
+
+
+@pytest.mark.parametrize(
+    ("report_change", "episode_change", "hours_ahead"),
+    [
+        ({}, {}, 168),
+        ({"facility_id": "NULL"}, {"facility_id": "NULL"}, 168),
+        ({"incident_at": "incident_at + INTERVAL 30 DAYS"}, {}, 168 + 720),
+        ({"facility_id": "NULL"}, {"start_at": "start_at + INTERVAL 30 DAYS"}, 168),
+    ],
+    ids=["clean", "no facility", "reported later", "two starts"],
+)
+def test_billions_of_links_of_one_resident_are_counted_without_forming_them(
+    spark, report_change, episode_change, hours_ahead
+):
+    size = 80_000
+    reports, episodes = hourly_records(spark, size)
+    with watching(spark) as activity:
+        links = linking.link_episodes(sent_again(reports, **report_change), sent_again(episodes, **episode_change))
+        total = sum(min(hour + hours_ahead + 1, size) for hour in range(size))
+        assert_rows(links.agg(F.sum("episode_count"), F.max("first_episode_at")), [(total, at("01-01"))])
+    assert activity.rows_shuffled < 60 * size
+
+
+def test_the_pairs_of_one_resident_are_formed_in_many_tasks(spark):
+    reports, episodes = hourly_records(spark, 4_000)
+    pairs = linking.linked_pairs((linking.incident_points(reports), linking.episode_reaches(episodes)))
+    per_task = [rows for _, rows in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == sum(min(hour + 169, 4_000) for hour in range(4_000))
+    assert max(per_task) < 0.4 * sum(per_task)

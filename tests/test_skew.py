@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.calendar import clock_time
 from panelrisk.operators import claims, panel, pricing, stays, vitals
-from panelrisk.operators.selection import of_resident_weeks
 from panelrisk.session import configured
+from panelrisk.sources.clustering import BY_RESIDENT_WEEK
+from panelrisk.sources.ledger import Ledger
 from panelrisk.sources.schemas import INCIDENTS, RESIDENTS
 from tests import rows
 from tests.rows import at, on
@@ -53,7 +54,7 @@ def test_enriching_a_much_repeated_incident(spark, crowd):
     injuries = rows.table(spark, "injury_id string, incident_id string", ("j", "hot"))
     episodes = rows.admissions(spark, ("e", "hot", None, "01-03", None))
     records = claims.enrich(claims.clean_reports(INCIDENTS.conform(crowd)), injuries, episodes)
-    assert split_joins(records) == 2
+    assert split_joins(records) == 1
 
 
 def test_the_panel_of_a_resident_with_very_many_stays(spark, crowd):
@@ -67,11 +68,13 @@ def test_the_panel_of_a_resident_with_very_many_stays(spark, crowd):
     assert split_joins(panel.attach_targets(labelled, claims.clean_reports(incidents))) == 1
 
 
-def test_fetching_the_history_of_a_busy_week(spark, crowd):
+def test_fetching_the_history_of_a_busy_week(spark, crowd, tmp_path):
     wanted = rows.table(spark, "resident_id string, week_start date", ("hot", "01-01")).union(
         crowd.select("resident_id", "week_start")
     )
-    assert split_joins(of_resident_weeks(crowd, wanted)) == 1
+    history = Ledger(spark, tmp_path, clustering=BY_RESIDENT_WEEK)
+    history.append(crowd, 0)
+    assert split_joins(history.read(among=wanted)) == 1
 
 
 @pytest.mark.parametrize("combine", [pricing.join_exports, pricing.classify_exports])

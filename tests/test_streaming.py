@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.ml.two_stage import TwoStageModel
 from panelrisk.plans import streams, streams_sql
+from panelrisk.sources.clustering import BY_RESIDENT
 from panelrisk.sources.ledger import Ledger
 from panelrisk.sources.replay import read_stream
 from panelrisk.sources.tables import read_table
@@ -71,6 +72,21 @@ def test_repeated_reports_and_admissions_do_not_multiply(spark, tmp_path):
     assert_rows(links, [("i", "a", at("01-09 10:00"), False, True)])
 
 
+def test_open_admissions_are_stored_once_and_a_restart_changes_nothing(spark, tmp_path):
+    inputs = {
+        "incidents": (INCIDENTS_SCHEMA, [(f"i{day}", "r", "A", "Fall", f"03-{day:02}") for day in range(1, 31)]),
+        "admissions": (ADMISSIONS_SCHEMA, [(f"a{day}", "r", "A", f"01-{day:02}", None) for day in range(1, 21)]),
+    }
+    for _ in range(2):
+        for name, (schema, rows) in inputs.items():
+            table(spark, schema, *rows).write.mode("append").parquet(str(tmp_path / name))
+        job = HospitalLinks(spark, tmp_path / "job")
+        query = job.start(*[read_stream(spark, tmp_path / name, schema) for name, (schema, _) in inputs.items()])
+        query.awaitTermination()
+        assert job.result().count() == 30 * 20 and not query.lastProgress.stateOperators
+        assert [Ledger(spark, job.path(name), clustering=BY_RESIDENT).read().count() for name in inputs] == [30, 20]
+
+
 def test_streamed_rows_are_scored_once_and_as_in_batch(spark, awkward_dir, model_dir, tmp_path):
     def new_job():
         return LiveScoring(spark, tmp_path / "job", model_dir)
