@@ -10,7 +10,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelrisk.functions import calendar
 from panelrisk.operators import profiling, screening
+from panelrisk.sources import storage
 from panelrisk.sources.schemas import INCIDENTS, RESIDENTS, VITALS, read_weekly_dataset
 from panelrisk.sources.tables import write_tables
 
@@ -20,7 +22,7 @@ Section = tuple[Sequence[str], Callable[[DataFrame], DataFrame]]
 _PEOPLE_AND_PLACES = {"unique_residents": "resident_id", "unique_facilities": "facility_id"}
 
 
-def profile_residents(spark: SparkSession, data_dir: str, output_dir: str) -> Report:
+def profile_residents(spark: SparkSession, data_dir: str, output_dir: str, time_formats: Sequence[str] = ()) -> Report:
     """Population, date ranges, ages at admission, admissions per month and lengths of stay."""
     times = {name: f"{name}_date" for name in ("admission", "discharge", "deceased")}
     sections = {
@@ -29,10 +31,10 @@ def profile_residents(spark: SparkSession, data_dir: str, output_dir: str) -> Re
         "monthly_volume": _monthly("admission_date"),
         "stay_lengths": (["admission_date", "discharge_date"], profiling.stay_length_distribution),
     }
-    return _store(RESIDENTS.read(spark, data_dir, only_present=True), sections, output_dir)
+    return _store(RESIDENTS.read(spark, data_dir, time_formats, only_present=True), sections, output_dir)
 
 
-def profile_incidents(spark: SparkSession, data_dir: str, output_dir: str) -> Report:
+def profile_incidents(spark: SparkSession, data_dir: str, output_dir: str, time_formats: Sequence[str] = ()) -> Report:
     """Reach, time range, incidents per month, commonest types and places, and weekday and hour."""
     ids = {"unique_incidents": "incident_id", **_PEOPLE_AND_PLACES}
     sections = {
@@ -42,20 +44,28 @@ def profile_incidents(spark: SparkSession, data_dir: str, output_dir: str) -> Re
         "top_locations": _commonest("incident_location"),
         "weekday_and_hour": (["occurred_at"], partial(profiling.weekday_and_hour, time="occurred_at")),
     }
-    return _store(INCIDENTS.read(spark, data_dir, only_present=True), sections, output_dir)
+    return _store(INCIDENTS.read(spark, data_dir, time_formats, only_present=True), sections, output_dir)
 
 
-def profile_vitals(spark: SparkSession, data_dir: str, output_dir: str) -> Report:
-    """Reach, time range, readings per month, commonest types, value histograms and readings per resident."""
+def profile_vitals(spark: SparkSession, data_dir: str, output_dir: str, time_formats: Sequence[str] = ()) -> Report:
+    """Reach, time range, readings per month, commonest types, value histograms and readings per resident.
+
+    The table is read twice: once to condense it for all sections, and once to fill the histograms' bins.
+    """
+    vitals = VITALS.read(spark, data_dir, time_formats, only_present=True)
+    keys = [name for name in ("resident_id", "facility_id", "vital_type") if name in vitals.columns]
+    ranged = [name for name in ("measured_at", *profiling.READINGS) if name in vitals.columns]
+    months = [calendar.month_start("measured_at").alias("month")] if "measured_at" in ranged else []
+    condensed = storage.checkpoint(profiling.condense(vitals, [*keys, *months], ranged))
     ids = {**_PEOPLE_AND_PLACES, "unique_vital_types": "vital_type"}
     sections = {
         "summary": ([], partial(profiling.table_summary, ids=ids, times={"measured": "measured_at"})),
         "monthly_volume": _monthly("measured_at"),
         "top_types": _commonest("vital_type"),
-        "value_histograms": ([], profiling.reading_histograms),
+        "value_histograms": ([], lambda rows: profiling.reading_histograms(vitals, extremes=rows)),
         "monitoring_intensity": (["resident_id"], profiling.rows_per_resident_distribution),
     }
-    return _store(VITALS.read(spark, data_dir, only_present=True), sections, output_dir)
+    return _store(condensed, sections, output_dir)
 
 
 def profile_dataset(spark: SparkSession, dataset: str, output_dir: str) -> Report:

@@ -32,23 +32,22 @@ def histograms(
     bins: int,
     split_by: Column | None = None,
     weight: str | None = None,
+    extremes: DataFrame | None = None,
 ) -> DataFrame:
     """Equal-width bins from each series' least to its greatest value, the last bin closed, empty ones included.
 
     Gives ``series``, ``bin``, ``bin_lo``, ``bin_hi`` and ``row_count``. With the condition ``split_by``, the
-    rows that meet it and the others each get their own bins, told apart by the boolean ``part``.
+    rows that meet it and the others each get their own bins, told apart by the boolean ``part``. ``extremes``
+    is a smaller table with the same least and greatest values, which spares a pass over ``df``.
     """
     keys = ["series", "part"]
-    rows = df.withColumns(
-        {
-            "part": F.lit(True) if split_by is None else split_by.eqNullSafe(True),
-            "row_count": F.lit(1) if weight is None else F.col(weight),
-        }
-    )
+    part = F.lit(True) if split_by is None else split_by.eqNullSafe(True)
+    rows = df.withColumns({"part": part, "row_count": F.lit(1) if weight is None else F.col(weight)})
     values = melt(rows, series, keep=["part", "row_count"])
+    bounding = values if extremes is None else melt(extremes.withColumn("part", part), series, keep=["part"])
 
     margin = F.when(F.min("x") == F.max("x"), 0.5).otherwise(0.0)
-    ranges = values.groupBy(*keys).agg((F.min("x") - margin).alias("lo"), (F.max("x") + margin).alias("hi"))
+    ranges = bounding.groupBy(*keys).agg((F.min("x") - margin).alias("lo"), (F.max("x") + margin).alias("hi"))
     lo, width = F.col("lo"), F.col("hi") - F.col("lo")
     position = F.least(F.floor(F.try_divide((F.col("x") - lo) * bins, width)), F.lit(bins - 1)).cast("int")
     # The caller lists the series, so there are at most twice that many ranges to broadcast.
@@ -113,17 +112,22 @@ class _Bracket(NamedTuple):
 
 
 def exact_quantiles(
-    df: DataFrame, series: Mapping[str, Column], levels: Sequence[Fraction]
+    df: DataFrame, series: Mapping[str, Column], levels: Sequence[Fraction], nearest_rank: bool = False
 ) -> dict[str, list[float]]:
     """Quantiles of finite series, interpolated linearly at position ``level * (n - 1)``.
 
+    With ``nearest_rank``, each is instead the first value that a share ``level`` of the values doesn't exceed.
+
     Spark's ``percentile`` gathers all distinct values in one task. Here each pass only counts values per
     bucket and keeps the bucket that holds a wanted rank, until that bucket has a single value. Nothing is
     sorted, and a trillion distinct values take about three such passes. A series without values has no entry.
     """
     values = melt(df, series)
     ranges = values.groupBy("series").agg(F.count("*"), F.min("x"), F.max("x")).collect()
-    positions = {name: [level * (count - 1) for level in levels] for name, count, _, _ in ranges}
+    positions = {
+        name: [max(math.ceil(level * count) - 1, 0) if nearest_rank else level * (count - 1) for level in levels]
+        for name, count, _, _ in ranges
+    }
     brackets = {
         (name, rank): _Bracket(name, low, high, 0)
         for name, _, low, high in ranges

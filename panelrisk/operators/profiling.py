@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,22 @@ from panelrisk.sources.tables import literal_table
 
 # A theta sketch of 2^14 hashes is exact up to that many ids and has a standard error of 0.8% beyond.
 SKETCH_SIZE_BITS = 14
+# In a table with this column, a row stands for that many rows.
+WEIGHT = "_stands_for"
+READINGS = ("value", "dystolic_value")
+
+
+def condense(df: DataFrame, keys: Sequence[Column | str], ranged: Sequence[str]) -> DataFrame:
+    """A small table with the same counts per ``keys`` as ``df``, and the same extremes of ``ranged`` among them.
+
+    Each group becomes a row of its least values that carries its ``WEIGHT``, and a weightless row of its greatest.
+    """
+
+    def end(extreme: Callable[[str], Column], weight: Column) -> Column:
+        return F.struct(*[extreme(name).alias(name) for name in ranged], weight.cast("bigint").alias(WEIGHT))
+
+    groups = df.groupBy(*keys).agg(F.array(end(F.min, F.count("*")), end(F.max, F.lit(0))).alias("_ends"))
+    return groups.select("*", F.inline("_ends")).drop("_ends")
 
 
 def table_summary(df: DataFrame, ids: Mapping[str, str], times: Mapping[str, str]) -> DataFrame:
@@ -30,7 +46,7 @@ def table_summary(df: DataFrame, ids: Mapping[str, str], times: Mapping[str, str
         return aggregate if source in df.columns else F.lit(None).cast(data_type)
 
     return df.agg(
-        F.count("*").alias("row_count"),
+        _row_count(df).alias("row_count"),
         *[figure(F.count_distinct(source), source, "bigint").alias(name) for name, source in ids.items()],
         *[
             figure(extreme(source), source, "timestamp_ntz").alias(f"{name}_{suffix}")
@@ -48,7 +64,7 @@ def resident_count(df: DataFrame) -> DataFrame:
 def monthly_volume(df: DataFrame, time: str) -> DataFrame:
     """Rows per calendar month. Rows without a time and months without rows are left out."""
     months = drop_incomplete(df, time).groupBy(calendar.month_start(time).alias("month_start"))
-    return months.agg(F.count("*").alias("row_count"))
+    return months.agg(_row_count(df).alias("row_count"))
 
 
 def monthly_resident_estimate(df: DataFrame, time: str) -> DataFrame:
@@ -64,7 +80,7 @@ def monthly_resident_estimate(df: DataFrame, time: str) -> DataFrame:
 
 def top_labels(df: DataFrame, labels: str, k: int = 15) -> DataFrame:
     """The ``k`` commonest raw labels of a column, smallest first on a tie. Null counts as ``Unknown``."""
-    counts = df.groupBy(F.coalesce(labels, F.lit(UNKNOWN)).alias("label")).agg(F.count("*").alias("row_count"))
+    counts = df.groupBy(F.coalesce(labels, F.lit(UNKNOWN)).alias("label")).agg(_row_count(df).alias("row_count"))
     return top_k(counts, [F.desc("row_count"), "label"], k, "label_rank").select("label_rank", "label", "row_count")
 
 
@@ -104,15 +120,15 @@ def stay_length_distribution(residents: DataFrame, bins: int = 40) -> DataFrame:
 
 def rows_per_resident_distribution(df: DataFrame, bins: int = 50) -> DataFrame:
     """Histogram, median and 90th percentile of the number of rows that a resident has."""
-    sizes = drop_incomplete(df, "resident_id").groupBy("resident_id").agg(F.count("*").alias("rows"))
+    sizes = drop_incomplete(df, "resident_id").groupBy("resident_id").agg(_row_count(df).alias("rows"))
     names = {"row_count": "resident_count", "median": "median_rows", "p90": "p90_rows"}
     return count_distribution(sizes, F.col("rows"), bins).withColumnsRenamed(names)
 
 
-def reading_histograms(vitals: DataFrame, bins: int = 50) -> DataFrame:
+def reading_histograms(vitals: DataFrame, bins: int = 50, extremes: DataFrame | None = None) -> DataFrame:
     """Histograms of ``value`` and ``dystolic_value`` over all types, as far as the table has them."""
-    series = {name: F.col(name) for name in ("value", "dystolic_value") if name in vitals.columns}
-    return histograms(vitals, series, bins).withColumnRenamed("series", "column_name")
+    series = {name: F.col(name) for name in READINGS if name in vitals.columns}
+    return histograms(vitals, series, bins, extremes=extremes).withColumnRenamed("series", "column_name")
 
 
 def missingness(df: DataFrame, k: int = 25) -> DataFrame:
@@ -129,3 +145,7 @@ def missingness(df: DataFrame, k: int = 25) -> DataFrame:
         .select("column_name", "missing_rows", F.try_divide(100.0 * F.col("missing_rows"), "rows").alias("missing_pct"))
     )
     return top_k(per_column, [F.desc("missing_rows"), "column_name"], k, "missing_rank")
+
+
+def _row_count(df: DataFrame) -> Column:
+    return F.coalesce(F.sum(WEIGHT), F.lit(0)) if WEIGHT in df.columns else F.count("*")
