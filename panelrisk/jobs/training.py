@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.ml import evaluation
+from panelrisk.ml import evaluation, runs
 from panelrisk.ml.classifiers import DEFAULT_SEED, Family
-from panelrisk.ml.training import TrainingData
+from panelrisk.ml.features import feature_columns
+from panelrisk.ml.training import TrainingData, best_threshold
+from panelrisk.ml.two_stage import TwoStageModel, promote
 from panelrisk.operators.occurrence_metrics import ranking_metrics
 from panelrisk.session import cached, concurrently
 from panelrisk.sources import storage
@@ -31,10 +34,12 @@ def train_model(
 
     ``family`` is a :class:`Family`, or the name of one to run with ``seed``. Held-out claims of a type that
     training never saw are left out of the type metrics, or are an error without ``allow_unseen_types``.
+    Earlier runs stay in the folder with their bundles; :func:`panelrisk.ml.runs.history` lists them.
     """
     family = Family.named(family, seed=seed) if isinstance(family, str) else family
     data = TrainingData.prepare(read_weekly_dataset(spark, dataset))
-    model = data.fit(family)[family.name]
+    [model] = data.fit_untuned(family)
+    run = runs.next_number(spark, model_dir)
     provenance = {"dataset": str(dataset), "family": repr(family)}
     provenance |= {name: week.isoformat() for name, week in asdict(data.split).items()}
 
@@ -42,20 +47,26 @@ def train_model(
     with cached(evaluation.predict_all(data.held_out, {family.name: model}).select(*needed)) as predictions:
         if not allow_unseen_types:
             _reject_unseen_types(predictions)
+        model = replace(model, threshold=best_threshold(predictions))
         claim_rows, type_rows, _ = concurrently(
             spark,
             [
                 lambda: ranking_metrics(predictions, ["split"]).collect(),
                 lambda: evaluation.type_leaderboard(predictions).collect(),
-                lambda: model.save(spark, model_dir, provenance),
+                lambda: model.save(spark, storage.join(model_dir, runs.subfolder(run)), provenance),
             ],
         )
 
-    metrics = {f"claim_{row.split}_{name}": row[name] for row in claim_rows for name in ("roc_auc", "pr_auc")}
+    metrics = {f"claim_{row.split}_{name}": row[name] for row in claim_rows for name in runs.CLAIM_METRICS}
     metrics["claim_threshold"] = model.threshold
-    for name in ("accuracy", "f1_macro", "balanced_accuracy", "log_loss"):
+    for name in runs.TYPE_METRICS:
         metrics |= {f"type_{row.split}_{name}": row[name] for row in type_rows}
     metrics = dict(sorted(metrics.items()))
+
+    setting = {"dataset": PurePosixPath(dataset).stem, "model_family": family.occurrence.method}
+    sizes = {f"{row.split}_rows": row.row_count for row in claim_rows}
+    runs.finish(spark, model_dir, run, setting | sizes | _facts_of_fit(data, model) | metrics)
+    promote(spark, model_dir, runs.subfolder(run))
     storage.write_json(spark, storage.join(model_dir, METRICS_FILE), metrics)
     return metrics
 
@@ -87,6 +98,17 @@ def compare_models(
     return stack(stages, "stage").select("stage", "split", "model", "metric", "value", "model_rank")
 
 
+def _facts_of_fit(data: TrainingData, model: TwoStageModel) -> dict[str, object]:
+    numeric, categorical = feature_columns(data.rows.drop("features"))
+    facts = {"num_cols": len(numeric), "cat_cols": len(categorical), "feature_count": len(numeric + categorical)}
+    facts |= {"train_rows": sum(data.claim_sizes.values()), "converged": True}
+    for stage, ending in (("claim", model.occurrence.convergence), ("type", model.claim_type.convergence)):
+        if ending is not None:
+            facts |= {f"{stage}_objective": ending.objective, f"{stage}_iterations": ending.iterations}
+            facts["converged"] &= ending.converged
+    return facts
+
+
 def _reject_unseen_types(predictions: DataFrame) -> None:
     unseen = predictions.where((F.col("y_claim_true") == 1) & F.col("p_type_true").isNull()).first()
     if unseen is not None:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
@@ -14,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.operators.selection import collect_at_most
+from panelrisk.names import RESIDENT_WEEK
 from panelrisk.session import cached, concurrently
 from panelrisk.sources.storage import enable_checkpoints
 
@@ -22,8 +23,9 @@ DEFAULT_SEED = 42
 MAX_CLASSES = 10_000
 
 # A fit makes hundreds of passes, so a partition must be worth scheduling, yet fit a task's memory. The work of a
-# pass is taken as rows times classes.
+# pass is taken as rows times classes. The cluster's size has no say, as the trees would then depend on it.
 MIN_WORK_PER_PARTITION = 25_000
+MAX_SMALL_PARTITIONS = 64
 MAX_ROWS_PER_PARTITION = 1_000_000
 
 
@@ -39,12 +41,6 @@ class Examples:
         return sum(self.class_sizes.values())
 
 
-def count_classes(train: DataFrame, label: Column) -> dict[str, int]:
-    """The number of rows of each label, in code point order."""
-    counts = train.groupBy(label.alias("label")).count().dropna()
-    return dict(sorted(collect_at_most(counts, MAX_CLASSES, "classes")))
-
-
 def balancing_weight(rows: Column | int, classes: Column | int, class_rows: Column | int) -> Column | float:
     """The row weight that gives every class the same total and keeps the total of all rows."""
     return rows / (classes * class_rows)
@@ -57,25 +53,35 @@ def prepared(train: DataFrame, label: Column, class_sizes: dict[str, int]) -> It
     index = F.array_position(F.lit(list(class_sizes)), label).cast("int") - 1
     weights = [balancing_weight(size, len(class_sizes), rows) for rows in class_sizes.values()]
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(class_sizes)}}
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    worth_scheduling = min(cores, size * len(class_sizes) // MIN_WORK_PER_PARTITION)
+    worth_scheduling = min(MAX_SMALL_PARTITIONS, size * len(class_sizes) // MIN_WORK_PER_PARTITION)
     partitions = max(1, worth_scheduling, size // MAX_ROWS_PER_PARTITION)
     rows = (
         train.where(label.isNotNull())
+        .repartition(partitions, F.xxhash64(*RESIDENT_WEEK, "features"))
         .select(
             "features",
             index.cast("double").alias("label", metadata=nominal),
             F.get(F.lit(weights), index).alias("weight"),
         )
-        .repartition(partitions)
-        # Trees sample rows by position. A fixed order lets a lost partition be rebuilt with the same sample.
+        # Trees sample rows by position. Placed by their content, rows get the same sample on any cluster and retry.
         .sortWithinPartitions(F.xxhash64("features", "label"))
     )
     with cached(rows):
         yield Examples(rows, class_sizes)
 
 
+@dataclass(frozen=True)
+class Convergence:
+    """How a solver ended. It has not ``converged`` if it stopped at its cap or gave up."""
+
+    iterations: int
+    objective: float
+    converged: bool
+
+
 class Learner(Protocol):
+    method: ClassVar[str]
+
     def fit(self, examples: Examples) -> list[Model]:
         """The MLlib models of a :class:`Classifier`, given examples of at least two classes."""
 
@@ -84,6 +90,8 @@ class Learner(Protocol):
 class Prior:
     """Learns nothing: the classifier predicts the class frequencies of the training rows."""
 
+    method: ClassVar[str] = "class_prior"
+
     def fit(self, examples: Examples) -> list[Model]:
         return []
 
@@ -96,6 +104,7 @@ class Logit:
     ``binomial`` for one coefficient vector, or ``multinomial`` for one per class.
     """
 
+    method: ClassVar[str] = "logistic_regression"
     family: str
     max_iterations: int
     tolerance: float
@@ -113,11 +122,20 @@ class Logit:
         )
         return [estimator.fit(examples.rows)]
 
+    def convergence(self, model: LogisticRegressionModel, examples: Examples) -> Convergence:
+        summary = model.summary
+        iterations, history = summary.totalIterations, summary.objectiveHistory
+        # A step that succeeds lowers the objective, and one whose line search fails records the old value again.
+        gave_up = len(history) > 1 and history[-1] == history[-2]
+        converged = iterations < self.max_iterations and not gave_up
+        return Convergence(iterations, history[-1] * self.c * examples.size, converged)
+
 
 @dataclass(frozen=True)
 class Forest:
     """A class-balanced random forest."""
 
+    method: ClassVar[str] = "random_forest"
     trees: int
     depth: int = 8
     min_leaf_rows: int = 10
@@ -142,6 +160,7 @@ class Boosted:
     MLlib boosts two classes only, so with more there is one model per class, each against the rest.
     """
 
+    method: ClassVar[str] = "gradient_boosting"
     trees: int
     depth: int = 6
     learning_rate: float = 0.05
@@ -177,13 +196,17 @@ class Classifier:
     classes: list[str]
     priors: list[float]
     models: Sequence[Model] = field(default=(), compare=False)
+    convergence: Convergence | None = None
 
     @classmethod
     def fit(cls, learner: Learner, examples: Examples) -> Classifier:
-        """With a single class there is nothing to learn, and its probability is 1."""
+        """With a single class there is nothing to learn, and its probability is 1. An unfinished fit warns."""
         models = learner.fit(examples) if len(examples.class_sizes) > 1 else []
         priors = [rows / examples.size for rows in examples.class_sizes.values()]
-        return cls(list(examples.class_sizes), priors, models)
+        convergence = learner.convergence(models[0], examples) if models and isinstance(learner, Logit) else None
+        if convergence and not convergence.converged:
+            warnings.warn(f"{learner} did not converge: {convergence}", RuntimeWarning, stacklevel=2)
+        return cls(list(examples.class_sizes), priors, models, convergence)
 
     def with_probabilities(self, df: DataFrame, name: str) -> DataFrame:
         """Add an array with one probability per class to rows that have ``features``."""

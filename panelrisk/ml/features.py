@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from panelrisk.functions.naming import column
-from panelrisk.names import CLAIM_TARGET, TYPE_TARGET
+from panelrisk.names import CLAIM_TARGET, OTHER_LABELS, TYPE_TARGET
 from panelrisk.operators.distributions import SKETCH_ACCURACY, exact_quantiles
 from panelrisk.operators.selection import collect_at_most
 from panelrisk.session import concurrently
@@ -29,6 +29,7 @@ NOT_FEATURES = (
     TYPE_TARGET,
     "label_week",
     "first_target_claim",
+    OTHER_LABELS,
 )
 OUTCOME_PREFIXES = (
     "claim_",
@@ -56,7 +57,7 @@ def feature_columns(dataset: DataFrame) -> tuple[list[str], list[str]]:
 
 def medians(train: DataFrame, names: Sequence[str]) -> dict[str, float]:
     """The exact median of each column's finite values. A column without any has no entry."""
-    found = exact_quantiles(train, _numbers(train, names), [Fraction(1, 2)])
+    found = exact_quantiles(train, numbers(train, names), [Fraction(1, 2)])
     return {name: median for name, (median,) in found.items()}
 
 
@@ -69,19 +70,19 @@ def approximate_medians(train: DataFrame, names: Sequence[str]) -> DataFrame:
             (F.count("*") - F.count(values)).alias("missing_count"),
             F.percentile_approx(values, 0.5, SKETCH_ACCURACY).alias("median_estimate"),
         )
-        for name, values in _numbers(train, names).items()
+        for name, values in numbers(train, names).items()
     ]
     return train.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
 def filled_numbers(df: DataFrame, names: Sequence[str], fills: Mapping[str, float]) -> list[Column]:
     """The named columns with null and non-finite values replaced; by null where there is no fill value."""
-    return [F.coalesce(values, F.lit(fills.get(name))).alias(name) for name, values in _numbers(df, names).items()]
+    return [F.coalesce(values, F.lit(fills.get(name))).alias(name) for name, values in numbers(df, names).items()]
 
 
 def commonest_level(train: DataFrame, values: Column) -> str | None:
     """The commonest non-null value, the smallest on a tie."""
-    top = _level_counts(train, values).orderBy(F.desc("count"), "level").first()
+    top = _level_counts(train, [values]).orderBy(F.desc("count"), "level").first()
     return None if top is None else top.level
 
 
@@ -107,25 +108,27 @@ class FeatureLayout:
 
     @classmethod
     def fit(cls, train: DataFrame, mark_missing: bool = False) -> FeatureLayout:
-        numeric, categorical = feature_columns(train)
-
-        def count_levels(name: str) -> dict[str, int]:
-            values = _category(train, name)
-            counts = _level_counts(train, marked(values) if mark_missing else values)
-            return dict(sorted(collect_at_most(counts, MAX_LEVELS, f"levels of the feature {name}")))
+        return cls.fit_and_count(train, [], mark_missing)[0]
 
-        fills, *level_counts = concurrently(
-            train.sparkSession,
-            [partial(medians, train, numeric), *[partial(count_levels, name) for name in categorical]],
+    @classmethod
+    def fit_and_count(
+        cls, train: DataFrame, labels: Sequence[Column], mark_missing: bool = False
+    ) -> tuple[FeatureLayout, list[dict[str, int]]]:
+        """The layout, and the rows per class of each of ``labels``, which are counted in one pass with the levels."""
+        numeric, categorical = feature_columns(train)
+        categories = [marked(category(train, name)) if mark_missing else category(train, name) for name in categorical]
+        fills, counted = concurrently(
+            train.sparkSession, [partial(medians, train, numeric), partial(_count_levels, train, [*categories, *labels])]
         )
-        seen = {name: counts for name, counts in zip(categorical, level_counts) if counts}
-        return cls(
+        seen = {name: counts for name, counts in zip(categorical, counted) if counts}
+        layout = cls(
             medians=fills,
             levels={name: list(counts) for name, counts in seen.items()},
             commonest={name: max(counts, key=counts.get) for name, counts in seen.items()},
             dropped=[name for name in numeric if name not in fills],
             mark_missing=mark_missing,
         )
+        return layout, counted[len(categorical) :]
 
     @property
     def names(self) -> list[str]:
@@ -135,16 +138,16 @@ class FeatureLayout:
     def vectorize(self, df: DataFrame) -> DataFrame:
         """Add the vector ``features``. An absent column counts as missing, and an unseen level gives zeros."""
         df = df.drop("features")
-        numbers = filled_numbers(df, list(self.medians), self.medians)
-        parts = {f"_number_{position}": values for position, values in enumerate(numbers)}
+        filled = filled_numbers(df, list(self.medians), self.medians)
+        parts = {f"_number_{position}": values for position, values in enumerate(filled)}
         encoded, inputs = df.withColumns(parts), list(parts)
         for position, (name, levels) in enumerate(self.levels.items()):
             text, index, indicators = (f"_{step}_{position}" for step in ("text", "index", "indicators"))
-            values = _category(df, name)
-            filled = marked(values) if self.mark_missing else F.coalesce(values, F.lit(self.commonest[name]))
+            values = category(df, name)
+            known = marked(values) if self.mark_missing else F.coalesce(values, F.lit(self.commonest[name]))
             # MLlib rejects empty text as a level, so every level gets a prefix.
             indexer = StringIndexerModel.from_labels([f"={level}" for level in levels], text, index, "keep")
-            encoded = indexer.transform(encoded.withColumn(text, F.concat(F.lit("="), filled)))
+            encoded = indexer.transform(encoded.withColumn(text, F.concat(F.lit("="), known)))
             # The last index, which the encoder drops, is that of unseen levels. This fit reads no rows.
             encoded = OneHotEncoder(inputCol=index, outputCol=indicators).fit(encoded).transform(encoded)
             inputs.append(indicators)
@@ -152,15 +155,26 @@ class FeatureLayout:
         return assembled.select(*map(column, df.columns), "features")
 
 
-def _numbers(df: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+def numbers(df: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """The named columns as finite numbers. An absent column is null."""
     types = {field.name: field.dataType for field in df.schema}
     absent = F.lit(None).cast("double")
     return {name: coerce(column(name), types[name], Kind.NUMBER) if name in types else absent for name in names}
 
 
-def _category(df: DataFrame, name: str) -> Column:
+def category(df: DataFrame, name: str) -> Column:
+    """The named column as text. An absent column is null."""
     return (column(name) if name in df.columns else F.lit(None)).cast("string")
 
 
-def _level_counts(df: DataFrame, values: Column) -> DataFrame:
-    return df.groupBy(values.alias("level")).count().where(F.col("level").isNotNull())
+def _level_counts(df: DataFrame, series: Sequence[Column]) -> DataFrame:
+    levels = df.select(F.posexplode(F.array(*series).cast("array<string>")).alias("series", "level"))
+    return levels.where(F.col("level").isNotNull()).groupBy("series", "level").count()
+
+
+def _count_levels(df: DataFrame, series: Sequence[Column]) -> list[dict[str, int]]:
+    """For each series, the rows of each of its levels, in code point order."""
+    counts: list[dict[str, int]] = [{} for _ in series]
+    for position, level, rows in sorted(collect_at_most(_level_counts(df, series), MAX_LEVELS, "levels and classes")):
+        counts[position][level] = rows
+    return counts

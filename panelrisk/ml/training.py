@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.ml import two_stage
-from panelrisk.ml.classifiers import Classifier, Family, Learner, count_classes, prepared
+from panelrisk.ml.classifiers import MAX_CLASSES, Classifier, Family, Learner, prepared
 from panelrisk.ml.features import FeatureLayout
 from panelrisk.ml.labels import DEFAULT_THRESHOLD, claim_label, type_label
 from panelrisk.ml.splits import MIN_WEEKS, TimeSplit
@@ -27,6 +27,12 @@ def with_truth(dataset: DataFrame) -> DataFrame:
     return dataset.withColumns({"y_claim_true": F.col(CLAIM_TARGET).cast("int"), "y_type_true": F.col(TYPE_TARGET)})
 
 
+def best_threshold(scored: DataFrame) -> float:
+    """The candidate threshold with the best F1 on the validation weeks of scored rows."""
+    best = threshold_search(cohort(scored, split=VAL), ["split"]).where("is_best").first()
+    return DEFAULT_THRESHOLD if best is None else best.threshold
+
+
 @dataclass(frozen=True)
 class TrainingData:
     """A weekly dataset with its split and feature vectors. All models fitted on it share one layout."""
@@ -34,12 +40,17 @@ class TrainingData:
     rows: DataFrame
     split: TimeSplit
     layout: FeatureLayout
+    claim_sizes: dict[str, int]
+    type_sizes: dict[str, int]
 
     @classmethod
     def prepare(cls, dataset: DataFrame, min_weeks: int = MIN_WEEKS, mark_missing: bool = False) -> TrainingData:
-        split = TimeSplit.fit(dataset, min_weeks=min_weeks)
-        layout = FeatureLayout.fit(split.train(dataset), mark_missing)
-        return cls(layout.vectorize(dataset), split, layout)
+        return cls.for_split(dataset, TimeSplit.fit(dataset, min_weeks=min_weeks), mark_missing)
+
+    @classmethod
+    def for_split(cls, dataset: DataFrame, split: TimeSplit, mark_missing: bool = False) -> TrainingData:
+        layout, sizes = FeatureLayout.fit_and_count(split.train(dataset), [claim_label(), type_label()], mark_missing)
+        return cls(layout.vectorize(dataset), split, layout, *sizes)
 
     @property
     def held_out(self) -> DataFrame:
@@ -47,16 +58,24 @@ class TrainingData:
 
     def fit_occurrence(self, *learners: Learner) -> list[Classifier]:
         """Fit each learner to all training rows."""
-        return self._fit(learners, claim_label(), 1, "There are no training rows")
+        if not self.claim_sizes:
+            raise ValueError("There are no training rows")
+        return self._fit(learners, claim_label(), self.claim_sizes)
 
     def fit_type(self, *learners: Learner, min_types: int = 1) -> list[Classifier]:
         """Fit each learner to the training rows that a claim followed."""
-        problem = f"The positive training rows must hold at least {min_types} claim type(s)"
-        return self._fit(learners, type_label(), min_types, problem)
+        if not min_types <= len(self.type_sizes) <= MAX_CLASSES:
+            raise ValueError(f"The positive training rows must hold at least {min_types} and up to {MAX_CLASSES} types")
+        return self._fit(learners, type_label(), self.type_sizes)
 
     def fit(self, main: Family, baselines: Sequence[Family] = ()) -> dict[str, TwoStageModel]:
         """Fit both stages of several families side by side. Only the main one has its threshold tuned."""
-        families = [main, *baselines]
+        models = self.fit_untuned(main, *baselines)
+        models[0] = replace(models[0], threshold=self.tuned_threshold(models[0].occurrence))
+        return {family.name: model for family, model in zip([main, *baselines], models)}
+
+    def fit_untuned(self, *families: Family) -> list[TwoStageModel]:
+        """Fit both stages of each family side by side. The models flag from the default threshold."""
         occurrences, types = concurrently(
             self.rows.sparkSession,
             [
@@ -64,15 +83,10 @@ class TrainingData:
                 partial(self.fit_type, *[family.claim_type for family in families]),
             ],
         )
-        models = [TwoStageModel(self.layout, *stages) for stages in zip(occurrences, types)]
-        models[0] = replace(models[0], threshold=self.tuned_threshold(occurrences[0]))
-        return {family.name: model for family, model in zip(families, models)}
+        return [TwoStageModel(self.layout, *stages) for stages in zip(occurrences, types)]
 
     def tuned_threshold(self, occurrence: Classifier) -> float:
-        """The candidate threshold with the best F1 on the validation weeks."""
-        scored = two_stage.with_claim_probability(cohort(self.held_out, split=VAL), occurrence)
-        best = threshold_search(scored, ["split"]).where("is_best").first()
-        return DEFAULT_THRESHOLD if best is None else best.threshold
+        return best_threshold(two_stage.with_claim_probability(self.held_out, occurrence))
 
     def occurrence_predictions(self, learner: Learner, tune: bool = True) -> DataFrame:
         """Fit the first stage alone and score the held-out rows; with ``tune``, flag them too."""
@@ -88,11 +102,8 @@ class TrainingData:
             *RESIDENT_WEEK, "split", "y_type_true", F.col("likeliest_type").alias("y_type_pred"), "p_type_max", "p_type"
         )
 
-    def _fit(self, learners: Sequence[Learner], label: Column, min_classes: int, problem: str) -> list[Classifier]:
+    def _fit(self, learners: Sequence[Learner], label: Column, class_sizes: dict[str, int]) -> list[Classifier]:
         train = self.split.train(self.rows)
-        class_sizes = count_classes(train, label)
-        if len(class_sizes) < min_classes:
-            raise ValueError(problem)
         with prepared(train, label, class_sizes) as examples:
             fits = [partial(Classifier.fit, learner, examples) for learner in learners]
             return concurrently(train.sparkSession, fits)

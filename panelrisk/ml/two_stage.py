@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.ml.classifiers import Classifier
+from panelrisk.ml.classifiers import Classifier, Convergence
 from panelrisk.ml.features import FeatureLayout
 from panelrisk.ml.labels import DEFAULT_THRESHOLD
 from panelrisk.names import NO_CLAIM
@@ -25,6 +25,7 @@ from panelrisk.sources import storage
 
 BUNDLE_FILE = "bundle.json"
 
+_STAGES = ("occurrence", "claim_type")
 _MODEL_TYPES = {
     kind.__name__: kind for kind in (LogisticRegressionModel, GBTClassificationModel, RandomForestClassificationModel)
 }
@@ -82,12 +83,13 @@ class TwoStageModel:
         version = uuid.uuid4().hex[:12]
         bundle = {"provenance": provenance, "threshold": self.threshold, "features": asdict(self.layout)}
         saves = []
-        for stage, classifier in (("occurrence", self.occurrence), ("claim_type", self.claim_type)):
+        for stage, classifier in zip(_STAGES, (self.occurrence, self.claim_type)):
             models = {f"{version}/{stage}_{i}": model for i, model in enumerate(classifier.models)}
             saves += [partial(model.save, storage.join(folder, path)) for path, model in models.items()]
             bundle[stage] = {
                 "classes": classifier.classes,
                 "priors": classifier.priors,
+                "convergence": classifier.convergence and asdict(classifier.convergence),
                 "models": [{"type": type(model).__name__, "path": path} for path, model in models.items()],
             }
         concurrently(spark, saves)
@@ -100,8 +102,18 @@ class TwoStageModel:
 
         def load_stage(stage: dict[str, Any]) -> Classifier:
             models = [_MODEL_TYPES[m["type"]].load(storage.join(folder, m["path"])) for m in stage["models"]]
-            return Classifier(stage["classes"], stage["priors"], models)
+            convergence = stage.get("convergence") and Convergence(**stage["convergence"])
+            return Classifier(stage["classes"], stage["priors"], models, convergence)
 
-        stages = concurrently(spark, [partial(load_stage, bundle[name]) for name in ("occurrence", "claim_type")])
+        stages = concurrently(spark, [partial(load_stage, bundle[name]) for name in _STAGES])
         threshold = bundle.get("threshold")
         return cls(FeatureLayout(**bundle["features"]), *stages, DEFAULT_THRESHOLD if threshold is None else threshold)
+
+
+def promote(spark: SparkSession, folder: str, subfolder: str) -> None:
+    """Make the bundle in a subfolder the one that ``folder`` loads, without copying its MLlib models."""
+    bundle = storage.read_json(spark, storage.join(folder, subfolder, BUNDLE_FILE))
+    for stage in _STAGES:
+        for model in bundle[stage]["models"]:
+            model["path"] = storage.join(subfolder, model["path"])
+    storage.write_json(spark, storage.join(folder, BUNDLE_FILE), bundle)

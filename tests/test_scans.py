@@ -5,23 +5,34 @@ import re
 import pytest
 
 from panelrisk.jobs.features import build_dataset
+from panelrisk.jobs.scoring import score_week
+from panelrisk.jobs.training import train_model
+from panelrisk.ml.classifiers import Family
 from panelrisk.ml.splits import TimeSplit
 from panelrisk.operators import panel, stays
 from panelrisk.operators.vitals import USUAL_VITAL_TYPES
 from panelrisk.plans import costs, evaluation, measurements, profiles
 from panelrisk.plans.panel_sql import BUILD_WEEKLY_DATASET_SQL
 from panelrisk.sources.schemas import INCIDENTS, RESIDENTS, VITALS, read_weekly_dataset
+from panelrisk.sources.tables import read_table, table_path
+from tests.activity import watching
 from tests.comparison import assert_matches_sql
+from tests.rows import on
+
+
+def scans_in(plan, table):
+    """The details of each scan of a table in a formatted plan, such as ``ReadSchema`` and ``PushedFilters``."""
+    # An adaptive plan that has run describes a node twice, under two numbers: as first planned and as executed.
+    nodes = {re.sub(r"^\(\d+\)", "", block.strip()) for block in plan.split("\n\n")}
+    scans = [dict(re.findall(r"^(\w+): (.*)$", node, re.MULTILINE)) for node in nodes]
+    return [scan for scan in scans if scan.get("Location", "").endswith(f"/{table}.parquet]")]
 
 
 @pytest.fixture
 def scans_of(capsys):
     def find(df, table):
-        """The details of each scan of a table in the plan, such as ``ReadSchema`` and ``PushedFilters``."""
         df.explain("formatted")
-        blocks = capsys.readouterr().out.split("\n\n")
-        scans = [dict(re.findall(r"^(\w+): (.*)$", block, re.MULTILINE)) for block in blocks]
-        return [scan for scan in scans if scan.get("Location", "").endswith(f"/{table}.parquet]")]
+        return scans_in(capsys.readouterr().out, table)
 
     return find
 
@@ -65,3 +76,24 @@ def test_training_skips_the_held_out_folders_of_a_dataset_stored_by_week(spark,
     dataset = read_weekly_dataset(spark, tmp_path / "dataset.parquet")
     [scan] = scans_of(TimeSplit.fit(dataset).train(dataset), "dataset")
     assert "< 2024-08-12" in scan["PartitionFilters"]
+
+
+@pytest.mark.parametrize(("job", "scans"), [(profiles.profile_vitals, 2), (measurements.weekly_vitals, 1)])
+def test_jobs_scan_the_largest_table_few_times(spark, tiny_dir, job, scans):
+    with watching(spark) as activity:
+        job(spark, tiny_dir)
+    assert len(scans_in("\n\n".join(activity.plans), "vitals")) == scans
+
+
+def test_scoring_a_week_reads_only_that_week(spark, tiny_dir, model_dir, tmp_path):
+    with watching(spark) as activity:
+        score_week(spark, model_dir, tiny_dir, on("06-05"), tmp_path)
+    scans = scans_in("\n\n".join(activity.plans), "vitals")
+    assert scans and all("GreaterThanOrEqual(measured_at,2024-06-03" in scan["PushedFilters"] for scan in scans)
+
+
+def test_training_reads_its_table_seven_times(spark, tiny_dir, tmp_path):
+    """For the weeks, twice for medians, once for levels and classes, once per stage, and once to score."""
+    with watching(spark) as activity:
+        train_model(spark, table_path(tiny_dir, "weekly_history"), tmp_path, family=Family.prior())
+    assert activity.rows_read // read_table(spark, tiny_dir, "weekly_history").count() == 7
