@@ -34,6 +34,7 @@ class CostModel:
 
 
 STANDARD_COSTS = CostModel()
+COSTS_WITH_FEE = CostModel(intervention_cost=150.0)
 
 
 def price_claims(df: DataFrame, claim_type: str, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:

@@ -1,7 +1,6 @@
 """Queries that train models and score with them.
 
-The tree ensembles here are small, for a quick look; pass ``trees`` for more. The jobs in
-``panelrisk.jobs.training`` default to the full sizes.
+The tree ensembles have their full sizes, of 400 to 600 trees, which takes minutes. Pass ``trees`` for a quick look.
 """
 
 from __future__ import annotations
@@ -10,18 +9,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrisk.jobs import end_to_end, scoring, training, validation
-from panelrisk.ml.classifiers import Boosted, Family, Forest
+from panelrisk.jobs import backtest, end_to_end, features, scoring, training, validation
+from panelrisk.ml import runs
+from panelrisk.ml.classifiers import Family
 from panelrisk.ml.training import TrainingData
 from panelrisk.operators.panel import MODELLING_PERIOD
+from panelrisk.operators.pricing import COSTS_WITH_FEE, CostModel
 from panelrisk.operators.vitals import USUAL_VITAL_TYPES
 from panelrisk.sources.schemas import HISTORY, STRATEGY_PREDICTIONS, read_history
 from panelrisk.sources.storage import work_folder
 from panelrisk.sources.tables import literal_table, table_path
 
-QUICK_BOOSTED_TREES = 10
-QUICK_FOREST_TREES = 30
-
 
 def fit_occurrence_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out claim probabilities of the class-balanced logistic model."""
@@ -33,24 +31,24 @@ def fit_type_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history(spark, data_dir).type_predictions(Family.logit().claim_type).drop("p_type")
 
 
-def fit_occurrence_boosted(spark: SparkSession, data_dir: str, trees: int = QUICK_BOOSTED_TREES) -> DataFrame:
+def fit_occurrence_boosted(spark: SparkSession, data_dir: str, trees: int | None = None) -> DataFrame:
     """Held-out claim probabilities of boosted trees, flagged at the tuned threshold."""
-    return _history(spark, data_dir).occurrence_predictions(Boosted(trees))
+    return _history(spark, data_dir).occurrence_predictions(Family.named("boosted", trees).occurrence)
 
 
-def fit_type_boosted(spark: SparkSession, data_dir: str, trees: int = QUICK_BOOSTED_TREES) -> DataFrame:
+def fit_type_boosted(spark: SparkSession, data_dir: str, trees: int | None = None) -> DataFrame:
     """Type probabilities of each held-out claim by boosted trees."""
-    return _history(spark, data_dir).type_predictions(Boosted(trees), min_types=2)
+    return _history(spark, data_dir).type_predictions(Family.named("boosted", trees).claim_type, min_types=2)
 
 
-def fit_occurrence_forest(spark: SparkSession, data_dir: str, trees: int = QUICK_FOREST_TREES) -> DataFrame:
+def fit_occurrence_forest(spark: SparkSession, data_dir: str, trees: int | None = None) -> DataFrame:
     """Held-out claim probabilities of a class-balanced random forest, flagged at the tuned threshold."""
-    return _history(spark, data_dir).occurrence_predictions(Forest(trees))
+    return _history(spark, data_dir).occurrence_predictions(Family.named("forest", trees).occurrence)
 
 
-def fit_type_forest(spark: SparkSession, data_dir: str, trees: int = QUICK_FOREST_TREES) -> DataFrame:
+def fit_type_forest(spark: SparkSession, data_dir: str, trees: int | None = None) -> DataFrame:
     """Type probabilities of each held-out claim by a class-balanced random forest."""
-    return _history(spark, data_dir).type_predictions(Forest(trees))
+    return _history(spark, data_dir).type_predictions(Family.named("forest", trees).claim_type)
 
 
 def train_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,17 +86,20 @@ def score_current_residents(
     )
 
 
-def compare_and_export_models(spark: SparkSession, data_dir: str, trees: int = QUICK_BOOSTED_TREES) -> DataFrame:
+def compare_and_export_models(spark: SparkSession, data_dir: str, trees: int | None = None) -> DataFrame:
     """Held-out metrics and ranks of boosted trees and both baselines; their predictions are stored too."""
-    main = Family.boosted(trees, trees)
+    main = Family.named("boosted", trees)
     return training.compare_models(spark, table_path(data_dir, HISTORY), work_folder(spark, "comparison"), main)
 
 
-def compare_model_savings(spark: SparkSession, data_dir: str, trees: int = QUICK_BOOSTED_TREES) -> DataFrame:
-    """Which freshly trained model saves most: each one's held-out decisions are priced as a strategy."""
+def compare_model_savings(
+    spark: SparkSession, data_dir: str, trees: int | None = None, costs: CostModel = COSTS_WITH_FEE
+) -> DataFrame:
+    """Which freshly trained model saves most. Its held-out decisions are priced as a strategy, false alarms too."""
     folder = work_folder(spark, "comparison")
-    training.compare_models(spark, table_path(data_dir, HISTORY), folder, Family.boosted(trees, trees))
-    return validation.validate_costs(spark, table_path(folder, "savings"), table_path(folder, STRATEGY_PREDICTIONS))
+    training.compare_models(spark, table_path(data_dir, HISTORY), folder, Family.named("boosted", trees))
+    decisions = table_path(folder, STRATEGY_PREDICTIONS)
+    return validation.validate_costs(spark, table_path(folder, "savings"), decisions, costs=costs)
 
 
 def raw_to_savings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,5 +107,26 @@ def raw_to_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.raw_to_savings(spark, data_dir, work_folder(spark, "run"), vital_types=USUAL_VITAL_TYPES)
 
 
+def training_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the history and again on a newly built dataset, and list both runs as the model folder keeps them."""
+    model_dir, dataset = work_folder(spark, "model"), table_path(work_folder(spark, "dataset"), "weekly_model_dataset")
+    training.train_model(spark, table_path(data_dir, HISTORY), model_dir)
+    features.build_dataset(spark, data_dir, dataset, vital_types=USUAL_VITAL_TYPES)
+    training.train_model(spark, dataset, model_dir)
+    return runs.history(spark, model_dir)
+
+
+def backtest_retraining(spark: SparkSession, data_dir: str, first_weeks: int = 26, fold_weeks: int = 13) -> DataFrame:
+    """Whether ranking quality and savings hold from quarter to quarter, with a model retrained before each."""
+    output = work_folder(spark, "backtest")
+    return backtest.replay_retraining(spark, table_path(data_dir, HISTORY), output, first_weeks, fold_weeks)
+
+
+def expected_cost_policy(spark: SparkSession, data_dir: str, costs: CostModel = COSTS_WITH_FEE) -> DataFrame:
+    """Each held-out week's expected claim cost, the intervention that is expected to pay, and the real outcome."""
+    stored = backtest.try_cost_policy(spark, table_path(data_dir, HISTORY), work_folder(spark, "policy"), costs)
+    return stored["decisions"].drop("mitigated")
+
+
 def _history(spark: SparkSession, data_dir: str) -> TrainingData:
     return TrainingData.prepare(read_history(spark, data_dir), min_weeks=2)

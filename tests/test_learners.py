@@ -1,14 +1,20 @@
 """The fitted models against the exact optimum, or by their accuracy on held-out weeks."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from panelrisk.ml import classifiers
 from panelrisk.ml.classifiers import Boosted, Family, Forest
 from panelrisk.ml.training import TrainingData
 from panelrisk.plans import models
 from panelrisk.sources.schemas import read_history
 from tests import history
+from tests.comparison import assert_rows
+from tests.failures import stopping
 from tests.optimum import balanced_logit
 
 KEYS = ["resident_id", "week_start"]
@@ -44,10 +50,10 @@ def test_the_type_logit_reaches_the_optimum(spark, tables):
     assert np.mean(found.y_type_pred.values == expected.likeliest.values) > 0.97
 
 
-@pytest.mark.parametrize("query", [models.fit_occurrence_boosted, models.fit_occurrence_forest])
-def test_occurrence_trees_find_the_signal_and_tune_their_threshold(spark, data_dir, query):
+@pytest.mark.parametrize(("query", "trees"), [(models.fit_occurrence_boosted, 10), (models.fit_occurrence_forest, 30)])
+def test_occurrence_trees_find_the_signal_and_tune_their_threshold(spark, data_dir, query, trees):
     rows, _ = history.load(data_dir)
-    found = history.frame(query(spark, data_dir))
+    found = history.frame(query(spark, data_dir, trees))
     validation = found[found.split == "val"]
     assert len(found) == (rows.split != "train").sum()
     assert found.p_claim_pred.between(0, 1).all()
@@ -56,12 +62,12 @@ def test_occurrence_trees_find_the_signal_and_tune_their_threshold(spark, data_d
     assert (found.y_claim_pred == (found.p_claim_pred >= found.threshold_used)).all()
 
 
-@pytest.mark.parametrize("query", [models.fit_type_boosted, models.fit_type_forest])
-def test_type_trees_beat_guessing(spark, data_dir, query):
+@pytest.mark.parametrize(("query", "trees"), [(models.fit_type_boosted, 10), (models.fit_type_forest, 30)])
+def test_type_trees_beat_guessing(spark, data_dir, query, trees):
     rows, _ = history.load(data_dir)
     claims = rows[rows.claim == 1]
     classes = sorted(set(claims.kind[claims.split == "train"]))
-    found = history.frame(query(spark, data_dir))
+    found = history.frame(query(spark, data_dir, trees))
     probabilities = np.array(found.p_type.tolist())
     assert probabilities.shape == ((claims.split != "train").sum(), len(classes))
     np.testing.assert_allclose(probabilities.sum(axis=1), 1)
@@ -92,3 +98,30 @@ def test_a_single_claim_type(spark, tiny_dir):
     assert certain.collect() == [("Fall", [1.0])]
     with pytest.raises(ValueError, match="at least 2"):
         data.type_predictions(Boosted(trees=1), min_types=2)
+
+
+@pytest.mark.parametrize(
+    ("query", "learner"),
+    [
+        (models.fit_occurrence_boosted, Boosted(400)),
+        (models.fit_type_boosted, Boosted(500)),
+        (models.fit_occurrence_forest, Forest(500)),
+        (models.fit_type_forest, Forest(600)),
+    ],
+)
+def test_ensembles_have_their_full_size_by_default(spark, tiny_dir, query, learner):
+    asked = []
+    with stopping(type(learner), "fit", when=lambda own, examples: asked.append(own) is None):
+        query(spark, tiny_dir)
+    assert asked == [learner]
+
+
+def test_trees_are_the_same_on_any_number_of_cores(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(classifiers, "MIN_WORK_PER_PARTITION", 200)
+
+    def predictions(cores):
+        with patch.object(SparkContext, "defaultParallelism", cores):
+            data = TrainingData.prepare(read_history(spark, tiny_dir).repartition(cores))
+            return data.occurrence_predictions(Forest(trees=5, depth=4))
+
+    assert_rows(predictions(2), predictions(7).collect())

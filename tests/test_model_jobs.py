@@ -9,15 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelrisk.jobs import scoring, training
-from panelrisk.ml.classifiers import Boosted, Family, Forest
+from panelrisk.ml import runs
+from panelrisk.ml.classifiers import Boosted, Family, Forest, Logit, Prior
 from panelrisk.ml.training import TrainingData, with_truth
 from panelrisk.ml.two_stage import TwoStageModel
+from panelrisk.operators.pricing import CostModel
 from panelrisk.operators.vitals import USUAL_VITAL_TYPES
 from panelrisk.plans import evaluation, evaluation_sql, models, panel_sql
 from panelrisk.sources.schemas import read_history
 from panelrisk.sources.tables import read_table, table_path, write_table
 from tests import history
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.failures import stopping
 from tests.rows import on
 
 
@@ -141,11 +144,54 @@ def test_compared_models_export_what_evaluation_and_costing_read(spark, data_dir
     assert_rows(type_metrics, evaluation.type_leaderboard(spark, tmp_path / "known").drop("row_count").collect())
 
 
-def test_the_model_that_saves_most_on_validation_also_saves_on_test(spark, data_dir):
-    summary = {(row.split, row.role): row for row in models.compare_model_savings(spark, data_dir, trees=1).collect()}
+def test_the_model_that_saves_most_depends_on_what_a_flag_costs(spark, data_dir):
+    def savings(fee):
+        found = models.compare_model_savings(spark, data_dir, trees=1, costs=CostModel(intervention_cost=fee))
+        return {(row.split, row.role): row for row in found.collect()}
+
+    summary = savings(0)
     rows, _ = history.load(data_dir)
     for split in ("val", "test"):
         best, truth = summary[split, "best"], rows.claim[rows.split == split]
         assert (best.rows, best.claim_rows) == (len(truth), truth.sum())
         assert 0 < best.savings_pct_vs_do_nothing <= 0.5
     assert summary["val", "best"].strategy_cost <= summary["val", "baseline"].strategy_cost
+    assert summary["val", "best"].strategy != savings(5_000)["val", "best"].strategy == "dummy_prior"
+
+
+def test_the_named_training_queries_agree_with_each_other(spark, tiny_dir):
+    metrics = dict(models.train_two_stage(spark, tiny_dir).collect())
+    scores = models.score_two_stage(spark, tiny_dir)
+    assert len(metrics) == 13 and scores.count() == read_history(spark, tiny_dir).count()
+    assert_rows(scores.select("threshold_used").distinct(), [(metrics["claim_threshold"],)])
+    compared = models.compare_and_export_models(spark, tiny_dir, trees=1)
+    areas = compared.where("model = 'logit_balanced' AND metric = 'roc_auc'").select("split", "value").collect()
+    assert dict(areas) == pytest.approx({split: metrics[f"claim_{split}_roc_auc"] for split in ("val", "test")})
+
+
+def test_every_finished_run_is_kept_and_a_fit_at_its_cap_is_reported(spark, tiny_dir, model_dir, tmp_path):
+    folder, dataset = shutil.copytree(model_dir, tmp_path / "model"), table_path(tiny_dir, "weekly_history")
+    [first], first_model = runs.history(spark, folder).collect(), TwoStageModel.load(spark, folder)
+    with stopping(runs, "finish"):
+        training.train_model(spark, dataset, folder, family=Family.prior())
+    assert TwoStageModel.load(spark, folder) == first_model
+
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        metrics = training.train_model(spark, dataset, folder, family=Family("hasty", Logit("binomial", 2, 0), Prior()))
+    earlier, latest = runs.history(spark, folder).collect()
+    assert earlier == first and first.converged and (first.num_cols, first.cat_cols) == (16, 1)
+    assert (latest.run_number, latest.claim_iterations, latest.converged) == (3, 2, False)
+    assert {name: latest[name] for name in metrics} == metrics
+    assert not TwoStageModel.load(spark, folder).occurrence.convergence.converged
+    assert TwoStageModel.load(spark, folder / runs.subfolder(1)) == first_model
+
+
+def test_the_recorded_objective_is_that_of_the_saved_model(spark, data_dir, model_dir):
+    rows, x = history.load(data_dir)
+    x, claim = x[rows.split == "train"].astype(float), rows.claim[rows.split == "train"].to_numpy()
+    [fitted], [run] = TwoStageModel.load(spark, model_dir).occurrence.models, runs.history(spark, model_dir).collect()
+    coefficients = fitted.coefficients.toArray()
+    losses = np.logaddexp(0, (1 - 2 * claim) * (x @ coefficients + fitted.intercept))
+    weights = (len(claim) / (2 * np.bincount(claim)))[claim]
+    assert run.claim_objective == pytest.approx(coefficients @ coefficients / 2 + weights @ losses)
+    assert {split: run[f"{split}_rows"] for split in ("train", "val", "test")} == dict(rows.split.value_counts())
