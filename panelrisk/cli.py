@@ -12,13 +12,15 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from panelrisk.functions.calendar import Period
-from panelrisk.jobs import end_to_end, features, profiles, scoring, training, validation
+from panelrisk.jobs import audit, backtest, end_to_end, exports, features, profiles, scoring, training, validation
 from panelrisk.jobs.refresh import RefreshableDataset
 from panelrisk.jobs.register import IncidentRegister
+from panelrisk.ml import runs
 from panelrisk.ml.classifiers import DEFAULT_SEED, Family
 from panelrisk.operators.panel import MODELLING_PERIOD
 from panelrisk.operators.pricing import STANDARD_COSTS, CostModel
 from panelrisk.session import build_session
+from panelrisk.sources.ledger import superseded_folders
 from panelrisk.sources.replay import read_stream
 from panelrisk.sources.schemas import INCIDENTS, RESIDENTS, VITALS
 from panelrisk.sources.tables import write_table
@@ -31,9 +33,8 @@ from panelrisk.streaming.scoring import LiveScoring
 
 def build_dataset(spark: SparkSession, args: Namespace) -> None:
     """Build the weekly training table from raw tables."""
-    features.build_dataset(
-        spark, args.data, args.output, _period(args), args.vital_types, args.cutoff, args.strict, args.by_week
-    )
+    options = {name: getattr(args, name) for name in ("vital_types", "cutoff", "strict", "by_week", "time_formats")}
+    features.build_dataset(spark, args.data, args.output, _period(args), **options)
 
 
 def ingest_feed(spark: SparkSession, args: Namespace) -> None:
@@ -41,19 +42,32 @@ def ingest_feed(spark: SparkSession, args: Namespace) -> None:
     features.ingest_feed(spark, args.input, args.output, args.time_formats)
 
 
+def load_exports(spark: SparkSession, args: Namespace) -> None:
+    """Store clinical exports with their text times typed, and print how many could not be read."""
+    formats = dict.fromkeys(exports.EXPORTED_TABLES, args.time_formats)
+    report = exports.load_exports(spark, args.data, args.output, formats)
+    report.where(report.month == exports.UNREADABLE).select("table_name", "column_name", "row_count").show()
+
+
+def audit_tables(spark: SparkSession, args: Namespace) -> None:
+    """Check the raw tables' grain and links, store the offending rows and print their numbers."""
+    report = audit.audit_tables(spark, args.data, args.output)
+    report.orderBy("table_name", "rule").show(report.count())
+
+
 def weekly_vitals(spark: SparkSession, args: Namespace) -> None:
     """Store weekly statistics of every vital type, in long and wide form."""
-    features.store_weekly_vitals(spark, args.data, args.output)
+    features.store_weekly_vitals(spark, args.data, args.output, args.time_formats)
 
 
 def weekly_assessments(spark: SparkSession, args: Namespace) -> None:
     """Store weekly metrics of every assessed activity, in long and wide form."""
-    features.store_weekly_assessments(spark, args.data, args.output)
+    features.store_weekly_assessments(spark, args.data, args.output, args.time_formats)
 
 
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Store the profile report of a raw table and print its summary."""
-    _PROFILES[args.table](spark, args.data, args.output)["summary"].show(vertical=True)
+    _PROFILES[args.table](spark, args.data, args.output, args.time_formats)["summary"].show(vertical=True)
 
 
 def profile_dataset(spark: SparkSession, args: Namespace) -> None:
@@ -67,6 +81,12 @@ def train(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(metrics, indent=2))
 
 
+def list_runs(spark: SparkSession, args: Namespace) -> None:
+    """Print the parameters, metrics and convergence of every training run in a model folder."""
+    history = runs.history(spark, args.model)
+    history.show(history.count(), vertical=True)
+
+
 def compare(spark: SparkSession, args: Namespace) -> None:
     """Set a main model against the baselines, and export predictions and metrics."""
     metrics = training.compare_models(spark, args.dataset, args.output, _family(args, "boosted"), args.mark_missing)
@@ -74,6 +94,17 @@ def compare(spark: SparkSession, args: Namespace) -> None:
     ranked_by.orderBy("stage", "split", "model_rank").show(truncate=False)
 
 
+def replay_retraining(spark: SparkSession, args: Namespace) -> None:
+    """Retrain before each period of a training table, and print quality and savings per period."""
+    folds = backtest.replay_retraining(spark, args.dataset, args.output, args.first_weeks, args.fold_weeks, _costs(args))
+    folds.orderBy("fold").show(folds.count())
+
+
+def try_cost_policy(spark: SparkSession, args: Namespace) -> None:
+    """Intervene in held-out weeks only where it is expected to pay, and print the savings."""
+    backtest.try_cost_policy(spark, args.dataset, args.output, _costs(args))["savings"].show()
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score a table of resident-weeks with a saved model."""
     scoring.score_table(spark, args.model, args.input, args.output)
@@ -81,7 +112,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 def score_week(spark: SparkSession, args: Namespace) -> None:
     """Rank the residents of one week by risk, from raw tables."""
-    scoring.score_week(spark, args.model, args.data, args.week, args.output, args.vital_types)
+    scoring.score_week(spark, args.model, args.data, args.week, args.output, args.vital_types, args.time_formats)
 
 
 def validate_costs(spark: SparkSession, args: Namespace) -> None:
@@ -93,17 +124,16 @@ def validate_costs(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run everything from raw tables to savings, or resume such a run."""
-    end_to_end.raw_to_savings(
-        spark, args.data, args.output, _period(args), args.vital_types, _family(args, "logit"), _costs(args)
-    ).show(truncate=False)
+    settings = _period(args), args.vital_types, _family(args, "logit"), _costs(args), args.time_formats
+    end_to_end.raw_to_savings(spark, args.data, args.output, *settings).show(truncate=False)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Build a refreshable training table from delivery 0, or merge a later delivery into it."""
     dataset = RefreshableDataset(spark, args.store)
-    events = VITALS.read(spark, args.data), INCIDENTS.read(spark, args.data)
+    events = [table.read(spark, args.data, args.time_formats) for table in (VITALS, INCIDENTS)]
     if args.delivery == 0:
-        dataset.build(RESIDENTS.read(spark, args.data), *events, _period(args), args.vital_types)
+        dataset.build(RESIDENTS.read(spark, args.data, args.time_formats), *events, _period(args), args.vital_types)
     else:
         dataset.merge(args.delivery, *events)
     if args.export:
@@ -113,11 +143,17 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 def register_incidents(spark: SparkSession, args: Namespace) -> None:
     """Apply a delivery of new and amended reports to the incident register."""
     register = IncidentRegister(spark, args.store)
-    register.apply(INCIDENTS.read(spark, args.data))
+    register.apply(INCIDENTS.read(spark, args.data, args.time_formats))
     if args.export:
         write_table(register.weekly_claims(), args.export)
 
 
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a job's store that have been merged into others, and may be removed while it rests."""
+    for folder in superseded_folders(spark, args.store):
+        print(folder)
+
+
 def stream_vitals(spark: SparkSession, args: Namespace) -> None:
     """Keep weekly vital statistics current from a folder of arriving measurements."""
     _stream(WeeklyVitals(spark, args.store), args, (args.input, VITALS_SCHEMA))
@@ -191,6 +227,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "by-week": {"action": "store_true", "help": "store one folder per week"},
     "family": {"choices": ["logit", "boosted", "forest"], "help": "kind of model (default: logit; boosted to compare)"},
     "trees": {"type": int, "help": "trees per stage (default: 400 to 600, by family and stage)"},
+    "first-weeks": {"type": int, "default": 26, "help": "weeks that the first model is trained on"},
+    "fold-weeks": {"type": int, "default": 13, "help": "weeks from one retraining to the next"},
     "seed": {"type": int, "default": DEFAULT_SEED},
     "mark-missing": {"action": "store_true", "help": "treat a missing category as a level of its own"},
     "decisions": {"help": "table of per-strategy predictions"},
@@ -204,25 +242,32 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "export": {"help": "also write the current result here as a plain Parquet table"},
 }
 
+_READING = "data time-formats"
 _BUILDING = "start end vital-types"
 _LEARNING = "family trees seed"
 _COSTING = "mitigation intervention-cost"
 _STREAMING = "input store every files-per-batch export"
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
-    build_dataset: f"data output {_BUILDING} cutoff strict by-week",
+    build_dataset: f"{_READING} output {_BUILDING} cutoff strict by-week",
     ingest_feed: "input output time-formats",
-    weekly_vitals: "data output",
-    weekly_assessments: "data output",
-    profile: "table data output",
+    load_exports: f"{_READING} output",
+    audit_tables: "data output",
+    weekly_vitals: f"{_READING} output",
+    weekly_assessments: f"{_READING} output",
+    profile: f"table {_READING} output",
     profile_dataset: "dataset output",
     train: f"dataset model {_LEARNING}",
+    list_runs: "model",
     compare: f"dataset output {_LEARNING} mark-missing",
+    replay_retraining: f"dataset output first-weeks fold-weeks {_COSTING}",
+    try_cost_policy: f"dataset output {_COSTING}",
     score: "model input output",
-    score_week: "model data week output vital-types",
+    score_week: f"model {_READING} week output vital-types",
     validate_costs: f"output decisions claim-export type-export main-model {_COSTING}",
-    run: f"data output {_BUILDING} {_LEARNING} {_COSTING}",
-    refresh: f"data store delivery {_BUILDING} export",
-    register_incidents: "data store export",
+    run: f"{_READING} output {_BUILDING} {_LEARNING} {_COSTING}",
+    refresh: f"{_READING} store delivery {_BUILDING} export",
+    register_incidents: f"{_READING} store export",
+    superseded: "store",
     stream_vitals: _STREAMING,
     stream_claims: _STREAMING,
     stream_links: f"{_STREAMING} admissions",

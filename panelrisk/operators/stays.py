@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,24 +15,28 @@ from panelrisk.operators.selection import drop_incomplete
 SPINE_COLUMNS = ["resident_id", "facility_id", "week_start", "week_end", "resident_age"]
 
 
-def resolve_stays(residents: DataFrame, cutoff: date | None = None) -> DataFrame:
+def latest_date(residents: DataFrame) -> date:
+    """The latest time known for any admitted enrolment, including those that end before they begin."""
+    latest = F.max(F.greatest("admission_date", "discharge_date", "deceased_date"))
+    return drop_incomplete(residents, "admission_date").agg(latest).first()[0] or date.min
+
+
+def resolve_stays(residents: DataFrame, cutoff: date | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Give each admitted enrolment an ``end_date``: discharge or death, whichever came first.
 
-    A stay with neither ``is_open`` and ends at ``cutoff``. By default that is the latest date known for any
-    admitted enrolment, including those that are then dropped for ending before they begin.
+    A stay with neither ``is_open`` and ends at ``cutoff``, by default the :func:`latest_date`. One that ends before
+    it begins is dropped. ``keep`` names further columns to carry along.
     """
-    admitted = drop_incomplete(residents, "admission_date")
-    if cutoff is None:
-        latest = F.max(F.greatest("admission_date", "discharge_date", "deceased_date"))
-        cutoff = admitted.agg(latest).first()[0] or date.min
+    cutoff = cutoff or latest_date(residents)
     known_end = F.least("discharge_date", "deceased_date")
-    return admitted.select(
+    return drop_incomplete(residents, "admission_date").select(
         "resident_id",
         "facility_id",
         "date_of_birth",
         "admission_date",
         F.coalesce(known_end, calendar.clock_time(cutoff)).alias("end_date"),
         known_end.isNull().alias("is_open"),
+        *keep,
     ).where(F.col("end_date") >= F.col("admission_date"))
 
 
@@ -56,13 +61,13 @@ def stay_durations(residents: DataFrame) -> DataFrame:
     )
 
 
-def week_spans(stays: DataFrame, period: Period | None = None) -> DataFrame:
+def week_spans(stays: DataFrame, period: Period | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Each stay with the Mondays of its ``first_week`` and ``last_week``, cut to ``period``."""
     first, last = calendar.week_start("admission_date"), calendar.week_start("end_date")
     if period is not None:
         first, last = F.greatest(first, F.lit(period.first_monday)), F.least(last, F.lit(period.last_monday))
     return stays.select(
-        "resident_id", "facility_id", "date_of_birth", first.alias("first_week"), last.alias("last_week")
+        "resident_id", "facility_id", "date_of_birth", first.alias("first_week"), last.alias("last_week"), *keep
     ).where(F.col("first_week") <= F.col("last_week"))
 
 

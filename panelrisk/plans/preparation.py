@@ -8,9 +8,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.ml import features, labels
+from panelrisk.ml import drift, features, labels
 from panelrisk.ml.splits import TimeSplit
 from panelrisk.names import RESIDENT_WEEK
+from panelrisk.plans import panel
 from panelrisk.sources import storage
 from panelrisk.sources.schemas import read_history
 
@@ -66,6 +67,12 @@ def prior_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.prior_predictions(*_history_and_split(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the newly built dataset has moved from the history's training weeks, month by month."""
+    _, train = _all_and_train(spark, data_dir)
+    return drift.monthly_drift(train, panel.build_weekly_dataset(spark, data_dir))
+
+
 def _history_and_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TimeSplit]:
     history = read_history(spark, data_dir)
     return history, TimeSplit.fit(history, min_weeks=0)

@@ -1,5 +1,6 @@
 """The exact queries of :mod:`panelrisk.plans.preparation` in DuckDB SQL."""
 
+from panelrisk.plans.panel_sql import BUILD_WEEKLY_DATASET_SQL
 from panelrisk.plans.shared_sql import FEATURES, finite
 
 _WITH_SPLITS = """
@@ -83,3 +84,43 @@ SELECT resident_id, week_start, split, target_claim_next_week::INT AS y_claim_tr
        (SELECT kind FROM commonest) AS likeliest_type, (SELECT fraction FROM commonest) AS p_type_max
 FROM tagged WHERE split <> 'train'
 """
+
+FEATURE_DRIFT_SQL = f"""{_WITH_SPLITS},
+both_sets AS (
+    SELECT NULL::DATE AS month_start, facility_id, {", ".join(FEATURES)} FROM train
+    UNION ALL
+    SELECT date_trunc('month', week_start)::DATE, facility_id, {", ".join(FEATURES)} FROM ({BUILD_WEEKLY_DATASET_SQL})
+),
+points AS (
+    SELECT month_start, unnest({FEATURES}) AS feature, unnest([{", ".join(map(finite, FEATURES))}]) AS x FROM both_sets
+),
+cuts AS (
+    SELECT feature, [xs[(i * len(xs) + 9) // 10] FOR i IN range(1, 10)] AS cuts
+    FROM (SELECT feature, list(x ORDER BY x) AS xs FROM points WHERE month_start IS NULL AND x IS NOT NULL GROUP BY ALL)
+),
+binned AS (
+    SELECT month_start, feature,
+           if(x IS NULL, 'missing', len([c FOR c IN coalesce(cuts, []) IF x - c > 1e-9])::VARCHAR) AS bin
+    FROM points LEFT JOIN cuts USING (feature)
+    UNION ALL
+    SELECT month_start, 'facility_id',
+           CASE WHEN facility_id IS NULL THEN 'missing'
+                WHEN facility_id IN (SELECT facility_id FROM train) THEN '=' || facility_id ELSE 'unseen' END
+    FROM both_sets
+),
+shares AS (
+    SELECT *, sum(n) OVER (PARTITION BY month_start, feature)::BIGINT AS row_count, n / row_count AS share
+    FROM (SELECT *, count(*) AS n FROM binned GROUP BY ALL)
+),
+grid AS (
+    SELECT m.*, b.*, coalesce(c.share, 0) AS c, coalesce(t.share, 0) AS t
+    FROM (SELECT DISTINCT month_start, row_count FROM shares WHERE month_start IS NOT NULL) m
+    CROSS JOIN (SELECT DISTINCT feature, bin FROM shares) b
+    LEFT JOIN shares c ON c.month_start = m.month_start AND c.feature = b.feature AND c.bin = b.bin
+    LEFT JOIN shares t ON t.month_start IS NULL AND t.feature = b.feature AND t.bin = b.bin
+)
+SELECT month_start, feature, row_count, sum(if(bin = 'missing', c, 0)) AS missing_share,
+       sum(if(bin = 'missing', t, 0)) AS train_missing_share,
+       sum((greatest(c, 1e-4) - greatest(t, 1e-4)) * ln(greatest(c, 1e-4) / greatest(t, 1e-4))) AS psi
+FROM grid GROUP BY ALL
+"""

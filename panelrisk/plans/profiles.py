@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrisk.jobs import profiles
+from panelrisk.jobs import audit, profiles
 from panelrisk.operators import profiling
 from panelrisk.operators.distributions import approximate_quantiles
 from panelrisk.operators.selection import drop_incomplete
@@ -30,6 +30,11 @@ def profile_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_vitals(spark, data_dir, work_folder(spark, "vitals-profile"))["summary"]
 
 
+def audit_clinical_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clinical table and rule, how many rows break its grain or links. The offending rows are stored for review."""
+    return audit.audit_tables(spark, data_dir, work_folder(spark, "audit"))
+
+
 def resident_coverage(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = CLINICAL_TABLES) -> DataFrame:
     """The exact number of distinct residents in each clinical table."""
     return stack({name: profiling.resident_count(read_table(spark, data_dir, name)) for name in tables}, "table_name")

@@ -1,6 +1,7 @@
 """The exact queries of :mod:`panelrisk.plans.profiles` in DuckDB SQL."""
 
-from panelrisk.plans.shared_sql import days, finite, histogram
+from panelrisk.plans.shared_sql import days, finite, histogram, monday
+from panelrisk.plans.stays_sql import RESIDENT_WEEK_SPINE_SQL, RESOLVE_STAYS_SQL
 
 PROFILE_RESIDENTS_SQL = """
 SELECT count(*) AS row_count, count(DISTINCT resident_id) AS unique_residents,
@@ -88,3 +89,50 @@ SELECT bin, bin_lo, bin_hi, row_count AS resident_count,
        (SELECT quantile_cont(x::DOUBLE, 0.9) FROM ({_SIZES})) AS p90_rows
 FROM ({histogram(_SIZES, "one", 50)})
 """
+
+
+def _audit(table: str, key: str, time: str = "", ends: str = "") -> str:
+    def rows_where(condition: str, source: str = table) -> str:
+        return f"(SELECT count(*) FROM {source} t WHERE {condition})"
+
+    parent, link = ("incidents", "incident_id") if table == "injuries" else ("residents", "resident_id")
+    has_parent = f"EXISTS (FROM {parent} p WHERE p.{link} = t.{link})"
+    distinct = f"(SELECT DISTINCT * FROM {table})"
+    rules = {
+        "missing_id": rows_where(f"{key} IS NULL"),
+        "repeated_row": f"{rows_where('true')} - {rows_where('true', distinct)}",
+    }
+    if table == "residents":
+        rules["overlapping_stay"] = rows_where(
+            f"""(SELECT count(*) FROM ({RESOLVE_STAYS_SQL}) o WHERE o.resident_id = t.resident_id
+                 AND o.admission_date < t.end_date AND o.end_date > t.admission_date)
+                > (t.admission_date < t.end_date)::INT""",
+            f"({RESOLVE_STAYS_SQL})",
+        )
+    else:
+        rules["conflicting_id"] = rows_where(f"{key} IN (SELECT {key} FROM {distinct} GROUP BY 1 HAVING count(*) > 1)")
+        rules["orphan"] = rows_where(f"NOT {has_parent}")
+    if time:
+        rules["missing_time"] = rows_where(f"{time} IS NULL")
+    if ends:
+        rules["inverted"] = rows_where(f"least({ends}) < {time}")
+    elif time:
+        week = f"({RESIDENT_WEEK_SPINE_SQL}) s WHERE s.resident_id = t.resident_id AND s.week_start = {monday(time)}"
+        rules["outside_stay"] = rows_where(f"{has_parent} AND {time} IS NOT NULL AND NOT EXISTS (FROM {week})")
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{rule}' AS rule, {rows_where('true')} AS row_count, {failed} AS failed_rows"
+        for rule, failed in rules.items()
+    )
+
+
+AUDIT_CLINICAL_TABLES_SQL = " UNION ALL ".join(
+    [
+        _audit("residents", "resident_id", "admission_date", "discharge_date, deceased_date"),
+        _audit("vitals", "vital_id", "measured_at"),
+        _audit("incidents", "incident_id", "occurred_at"),
+        _audit("injuries", "injury_id"),
+        _audit("hospital_admissions", "admission_id", "effective_date", "ineffective_date"),
+        _audit("hospital_transfers", "transfer_id", "effective_date", "ineffective_date"),
+        _audit("adl_responses", "adl_response_id", "assessment_date"),
+    ]
+)

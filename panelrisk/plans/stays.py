@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrisk.operators import stays
+from panelrisk.operators import census, stays
 from panelrisk.sources.schemas import RESIDENTS
 
 
@@ -21,3 +21,8 @@ def stay_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 def resident_week_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each week of each stay, over all time, with the resident's age."""
     return stays.week_spine(stays.resolve_stays(RESIDENTS.read(spark, data_dir)))
+
+
+def facility_census_flow(spark: SparkSession, data_dir: str, baseline_weeks: int = 8) -> DataFrame:
+    """Each facility's weekly admissions, discharges, deaths, census and mean age, and how unusual its turnover is."""
+    return census.census_flow(RESIDENTS.read(spark, data_dir), baseline_weeks)

@@ -1,11 +1,12 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelrisk import cli
 from panelrisk.plans.streams_sql import STREAM_STRATEGY_SAVINGS_SQL
-from panelrisk.sources.tables import read_table
-from tests.comparison import assert_matches_sql
+from panelrisk.sources.tables import read_table, table_path, write_table
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.rows import on
 
 
@@ -22,11 +23,31 @@ def test_build_train_and_score(spark, tiny_dir, tmp_path, capsys):
 
     run(spark, f"train --dataset {tmp_path}/dataset --model {tmp_path}/model --family forest --trees 2")
     assert json.loads(capsys.readouterr().out) == json.loads((tmp_path / "model" / "metrics.json").read_text())
+    run(spark, f"list-runs --model {tmp_path}/model")
+    assert "random_forest" in capsys.readouterr().out
 
     run(spark, f"score --model {tmp_path}/model --input {tmp_path}/dataset --output {tmp_path}/scores")
     assert spark.read.parquet(f"{tmp_path}/scores").where("p_claim_pred BETWEEN 0 AND 1").count() == dataset.count()
 
 
+def test_tables_with_american_dates_give_the_same_dataset_as_typed_ones(spark, tiny_dir, tmp_path):
+    for name in ("residents", "vitals", "incidents"):
+        table = read_table(spark, tiny_dir, name)
+        days = {column: F.to_date(column) for column, kind in table.dtypes if kind == "timestamp_ntz"}
+        texts = {column: F.date_format(day, "MM/dd/yyyy") for column, day in days.items()}
+        for form, times in (("typed", days), ("text", texts)):
+            write_table(table.withColumns(times), table_path(tmp_path / form, name))
+
+    run(spark, f"build-dataset --data {tmp_path}/typed --output {tmp_path}/expected")
+    source = f"--data {tmp_path}/text --time-formats MM/dd/yyyy"
+    run(spark, f"build-dataset {source} --output {tmp_path}/built")
+    run(spark, f"refresh {source} --delivery 0 --store {tmp_path}/store --export {tmp_path}/refreshed")
+    expected = spark.read.parquet(f"{tmp_path}/expected").collect()
+    assert any(row.target_claim_next_week for row in expected)
+    for name in ("built", "refreshed"):
+        assert_rows(spark.read.parquet(f"{tmp_path}/{name}").drop("first_target_claim"), expected)
+
+
 def test_a_stream_catches_up_with_files_that_land_between_runs(spark, tiny_dir, tmp_path):
     decisions = read_table(spark, tiny_dir, "strategy_predictions")
     for flag in (0, 1):
