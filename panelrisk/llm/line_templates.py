@@ -40,15 +40,19 @@ class TemplateTree:
             raise ValueError("depth can't be negative, min_documents is at least 2, and min_constant is a share")
 
 
-def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
+def drop_recurring_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True, keep_emptied: bool = True
+) -> DataFrame:
     """All rows and columns of ``docs``, with the lines of recurring templates taken out of ``text``.
 
-    Lines end at line feeds. Those without a word always stay, a null text stays null, and a text that loses all its
-    lines is empty. Copies of a text count as one document and are treated alike. With ``keep_first``, a template's
-    lines stay in the text with the smallest id, so that nothing vanishes from the corpus altogether.
+    Lines end at line feeds. Those without a word always stay, and a null text stays null. Copies of a text count as
+    one document and are treated alike. With ``keep_first``, a template's lines stay in the text with the smallest id,
+    so that nothing vanishes from the corpus altogether. Without ``keep_emptied``, a row that loses all its words goes.
     """
-    cleaned = F.col("row").withField("text", F.col("cleaned")).alias("row")
-    return _cleaned(docs, tree, keep_first).select(cleaned).select("row.*")
+    cleaned = _cleaned(docs, tree, keep_first)
+    if not keep_emptied:
+        cleaned = cleaned.filter(F.col("dropped").isNull() | F.col("cleaned").rlike(WORD_CHARACTER))
+    return cleaned.select(F.col("row").withField("text", F.col("cleaned")).alias("row")).select("row.*")
 
 
 def line_report(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:

@@ -61,6 +61,11 @@ def test_all_rows_and_columns_stay(spark):
     assert_rows(result, expected.collect())
 
 
+def test_rows_that_lose_all_their_words_can_be_dropped(spark):
+    docs = documents(spark, [*with_lines([FOOTER] * 4), f"{FOOTER}\n ", None, ""])
+    assert set(by_id(drop_recurring_lines(docs, keep_emptied=False), "text")) == {0, 1, 2, 3, 5, 6}
+
+
 def test_senseless_settings_are_refused():
     with pytest.raises(ValueError, match="at least 2"):
         TemplateTree(min_documents=1)
