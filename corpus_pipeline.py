@@ -20,8 +20,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines whose template recurs. ``n_chars``, if there is one, follows the new text."""
-    cleaned = line_templates.drop_recurring_lines(docs)
+    """The documents without their recurring lines, unless they had no others. An ``n_chars`` follows the new text."""
+    cleaned = line_templates.drop_recurring_lines(docs, keep_emptied=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
