@@ -50,7 +50,8 @@ def cluster_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Rows link by their texts alone, whatever their ids. ``component_id`` is null only if all these ids are null.
     """
-    return _with_smallest(ids_and_texts(docs), F.col("doc_id"), similarity).withColumnRenamed("smallest", "component_id")
+    clustered = _with_smallest(ids_and_texts(docs), F.col("doc_id"), similarity)
+    return clustered.withColumnRenamed("smallest", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

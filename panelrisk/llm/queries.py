@@ -90,7 +90,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, whether it has a passage of the table ``benchmark``, of how many words, where, and of which items."""
+    """Per document, whether it has a passage of the table ``benchmark``, how long, where, and of which items."""
     found = decontamination.find_overlaps(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     spans = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))

@@ -71,7 +71,7 @@ FROM judged
 UNIGRAM_LIKELIHOODS_SQL = f"""
 WITH folds AS (
     SELECT doc_id, list_append(regexp_extract_all({_LOWERED}, {_WORD}), '') AS tokens,
-           flatten([[(ascii(digit) >> i) & 1 FOR i IN range(8)] FOR digit IN string_split(doc_id::VARCHAR, '')]) AS bits,
+           flatten([[(ascii(c) >> i) & 1 FOR i IN range(8)] FOR c IN string_split(doc_id::VARCHAR, '')]) AS bits,
            xor(list_reduce(bits, lambda crc, b: xor(crc >> 1, (xor(crc, b) & 1) * 3988292384), 4294967295), 4294967295)
                % 5 = 1 AS held_out
     FROM documents

@@ -13,6 +13,7 @@ from tests.rows import table
 
 EVENTS = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
 MESSAGES = "conv_id long, turn long, role string, text string"
+BRACKETS = ("[BEGIN]", "[TEXT]", "[END]")
 
 
 def sha256(text):
@@ -53,7 +54,7 @@ def test_the_rendered_text_and_its_mask(spark):
     assert_rows(chat.render(table(spark, MESSAGES, *turns)), [(1, 0, 3, text, [(37, 43), (62, 62)])])
 
 
-@pytest.mark.parametrize("template", [Template(), Template("[BEGIN]", "[TEXT]", "[END]", ("[BEGIN]", "[TEXT]", "[END]"))])
+@pytest.mark.parametrize("template", [Template(), Template(*BRACKETS, controls=BRACKETS)])
 def test_hostile_texts_survive_the_round_trip(spark, template):
     draw = random.Random(2)
     parts = [*template.controls, template.end_turn, template.close_role, *"<>|/s[]\\\n$1 ", "😀"]

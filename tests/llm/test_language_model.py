@@ -18,7 +18,8 @@ TRAINS = "doc_id % 5 != 1"
 
 def random_model(states, symbols):
     draw = np.random.default_rng(1)
-    return Hmm(*(draw.dirichlet([1] * states, size) for size in (None, states)), draw.dirichlet([1] * symbols, states).T)
+    start, transition = draw.dirichlet([1] * states), draw.dirichlet([1] * states, states)
+    return Hmm(start, transition, draw.dirichlet([1] * symbols, states).T)
 
 
 def by_all_paths(model, sequences):

@@ -20,7 +20,7 @@ def test_templates_generalise_variable_fields_and_nothing_else(spark):
         "numbers": [f"{2000 + n}-01-02 page {n} of 9 was served" for n in range(5)],
         "addresses": [f"Write to {prose(n, 1)}@example.org today" for n in range(5)],
         "names": [f"Comment posted by {prose(n, 2)} in the forum" for n in range(5)],
-        "popular names": [f"Last edited by {'abc'[n % 3]} then {'defg'[n % 4]} and {prose(n, 1)} here" for n in range(24)],
+        "popular names": [f"Last edited by {'abc'[n % 3]} then {'defg'[n % 4]} and {prose(n, 1)}" for n in range(24)],
     }
     harmless = {
         "too rare": ["Seen in four documents only"] * 4,

@@ -28,7 +28,8 @@ def test_decoding_restores_texts_without_a_literal_marker(spark):
 
 
 def test_blocks_without_any_chunk(spark):
-    assert by_id(pieces.encode(documents(spark, [None, ""]), add_bos=True, add_eos=True), "ids") == {0: [1, 2], 1: [1, 2]}
+    encoded = pieces.encode(documents(spark, [None, ""]), add_bos=True, add_eos=True)
+    assert by_id(encoded, "ids") == {0: [1, 2], 1: [1, 2]}
 
 
 def test_no_ids_decode_to_an_empty_text(spark):
