@@ -57,7 +57,8 @@ def link_episodes(
     counted = merged.where("merges").drop("merges").unionByName(reaches.drop("episode_id"), allowMissingColumns=True)
     unmerged = lookup(reaches, merged.where(~F.col("merges")).select(_EPISODE), _EPISODE, "semi")
     drawn_out = lookup(points, spans.where("is_drawn_out").select(_INCIDENT), _INCIDENT, "semi")
-    pairs = linked_pairs((points, unmerged), (drawn_out, counted.where(~_is_open())))
+    near_unmerged = lookup(points, unmerged.select("resident_id").distinct(), ["resident_id"], "semi")
+    pairs = linked_pairs((near_unmerged, unmerged), (drawn_out, counted.where(~_is_open())))
     paired = pairs.groupBy("incident_id", "kind").agg(
         F.count_distinct("episode_id").alias("episode_count"), F.min("start_at").alias("first_episode_at")
     )
@@ -241,5 +242,8 @@ def _sweep(spans: DataFrame, reaches: DataFrame, kinds: Sequence[str], lookahead
         sums={name: name for name in sums},
         minima={name: name for name in minima},
     )
-    parts = passed.where(F.col("incident_id").isNotNull()).select("incident_id", F.inline(F.array(*map(links_of, kinds))))
-    return parts.where((F.col("episode_count") != 0) | F.col("first_episode_at").isNotNull())
+    return (
+        passed.where(F.col("incident_id").isNotNull())
+        .select("incident_id", F.inline(F.array(*map(links_of, kinds))))
+        .where((F.col("episode_count") != 0) | F.col("first_episode_at").isNotNull())
+    )
