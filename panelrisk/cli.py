@@ -96,7 +96,8 @@ def compare(spark: SparkSession, args: Namespace) -> None:
 
 def replay_retraining(spark: SparkSession, args: Namespace) -> None:
     """Retrain before each period of a training table, and print quality and savings per period."""
-    folds = backtest.replay_retraining(spark, args.dataset, args.output, args.first_weeks, args.fold_weeks, _costs(args))
+    settings = args.first_weeks, args.fold_weeks, _costs(args)
+    folds = backtest.replay_retraining(spark, args.dataset, args.output, *settings)
     folds.orderBy("fold").show(folds.count())
 
 

@@ -22,7 +22,7 @@ from panelrisk.sources.tables import read_table, stack, table_path, write_table
 
 
 class Expectations(NamedTuple):
-    """A table's ``time``, the ``ends`` that can't precede it, its ``parent`` table, and whether it belongs in a stay."""
+    """A table's ``time``, the ``ends`` that can't precede it, its ``parent``, and whether it belongs in a stay."""
 
     time: str | None
     ends: tuple[str, ...] = ()
@@ -80,8 +80,8 @@ def _audit_table(spark: SparkSession, data_dir: str, output_dir: str, name: str,
 
     broken = F.array_compact(F.array(*[F.when(breaks, rule) for rule, breaks in rules.items()]))
     failing = rows.select(*map(column, table.columns), COPIES, broken.alias("broken_rules"))
-    stored = write_table(failing.where(F.size("broken_rules") > 0), table_path(storage.join(output_dir, "failing"), name))
-    return _report(stored, list(rules), table.count())
+    path = table_path(storage.join(output_dir, "failing"), name)
+    return _report(write_table(failing.where(F.size("broken_rules") > 0), path), list(rules), table.count())
 
 
 def _report(failing: DataFrame, rules: list[str], row_count: int) -> DataFrame:

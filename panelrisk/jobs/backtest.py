@@ -30,7 +30,7 @@ def replay_retraining(
     fold_weeks: int = 13,
     costs: CostModel = STANDARD_COSTS,
 ) -> DataFrame:
-    """Per fold of ``fold_weeks`` after the ``first_weeks``: ranking quality and savings of a model of all earlier weeks.
+    """Per fold of ``fold_weeks`` after the ``first_weeks``: quality and savings of a model of all earlier weeks.
 
     The logistic model flags from 0.5. Every tested row's prediction is stored in ``output`` with its fold and truth.
     """
@@ -64,8 +64,9 @@ def try_cost_policy(
     data = TrainingData.prepare(read_weekly_dataset(spark, dataset), min_weeks=2)
     [model] = data.fit_untuned(Family.logit())
     outcomes = policy.price_outcomes(policy.decide(data.held_out, model, costs), costs)
-    figures = ["p_claim", "expected_cost", "expected_saving", "intervention", "actual_cost", "strategy_cost", "mitigated"]
-    decisions = write_table(outcomes.select(*RESIDENT_WEEK, "split", *figures), table_path(output_dir, "decisions"))
+    figures = ["p_claim", "expected_cost", "expected_saving", "intervention", "actual_cost", "strategy_cost"]
+    outcomes = outcomes.select(*RESIDENT_WEEK, "split", *figures, "mitigated")
+    decisions = write_table(outcomes, table_path(output_dir, "decisions"))
     savings = write_table(policy.savings_by_split(decisions), table_path(output_dir, "savings"))
     return {"decisions": decisions, "savings": savings}
 

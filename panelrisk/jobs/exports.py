@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.functions import calendar
-from panelrisk.sources import schemas
-from panelrisk.sources.schemas import Kind, coerce
+from panelrisk.sources.schemas import ADMISSIONS, ASSESSMENTS, INCIDENTS, RESIDENTS, TRANSFERS, VITALS, Kind, coerce
 from panelrisk.sources.tables import read_table, stack, write_tables
 
 UNREADABLE = "unreadable"
 
-_TABLES = (schemas.RESIDENTS, schemas.VITALS, schemas.INCIDENTS, schemas.ADMISSIONS, schemas.TRANSFERS, schemas.ASSESSMENTS)
+_TABLES = (RESIDENTS, VITALS, INCIDENTS, ADMISSIONS, TRANSFERS, ASSESSMENTS)
 EXPORTED_TABLES = tuple(table.name for table in _TABLES)
 TIME_COLUMNS = frozenset(
     name for table in _TABLES for field in table.fields if field.kind is Kind.TIME for name in field.candidates

@@ -117,9 +117,8 @@ class FeatureLayout:
         """The layout, and the rows per class of each of ``labels``, which are counted in one pass with the levels."""
         numeric, categorical = feature_columns(train)
         categories = [marked(category(train, name)) if mark_missing else category(train, name) for name in categorical]
-        fills, counted = concurrently(
-            train.sparkSession, [partial(medians, train, numeric), partial(_count_levels, train, [*categories, *labels])]
-        )
+        passes = partial(medians, train, numeric), partial(_count_levels, train, [*categories, *labels])
+        fills, counted = concurrently(train.sparkSession, passes)
         seen = {name: counts for name, counts in zip(categorical, counted) if counts}
         layout = cls(
             medians=fills,

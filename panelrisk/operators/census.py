@@ -59,9 +59,9 @@ def _resident_weeks(resolved: DataFrame) -> DataFrame:
 
     ends = ~F.col("is_open") & (F.col("week_start") == F.col("last_week"))
     died = F.col("end_date").eqNullSafe(F.col("deceased_date"))
-    weeks = stays.expand_weeks(stays.week_spans(resolved, keep=["admission_date", "end_date", "deceased_date", "is_open"]))
+    spans = stays.week_spans(resolved, keep=["admission_date", "end_date", "deceased_date", "is_open"])
     present = from_day(weekday("admission_date")) - from_day(weekday("end_date") + 1)
-    return weeks.groupBy(*_FACILITY_WEEK, "resident_id").agg(
+    return stays.expand_weeks(spans).groupBy(*_FACILITY_WEEK, "resident_id").agg(
         F.bool_or(F.col("week_start") == F.col("first_week")).alias("admissions"),
         F.bool_or(ends & ~died).alias("discharges"),
         F.bool_or(ends & died).alias("deaths"),

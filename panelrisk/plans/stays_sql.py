@@ -54,7 +54,8 @@ flows AS (
 ),
 census AS (
     SELECT facility_id, week_start, sum(n) AS total, max(n) AS peak
-    FROM (SELECT facility_id, week_start, day, count(DISTINCT resident_id) AS n FROM stay_days GROUP BY ALL) GROUP BY ALL
+    FROM (SELECT facility_id, week_start, day, count(DISTINCT resident_id) AS n FROM stay_days GROUP BY ALL)
+    GROUP BY ALL
 ),
 weeks AS (
     SELECT facility_id, unnest(generate_series(first_week, cutoff, INTERVAL 7 DAY))::DATE AS week_start

@@ -6,7 +6,8 @@ from tests.rows import at, table
 
 def test_unreadable_times_become_null_and_are_reported(spark, tmp_path):
     # The garbled times are made up for the test. New York skips the first clock time.
-    times = {"03/10/2024 02:30 AM": at("03-10 02:30"), " 03/31/2024 07:07 PM": at("03-31 19:07"), "05 Apr 2024": at("04-05")}
+    times = {"03/10/2024 02:30 AM": at("03-10 02:30"), " 03/31/2024 07:07 PM": at("03-31 19:07")}
+    times["05 Apr 2024"] = at("04-05")
     times |= dict.fromkeys(["02/30/2024 01:00 AM", "3/5/24 7:07 pm", "03/05/2024 13:07 PM", "pending", "", None])
     export = table(spark, "note string, occurred_at string", *[(text, text) for text in times] * 2)
     write_table(export, table_path(tmp_path / "exports", "incidents"))
