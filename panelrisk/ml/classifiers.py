@@ -23,7 +23,9 @@ DEFAULT_SEED = 42
 MAX_CLASSES = 10_000
 
 # A fit makes hundreds of passes, so a partition must be worth scheduling, yet fit a task's memory. The work of a
-# pass is taken as rows times classes. The cluster's size has no say, as the trees would then depend on it.
+# pass is taken as rows times classes, and as more for a forest, which grows all its trees at once. The cluster's
+# size has no say, as the trees would then depend on it.
+TREES_PER_UNIT_OF_WORK = 25
 MIN_WORK_PER_PARTITION = 25_000
 MAX_SMALL_PARTITIONS = 64
 MAX_ROWS_PER_PARTITION = 1_000_000
@@ -47,13 +49,17 @@ def balancing_weight(rows: Column | int, classes: Column | int, class_rows: Colu
 
 
 @contextmanager
-def prepared(train: DataFrame, label: Column, class_sizes: dict[str, int]) -> Iterator[Examples]:
+def prepared(
+    train: DataFrame, label: Column, class_sizes: dict[str, int], learners: Sequence[Learner]
+) -> Iterator[Examples]:
     """Rows with ``features`` as :class:`Examples`, evenly spread and cached while the block runs."""
     size = sum(class_sizes.values())
     index = F.array_position(F.lit(list(class_sizes)), label).cast("int") - 1
     weights = [balancing_weight(size, len(class_sizes), rows) for rows in class_sizes.values()]
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(class_sizes)}}
-    worth_scheduling = min(MAX_SMALL_PARTITIONS, size * len(class_sizes) // MIN_WORK_PER_PARTITION)
+    trees_at_once = max(learner.trees if isinstance(learner, Forest) else 0 for learner in learners)
+    work = size * len(class_sizes) * (1 + trees_at_once // TREES_PER_UNIT_OF_WORK)
+    worth_scheduling = min(MAX_SMALL_PARTITIONS, work // MIN_WORK_PER_PARTITION)
     partitions = max(1, worth_scheduling, size // MAX_ROWS_PER_PARTITION)
     rows = (
         train.where(label.isNotNull())

@@ -104,6 +104,6 @@ class TrainingData:
 
     def _fit(self, learners: Sequence[Learner], label: Column, class_sizes: dict[str, int]) -> list[Classifier]:
         train = self.split.train(self.rows)
-        with prepared(train, label, class_sizes) as examples:
+        with prepared(train, label, class_sizes, learners) as examples:
             fits = [partial(Classifier.fit, learner, examples) for learner in learners]
             return concurrently(train.sparkSession, fits)
