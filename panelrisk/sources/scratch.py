@@ -11,6 +11,7 @@ from panelrisk.sources import storage
 
 # Once a table is written, nothing reads the shuffles behind it again.
 RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BUCKET_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
 
 
 class Scratch:
@@ -39,7 +40,8 @@ class Scratch:
             if bucket_by is None:
                 writer.save()
                 return self._spark.read.schema(df.schema).parquet(path)
-            writer.bucketBy(int(self._spark.conf.get("spark.sql.shuffle.partitions")), bucket_by).saveAsTable(name)
+            buckets = min(int(self._spark.conf.get(setting)) for setting in _BUCKET_SETTINGS)
+            writer.bucketBy(buckets, bucket_by).saveAsTable(name)
         # Only the catalog can describe buckets. The resolved plan keeps them, and the files of an external table stay.
         table = self._spark.table(name).select("*")
         self._spark.sql(f"DROP TABLE {name}")
