@@ -13,18 +13,18 @@ import zstandard
 ROW_BYTES = 64
 
 
-def sized_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows so that a batch ends with the row that brings its ``text`` to ``text_bytes``."""
+def sized_batches(batches: Iterable[pa.RecordBatch], n_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Regroup rows so that a batch ends with the row that brings its ``column`` to ``n_bytes``."""
     pending, filled = [], 0
     for batch in batches:
-        totals = offsets(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)
+        totals = offsets(pc.binary_length(batch[column]).to_numpy() + ROW_BYTES)
         start = 0
         while start < batch.num_rows:
-            stop = min(int(np.searchsorted(totals, totals[start] + text_bytes - filled)), batch.num_rows)
+            stop = min(int(np.searchsorted(totals, totals[start] + n_bytes - filled)), batch.num_rows)
             pending.append(batch.slice(start, stop - start))
             filled += totals[stop] - totals[start]
             start = stop
-            if filled >= text_bytes:
+            if filled >= n_bytes:
                 yield pa.concat_batches(pending)
                 pending, filled = [], 0
     if pending:

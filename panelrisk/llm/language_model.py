@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.llm.arrays import as_lists, offsets, run_sums, sized_batches, string_bytes
@@ -25,13 +25,16 @@ from panelrisk.llm.words import Words, block_words, each_block, lower_words, sto
 from panelrisk.operators.selection import top_k
 from panelrisk.sources import storage
 from panelrisk.sources.scratch import Scratch
+from panelrisk.sources.tables import read_table, table_path, write_table
 
 PSEUDO_COUNT = 0.5
 UNKNOWN_SYMBOL = 0
 SYMBOL_TYPE = np.dtype("<u2")
-TOKENS_PER_BATCH = 1_000_000
+BATCH_BYTES = 1_000_000 * SYMBOL_TYPE.itemsize
+PARAMETERS_FILE = "parameters.json"
 SEQUENCE_SCHEMA = (
-    "doc_id long, trains boolean, n_tokens long, n_known long, unigram_score double, within_symbols double, text binary"
+    "doc_id long, trains boolean, n_tokens long, n_known long, unigram_score double, within_symbols double, "
+    "symbols binary"
 )
 
 
@@ -65,9 +68,25 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """A fitted model, which can be stored and applied to other texts."""
+
     lexicon: Lexicon
     hmm: Hmm
 
+    def save(self, folder: str) -> None:
+        """Store the lexicon as a table and the rest as one file, which is written last."""
+        write_table(self.lexicon.table, table_path(folder, "lexicon"))
+        arrays = {"counts": self.lexicon.counts, "pseudo_counts": self.lexicon.pseudo_counts, **self.hmm._asdict()}
+        parameters = {name: values.tolist() for name, values in arrays.items()}
+        storage.write_json(self.lexicon.table.sparkSession, storage.join(folder, PARAMETERS_FILE), parameters)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        parameters = storage.read_json(spark, storage.join(folder, PARAMETERS_FILE))
+        arrays = {name: np.array(values) for name, values in parameters.items()}
+        lexicon = Lexicon(read_table(spark, folder, "lexicon"), arrays.pop("counts"), arrays.pop("pseudo_counts"))
+        return cls(lexicon, Hmm(**arrays))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Score other texts, with the columns of ``fit_and_score``."""
         with Scratch(docs.sparkSession, "language-model") as scratch:
@@ -88,7 +107,7 @@ def fit_and_score(docs: DataFrame, trains: Column, training: Training = Training
         sequences = scratch.store(_sequences(blocks, entries, lexicon))
         hmm = _initial_model(lexicon, training)
         for _ in range(training.passes):
-            hmm = _reestimate(_corpus_counts(sequences.filter("trains").select("text"), hmm), lexicon)
+            hmm = _reestimate(_corpus_counts(sequences.filter("trains").select("symbols"), hmm), lexicon)
         model = LanguageModel(lexicon, hmm)
         return model, _scores(sequences, model)
 
@@ -131,7 +150,7 @@ def _count_tokens(entries: DataFrame, training: Training, scratch: Scratch) -> L
 
 
 def _sequences(blocks: DataFrame, entries: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each row with its symbols as the binary ``text``, and with all figures that don't depend on the states."""
+    """Each row with its ``symbols`` as bytes, and with all figures that don't depend on the states."""
     known = entries.drop("count").join(lexicon.table.hint("shuffle_hash"), "token").drop("token")
     encode = partial(_encode, lexicon.counts + lexicon.pseudo_counts)
     # Selected anew, since ``known`` stems from the same table and the two sides' columns must be told apart.
@@ -154,12 +173,12 @@ def _encode(symbol_weights: np.ndarray, blocks: pa.Table, known: pa.Table) -> pa
         "n_known": run_sums((count > 0)[codes], lengths),
         "unigram_score": run_sums(np.log10(weight / symbol_weights.sum())[codes], lengths),
         "within_symbols": run_sums(np.log10(weight / symbol_weights[symbol])[codes], lengths),
-        "text": pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary()),
+        "symbols": pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary()),
     })
 
 
 def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    data, sizes = string_bytes(batch["text"])
+    data, sizes = string_bytes(batch["symbols"])
     return data.view(SYMBOL_TYPE), sizes // SYMBOL_TYPE.itemsize
 
 
@@ -187,7 +206,7 @@ def _corpus_counts(sequences: DataFrame, hmm: Hmm) -> Hmm:
 def _task_counts(shipped: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hmm = Hmm(*shipped.value)
     table = np.zeros_like(np.vstack(hmm))
-    for batch in sized_batches(batches, TOKENS_PER_BATCH * SYMBOL_TYPE.itemsize):
+    for batch in sized_batches(batches, BATCH_BYTES, "symbols"):
         table += np.vstack(expected_counts(hmm, *_symbols(batch)))
     used = np.flatnonzero(table.any(axis=1))
     yield pa.record_batch({"row": used, "counts": as_lists(table[used].ravel(), [table.shape[1]] * len(used))})
@@ -205,11 +224,11 @@ def _scores(sequences: DataFrame, model: LanguageModel) -> DataFrame:
     shipped = sequences.sparkSession.sparkContext.broadcast(tuple(model.hmm))
 
     def forward(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, TOKENS_PER_BATCH * SYMBOL_TYPE.itemsize):
+        for batch in sized_batches(batches, BATCH_BYTES, "symbols"):
             likelihoods = log10_likelihoods(Hmm(*shipped.value), *_symbols(batch))
-            yield batch.drop_columns("text").append_column("of_symbols", pa.array(likelihoods))
+            yield batch.drop_columns("symbols").append_column("of_symbols", pa.array(likelihoods))
 
-    scored = sequences.mapInArrow(forward, sequences.drop("text").withColumn("of_symbols", F.lit(0.0)).schema)
+    scored = sequences.mapInArrow(forward, sequences.drop("symbols").withColumn("of_symbols", F.lit(0.0)).schema)
     train_tokens = F.lit(int(model.lexicon.counts.sum())).cast("long").alias("train_tokens")
     score = (F.col("of_symbols") + F.col("within_symbols")).alias("score")
     return storage.checkpoint(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm import hmm
 from panelrisk.llm.hmm import Hmm
-from panelrisk.llm.language_model import Training, fit_and_score
+from panelrisk.llm.language_model import LanguageModel, Training, fit_and_score
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words
 
@@ -78,12 +78,13 @@ def test_with_one_state_the_model_is_that_of_plain_counts(spark):
     assert_rows(fit_and_score(documents(spark, texts), F.expr(TRAINS), training)[1], expected)
 
 
-def test_states_learn_what_counts_cannot_whatever_the_partitioning(spark):
+def test_states_learn_what_counts_cannot_whatever_the_partitioning(spark, tmp_path):
     texts = topical_texts(300)
     model, scores = fit_and_score(documents(spark, texts), F.expr(TRAINS))
     assert all(row.score > row.unigram_score + 5 for row in scores.filter("not trains").collect())
     assert_rows(fit_and_score(documents(spark, texts, 1), F.expr(TRAINS))[1], scores.collect())
-    rescored = model.score(documents(spark, texts[:20]))
+    model.save(tmp_path)
+    rescored = LanguageModel.load(spark, tmp_path).score(documents(spark, texts[:20]))
     assert by_id(rescored, "score") == pytest.approx(by_id(scores.filter("doc_id < 20"), "score"))
 
 

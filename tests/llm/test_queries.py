@@ -4,6 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from panelrisk.llm import __main__ as command_line
 from panelrisk.llm import queries, queries_sql
 from panelrisk.sources.tables import read_table
 from tests.comparison import assert_matches_sql
@@ -76,3 +77,8 @@ def test_no_line_is_left_in_many_different_texts(spark, data_dir):
     lines = cleaned.select("text", F.explode(F.split("text", "\n")).alias("line")).filter("line != ''").distinct()
     assert lines.groupBy("line").count().agg(F.max("count")).first()[0] < 5
     assert 0.2 < cleaned.agg(F.avg((F.col("n_dropped_lines") == 0).cast("int"))).first()[0] < 1
+
+
+def test_the_command_line_stores_a_result(spark, tiny_dir, tmp_path):
+    command_line.run(spark, command_line.parse(["document-quality", "--data", tiny_dir, "--output", f"{tmp_path}/out"]))
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), queries_sql.DOCUMENT_QUALITY_SQL, tiny_dir)
