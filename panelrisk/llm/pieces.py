@@ -38,12 +38,14 @@ def encode(
     *,
     add_bos: bool = False,
     add_eos: bool = False,
+    round_trip: bool = False,
     block_bytes: int = BLOCK_BYTES,
     chunks_per_shard: int = CHUNKS_PER_SHARD,
 ) -> DataFrame:
     """Per row: ``doc_id`` and the ``ids`` that the library gives the whole text, without sampling.
 
     A null or empty text has only the begin and end ids that are asked for. A model whose pieces span words is refused.
+    ``round_trip`` adds the ``text`` of ``decode`` while the ids are still in the task, which spares a second worker.
     """
     spark = docs.sparkSession
     content = TokenizerFile.read(model_path).content
@@ -62,9 +64,15 @@ def encode(
         .repartitionById(shards, "shard")
         .mapInArrow(partial(_segment, model), "block long, shard int, ids binary")
     )
-    encoded = blocks.groupBy("block").cogroup(segmented.groupBy("block"))
-    ids = F.concat(F.lit(before).cast("array<int>"), F.col("ids"), F.lit(after).cast("array<int>"))
-    return encoded.applyInArrow(partial(_assemble, shards), "doc_id long, ids array<int>").withColumn("ids", ids)
+
+    def assemble(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        (block,) = each_block(stored.to_batches())
+        ids = _placed_ids(block_words(block), answers, shards, before, after)
+        rows = pa.table({"doc_id": block["rows"].values.field("doc_id"), "ids": ids})
+        return rows.append_column("text", _decoded(piece_processor(model.value), ids)) if round_trip else rows
+
+    schema = "doc_id long, ids array<int>" + ", text string" * round_trip
+    return blocks.groupBy("block").cogroup(segmented.groupBy("block")).applyInArrow(assemble, schema)
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -75,8 +83,7 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = piece_processor(model.value)
         for batch in batches:
-            rows = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in batch)
-            yield pa.array([processor.decode(ids) for ids in rows], pa.string())
+            yield _decoded(processor, batch)
 
     return encoded.withColumn("text", decoded("ids"))
 
@@ -148,14 +155,18 @@ class _ChunkTable(dict):
         return packed
 
 
-def _assemble(shards: int, blocks: pa.Table, answers: pa.Table) -> pa.Table:
-    """Put the ids of a block's chunks at the positions of their codes."""
-    (block,) = each_block(blocks.to_batches())
-    words = block_words(block)
-    parts = [unpack_numbers(packed.as_py()) for packed in answers.sort_by("shard")["ids"]]
-    ids = np.concatenate([np.empty(0, np.int32), *parts]) + END_OF_CHUNK
+def _placed_ids(words: Words, answers: pa.Table, shards: int, before: list[int], after: list[int]) -> pa.ListArray:
+    """The ids of each text of a block: ``before``, those of its chunks at the positions of their codes, ``after``."""
+    parts = [unpack_numbers(packed.as_py()) + END_OF_CHUNK for packed in answers.sort_by("shard")["ids"]]
+    ids = np.concatenate([*parts, [*before, END_OF_CHUNK, *after, END_OF_CHUNK]], dtype=np.int32)
     table = as_lists(ids[ids != END_OF_CHUNK], np.diff(np.flatnonzero(ids == END_OF_CHUNK), prepend=-1) - 1)
     row_of_code = np.argsort(_by_shard(words.vocabulary, shards)[0]).astype(np.int32)
-    placed = table.take(row_of_code[words.codes])
-    texts = pa.ListArray.from_arrays(placed.offsets.take(offsets(words.lengths)), placed.values)
-    return pa.table({"doc_id": block["rows"].values.field("doc_id"), "ids": texts})
+    edges = np.repeat(offsets(words.lengths), 2)[1:-1]
+    rows = np.insert(row_of_code[words.codes], edges, np.tile([len(table) - 2, len(table) - 1], len(words.lengths)))
+    placed = table.take(rows)
+    return pa.ListArray.from_arrays(placed.offsets.take(offsets(words.lengths + 2)), placed.values)
+
+
+def _decoded(processor: sentencepiece.SentencePieceProcessor, rows: pa.ListArray) -> pa.Array:
+    id_lists = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in rows)
+    return pa.array([processor.decode(ids) for ids in id_lists], pa.string())

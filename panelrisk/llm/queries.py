@@ -81,7 +81,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of its ids with the end id, and digests of the ids and of the text they decode to."""
-    return pieces.decode(pieces.encode(_documents(spark, data_dir), add_eos=True)).select(
+    return pieces.encode(_documents(spark, data_dir), add_eos=True, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -16,7 +16,7 @@ def spacing_puzzles(count):
 @pytest.mark.parametrize("sizes", [{}, {"block_bytes": 2_000, "chunks_per_shard": 20_000}])
 def test_ids_and_decoded_texts_are_those_of_the_library(spark, piece_library, sizes):
     texts = [*ODD_TEXTS, *spacing_puzzles(600), prose(1, 100_000), "x" * 50_000]
-    result = by_id(pieces.decode(pieces.encode(documents(spark, texts), add_eos=True, **sizes)), "ids", "text")
+    result = by_id(pieces.encode(documents(spark, texts), add_eos=True, round_trip=True, **sizes), "ids", "text")
     expected = [piece_library.encode(text or "", add_eos=True) for text in texts]
     assert result == {at: (ids, piece_library.decode(ids)) for at, ids in enumerate(expected)}
 
