@@ -88,7 +88,7 @@ def _templated_lines(texts: DataFrame, tree: TemplateTree, scratch: Scratch) ->
         .filter(F.col("line").rlike(WORD_CHARACTER))
         .select(*ROW, "number", leaf.alias("leaf"), F.xxhash64("line").alias("line_key"))
     )
-    variants = scratch.store(_variants(texts, scratch.store(_worth_parsing(lines, tree, scratch))))
+    variants = scratch.store(_variants(texts, scratch.store(_worth_parsing(lines, tree))))
     templated = lookup(lines, scratch.store(_templates(variants, tree)), ["line_key"])
     return scratch.store(templated.select(*ROW, "number", F.coalesce("template", "line_key").alias("template")))
 
@@ -98,13 +98,13 @@ def _tokens(line: Column) -> Column:
     return words_of(masked.otherwise(line))
 
 
-def _worth_parsing(lines: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
+def _worth_parsing(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Per row, its ``wanted`` lines: one instance of each line whose leaf has differing lines, and enough of them."""
     leaves = lines.groupBy("leaf").agg(
         F.count("*").alias("lines"), (F.min("line_key") != F.max("line_key")).alias("is_mixed")
     )
     crowded = leaves.filter(F.col("is_mixed") & (F.col("lines") >= tree.min_documents)).select("leaf")
-    instances = lines.join(scratch.store(crowded).hint("shuffle_hash"), "leaf", "left_semi").groupBy("leaf", "line_key")
+    instances = lookup(lines, crowded, ["leaf"], "semi").groupBy("leaf", "line_key")
     found = instances.agg(F.count_distinct("text_key").alias("documents"), F.min(F.struct(*ROW, "number")).alias("at"))
     wanted = F.collect_list(F.struct("leaf", "line_key", "documents", "at.number"))
     return found.groupBy("at.doc_id", "at.text_key").agg(wanted.alias("wanted"))
