@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No job ships classes of its own. Without a class loader per session, generated code is compiled only once.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One job can generate more than the default of 100 classes, which a stream would compile again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column operation dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,7 +13,6 @@ from tests.awkward_tables import write_awkward_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.retainedExecutions": "300",
         "spark.ui.showConsoleProgress": "false",
