@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,24 +48,22 @@ def link_episodes(
 
     All reports of an incident id are pooled. An episode without an id isn't counted but can be the first.
     """
+    spark = reports.sparkSession
     points = incident_points(reports)
     reaches = episode_reaches(episodes.where(F.col("kind").isin(list(kinds))), lookahead)
     summaries = _incident_spans(points, lookahead), _merged_episodes(reaches)
-    spans, merged = concurrently(points.sparkSession, [partial(checkpoint, summary) for summary in summaries])
+    spans, merged = concurrently(spark, [partial(checkpoint, summary) for summary in summaries])
 
     # A merged episode is there to be counted. Its rows stay beside it without the id, to tell the earliest start.
     counted = merged.where("merges").drop("merges").unionByName(reaches.drop("episode_id"), allowMissingColumns=True)
-    unmerged = lookup(reaches, merged.where(~F.col("merges")).select(_EPISODE), _EPISODE, "semi")
-    drawn_out = lookup(points, spans.where("is_drawn_out").select(_INCIDENT), _INCIDENT, "semi")
-    near_unmerged = lookup(points, unmerged.select("resident_id").distinct(), ["resident_id"], "semi")
-    pairs = linked_pairs((near_unmerged, unmerged), (drawn_out, counted.where(~_is_open())))
-    paired = pairs.groupBy("incident_id", "kind").agg(
-        F.count_distinct("episode_id").alias("episode_count"), F.min("start_at").alias("first_episode_at")
-    )
-    # The sweep and the pairs share no link, so their counts add up.
+    ways = [
+        partial(_sweep, spans, counted, kinds, lookahead),
+        partial(_links_of_unmerged, points, reaches, merged.where(~F.col("merges")).select(_EPISODE)),
+        partial(_links_of_drawn_out, points, counted, spans.where("is_drawn_out").select(_INCIDENT)),
+    ]
+    # The three ways share no link, so their counts add up.
     return (
-        _sweep(spans, counted, kinds, lookahead)
-        .unionByName(paired)
+        reduce(DataFrame.unionByName, [links for links in concurrently(spark, ways) if links is not None])
         .groupBy("incident_id", "kind")
         .agg(F.sum("episode_count").alias("episode_count"), F.min("first_episode_at").alias("first_episode_at"))
         .where(F.col("first_episode_at").isNotNull())
@@ -121,6 +119,27 @@ def linked_pairs(*sides: tuple[DataFrame, DataFrame]) -> DataFrame:
     return slotted.join(routed, lane).where(facilities_agree & in_reach)
 
 
+def _links_of_unmerged(points: DataFrame, reaches: DataFrame, episode_ids: DataFrame) -> DataFrame | None:
+    """The link counts of the episodes whose rows form no single range; None if there is no such episode."""
+    if episode_ids.isEmpty():
+        return None
+    unmerged = checkpoint(lookup(reaches, episode_ids, _EPISODE, "semi"))
+    return _counted_pairs(lookup(points, unmerged.select("resident_id").distinct(), ["resident_id"], "semi"), unmerged)
+
+
+def _links_of_drawn_out(points: DataFrame, reaches: DataFrame, incident_ids: DataFrame) -> DataFrame | None:
+    """The counts of closed episodes for incidents whose reports lie far apart; None if there is no such incident."""
+    if incident_ids.isEmpty():
+        return None
+    return _counted_pairs(lookup(points, incident_ids, _INCIDENT, "semi"), reaches.where(~_is_open()))
+
+
+def _counted_pairs(points: DataFrame, reaches: DataFrame) -> DataFrame:
+    """Link counts from pairs. Pairing reads its points three times, so they are picked out of their table first."""
+    counts = F.count_distinct("episode_id").alias("episode_count"), F.min("start_at").alias("first_episode_at")
+    return linked_pairs((checkpoint(points), reaches)).groupBy("incident_id", "kind").agg(*counts)
+
+
 def _week_number(micros: str) -> Column:
     return F.floor(F.try_divide(micros, F.lit(_WEEK)))
 
