@@ -74,30 +74,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     ``seq``, deltas come last, and ties go by text. The role is the last one given; a null role or text is empty.
     A message that ends deleted is left out, and events of other kinds are ignored.
     """
-    kinds = [*REPLACING_KINDS, DELTA]
-    step = F.struct(
-        F.col("seq").cast("long").alias("seq"),
-        F.array_position(F.lit(kinds), F.col("kind")).alias("rank"),
-        whole_text().alias("text"),
-    )
-    log = events.filter(F.col("kind").isin(kinds)).select(
-        F.struct(*MESSAGE_KEY).alias("message"), step.alias("step"), "kind", F.col("role").cast("string")
-    )
-    last_role = F.max(F.when(F.col("role").isNotNull(), F.struct("step.seq", "role")))["role"]
-    heads = log.groupBy("message").agg(
-        F.max(F.when(F.col("kind") != DELTA, F.struct("step", "kind"))).alias("head"), last_role.alias("role")
-    )
-    # Replaced deltas fall away in the join, so what a group gathers is the final message and no more.
-    deltas = log.filter(F.col("kind") == DELTA).select(F.col("message").alias("of"), F.col("step").alias("delta"))
-    follows = (F.col("of") == F.col("message")) & F.coalesce(F.col("delta") > F.col("head.step"), F.lit(True))
-    streamed = F.array_join(F.sort_array(F.collect_set("delta"))["text"], "")
-    return (
-        heads.filter(~F.col("head.kind").eqNullSafe("delete"))
-        .join(deltas, follows, "left")
-        .groupBy("message")
-        .agg(F.first("role").alias("role"), F.concat_ws("", F.first("head.step.text"), streamed).alias("text"))
-        .select("message.*", whole_text("role").alias("role"), "text")
-    )
+    return _folded(events, TURNS_PER_PART).drop("part")
 
 
 def render(messages: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -107,31 +84,16 @@ def render(messages: DataFrame, template: Template = Template(), turns_per_part:
     Messages go by turn, role and text, and repeated ones all appear. Those without a turn are in the part null, which
     comes last. A span covers the escaped text of a trained role, in code points of its part, the end exclusive.
     """
-    turns = messages.select(
-        "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
-        "turn",
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
-    )
-    header = F.concat(F.lit(template.open_role), template.escape(F.col("role")), F.lit(template.close_role))
-    so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rendered = F.concat("header", "body", F.lit(template.end_turn))
-    placed = turns.withColumns({"header": header, "body": template.escape(F.col("text"))}).withColumn(
-        "end", F.sum(F.length(rendered)).over(so_far) - len(template.end_turn)
-    )
-    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    return placed.groupBy("conv_id", "part").agg(
-        F.count("*").alias("n_turns"),
-        F.array_join(sorted_by("end", value=rendered), "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.trained_roles), span))).alias("loss_spans"),
-    )
+    said = [whole_text(name).alias(name) for name in ("role", "text")]
+    return _rendered(messages.select("conv_id", _part(turns_per_part), "turn", *said), template)
 
 
 def format_chats(events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """``render`` the messages that ``fold_events`` finds. An empty log gives no rows; other columns are ignored."""
-    return render(fold_events(events), template, turns_per_part)
+    """``render`` the messages that ``fold_events`` finds, with one shuffle for both.
+
+    An empty log gives no rows; other columns are ignored.
+    """
+    return _rendered(_folded(events, turns_per_part), template)
 
 
 def audit(parts: DataFrame, template: Template = Template()) -> DataFrame:
@@ -166,3 +128,56 @@ def audit(parts: DataFrame, template: Template = Template()) -> DataFrame:
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part).alias("part")
+
+
+def _folded(events: DataFrame, turns_per_part: int) -> DataFrame:
+    """The final messages, partitioned by ``conv_id`` and ``part``. Every later key holds both, so nothing moves."""
+    kinds = [*REPLACING_KINDS, DELTA]
+    step = F.struct(
+        F.col("seq").cast("long").alias("seq"),
+        F.array_position(F.lit(kinds), F.col("kind")).alias("rank"),
+        whole_text().alias("text"),
+    )
+    log = (
+        events.filter(F.col("kind").isin(kinds))
+        .select(*MESSAGE_KEY, _part(turns_per_part), step.alias("step"), F.col("role").cast("string"))
+        .repartition("conv_id", "part")
+    )
+
+    def is_kind(of: str, kind: str) -> Column:
+        return F.col(of)["rank"].eqNullSafe(kinds.index(kind) + 1)
+
+    message = [*MESSAGE_KEY, "part"]
+    head = F.max(F.when(~is_kind("step", DELTA), F.col("step"))).over(Window.partitionBy(*message))
+    # Replaced deltas are passed over, so what a group gathers is the final message and no more.
+    follows_head = F.coalesce(F.col("step") > F.col("head"), F.lit(True))
+    streamed = F.array_join(F.sort_array(F.collect_set(F.when(follows_head, F.col("step"))))["text"], "")
+    begun = F.max(F.when(F.col("step") == F.col("head"), F.col("step.text")))
+    last_role = F.max(F.when(F.col("role").isNotNull(), F.struct("step.seq", "role")))["role"]
+    return (
+        log.withColumn("head", head)
+        .filter(~is_kind("head", "delete"))
+        .groupBy(*message)
+        .agg(last_role.alias("role"), F.concat_ws("", begun, streamed).alias("text"))
+        .withColumn("role", whole_text("role"))
+    )
+
+
+def _rendered(turns: DataFrame, template: Template) -> DataFrame:
+    header = F.concat(F.lit(template.open_role), template.escape(F.col("role")), F.lit(template.close_role))
+    so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rendered = F.concat("header", "body", F.lit(template.end_turn))
+    placed = turns.withColumns({"header": header, "body": template.escape(F.col("text"))}).withColumn(
+        "end", F.sum(F.length(rendered)).over(so_far) - len(template.end_turn)
+    )
+    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
+    return placed.groupBy("conv_id", "part").agg(
+        F.count("*").alias("n_turns"),
+        F.array_join(sorted_by("end", value=rendered), "").alias("formatted"),
+        F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.trained_roles), span))).alias("loss_spans"),
+    )

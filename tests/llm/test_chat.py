@@ -1,12 +1,16 @@
 # All conversations in this file are made up for the tests.
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelrisk.llm import chat
 from panelrisk.llm.chat import Template
+from panelrisk.session import configured
+from panelrisk.sources.storage import checkpoint
+from tests.activity import watching
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, physical_plan, prose
 from tests.rows import table
@@ -80,6 +84,19 @@ def test_an_empty_log_and_a_plan_without_python(spark):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_a_log_is_shuffled_once_and_a_long_conversation_spreads(spark):
+    events = spark.range(30_000).selectExpr(
+        "1L AS conv_id", "id div 3 AS turn", "0L AS message_id", "id AS seq", "'delta' AS kind", "'user' AS role"
+    )
+    # Stored like a real log, or the optimiser would plan around the constant keys.
+    events = checkpoint(events.withColumn("text", F.lit("ha")))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), watching(spark) as activity:
+        rows = chat.format_chats(events).withColumn("task", F.spark_partition_id()).collect()
+    assert activity.rows_shuffled == 30_000
+    assert "".join(row.formatted for row in rows) == "<|user|>\nhahaha</s>\n" * 10_000
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
+
+
 def test_a_template_that_texts_could_imitate_is_refused():
     with pytest.raises(ValueError, match="must hold a control string"):
         Template(end_turn="END")
