@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm.arrays import as_lists, offsets, owners, ranks, sized_batches
 from panelrisk.llm.columns import digest, ids_and_texts, let, row_key, whole_text
+from panelrisk.llm.row_filters import without_rows
 from panelrisk.llm.spaced_seeds import PROBE_FACTORS, Overlap, filter_bits, passing, window_seeds, word_hashes
 from panelrisk.operators.selection import lookup
 from panelrisk.sources import storage
@@ -41,9 +42,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows without any overlap, unchanged and with all their columns. Repeated rows stay or go together."""
-    contaminated = _overlaps(docs, benchmark, overlap).filter("contaminated").select("key")
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    return rows.join(contaminated.hint("shuffle_hash"), "key", "left_anti").select("row.*")
+    return without_rows(docs, _overlaps(docs, benchmark, overlap).filter("contaminated"))
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.llm.columns import ids_and_texts, row_key
 from panelrisk.llm.components import connected_components
+from panelrisk.llm.row_filters import one_row_each, without_rows
 from panelrisk.llm.shingles import shingle_sets
 from panelrisk.operators.selection import lookup
 from panelrisk.sources import storage
@@ -61,10 +62,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
     ranked = _with_smallest(ids_and_texts(docs, row_key().alias("key")), order, similarity)
-    keepers = ranked.filter(F.col("key") == F.col("smallest.key")).select("key")
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    distinct_rows = docs.select(row_key().alias("key"), F.struct("*").alias("row")).withColumn("repeat", repeat)
-    return distinct_rows.filter(F.col("repeat") == 1).join(keepers, "key", "left_semi").select("row.*")
+    stays = F.col("key") == F.col("smallest.key")
+    repeated = ranked.filter(stays).groupBy("key").count().filter(F.col("count") > 1).select("key")
+    unique = without_rows(docs, ranked.filter(~stays).select("key").union(repeated))
+    # Only rows that repeat have to be sorted to choose one, and a corpus without any is not read again for them.
+    return unique if repeated.isEmpty() else unique.union(one_row_each(docs, repeated))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
