@@ -24,6 +24,10 @@ class Activity:
     def rows_shuffled(self):
         return sum(stage.shuffleWriteRecords() for stage in self._stages())
 
+    @property
+    def bytes_shuffled(self):
+        return sum(stage.shuffleWriteBytes() for stage in self._stages())
+
     def _stages(self):
         context = self.spark.sparkContext
         tracker = context.statusTracker()
