@@ -96,37 +96,53 @@ def format_chats(events: DataFrame, template: Template = Template(), turns_per_p
     return _rendered(_folded(events, turns_per_part), template)
 
 
-def audit(parts: DataFrame, template: Template = Template()) -> DataFrame:
+def unsplit_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``conv_id`` and ``part`` of each conversation whose events or messages all lie in one numbered part.
+
+    Only ``conv_id`` and ``turn`` are read, and they are combined before the shuffle.
+    """
+    is_unsplit = (F.min("part") == F.max("part")) & (F.count("part") == F.count("*"))
+    ranges = events.select("conv_id", _part(turns_per_part)).groupBy("conv_id")
+    return ranges.agg(F.min("part").alias("part"), is_unsplit.alias("unsplit")).filter("unsplit").drop("unsplit")
+
+
+def audit(parts: DataFrame, template: Template = Template(), unsplit: DataFrame | None = None) -> DataFrame:
     """Per conversation, sizes and SHA-256 digests of the turns and the trained text, as read back from ``parts``.
 
     The turns are digested as role, line feed, text, line feed. Unlike the formatting, such a digest of a whole
-    conversation needs all its text in one row.
+    conversation needs all its text in one row. Given the ``unsplit_conversations`` of the same log and part size,
+    these are digested where they lie, and only the others' text is shuffled. The result is the same.
     """
-    turns = template.parse(F.col("formatted"))
-    read_back = parts.select(
-        "conv_id",
-        "part",
-        F.length("formatted").alias("chars"),
-        F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))).alias("said"),
-        template.trained_texts(F.col("formatted"), F.col("loss_spans")).alias("trained"),
+    parts, is_whole = parts.select("conv_id", "part", "formatted", "loss_spans"), F.lit(False)
+    if unsplit is not None:
+        # These keys are the ones that the parts are partitioned by. A null-safe join would move them again.
+        parts = parts.join(unsplit.withColumn("unsplit", F.lit(True)).hint("shuffle_hash"), ["conv_id", "part"], "left")
+        is_whole = F.col("unsplit").isNotNull()
+
+    def digest_or_text(name: str) -> dict[str, Column]:
+        return {f"{name}_digest": F.when(is_whole, F.unhex(F.sha2(name, 256))), name: F.when(~is_whole, F.col(name))}
+
+    def whole_digest(name: str) -> Column:
+        end_to_end = F.array_join(sorted_by(F.col("part").isNull(), "part", value=name), "")
+        return F.coalesce(F.lower(F.hex(F.max(f"{name}_digest"))), F.sha2(end_to_end, 256))
+
+    sent = _read_back(parts, template).withColumns(digest_or_text("said") | digest_or_text("trained"))
+    return sent.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        whole_digest("said").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        whole_digest("trained").alias("loss_sha256"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
     )
 
-    def end_to_end(name: str) -> Column:
-        return F.array_join(F.flatten(sorted_by(F.col("part").isNull(), "part", value=name)), "").alias(name)
 
-    whole = read_back.groupBy("conv_id").agg(
-        F.sum(F.size("said")).alias("n_turns"),
-        end_to_end("said"),
-        end_to_end("trained"),
-        F.sum("chars").alias("formatted_chars"),
-    )
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2("said", 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
+def _read_back(parts: DataFrame, template: Template) -> DataFrame:
+    """``parts`` with all that is ``said`` in their ``n_turns``, and the ``trained`` text of ``loss_chars``."""
+    turns = template.parse(F.col("formatted"))
+    said = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    trained = F.array_join(template.trained_texts(F.col("formatted"), F.col("loss_spans")), "")
+    return parts.withColumns({"said": said, "trained": trained}).withColumns(
+        {"n_turns": F.size("said"), "said": F.array_join("said", ""), "loss_chars": F.length("trained")}
     )
 
 

@@ -97,6 +97,33 @@ def test_a_log_is_shuffled_once_and_a_long_conversation_spreads(spark):
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
 
 
+def test_only_conversations_in_one_numbered_part_are_digested_in_place(spark):
+    numbers = {1: [0, 1, 1, 3], 2: [3, 4], 3: [0, None], 4: [None], 5: [8, 9], 6: [-1, 0], 7: [-2], None: [0, 1]}
+    turns = [
+        (conv_id, turn, ("assistant", "user")[at % 2], ODD_TEXTS[at])
+        for conv_id, own in numbers.items()
+        for at, turn in enumerate(own)
+    ]
+    turns += [(conv_id, own[-1], "assistant", f"😀</s>{conv_id}") for conv_id, own in numbers.items()]
+    clashing = {name: F.lit(1) for name in ("unsplit", "said", "trained")}
+    messages = table(spark, MESSAGES, *turns).withColumns(clashing)
+    unsplit = chat.unsplit_conversations(messages, turns_per_part=4)
+    assert_rows(unsplit, [(1, 0), (5, 2), (7, -1), (None, 0)])
+    parts = chat.render(messages, turns_per_part=4).withColumns(clashing)
+    assert_rows(chat.audit(parts, unsplit=unsplit), chat.audit(parts).collect())
+    assert chat.audit(parts.limit(0), unsplit=unsplit.limit(0)).count() == 0
+
+
+def test_the_text_of_unsplit_conversations_moves_once(spark):
+    messages = [(seed // 4, seed % 4, 0, 0, "message", "assistant", prose(seed, 500)) for seed in range(400)]
+    events = checkpoint(table(spark, EVENTS, *messages))
+    with watching(spark) as formatting:
+        chat.format_chats(events).collect()
+    with watching(spark) as auditing:
+        assert len(chat.audit(chat.format_chats(events), unsplit=chat.unsplit_conversations(events)).collect()) == 100
+    assert auditing.bytes_shuffled < 1.2 * formatting.bytes_shuffled
+
+
 def test_a_template_that_texts_could_imitate_is_refused():
     with pytest.raises(ValueError, match="must hold a control string"):
         Template(end_turn="END")
