@@ -20,8 +20,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without their recurring lines, unless they had no others. An ``n_chars`` follows the new text."""
-    cleaned = line_templates.drop_recurring_lines(docs, keep_emptied=False)
+    """The documents without their recurring lines and passages, unless they had no others.
+
+    Near copies are not cut to scraps, which the next stage would miss. An ``n_chars`` follows the new text.
+    """
+    cleaned = line_templates.drop_recurring_lines(docs, keep_emptied=False, near_copies=jaccard.Similarity())
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 

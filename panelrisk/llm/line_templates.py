@@ -3,16 +3,20 @@
 Lines descend a tree of fixed depth, first by their number of tokens and then by their leading tokens, as in Drain
 (He and others, 2017). Within a leaf, the tokens that few other lines have in the same place become wildcards. Drain
 finds these by visiting lines in turn; here they come from counts, so no order matters and no task holds a leaf.
+
+A few texts can have a short line in common by chance, but not a long line or a long run of lines. Such a passage
+recurs as soon as two texts have it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.llm.columns import WORD_CHARACTER, ids_and_texts, let, sorted_by, whole_text, words_of
+from panelrisk.llm.jaccard import Similarity, cluster_documents
 from panelrisk.operators.selection import lookup
 from panelrisk.sources import storage
 from panelrisk.sources.scratch import Scratch
@@ -29,27 +33,42 @@ class TemplateTree:
     """``depth`` leading tokens choose the leaf. A template recurs if ``min_documents`` distinct texts have it.
 
     A line is generalised only if a share ``min_constant`` of its tokens stays; else only equal lines match it.
+    A line or a run of lines with over ``passage_words`` words is a passage, for which two distinct texts are enough.
     """
 
     depth: int = 3
     min_documents: int = 5
     min_constant: float = 0.5
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
         if self.depth < 0 or self.min_documents < 2 or not 0 < self.min_constant <= 1:
             raise ValueError("depth can't be negative, min_documents is at least 2, and min_constant is a share")
+        if self.passage_words < 0:
+            raise ValueError("passage_words can't be negative")
+
+    def documents_needed(self, n_words: Column) -> Column:
+        """How many distinct texts it takes for a line of this length to recur."""
+        return F.when(n_words > self.passage_words, 2).otherwise(self.min_documents)
 
 
 def drop_recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True, keep_emptied: bool = True
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    keep_first: bool = True,
+    keep_emptied: bool = True,
+    near_copies: Similarity | None = None,
 ) -> DataFrame:
     """All rows and columns of ``docs``, with the lines of recurring templates taken out of ``text``.
 
     Lines end at line feeds. Those without a word always stay, and a null text stays null. Copies of a text count as
     one document and are treated alike. With ``keep_first``, a template's lines stay in the text with the smallest id,
     so that nothing vanishes from the corpus altogether. Without ``keep_emptied``, a row that loses all its words goes.
+
+    Pass ``near_copies`` if these are dropped next. Without its passages, a near copy would be a scrap that links with
+    nothing. It therefore keeps them if the first text of its family does, and otherwise loses all its lines.
     """
-    cleaned = _cleaned(docs, tree, keep_first)
+    cleaned = _cleaned(docs, tree, keep_first, near_copies)
     if not keep_emptied:
         cleaned = cleaned.filter(F.col("dropped").isNull() | F.col("cleaned").rlike(WORD_CHARACTER))
     return cleaned.select(F.col("row").withField("text", F.col("cleaned")).alias("row")).select("row.*")
@@ -62,13 +81,27 @@ def line_report(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first
     return cleaned.select("doc_id", F.col("cleaned").alias("text"), dropped.alias("dropped_lines"))
 
 
-def _cleaned(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+def _cleaned(docs: DataFrame, tree: TemplateTree, keep_first: bool, near_copies: Similarity | None = None) -> DataFrame:
     """Each input ``row`` with the numbers of its ``dropped`` lines and its ``cleaned`` text."""
-    text_key = F.xxhash64(whole_text()).alias("text_key")
+    texts = ids_and_texts(docs, _text_key())
     with Scratch(docs.sparkSession, "line-templates") as scratch:
-        lines = _templated_lines(ids_and_texts(docs, text_key), tree, scratch)
-        drops = storage.checkpoint(scratch.store(_recurring(lines, tree, keep_first)))
-    rows = docs.select(F.col("doc_id").cast("long"), text_key, F.struct("*").alias("row"))
+        lines = _templated_lines(texts, tree, scratch)
+        singles = lines.select(*ROW, "template", F.array("number").alias("numbers"))
+        common = _recurring(singles, tree.min_documents, keep_first)
+        passages = _recurring(scratch.store(_passages(lines, tree)), 2, keep_first)
+        if near_copies:
+            common, passages = scratch.store(common), scratch.store(passages)
+            passages = _by_family(texts, lines, common, passages, near_copies, scratch)
+        drops = storage.checkpoint(scratch.store(_drops(common.unionByName(passages))))
+    return _without_lines(docs, drops)
+
+
+def _text_key() -> Column:
+    return F.xxhash64(whole_text()).alias("text_key")
+
+
+def _without_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:
+    rows = docs.select(F.col("doc_id").cast("long"), _text_key(), F.struct("*").alias("row"))
 
     def without_dropped(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
@@ -81,16 +114,24 @@ def _cleaned(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame
 
 
 def _templated_lines(texts: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
-    """Each line with a word: its row, its ``number`` and a 64-bit hash of its ``template``."""
-    leaf = let(_tokens(F.col("line")), lambda tokens: F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.depth)))
+    """Each line with a word: its row, its ``number``, its ``n_words`` and a 64-bit hash of its ``template``.
+
+    A long line may also have a ``passage_template``.
+    """
+
+    def placed(tokens: Column) -> Column:
+        leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.depth))
+        return F.array(F.struct(leaf.alias("leaf"), F.size(tokens).alias("n_words")))
+
     lines = scratch.store(
         texts.select(*ROW, F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .filter(F.col("line").rlike(WORD_CHARACTER))
-        .select(*ROW, "number", leaf.alias("leaf"), F.xxhash64("line").alias("line_key"))
+        .select(*ROW, "number", F.inline(let(_tokens(F.col("line")), placed)), F.xxhash64("line").alias("line_key"))
     )
     variants = scratch.store(_variants(texts, scratch.store(_worth_parsing(lines, tree))))
     templated = lookup(lines, scratch.store(_templates(variants, tree)), ["line_key"])
-    return scratch.store(templated.select(*ROW, "number", F.coalesce("template", "line_key").alias("template")))
+    template = F.coalesce("template", "line_key").alias("template")
+    return scratch.store(templated.select(*ROW, "number", "n_words", template, "passage_template"))
 
 
 def _tokens(line: Column) -> Column:
@@ -100,10 +141,11 @@ def _tokens(line: Column) -> Column:
 
 def _worth_parsing(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Per row, its ``wanted`` lines: one instance of each line whose leaf has differing lines, and enough of them."""
-    leaves = lines.groupBy("leaf").agg(
+    leaves = lines.groupBy("leaf", "n_words").agg(
         F.count("*").alias("lines"), (F.min("line_key") != F.max("line_key")).alias("is_mixed")
     )
-    crowded = leaves.filter(F.col("is_mixed") & (F.col("lines") >= tree.min_documents)).select("leaf")
+    enough = F.col("lines") >= tree.documents_needed(F.col("n_words"))
+    crowded = leaves.filter(F.col("is_mixed") & enough).select("leaf")
     instances = lookup(lines, crowded, ["leaf"], "semi").groupBy("leaf", "line_key")
     found = instances.agg(F.count_distinct("text_key").alias("documents"), F.min(F.struct(*ROW, "number")).alias("at"))
     wanted = F.collect_list(F.struct("leaf", "line_key", "documents", "at.number"))
@@ -125,30 +167,91 @@ def _templates(variants: DataFrame, tree: TemplateTree) -> DataFrame:
 
     A token's support is the number of documents with it at its place in the leaf. Constants have at least half the
     support that the line's best ``min_constant`` of tokens reach, so a popular value of a field is still a variable.
+    They also need ``min_documents``, but only two in the ``passage_template`` that a long line has besides.
     """
     place = ["leaf", "position", "token"]
-    fields = variants.select("leaf", "line_key", "documents", F.posexplode("tokens").alias("position", "token"))
-    supports = fields.filter(F.col("token") != WILDCARD).groupBy(*place).agg(F.sum("documents").alias("support"))
-    frequent = lookup(fields, supports.filter(F.col("support") >= tree.min_documents), place, "inner")
+    fields = variants.withColumn("least", tree.documents_needed(F.size("tokens"))).select(
+        "leaf", "line_key", "documents", "least", F.posexplode("tokens").alias("position", "token")
+    )
+    words = fields.filter(F.col("token") != WILDCARD)
+    supports = words.groupBy(*place, "least").agg(F.sum("documents").alias("support"))
+    frequent = lookup(fields, supports.filter(F.col("support") >= F.col("least")).drop("least"), place, "inner")
     per_line = frequent.groupBy("line_key").agg(
         sorted_by("position", value=F.struct(F.xxhash64(*place).alias("key"), "support")).alias("fields")
     )
-    needed = F.ceil(F.size("tokens") * tree.min_constant).cast("int").alias("needed")
-    level = F.try_element_at(F.sort_array("fields.support", asc=False), F.col("needed"))
-    constants = let(level, lambda bar: F.filter("fields", lambda field: 2 * field["support"] >= bar)["key"])
-    return (
-        per_line.join(variants.select("line_key", needed), "line_key")
-        .filter(F.size("fields") >= F.col("needed"))
-        .select("line_key", F.xxhash64(constants).alias("template"))
+    needed = F.ceil(F.col("n_words") * tree.min_constant).cast("int")
+
+    def template_of(found: Column) -> Column:
+        level = F.try_element_at(F.sort_array(found["support"], asc=False), needed)
+        constants = let(level, lambda bar: F.filter(found, lambda field: 2 * field["support"] >= bar)["key"])
+        return F.when(F.size(found) >= needed, F.xxhash64(constants))
+
+    common = F.filter("fields", lambda field: field["support"] >= tree.min_documents)
+    return per_line.join(variants.select("line_key", F.size("tokens").alias("n_words")), "line_key").select(
+        "line_key",
+        let(common, template_of).alias("template"),
+        F.when(F.col("n_words") > tree.passage_words, template_of(F.col("fields"))).alias("passage_template"),
     )
 
 
-def _recurring(lines: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+def _passages(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The shortest passages that start and that end with each line: their row, ``template`` and line ``numbers``.
+
+    Together they cover any longer passage, wherever in a text it lies. Lines without a word don't interrupt one.
+    """
+    row = Window.partitionBy(*ROW)
+    placed = lines.distinct().withColumn("end", F.sum("n_words").over(row.orderBy("number")))
+    placed = placed.withColumn("start", F.col("end") - F.col("n_words"))
+
+    def passage(template: Column, numbers: Column) -> Column:
+        return F.struct(template.alias("template"), numbers.alias("numbers"))
+
+    found = [passage(F.col("passage_template"), F.array("number"))]
+    reach = tree.passage_words
+    for run in (row.orderBy("start").rangeBetween(0, reach), row.orderBy("end").rangeBetween(-reach, 0)):
+        template = F.when(F.sum("n_words").over(run) > reach, F.xxhash64(F.collect_list("template").over(run)))
+        found.append(passage(template, F.collect_list("number").over(run)))
+    listed = placed.select(*ROW, F.array_distinct(F.array(*found)).alias("found"))
+    return listed.select(*ROW, F.inline("found")).filter(F.col("template").isNotNull())
+
+
+def _recurring(parts: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
+    """For each part whose ``template`` recurs, its row and the ``numbers`` of the lines that go, which may be none."""
+    holders = parts.groupBy("template", "text_key").agg(F.min("doc_id").alias("doc_id"))
+    templates = holders.groupBy("template").agg(F.count("*").alias("documents"), _first_text().alias("first"))
+    hit = lookup(parts, templates.filter(F.col("documents") >= min_documents), ["template"], "inner")
+    stays = F.lit(keep_first) & (F.col("text_key") == F.col("first"))
+    return hit.select(*ROW, F.when(stays, F.array()).otherwise(F.col("numbers")).alias("numbers"))
+
+
+def _first_text() -> Column:
+    return F.min(F.struct(F.col("doc_id").isNull(), *ROW))["text_key"]
+
+
+def _each_line(hits: DataFrame) -> DataFrame:
+    return hits.select(*ROW, F.explode("numbers").alias("number"))
+
+
+def _drops(hits: DataFrame) -> DataFrame:
     """The rows that lose lines, with the sorted numbers of these as ``dropped``."""
-    holders = lines.groupBy("template", "text_key").agg(F.min("doc_id").alias("doc_id"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), *ROW))["text_key"]
-    templates = holders.groupBy("template").agg(F.count("*").alias("documents"), first.alias("first"))
-    hit = lookup(lines, templates.filter(F.col("documents") >= tree.min_documents), ["template"], "inner")
-    if keep_first:
-        hit = hit.filter(F.col("text_key") != F.col("first"))
-    return hit.groupBy(*ROW).agg(F.sort_array(F.collect_set("number")).alias("dropped"))
+    return _each_line(hits).groupBy(*ROW).agg(F.sort_array(F.collect_set("number")).alias("dropped"))
+
+
+def _by_family(
+    texts: DataFrame, lines: DataFrame, common: DataFrame, passages: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """``passages``, except that a near copy loses all its lines if its family's first text loses any, and else none.
+
+    Only texts that share a passage are compared, and without their ``common`` lines, which go in any case.
+    """
+    holders = scratch.store(passages.select(*ROW).distinct())
+    sharing = lookup(texts, holders, ROW, "semi").drop("text_key")
+    trimmed = _without_lines(sharing, _drops(common)).select("text_key", "cleaned").toDF("doc_id", "text")
+    families = cluster_documents(scratch.store(trimmed), similarity).select("doc_id", "component_id").distinct()
+    members = lookup(holders, families.toDF("text_key", "family"), ["text_key"])
+    firsts = members.groupBy("family").agg(_first_text().alias("first"))
+    losing = _each_line(passages).subtract(_each_line(common)).select(F.col("text_key").alias("first")).distinct()
+    changed = scratch.store(lookup(members, lookup(firsts, losing, ["first"], "semi"), ["family"], "inner"))
+    is_first = F.col("text_key") == F.col("first")
+    emptied = lookup(lines, changed.filter(~is_first), ROW, "semi").select(*ROW, F.array("number").alias("numbers"))
+    return lookup(passages, changed.filter(is_first), ROW, "semi").unionByName(emptied)

@@ -1,8 +1,9 @@
 import pytest
 
+from panelrisk.llm.jaccard import Similarity, drop_near_duplicates
 from panelrisk.llm.line_templates import TemplateTree, drop_recurring_lines, line_report
 from tests.comparison import assert_rows
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, replaced, with_clashing_columns
 
 FOOTER = "All rights reserved by the publisher"
 
@@ -39,6 +40,33 @@ def test_templates_generalise_variable_fields_and_nothing_else(spark):
         assert report[at] == (dropped, "\n".join(staying)), lines[at]
 
 
+def test_a_passage_recurs_from_two_texts_on(spark):
+    cases = []
+    for copies in (2, 3):
+        line, run, ragged, varied, edge, short = (f"{kind} {copies}" for kind in range(6))
+        groups = [
+            ([prose(line, 51, per_line=51)] * copies, [1]),
+            ([prose(run, 51)] * copies, [1, 2, 3, 4, 5]),
+            ([f"top {ragged}\n\n{prose(ragged, 63, per_line=60)}"] * copies, [1, 3, 4]),
+            ([replaced(prose(varied, 60), {9: str(n), 30: prose(n, 1)}) for n in range(copies)], [1]),
+            ([prose(edge, 50, per_line=50)] * copies, []),
+            ([prose(short, 50)] * copies, []),
+        ]
+        cases += [(passage, dropped * (at > 0)) for group, dropped in groups for at, passage in enumerate(group)]
+    texts = with_lines([passage for passage, _ in cases])
+    expected = {at: dropped for at, (_, dropped) in enumerate(cases)}
+    assert by_id(line_report(documents(spark, texts)), "dropped_lines") == expected
+
+
+def test_near_copies_are_not_cut_to_scraps(spark):
+    passage, original, other = prose("passage", 60), prose("original", 100), prose("other", 100)
+    first, second = f"{original}\n{passage}\nend", f"{passage}\n{other}"
+    docs = documents(spark, [first, f"{first} more", second, f"{second} more"])
+    cleaned = drop_recurring_lines(docs, keep_emptied=False, near_copies=Similarity())
+    assert by_id(cleaned, "text") == {0: first, 1: f"{first} more", 2: other}
+    assert by_id(drop_near_duplicates(cleaned), "text") == {0: first, 2: other}
+
+
 def test_copies_and_repeats_within_a_text_count_as_one_document(spark):
     texts = [*[prose(1, 50)] * 20, "\n".join([FOOTER] * 20), *ODD_TEXTS * 6]
     assert by_id(drop_recurring_lines(documents(spark, texts)), "text") == dict(enumerate(texts))
