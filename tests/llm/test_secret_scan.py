@@ -54,6 +54,24 @@ def test_random_keys_are_found_and_ordinary_strings_are_not(spark):
     assert not any(found[len(keys) :])
 
 
+def test_keys_are_found_in_runs_that_no_encoding_writes(spark):
+    key = "".join(random.Random(4).choices(ALPHABETS["base62"], k=40))
+    url_key, base64_key = (f"{key[:13]}{first}{key[13:26]}{second}{key[26:]}" for first, second in ("-_", "+/"))
+    digits = "0123456789abcdef01234567"
+    cases = {
+        f"https://example.com/my-app/hooks/{key}": [("random", key)],
+        f"my_app/{key}/and/{key[::-1]}": [("random", key), ("random", key[::-1])],
+        f"com/my-app/hooks/{url_key}/edit": [("random", url_key)],
+        f"my_{base64_key}": [("random", base64_key)],
+        # Up to the plus this could be a URL-safe key of its own, so the span covers both readings.
+        f"my-app_{base64_key}": [("random", f"my-app_{base64_key}")],
+        f"hooks/{key[:30]}-{key[30:]}": [("random", f"{key[:30]}-{key[30:]}")],
+        f"com/my-app/{digits}": [("hex", digits)],
+        "usr/local/share/my-app/this_is_a_long_variable_name/123456789012345678901": [],
+    }
+    assert found_secrets(spark, list(cases)) == list(cases.values())
+
+
 def test_cut_offs_are_those_of_benjamini_hochberg_in_each_stratum(spark):
     draw = random.Random(5)
     levels = {
