@@ -7,6 +7,7 @@ The filter has a fixed largest size. With a huge benchmark it lets more through,
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
@@ -36,13 +37,26 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     ``benchmark`` has an integer ``item_id`` and a ``text``. A span is a longest run of words under overlaps, from
     ``start`` to before ``end``, counting the words that have a letter or digit. A window that several items have is
     credited to the smallest id. Null and empty texts overlap nothing, on either side.
+
+    Items of under ``min_words`` words that a text has word for word are in ``short_item_ids``, and in no other column.
     """
     return _overlaps(docs, benchmark, overlap).drop("key")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The rows without any overlap, unchanged and with all their columns. Repeated rows stay or go together."""
-    return without_rows(docs, _overlaps(docs, benchmark, overlap).filter("contaminated"))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), drop_short: bool = False
+) -> DataFrame:
+    """The rows without any overlap, unchanged and with all their columns. Repeated rows stay or go together.
+
+    A short item such as "yes" could empty a corpus. Rows that have only short items therefore go only with
+    ``drop_short``; otherwise a warning says how many stay.
+    """
+    found, has_short = _overlaps(docs, benchmark, overlap), F.size("short_item_ids") > 0
+    goes = F.col("contaminated") | has_short if drop_short else F.col("contaminated")
+    if staying := found.filter(has_short & ~goes).count():
+        message = f"Kept {staying} rows with a benchmark item of under {overlap.min_words} words; see short_item_ids"
+        warnings.warn(f"{message} of find_overlaps", RuntimeWarning, stacklevel=2)
+    return without_rows(docs, found.filter(goes))
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
@@ -60,8 +74,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
         verified = _verify(passages.select("passage", "words").distinct(), tests, widths, overlap)
         shifted = F.transform("spans", lambda span: _span(span["start"] + F.col("start"), span["end"] + F.col("start")))
         found = lookup(passages.drop("words"), verified, ["passage"], "inner").groupBy("key")
-        found = found.agg(_union(shifted).alias("spans"), _union(F.col("item_ids")).alias("item_ids"))
-        lists = {name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")}
+        ids = ("item_ids", "short_item_ids")
+        found = found.agg(_union(shifted).alias("spans"), *(_union(F.col(name)).alias(name) for name in ids))
+        lists = {name: F.coalesce(name, F.array()) for name in ("spans", *ids)}
         rows = lookup(scanned.drop("passages"), found, ["key"]).withColumns(lists)
         contaminated = (F.size("spans") > 0).alias("contaminated")
         return storage.checkpoint(rows.select("key", "doc_id", "n_words", contaminated, *lists))
@@ -74,7 +89,7 @@ def _test_windows(items: DataFrame, overlap: Overlap) -> DataFrame:
         for batch in sized_batches(batches, BATCH_BYTES):
             hashes, lengths = word_hashes(batch["text"])
             item_widths = np.minimum(lengths, overlap.words)
-            for width in set(item_widths[lengths >= overlap.min_words].tolist()):
+            for width in set(item_widths[lengths > 0].tolist()):
                 chosen = item_widths == width
                 ids = batch.select(["item_id"]).filter(chosen)
                 yield from _windows(ids, hashes[np.repeat(chosen, lengths)], lengths[chosen], width, overlap)
@@ -140,7 +155,7 @@ def _suspects(
 
 
 def _verify(passages: DataFrame, tests: DataFrame, widths: Sequence[int], overlap: Overlap) -> DataFrame:
-    """For each ``passage`` with an overlap, the ``spans`` within it and the ``item_ids``."""
+    """For each ``passage`` with an overlap, the ``spans`` within it, the ``item_ids`` and the ``short_item_ids``."""
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,12 +169,15 @@ def _verify(passages: DataFrame, tests: DataFrame, widths: Sequence[int], overla
         tests.select("item_id", F.col("window").alias("test"), seed), "seed"
     )
     replaced = F.size(F.array_remove(F.zip_with("window", "test", lambda ours, theirs: ours == theirs), True))
+    is_short = F.size("test") < overlap.min_words
+    span = _span(F.col("offset"), F.col("offset") + F.size("window"))
     return (
-        hits.filter(replaced * overlap.words <= overlap.substitutions * F.size("test"))
+        hits.filter(replaced * overlap.words <= F.when(is_short, 0).otherwise(overlap.substitutions * F.size("test")))
         .groupBy("passage")
         .agg(
-            F.sort_array(F.collect_set(_span(F.col("offset"), F.col("offset") + F.size("window")))).alias("spans"),
-            F.collect_set("item_id").alias("item_ids"),
+            F.sort_array(F.collect_set(F.when(~is_short, span))).alias("spans"),
+            F.collect_set(F.when(~is_short, F.col("item_id"))).alias("item_ids"),
+            F.collect_set(F.when(is_short, F.col("item_id"))).alias("short_item_ids"),
         )
         .withColumn("spans", _merged(F.col("spans")))
     )

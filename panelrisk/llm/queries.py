@@ -90,7 +90,10 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, whether it has a passage of the table ``benchmark``, how long, where, and of which items."""
+    """Per document, whether it has a passage of the table ``benchmark``, how long, where, and of which items.
+
+    Items too short to count as a passage are listed apart.
+    """
     found = decontamination.find_overlaps(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     spans = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
@@ -100,6 +103,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         covered.alias("n_overlap_words"),
         F.array_join(spans, ",").alias("word_spans"),
         F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("item_ids"),
+        F.array_join(F.col("short_item_ids").cast("array<string>"), ",").alias("short_item_ids"),
     )
 
 

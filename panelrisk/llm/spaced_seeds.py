@@ -22,7 +22,7 @@ class Overlap:
     """``words`` words in a row of a benchmark item, of which up to ``substitutions`` are replaced.
 
     A shorter item must occur whole, with fewer substitutions in proportion. One of under ``min_words`` words can't be
-    told from an ordinary phrase and is not searched for.
+    told from an ordinary phrase, so it must occur without substitutions and is reported apart.
     """
 
     words: int = 13
@@ -33,13 +33,17 @@ class Overlap:
         if not (0 <= self.substitutions <= self.words - 2 and 1 <= self.min_words <= self.words):
             raise ValueError("An overlap keeps two words or more, and min_words lies from 1 to words")
 
+    def allowed(self, width: int) -> int:
+        """How many words of a window may be replaced."""
+        return self.substitutions * width // self.words if width >= self.min_words else 0
+
     def masks(self, width: int) -> list[tuple[range, range]]:
         """The positions that each seed of a window reads.
 
         Positions are dealt out to two more classes than there may be substitutions, and each pair of classes is a
         mask. However the substitutions fall, they spare two classes, so no overlap is missed.
         """
-        classes = self.substitutions * width // self.words + 2
+        classes = self.allowed(width) + 2
         return list(combinations([range(first, width, classes) for first in range(classes)], 2))
 
 

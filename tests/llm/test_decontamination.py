@@ -75,5 +75,19 @@ def test_clean_rows_stay_as_they_are(spark):
     assert_rows(result, with_clashing_columns(documents(spark, clean)).collect())
 
 
+def test_short_items_are_found_whole_and_reported_apart(spark):
+    short = [prose(f"short {size}", size) for size in range(1, 8)]
+    items = benchmark(spark, [*short, ITEMS[3], "?!"])
+    quoting = [f"{prose(at, 9)} {item.upper()}, {prose(-1, at)}" for at, item in enumerate(short)]
+    inexact = [replaced(short[6], {2: "changed"}), " ".join(words(short[6])[:-1]), words(short[6])[-1]]
+    docs = documents(spark, [*quoting, *inexact, f"{ITEMS[3]} {short[4]}"], 1)
+    expected = [(False, [], [], [at]) for at in range(7)] + [(False, [], [], [])] * 3 + [(True, [(0, 13)], [7], [4])]
+    found = by_id(find_overlaps(docs, items), "contaminated", "spans", "item_ids", "short_item_ids")
+    assert found == dict(enumerate(expected))
+    with pytest.warns(RuntimeWarning, match="Kept 7 rows"):
+        assert drop_contaminated(docs, items).count() == 10
+    assert set(by_id(drop_contaminated(docs, items, drop_short=True), "text")) == {7, 8, 9}
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert drop_contaminated(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
