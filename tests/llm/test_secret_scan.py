@@ -1,10 +1,11 @@
 # All keys and passwords in this file are made up for the tests.
+import hashlib
 import math
 import random
 
 import pytest
 
-from panelrisk.llm import randomness, secret_scan
+from panelrisk.llm import queries, randomness, secret_scan
 from panelrisk.llm.randomness import ALPHABETS
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.rows import table
@@ -31,20 +32,28 @@ def found_secrets(spark, texts):
 def test_known_formats(spark):
     digits, access = "0123456789abcdef01234567", "AKIA" + "A" * 16
     cases = {
-        '😀é PassWord" := nothing, API_KEY\' = "s3cr.et"': [("assign", "s3cr.et")],
-        "token=short secret:\tnotthis apikey :  justsix": [("assign", "justsix")],
+        '😀é PassWord" := nothing, API_KEY\' = "s3cr.et"': [("assign", "API_KEY' = \"s3cr.et")],
+        "token=short secret:\tnotthis apikey :  justsix": [("assign", "apikey :  justsix")],
         "token=token:abcdefgh": [],
         "ſecret=abcdefgh toKen=abcdefgh": [],
         f"{access[:-1]} {access}": [("access", access)],
         f"{digits[:-1][:12]} g {digits}": [("hex", digits)],
         f"secret={digits} passwd={access}": [
-            ("assign", digits), ("hex", digits), ("assign", access), ("access", access)
+            ("assign", f"secret={digits}"), ("hex", digits), ("assign", f"passwd={access}"), ("access", access)
         ],
-        f"{prose(1, 300_000)} token=atTheVeryEnd": [("assign", "atTheVeryEnd")],
+        f"{prose(1, 300_000)} token=atTheVeryEnd": [("assign", "token=atTheVeryEnd")],
     }
     assert found_secrets(spark, list(cases)) == list(cases.values())
 
 
+def test_the_digest_takes_an_assignment_from_its_keyword_on(spark, tmp_path):
+    texts = ["é token = 'abcdef' token=abcde", "secret:" + "0a" * 12]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.document_secrets(spark, str(tmp_path)).orderBy("doc_id").select("spans", "base_sha256")
+    expected = ["assign:2:17", "assign:0:31,hex:7:31"]
+    assert found.collect() == [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected]
+
+
 def test_random_keys_are_found_and_ordinary_strings_are_not(spark):
     draw = random.Random(3)
     alphabets = [alphabet for name, alphabet in ALPHABETS.items() if name != "hex"]
