@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from panelrisk.functions.numbers import total_if
 from panelrisk.names import RESIDENT_WEEK
 from panelrisk.operators import audit, stays
 from panelrisk.operators.audit import COPIES
-from panelrisk.operators.selection import drop_incomplete
+from panelrisk.operators.selection import drop_incomplete, may_be_among
 from panelrisk.session import concurrently
 from panelrisk.sources import storage
 from panelrisk.sources.schemas import ADMISSIONS, ASSESSMENTS, INCIDENTS, INJURIES, RESIDENTS, TRANSFERS, VITALS
@@ -39,6 +40,16 @@ EXPECTATIONS = {
     TRANSFERS.name: Expectations("effective_date", ("ineffective_date",)),
     ASSESSMENTS.name: Expectations("assessment_date", within_stay=True),
 }
+RULES = (
+    "missing_id",
+    "repeated_row",
+    "conflicting_id",
+    "orphan",
+    "overlapping_stay",
+    "missing_time",
+    "inverted",
+    "outside_stay",
+)
 
 
 def audit_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -57,26 +68,31 @@ def audit_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
 def _audit_table(spark: SparkSession, data_dir: str, output_dir: str, name: str, resolved: DataFrame) -> DataFrame:
     table, expected = read_table(spark, data_dir, name), EXPECTATIONS[name]
     own_id = table.columns[0]
-    rows = storage.checkpoint(audit.distinct_rows(table))
+    own_rules = {"missing_id": column(own_id).isNull()}
+    if expected.time:
+        own_rules["missing_time"] = F.col(expected.time).isNull()
+    if expected.ends:
+        own_rules["inverted"] = F.array_min(F.array(*expected.ends)) < F.col(expected.time)
 
-    rules = {"missing_id": column(own_id).isNull(), "repeated_row": F.col(COPIES) > 1}
+    rows = table.withColumn("week_start", calendar.week_start(expected.time)) if expected.within_stay else table
     if expected.parent:
-        rows = audit.flag_found(rows, audit.conflicting_ids(rows, own_id), [own_id], "_conflicts")
         parent = read_table(spark, data_dir, expected.parent)
-        rows = audit.flag_found(rows, drop_incomplete(parent, parent.columns[0]), parent.columns[:1], "_has_parent")
-        rules |= {"conflicting_id": F.col("_conflicts"), "orphan": ~F.col("_has_parent")}
+        breaches = _broken_links(rows, parent, resolved if expected.within_stay else None)
     else:
-        overlapping = audit.overlapping_stays(resolved, expected.ends)
-        rows = audit.flag_found(rows, overlapping, [own_id, expected.time, *expected.ends], "_overlaps")
-        rules["overlapping_stay"] = F.col("_overlaps")
-    if expected.time:
-        rules["missing_time"] = F.col(expected.time).isNull()
-    if expected.ends:
-        rules["inverted"] = F.array_min(F.array(*expected.ends)) < F.col(expected.time)
-    if expected.within_stay:
-        rows = rows.withColumn("week_start", calendar.week_start(expected.time))
-        rows = audit.flag_found(rows, stays.week_spine(resolved), RESIDENT_WEEK, "_in_stay")
-        rules["outside_stay"] = F.col("_has_parent") & F.col("week_start").isNotNull() & ~F.col("_in_stay")
+        overlapping = audit.overlapping_stays(resolved, expected.ends).select(own_id, expected.time, *expected.ends)
+        breaches = {"overlapping_stay": storage.checkpoint(overlapping)}
+
+    # Keys alone clear most rows, so only the others are shuffled whole. Copies share an id or lack one.
+    shared_ids = storage.checkpoint(audit.conflicting_ids(table, own_id).select(own_id))
+    suspected = [may_be_among(keys, keys.columns) for keys in (shared_ids, *breaches.values())]
+    rows = storage.checkpoint(audit.distinct_rows(rows.where(reduce(or_, [*own_rules.values(), *suspected]))))
+
+    if expected.parent:
+        breaches["conflicting_id"] = audit.conflicting_ids(rows, own_id).select(own_id)
+    for rule, keys in breaches.items():
+        rows = audit.flag_found(rows, keys, keys.columns, f"_{rule}")
+    checks = own_rules | {"repeated_row": F.col(COPIES) > 1} | {rule: F.col(f"_{rule}") for rule in breaches}
+    rules = {rule: checks[rule] for rule in RULES if rule in checks}
 
     broken = F.array_compact(F.array(*[F.when(breaks, rule) for rule, breaks in rules.items()]))
     failing = rows.select(*map(column, table.columns), COPIES, broken.alias("broken_rules"))
@@ -84,6 +100,22 @@ def _audit_table(spark: SparkSession, data_dir: str, output_dir: str, name: str,
     return _report(write_table(failing.where(F.size("broken_rules") > 0), path), list(rules), table.count())
 
 
+def _broken_links(rows: DataFrame, parent: DataFrame, resolved: DataFrame | None) -> dict[str, DataFrame]:
+    """The keys of the rows that are an ``orphan`` and, given the stays, of those that are ``outside_stay``."""
+    parent_id = parent.columns[0]
+    links = rows.select([parent_id] if resolved is None else RESIDENT_WEEK).distinct()
+    links = audit.flag_found(links, drop_incomplete(parent, parent_id), [parent_id], "_has_parent")
+    is_orphan = ~F.col("_has_parent")
+    if resolved is None:
+        return {"orphan": storage.checkpoint(links.where(is_orphan).select(parent_id))}
+    links = audit.flag_found(links, stays.week_spine(resolved), RESIDENT_WEEK, "_in_stay")
+    broken = storage.checkpoint(links.where(is_orphan | (F.col("week_start").isNotNull() & ~F.col("_in_stay"))))
+    return {
+        "orphan": broken.where(is_orphan).select(parent_id),
+        "outside_stay": broken.where(~is_orphan).select(RESIDENT_WEEK),
+    }
+
+
 def _report(failing: DataFrame, rules: list[str], row_count: int) -> DataFrame:
     counts = [
         total_if(F.array_contains("broken_rules", rule), F.col(COPIES) - int(rule == "repeated_row")).alias(rule)

@@ -20,12 +20,17 @@ def distinct_rows(table: DataFrame) -> DataFrame:
 
 
 def flag_found(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add the flag ``name``: whether ``others`` has a row with the same keys."""
-    return lookup(rows, others.select(*keys).distinct().withColumn(name, F.lit(True)), keys).fillna({name: False})
+    """Add the flag ``name``: whether ``others`` has a row with the same keys.
+
+    The keys are never broadcast. Spark judges their size by the files behind them, and a small file of stays
+    holds many millions of weeks.
+    """
+    found = others.select(*keys).distinct().withColumn(name, F.lit(True))
+    return lookup(rows, found.hint("merge"), keys).fillna({name: False})
 
 
 def conflicting_ids(rows: DataFrame, id_column: str) -> DataFrame:
-    """The ids that several of the distinct ``rows`` share."""
+    """The ids that several of ``rows`` share. Among distinct rows, each is a conflict."""
     return drop_incomplete(rows, id_column).groupBy(id_column).count().where(F.col("count") > 1)
 
 
