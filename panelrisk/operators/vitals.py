@@ -1,8 +1,9 @@
 """Weekly statistics of vital signs.
 
 Readings of one type at one instant count as one measurement, so every rollup has two levels: the mean per
-instant, then mean and deviation per week. Both are plain aggregates that combine before the shuffle, and the
-first is keyed by instant, so a chart that receives a large share of all readings spreads over all tasks.
+instant, then mean and deviation per week. With a row per type, the first level is nearly as large as the readings,
+so these are shuffled once, by resident and week, and both levels run where they land. A chart that receives a large
+share of all readings spreads over the tasks by its weeks.
 """
 
 from __future__ import annotations
@@ -74,10 +75,10 @@ def weekly_wide(vitals: DataFrame, vital_types: Sequence[str] | None = None) ->
 def weekly_by_type(vitals: DataFrame) -> DataFrame:
     """One row per resident, week and type: how often and when last it was measured, mean and deviation."""
     return (
-        drop_incomplete(usable_readings(vitals), "value")
-        .groupBy("resident_id", "measured_at", "vital_type")
+        _by_resident_week(drop_incomplete(usable_readings(vitals), "value"))
+        .groupBy(*RESIDENT_WEEK, "measured_at", "vital_type")
         .agg(F.avg("value").alias("value"))
-        .groupBy("resident_id", calendar.week_start("measured_at").alias("week_start"), "vital_type")
+        .groupBy(*RESIDENT_WEEK, "vital_type")
         .agg(
             F.count("*").alias("instants"),
             F.max("measured_at").alias("last_measured_at"),
@@ -116,6 +117,11 @@ def widen(long: DataFrame, vital_types: Sequence[str] | None = None) -> DataFram
     return spread(long, RESIDENT_WEEK, F.col("vital_type"), figures, columns, shared=["dystolic_value_mean"])
 
 
+def _by_resident_week(readings: DataFrame) -> DataFrame:
+    """Readings with their ``week_start``, placed so that no grouping within a resident's week moves them again."""
+    return readings.withColumn("week_start", calendar.week_start("measured_at")).repartition(*RESIDENT_WEEK)
+
+
 def _types_in(rows: DataFrame) -> list[str]:
     return [row.vital_type for row in labels_for_columns(rows, ["vital_type"])]
 

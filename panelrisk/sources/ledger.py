@@ -80,6 +80,14 @@ class Ledger:
         """The table as it is now; with ``among``, only the rows of the keys there."""
         return self._merge(self._live_parts(), among)
 
+    def touched_by(self, version: int) -> DataFrame:
+        """The rows of the keys in entry ``version``. Its own are all wanted, so only the others are searched."""
+        entry, parts = _Part(version, version), self._live_parts()
+        own, others = self._open([entry]), [part for part in parts if part != entry]
+        if entry not in parts:
+            return self._merge(parts, own)
+        return self._fold(self._reader(own)(others).unionByName(own)) if others else own
+
     def entries_after(self, version: int) -> DataFrame:
         """The rows of all later entries. There must be one."""
         entries = [_Part(later, later) for later in range(version + 1, self.version + 1)]
@@ -185,6 +193,10 @@ class KeyedTable(Ledger):
         """The current rows; with ``among``, only of the keys there, which spares merging all others."""
         return super().read(among).where(~F.col("_deleted")).drop("_deleted", "_version")
 
+    def touched_by(self, version: int) -> DataFrame:
+        """The current rows of the keys in entry ``version``."""
+        return self.read(among=self._open([_Part(version, version)]))
+
     def _merge(self, parts: Sequence[_Part], among: DataFrame | None = None) -> DataFrame:
         rows_of = self._reader(among)
         if len(parts) <= 1:

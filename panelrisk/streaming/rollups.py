@@ -34,9 +34,8 @@ class WeeklyRollup(StreamJob):
         self._weeks = KeyedTable(spark, self.path("weeks"), RESIDENT_WEEK)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        arrived = self._events.append(batch, number)
-        affected = self._events.read(among=arrived) if number > 0 else arrived
-        self._weeks.upsert(self.roll_up(affected), number)
+        self._events.append(batch, number)
+        self._weeks.upsert(self.roll_up(self._events.touched_by(number)), number)
         self._events.clean_up()
 
     def result(self) -> DataFrame:

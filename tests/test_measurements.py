@@ -10,6 +10,7 @@ from panelrisk.plans import measurements
 from panelrisk.sources import schemas
 from panelrisk.sources.tables import read_table, write_table
 from tests import rows
+from tests.activity import watching
 from tests.comparison import assert_rows
 from tests.rows import on
 
@@ -40,6 +41,20 @@ def test_weekly_vitals_average_instants_not_readings(readings):
     assert_rows(wide, [("r", on("01-01"), 120, None, 80, math.sqrt(200), 80)])
 
 
+def rows_shuffled(spark, roll_up):
+    """The rows that a rollup of 600 readings shuffles, each of them the only one of its type and instant."""
+    instants = [(str(number), f"01-0{day}") for number in range(40) for day in range(1, 6)]
+    readings = rows.vitals(spark, *[(*instant, kind, 1.0, 2.0) for instant in instants for kind in "abc"])
+    with watching(spark) as activity:
+        roll_up(readings).collect()
+    return activity.rows_shuffled
+
+
+@pytest.mark.parametrize("roll_up", [vitals.weekly_by_type])
+def test_weekly_rollups_shuffle_each_reading_once(spark, roll_up):
+    assert rows_shuffled(spark, roll_up) == 600
+
+
 def test_every_stray_vital_type_is_in_both_forms(spark, tmp_path):
     write_table(rows.vitals(spark, *[("r", "01-03", label, value, None) for label, value in STRAYS]), tmp_path / VITALS)
     stored = store_weekly_vitals(spark, tmp_path, tmp_path)

@@ -176,3 +176,12 @@ def test_a_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path, compact_
     assert len(storage.list_names(spark, tmp_path)) == folders_kept
     reopened = KeyedTable(spark, tmp_path, ["key"], clustering=layout)
     assert_rows(reopened.read(), [("a", 2), ("b", 5), ("d", 3), ("d", 3), ("e", 1)])
+
+
+def test_an_entry_comes_with_the_earlier_rows_of_its_keys(spark, tmp_path):
+    ledger = Ledger(spark, tmp_path, compact_every=2, clustering=BY_KEY)
+    entries = [[("a", 0), ("b", 0), ("c", 0)], [("a", 1), ("a", 1)], [("b", 2), ("d", 2)]]
+    earlier = [[], [("a", 0)], [("b", 0)]]
+    for version, entry in enumerate(entries):
+        ledger.append(table(spark, "key string, number int", *entry), version)
+        assert_rows(ledger.touched_by(version), entry + earlier[version])
