@@ -94,15 +94,17 @@ def weekly_long(vitals: DataFrame) -> DataFrame:
     It needs no list of types, and its cost doesn't depend on their number. In the one pass over the readings, a
     null type stands for the instant as a whole and carries its lower pressure.
     """
-    instant, is_whole = ["resident_id", "measured_at"], F.col("vital_type").isNull()
+    is_whole = F.col("vital_type").isNull()
     lower_pressure = F.max(F.when(is_whole, F.col("value_mean"))).over(Window.partitionBy(*RESIDENT_WEEK))
     return (
-        usable_readings(vitals)
-        .groupingSets([[*instant, "vital_type"], instant], *instant, "vital_type")
+        _by_resident_week(usable_readings(vitals))
+        # Grouping sets would do the same, but shuffle the readings again.
+        .withColumn("vital_type", F.explode(F.array("vital_type", F.lit(None))))
+        .groupBy(*RESIDENT_WEEK, "measured_at", "vital_type")
         .agg(F.avg("value").alias("value"), F.avg("dystolic_value").alias("dystolic_value"))
         .where(F.col("value").isNotNull())
         .withColumn("value", F.when(is_whole, F.col("dystolic_value")).otherwise(F.col("value")))
-        .groupBy("resident_id", calendar.week_start("measured_at").alias("week_start"), "vital_type")
+        .groupBy(*RESIDENT_WEEK, "vital_type")
         .agg(F.avg("value").alias("value_mean"), F.stddev_samp("value").alias("value_std"))
         .withColumn("dystolic_value_mean", lower_pressure)
         .where(~is_whole)

@@ -50,7 +50,7 @@ def rows_shuffled(spark, roll_up):
     return activity.rows_shuffled
 
 
-@pytest.mark.parametrize("roll_up", [vitals.weekly_by_type])
+@pytest.mark.parametrize("roll_up", [vitals.weekly_by_type, vitals.weekly_long])
 def test_weekly_rollups_shuffle_each_reading_once(spark, roll_up):
     assert rows_shuffled(spark, roll_up) == 600
 
