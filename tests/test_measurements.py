@@ -55,6 +55,10 @@ def test_weekly_rollups_shuffle_each_reading_once(spark, roll_up):
     assert rows_shuffled(spark, roll_up) == 600
 
 
+def test_the_wide_form_needs_no_shuffle_of_its_own(spark):
+    assert rows_shuffled(spark, lambda readings: vitals.weekly_wide(readings, ["a", "b", "c"])) == 600
+
+
 def test_every_stray_vital_type_is_in_both_forms(spark, tmp_path):
     write_table(rows.vitals(spark, *[("r", "01-03", label, value, None) for label, value in STRAYS]), tmp_path / VITALS)
     stored = store_weekly_vitals(spark, tmp_path, tmp_path)
