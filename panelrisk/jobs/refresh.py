@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -61,8 +61,8 @@ class RefreshableDataset:
         readings, reports = self._record(0, vitals, incidents, period)
         labelled = panel.attach_targets(panel.label_weeks(resolve_stays(residents), period), reports)
         labelled = storage.checkpoint(labelled.withColumn("first_target_claim", F.col(CLAIM_TARGET)))
-        self._spine.append(labelled.drop(CLAIM_TARGET, TYPE_TARGET), 0)
-        self._labelled_by.append(labelled.select(*RESIDENT_WEEK, "label_week").distinct(), 0)
+        label_weeks = labelled.select(*RESIDENT_WEEK, "label_week").distinct()
+        self._append({self._spine: labelled.drop(CLAIM_TARGET, TYPE_TARGET), self._labelled_by: label_weeks}, 0)
         self._rows.upsert(panel.attach_features(labelled, weekly_wide(readings, vital_types)), 0)
 
     def merge(self, delivery: int, vitals: DataFrame, incidents: DataFrame) -> None:
@@ -81,9 +81,10 @@ class RefreshableDataset:
         stale = storage.checkpoint(self._spine.read(among=touched))
 
         label_weeks = stale.select("resident_id", F.col("label_week").alias("week_start"))
-        labelled = panel.attach_targets(stale, self._reports.read(among=label_weeks))
-        features = weekly_wide(self._readings.read(among=stale), settings["vital_types"])
-        self._rows.upsert(panel.attach_features(labelled, features), delivery)
+        searches = [partial(self._reports.read, label_weeks), partial(self._readings.read, stale)]
+        reports, readings = concurrently(self._spark, searches)
+        features = weekly_wide(readings, settings["vital_types"])
+        self._rows.upsert(panel.attach_features(panel.attach_targets(stale, reports), features), delivery)
 
     def read(self) -> DataFrame:
         """The current dataset. ``first_target_claim`` keeps each row's flag as the first build published it."""
@@ -101,5 +102,7 @@ class RefreshableDataset:
             "dystolic_value",
         )
         reports = clean_reports(incidents.where(period.covers("occurred_at"))).select(*RESIDENT_WEEK, "incident_type")
-        entries = {self._readings: readings, self._reports: reports}
+        return self._append({self._readings: readings, self._reports: reports}, delivery)
+
+    def _append(self, entries: Mapping[Ledger, DataFrame], delivery: int) -> list[DataFrame]:
         return concurrently(self._spark, [partial(ledger.append, rows, delivery) for ledger, rows in entries.items()])

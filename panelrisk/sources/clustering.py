@@ -75,6 +75,12 @@ def _fewer_ranges(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _any_range(ranges: Sequence[tuple[int, int]]) -> str:
+    return f"{SLOT} >= {ranges[0][0]} AND {SLOT} <= {ranges[-1][1]} AND {_in_no_gap(ranges)}"
+
+
+def _in_no_gap(ranges: Sequence[tuple[int, int]]) -> str:
+    """A binary search in plain comparisons, so that Parquet can skip by it and a row meets only a few of them."""
     if len(ranges) == 1:
-        return f"({SLOT} >= {ranges[0][0]} AND {SLOT} <= {ranges[0][1]})"
-    return f"({_any_range(ranges[: len(ranges) // 2])} OR {_any_range(ranges[len(ranges) // 2 :])})"
+        return "true"
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    return f"({SLOT} <= {lower[-1][1]} AND {_in_no_gap(lower)} OR {SLOT} >= {upper[0][0]} AND {_in_no_gap(upper)})"

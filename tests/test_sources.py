@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelrisk.operators import claims
-from panelrisk.sources import schemas, storage
+from panelrisk.sources import clustering, schemas, storage
 from panelrisk.sources.clustering import Clustering
 from panelrisk.sources.ledger import KeyedTable, Ledger, superseded_folders
 from panelrisk.sources.replay import deliveries
@@ -19,6 +19,26 @@ from tests.rows import at, on, table
 BY_KEY = Clustering("key")
 
 
+def test_a_slot_is_looked_up_in_few_comparisons():
+    class Slot(int):
+        comparisons = 0
+
+        def __le__(self, bound):
+            self.comparisons += 1
+            return int(self) <= bound
+
+        def __ge__(self, bound):
+            self.comparisons += 1
+            return int(self) >= bound
+
+    ranges = [(low, low + 2) for low in range(0, 5 * clustering.MAX_RANGES, 5)]
+    condition = compile(clustering._any_range(ranges).lower(), "condition", "eval")
+    for slot in map(Slot, range(-3, 5 * clustering.MAX_RANGES + 3)):
+        wanted = any(low <= int(slot) <= high for low, high in ranges)
+        assert eval(condition, {clustering.SLOT: slot, "true": True}) == wanted
+        assert slot.comparisons <= 2 + 3 * math.log2(clustering.MAX_RANGES)
+
+
 def test_a_missing_table_or_column_fails_at_once(spark, tiny_dir):
     assert read_table(spark, tiny_dir, "vitals", ["value"]).columns == ["value"]
     with pytest.raises(FileNotFoundError):
