@@ -14,6 +14,7 @@ from panelrisk.ml.two_stage import TwoStageModel, with_claim_probability
 from panelrisk.session import configured
 from panelrisk.sources.schemas import read_history
 from tests import history
+from tests.activity import watching
 from tests.rows import table
 
 ROWS, WIDTH, CLASS_WEIGHTS = 900, 4, [0.7, 1.1, 2.3]
@@ -69,3 +70,15 @@ def test_a_large_forest_is_binned_balanced_and_can_be_saved(spark, data_dir, tmp
     found = history.frame(scored.select("y_claim_true", "p_claim_pred"))
     assert found.p_claim_pred.between(0, 1).all() and found.p_claim_pred.mean() > 0.35
     assert history.roc_auc(found.y_claim_true, found.p_claim_pred) > 0.65
+
+
+def test_a_large_type_forest_shuffles_counts_by_tree_and_beats_guessing(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_BOOTSTRAP_COUNTS", 1)
+    data, forest = TrainingData.prepare(read_history(spark, data_dir)), Forest(trees=100)
+    with watching(spark) as activity:
+        predictions = data.type_predictions(forest)
+    assert activity.rows_shuffled < sum(data.type_sizes.values()) + forest.trees * forest.depth
+
+    found = history.frame(predictions)
+    np.testing.assert_allclose(np.sum(found.p_type.tolist(), axis=1), 1)
+    assert history.mean_recall(found.y_type_true, found.y_type_pred) > 1.3 / len(data.type_sizes)
