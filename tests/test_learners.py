@@ -116,6 +116,11 @@ def test_ensembles_have_their_full_size_by_default(spark, tiny_dir, query, learn
     assert asked == [learner]
 
 
+@pytest.mark.parametrize(("rows", "partitions"), [(650, 1), (65_000, 8), (650_000, 8), (3_900_000, 15)])
+def test_many_classes_do_not_multiply_the_tasks_of_boosting(rows, partitions):
+    assert classifiers.partition_count(rows, 10, [Family.boosted().claim_type]) == partitions
+
+
 def test_trees_are_the_same_on_any_number_of_cores(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(classifiers, "MIN_WORK_PER_PARTITION", 200)
 
