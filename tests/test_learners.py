@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.ml import classifiers
 from panelrisk.ml.classifiers import Boosted, Family, Forest
+from panelrisk.ml.labels import type_label
 from panelrisk.ml.training import TrainingData
 from panelrisk.plans import models
 from panelrisk.sources.schemas import read_history
@@ -121,6 +122,14 @@ def test_many_classes_do_not_multiply_the_tasks_of_boosting(rows, partitions):
     assert classifiers.partition_count(rows, 10, [Family.boosted().claim_type]) == partitions
 
 
+def test_compared_learners_share_few_partitions(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(classifiers, "MIN_WORK_PER_PARTITION", 1)
+    data = TrainingData.prepare(read_history(spark, tiny_dir))
+    learners = [family.claim_type for family in (Family.boosted(), Family.logit(), Family.prior())]
+    with classifiers.prepared(data.split.train(data.rows), type_label(), data.type_sizes, learners) as examples:
+        assert (examples.rows.rdd.getNumPartitions(), examples.rows.count()) == (8, examples.size)
+
+
 def test_trees_are_the_same_on_any_number_of_cores(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(classifiers, "MIN_WORK_PER_PARTITION", 200)
 
