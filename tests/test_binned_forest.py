@@ -1,13 +1,18 @@
 """The forest for large training sets against MLlib's trees, and by its accuracy on held-out weeks."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from panelrisk.ml import binned_forest, classifiers
 from panelrisk.ml.binned_forest import BinnedForest, Growth
+from panelrisk.ml.binned_rows import BINS, Descent
 from panelrisk.ml.classifiers import Forest
 from panelrisk.ml.training import TrainingData
 from panelrisk.ml.two_stage import TwoStageModel, with_claim_probability
@@ -59,6 +64,38 @@ def test_passes_and_batches_change_no_tree(spark, examples, monkeypatch):
     assert len(np.unique(at_once.leaves, axis=0)) == 3
 
 
+def test_only_the_counts_of_bins_in_use_are_shuffled(spark, examples):
+    cells = spark.sparkContext.accumulator(0)
+
+    class Counting(Growth):
+        def _best_splits(self, *arguments):
+            _, counts = arguments[-1]
+            cells.add(counts.size)
+            return Growth._best_splits(self, *arguments)
+
+    Counting(ROWS, WIDTH, CLASS_WEIGHTS, depth=2, min_leaf_rows=10, seed=42).grow(examples, 1)
+    nodes, candidates, values = 3, 2, 8
+    assert cells.value == nodes * candidates * values * len(CLASS_WEIGHTS)
+
+
+@pytest.mark.parametrize("size", [0, 301])
+@pytest.mark.parametrize("depth", [0, 1, 8, 10])
+def test_rows_reach_the_nodes_of_a_plain_walk(depth, size):
+    draw = np.random.default_rng(depth)
+    bins = draw.integers(BINS, size=(WIDTH, size), dtype=np.uint8)
+    features, cuts = draw.integers(WIDTH, size=2**depth), draw.integers(BINS, size=2**depth, dtype=np.uint8)
+    nodes = [1] * size
+    for _ in range(depth):
+        nodes = [2 * node + int(row[features[node]] > cuts[node]) for node, row in zip(nodes, bins.T)]
+    assert Descent(bins).nodes(features, cuts).tolist() == [node - 2**depth for node in nodes]
+
+
+def test_growing_a_forest_needs_no_package_on_executors(tmp_path):
+    task = cloudpickle.dumps(Growth(ROWS, WIDTH, CLASS_WEIGHTS, depth=2, min_leaf_rows=10, seed=42))
+    load = "import pickle, sys; sys.modules['panelrisk'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)
+
+
 def test_a_large_forest_is_binned_balanced_and_can_be_saved(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(classifiers, "MAX_BOOTSTRAP_COUNTS", 1)
     data = TrainingData.prepare(read_history(spark, data_dir))
