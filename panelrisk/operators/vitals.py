@@ -18,9 +18,14 @@ from panelrisk.functions.naming import column, distinct_names
 from panelrisk.names import RESIDENT_WEEK
 from panelrisk.operators.pivoting import labels_for_columns, spread
 from panelrisk.operators.selection import drop_incomplete
+from panelrisk.sources.storage import input_bytes
 
 USUAL_VITAL_TYPES = ("bp", "glucose", "oxygen", "pain", "pulse", "temperature", "weight")
 
+# A reading takes about 10 bytes in a file and 30 in a shuffle, but 800 in the groupings that follow it. Partitions
+# that Spark sizes by their shuffled bytes therefore spill at every level, so their number follows the files instead.
+FILE_BYTES_PER_TASK = 4_500_000
+
 
 def usable_readings(vitals: DataFrame) -> DataFrame:
     """Readings that say whose, when and what they are. One without a value may still hold a lower pressure."""
@@ -121,7 +126,11 @@ def widen(long: DataFrame, vital_types: Sequence[str] | None = None) -> DataFram
 
 def _by_resident_week(readings: DataFrame) -> DataFrame:
     """Readings with their ``week_start``, placed so that no grouping within a resident's week moves them again."""
-    return readings.withColumn("week_start", calendar.week_start("measured_at")).repartition(*RESIDENT_WEEK)
+    dated = readings.withColumn("week_start", calendar.week_start("measured_at"))
+    tasks = input_bytes(readings) // FILE_BYTES_PER_TASK
+    if tasks <= readings.sparkSession.sparkContext.defaultParallelism:
+        return dated.repartition(*RESIDENT_WEEK)
+    return dated.repartition(tasks, *RESIDENT_WEEK)
 
 
 def _types_in(rows: DataFrame) -> list[str]:

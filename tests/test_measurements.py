@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from panelrisk.functions.naming import column
@@ -59,6 +60,25 @@ def test_the_wide_form_needs_no_shuffle_of_its_own(spark):
     assert rows_shuffled(spark, lambda readings: vitals.weekly_wide(readings, ["a", "b", "c"])) == 600
 
 
+@pytest.mark.parametrize("roll_up", [vitals.weekly_by_type, vitals.weekly_long, vitals.weekly_wide])
+def test_more_readings_get_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch, roll_up):
+    def stored(files):
+        readings = spark.range(files * 200, numPartitions=files).selectExpr(
+            "id AS resident_id", "timestamp_ntz '2024-01-03' AS measured_at", "'a' AS vital_type", "id / 7 AS value"
+        )
+        return schemas.VITALS.conform(write_table(readings, tmp_path / f"{files} files, 100%+"))
+
+    def largest_task(readings):
+        return max(row["count"] for row in roll_up(readings).groupBy(F.spark_partition_id()).count().collect())
+
+    few, many = stored(4), stored(24)
+    expected = roll_up(many).collect()
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr(vitals, "FILE_BYTES_PER_TASK", 2_000, raising=False)
+    assert largest_task(many) < 1.5 * largest_task(few)
+    assert_rows(roll_up(many), expected)
+
+
 def test_every_stray_vital_type_is_in_both_forms(spark, tmp_path):
     write_table(rows.vitals(spark, *[("r", "01-03", label, value, None) for label, value in STRAYS]), tmp_path / VITALS)
     stored = store_weekly_vitals(spark, tmp_path, tmp_path)
