@@ -1,6 +1,6 @@
 """A layout of Parquet tables in which the rows of a few keys can be read without the rest.
 
-Each row gets a *slot* from its key. Slots are sorted across and within files, so Parquet's statistics skip all pages
+Each row gets a *slot* from its key. Slots are sorted within each file, so Parquet's statistics skip nearly all pages
 but those that hold a wanted slot. Keys with a week are also dealt into folders by month, which are skipped unopened.
 """
 
@@ -38,8 +38,7 @@ class Clustering:
     def write(self, rows: DataFrame, path: str) -> None:
         """Store ``rows`` in this layout, in place of an unfinished table. A crowded slot spreads over several files."""
         (
-            self._placed(rows)
-            .repartitionByRange(SLOT, F.xxhash64(*map(column, rows.columns)))
+            self._dealt(rows)
             .sortWithinPartitions(FOLDER, SLOT)
             .write.partitionBy(FOLDER)
             .options(**MARK_SUCCESS, **{"parquet.page.row.count.limit": ROWS_PER_PAGE})
@@ -56,6 +55,15 @@ class Clustering:
         ranges = _fewer_ranges(sorted((low, high) for _, _, low, high in found))
         return F.col(FOLDER).isin({row[0] for row in found}) & F.expr(_any_range(ranges))
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Placed rows in partitions of neighbouring slots."""
+        placed = self._placed(rows)
+        if self.week:
+            # A week is a range of slots already, and Spark splits a large one. To find ranges of its own, it would
+            # compute all rows a second time.
+            return placed.hint("rebalance", self.week)
+        return placed.repartitionByRange(SLOT, F.xxhash64(*map(column, rows.columns)))
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         week = F.coalesce(self.week or F.lit(None), F.lit(calendar.EPOCH))
         key_hash = F.shiftrightunsigned(F.xxhash64(F.col(self.key).cast("string")), 64 - _HASH_BITS)

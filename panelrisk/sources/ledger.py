@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,7 +86,11 @@ class Ledger:
         own, others = self._open([entry]), [part for part in parts if part != entry]
         if entry not in parts:
             return self._merge(parts, own)
-        return self._fold(self._reader(own)(others).unionByName(own)) if others else own
+        if not others:
+            return own
+        # A search goes through its keys twice, and there are far fewer of them than rows.
+        keys = storage.checkpoint(own.select(self._keys).distinct())
+        return self._fold(self._search(others, keys, self._near(keys)).unionByName(own))
 
     def entries_after(self, version: int) -> DataFrame:
         """The rows of all later entries. There must be one."""
@@ -113,8 +117,13 @@ class Ledger:
         """A function that opens folders, for the keys of ``among`` only."""
         if among is None:
             return self._open
-        near = self._clustering.near(among) if self._clustering else None
-        return lambda parts: lookup(self._open(parts, near), among.select(self._keys).distinct(), self._keys, "semi")
+        return partial(self._search, keys=among.select(self._keys).distinct(), near=self._near(among))
+
+    def _near(self, among: DataFrame) -> Column | None:
+        return self._clustering.near(among) if self._clustering else None
+
+    def _search(self, parts: Sequence[_Part], keys: DataFrame, near: Column | None) -> DataFrame:
+        return lookup(self._open(parts, near), keys, self._keys, "semi")
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
         self._schema, path = rows.schema, self._path(part)

@@ -7,6 +7,7 @@ from panelrisk.functions.calendar import clock_time
 from panelrisk.jobs.refresh import RefreshableDataset
 from panelrisk.jobs.register import IncidentRegister
 from panelrisk.sources.schemas import INCIDENTS, RESIDENTS, VITALS
+from panelrisk.sources.tables import write_table
 from panelrisk.streaming.links import HospitalLinks
 from panelrisk.streaming.rollups import WeeklyClaims, WeeklyVitals
 from tests.activity import watching
@@ -64,3 +65,12 @@ def test_ten_times_the_history_is_not_read(spark, tmp_path, start):
             deliver(delivery)
         rows_read.append(activity.rows_read)
     assert 0 < rows_read[1] < 2 * rows_read[0]
+
+
+def test_a_batch_is_read_once_to_store_it_and_twice_from_the_store(spark, tmp_path):
+    """Once for the resident-weeks that it touches, and once to roll them up."""
+    deliver = streamed(WeeklyVitals)(spark, tmp_path / "job", weekly_events(spark, 1))
+    batch = write_table(weekly_events(spark, 10).crossJoin(spark.range(100)), tmp_path / "batch")
+    with watching(spark) as activity:
+        deliver(batch)
+    assert activity.rows_read // batch.count() == 3

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelrisk.operators import claims
+from panelrisk.session import configured
 from panelrisk.sources import clustering, schemas, storage
 from panelrisk.sources.clustering import Clustering
 from panelrisk.sources.ledger import KeyedTable, Ledger, superseded_folders
@@ -205,3 +206,22 @@ def test_an_entry_comes_with_the_earlier_rows_of_its_keys(spark, tmp_path):
     for version, entry in enumerate(entries):
         ledger.append(table(spark, "key string, number int", *entry), version)
         assert_rows(ledger.touched_by(version), entry + earlier[version])
+
+
+def test_a_table_by_week_keeps_null_keys_repeats_and_empty_entries(spark, tmp_path):
+    ledger = Ledger(spark, tmp_path, clustering=Clustering("key", "week"))
+    week = on("01-01")
+    odd = [(None, week, 0), ("a", None, 0), (None, None, 0), ("a", week, None), ("a", week, None)]
+    entries = [[], [*odd, ("b", week, 1)], [], odd]
+    earlier = [[], [], [], odd]
+    for version, entry in enumerate(entries):
+        ledger.append(table(spark, "key string, week date, number int", *entry), version)
+        assert_rows(ledger.touched_by(version), entry + earlier[version])
+    assert_rows(ledger.read(), [row for entry in entries for row in entry])
+
+
+def test_a_crowded_week_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(40_000, numPartitions=4).select("id", F.lit("a").alias("key"), F.lit(on("01-01")).alias("week"))
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        stored = Ledger(spark, tmp_path, clustering=Clustering("key", "week")).append(rows, 0)
+    assert len(stored.inputFiles()) >= 4 and stored.distinct().count() == stored.count() == 40_000
