Find a merge's touched weeks once (refresh_weekly_dataset)

Symptom: A merge worked out its touched resident-weeks twice, then searched for them again among all readings, its own included.
Evidence: On ten times sf0.1 the query read 28.4 million rows in 72 stages. Two stages each read the same 1.3 million rows for the same keys, and the index of label weeks was a second copy of all 0.5 million weeks.
Fix: The touched weeks are found once and serve both the spine and the readings. A delivery's own readings skip the search, and the index keeps only weeks at a gap or an overlap, as all others are labelled by the following week.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2022 -> 1655 s, shuffle 8.23 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 3.07 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 612 -> 570 MB; at 6 GB of input CPU 7857 -> 7153 s, shuffle 55.93 -> 50.38 GB, spill 0.00 -> 0.00 GB, read 29.92 -> 19.13 GB, longest task 57 -> 59 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 2008 -> 1835 s, shuffle 8.13 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 3.05 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 612 -> 581 MB.

@@ -61,7 +61,9 @@ class RefreshableDataset:
         readings, reports = self._record(0, vitals, incidents, period)
         labelled = panel.attach_targets(panel.label_weeks(resolve_stays(residents), period), reports)
         labelled = storage.checkpoint(labelled.withColumn("first_target_claim", F.col(CLAIM_TARGET)))
-        label_weeks = labelled.select(*RESIDENT_WEEK, "label_week").distinct()
+        # Most rows are labelled by the following week. Only those at a gap or an overlap need an index.
+        irregular = labelled.where(F.col("label_week") != calendar.next_week("week_start"))
+        label_weeks = irregular.select(*RESIDENT_WEEK, "label_week").distinct()
         self._append({self._spine: labelled.drop(CLAIM_TARGET, TYPE_TARGET), self._labelled_by: label_weeks}, 0)
         self._rows.upsert(panel.attach_features(labelled, weekly_wide(readings, vital_types)), 0)
 
@@ -76,14 +78,11 @@ class RefreshableDataset:
         period = Period(date.fromisoformat(settings["start"]), date.fromisoformat(settings["end"]))
         new_readings, new_reports = self._record(delivery, vitals, incidents, period)
 
-        relabelled = self._labelled_by.read(among=new_reports.withColumnRenamed("week_start", "label_week"))
-        touched = new_readings.select(*RESIDENT_WEEK).union(relabelled.select(*RESIDENT_WEEK))
+        touched = self._spine.search_for(new_readings.select(*RESIDENT_WEEK).union(self._relabelled(new_reports)))
         stale = storage.checkpoint(self._spine.read(among=touched))
 
-        label_weeks = stale.select("resident_id", F.col("label_week").alias("week_start"))
-        searches = [partial(self._reports.read, label_weeks), partial(self._readings.read, stale)]
-        reports, readings = concurrently(self._spark, searches)
-        features = weekly_wide(readings, settings["vital_types"])
+        reports = self._reports.read(among=stale.select("resident_id", F.col("label_week").alias("week_start")))
+        features = weekly_wide(self._readings.touched_by(delivery, touched), settings["vital_types"])
         self._rows.upsert(panel.attach_features(panel.attach_targets(stale, reports), features), delivery)
 
     def read(self) -> DataFrame:
@@ -91,6 +90,12 @@ class RefreshableDataset:
         rows = self._rows.read()
         return rows.select(*map(column, rows.drop("label_week", "first_target_claim").columns), "first_target_claim")
 
+    def _relabelled(self, reports: DataFrame) -> DataFrame:
+        """The resident-weeks whose targets ``reports`` may change."""
+        week_before = reports.select("resident_id", F.date_sub("week_start", 7).alias("week_start"))
+        irregular = self._labelled_by.read(among=reports.withColumnRenamed("week_start", "label_week"))
+        return week_before.union(irregular.select(*RESIDENT_WEEK))
+
     def _record(self, delivery: int, vitals: DataFrame, incidents: DataFrame, period: Period) -> list[DataFrame]:
         """Keep what later merges need of a delivery."""
         readings = usable_readings(vitals.where(period.covers("measured_at"))).select(

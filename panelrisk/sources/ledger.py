@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,13 @@ class _Part(NamedTuple):
     last: int
 
 
+class Search(NamedTuple):
+    """Distinct keys to look for, and a filter for the scan that all their rows pass."""
+
+    keys: DataFrame
+    near: Column | None
+
+
 class Ledger:
     """A table that is the sum of its entries: all their rows, or what ``fold`` makes of them.
 
@@ -76,21 +83,27 @@ class Ledger:
             self._compact(version)
         return self._open([entry])
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
+    def read(self, among: DataFrame | Search | None = None) -> DataFrame:
         """The table as it is now; with ``among``, only the rows of the keys there."""
         return self._merge(self._live_parts(), among)
 
-    def touched_by(self, version: int) -> DataFrame:
-        """The rows of the keys in entry ``version``. Its own are all wanted, so only the others are searched."""
+    def search_for(self, rows: DataFrame) -> Search:
+        """Find the keys of ``rows`` in one pass, for any number of reads from ledgers with this layout."""
+        keys = storage.checkpoint(rows.select(self._keys).distinct())
+        return Search(keys, self._near(keys))
+
+    def touched_by(self, version: int, search: Search | None = None) -> DataFrame:
+        """The rows of the keys in entry ``version``, or of a ``search`` that includes them.
+
+        The entry's own rows are all wanted, so only the others are searched.
+        """
         entry, parts = _Part(version, version), self._live_parts()
         own, others = self._open([entry]), [part for part in parts if part != entry]
         if entry not in parts:
-            return self._merge(parts, own)
+            return self._merge(parts, search or own)
         if not others:
             return own
-        # A search goes through its keys twice, and there are far fewer of them than rows.
-        keys = storage.checkpoint(own.select(self._keys).distinct())
-        return self._fold(self._search(others, keys, self._near(keys)).unionByName(own))
+        return self._fold(self._reader(search or self.search_for(own))(others).unionByName(own))
 
     def entries_after(self, version: int) -> DataFrame:
         """The rows of all later entries. There must be one."""
@@ -109,22 +122,20 @@ class Ledger:
             file_system.delete(location, True)
             self._written.remove(path)
 
-    def _merge(self, parts: Sequence[_Part], among: DataFrame | None = None) -> DataFrame:
+    def _merge(self, parts: Sequence[_Part], among: DataFrame | Search | None = None) -> DataFrame:
         rows = self._reader(among)(parts)
         return self._fold(rows) if len(parts) > 1 else rows
 
-    def _reader(self, among: DataFrame | None) -> Callable[[Sequence[_Part]], DataFrame]:
+    def _reader(self, among: DataFrame | Search | None) -> Callable[[Sequence[_Part]], DataFrame]:
         """A function that opens folders, for the keys of ``among`` only."""
         if among is None:
             return self._open
-        return partial(self._search, keys=among.select(self._keys).distinct(), near=self._near(among))
+        keys, near = among if isinstance(among, Search) else (among.select(self._keys).distinct(), self._near(among))
+        return lambda parts: lookup(self._open(parts, near), keys, self._keys, "semi")
 
     def _near(self, among: DataFrame) -> Column | None:
         return self._clustering.near(among) if self._clustering else None
 
-    def _search(self, parts: Sequence[_Part], keys: DataFrame, near: Column | None) -> DataFrame:
-        return lookup(self._open(parts, near), keys, self._keys, "semi")
-
     def _write(self, rows: DataFrame, part: _Part) -> None:
         self._schema, path = rows.schema, self._path(part)
         if self._clustering is None:
@@ -198,15 +209,15 @@ class KeyedTable(Ledger):
             change = change.join(covering, self._keys, "full").fillna({"_deleted": True})
         self.append(change.withColumn("_version", F.lit(version).cast("bigint")), version)
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
+    def read(self, among: DataFrame | Search | None = None) -> DataFrame:
         """The current rows; with ``among``, only of the keys there, which spares merging all others."""
         return super().read(among).where(~F.col("_deleted")).drop("_deleted", "_version")
 
-    def touched_by(self, version: int) -> DataFrame:
-        """The current rows of the keys in entry ``version``."""
-        return self.read(among=self._open([_Part(version, version)]))
+    def touched_by(self, version: int, search: Search | None = None) -> DataFrame:
+        """The current rows of the keys in entry ``version``, or of a ``search`` that includes them."""
+        return self.read(among=search or self._open([_Part(version, version)]))
 
-    def _merge(self, parts: Sequence[_Part], among: DataFrame | None = None) -> DataFrame:
+    def _merge(self, parts: Sequence[_Part], among: DataFrame | Search | None = None) -> DataFrame:
         rows_of = self._reader(among)
         if len(parts) <= 1:
             return rows_of(parts)

@@ -74,3 +74,12 @@ def test_a_batch_is_read_once_to_store_it_and_twice_from_the_store(spark, tmp_pa
     with watching(spark) as activity:
         deliver(batch)
     assert activity.rows_read // batch.count() == 3
+
+
+def test_a_merge_reads_its_readings_once_to_store_them_and_twice_from_the_store(spark, tmp_path):
+    deliver = refreshed(spark, tmp_path / "job", weekly_events(spark, 1))
+    readings = weekly_events(spark, 10).crossJoin(spark.range(100))
+    delivery = write_table(readings, tmp_path / "delivery").withColumn("incident_id", F.lit(None).cast("string"))
+    with watching(spark) as activity:
+        deliver(delivery)
+    assert activity.rows_read // delivery.count() == 3

@@ -41,6 +41,26 @@ def test_merges_equal_a_rebuild_despite_stops_and_repeats(spark, awkward_dir, tm
     assert_rows(reopened.read().drop("first_target_claim"), rebuilt.collect())
 
 
+def test_late_rows_reach_their_weeks_across_gaps_overlaps_and_odd_rows(spark, tmp_path):
+    enrolments = [("gap", "A", "01-01", "01-10"), ("gap", "A", "02-05", "02-20"), (None, "A", "01-01", "01-20")]
+    enrolments += [("twice", "A", "01-01", "01-20")] * 2 + [("twice", None, "01-08", "01-25")]
+    residents = rows.residents(spark, *[(*stay, None, None) for stay in enrolments])
+    early = rows.vitals(spark, ("gap", "01-09", "bp", 120.0, 80.0), ("twice", "01-09", "bp", 110.0, None))
+    late = [("twice", "01-09", "bp", None, 70.0), ("gap", "01-24", "bp", 1.0, None), (None, "01-09", "bp", 1.0, None)]
+    late = rows.vitals(spark, *late, ("gap", None, "bp", 1.0, None), *[("twice", "01-10", "bp", 130.0, None)] * 2)
+    times = [("gap", "01-16"), ("gap", "02-06"), ("twice", "01-16"), ("twice", "01-16"), (None, "01-16"), ("gap", None)]
+    incidents = rows.incidents(spark, *[("i", resident, "A", time, None) for resident, time in times])
+
+    dataset = RefreshableDataset(spark, tmp_path)
+    dataset.build(residents, early, incidents.limit(0))
+    dataset.merge(1, late.limit(0), incidents)
+    dataset.merge(2, late, incidents.limit(0))
+    rebuilt = panel.weekly_dataset(stays.resolve_stays(residents), early.union(late), incidents)
+    assert_rows(dataset.read(), [(*row, 0) for row in rebuilt.collect()])
+    flagged = dataset.read().where("target_claim_next_week = 1").select("resident_id", "week_start").distinct()
+    assert_rows(flagged, [("gap", on("01-08")), ("twice", on("01-08")), ("twice", on("01-15"))])
+
+
 def test_an_amendment_moves_an_incident_and_empties_its_week(spark, tmp_path):
     original = rows.incidents(spark, ("i1", "r1", "A", "01-02", "Fall", "01-03"), ("i2", "r2", "A", "01-09", "Wound"))
     amendment = rows.incidents(spark, ("i1", "r2", "A", "01-10", "Fall", "01-20"))

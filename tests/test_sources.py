@@ -208,6 +208,15 @@ def test_an_entry_comes_with_the_earlier_rows_of_its_keys(spark, tmp_path):
         assert_rows(ledger.touched_by(version), entry + earlier[version])
 
 
+def test_a_search_adds_keys_to_those_of_an_entry_also_after_compaction(spark, tmp_path):
+    ledger = Ledger(spark, tmp_path, compact_every=3, clustering=BY_KEY)
+    ledger.append(table(spark, "key string, number int", ("a", 0), (None, 0), ("c", 0)), 0)
+    search = ledger.search_for(table(spark, "key string", ("a",), ("a",), (None,)))
+    for version in (1, 2):
+        ledger.append(table(spark, "key string, number int", ("a", version)), version)
+        assert_rows(ledger.touched_by(version, search), [(None, 0), *[("a", number) for number in range(version + 1)]])
+
+
 def test_a_table_by_week_keeps_null_keys_repeats_and_empty_entries(spark, tmp_path):
     ledger = Ledger(spark, tmp_path, clustering=Clustering("key", "week"))
     week = on("01-01")
